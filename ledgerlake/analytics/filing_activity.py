@@ -50,11 +50,19 @@ def filing_activity_rollup(filing_rows: DataFrame) -> DataFrame:
             F.count_if(F.col("is_inlinexbrl") == 1).alias("n_inline"),
         )
     )
-    return per_company.cube("filing_year", "form").agg(
-        F.sum("n_filings").alias("n_filings"),
-        F.count_distinct("cik").alias("n_companies"),
-        F.sum("n_amendments").alias("n_amendments"),
-        F.sum("n_inline").alias("n_inline"),
+    # A cube of no rows has no grand total, so a blank row that counts nothing is added.
+    blank = filing_rows.sparkSession.range(1).select(F.lit(0).alias("n_filings"))
+    return (
+        per_company.unionByName(blank, allowMissingColumns=True)
+        .fillna({"n_amendments": 0, "n_inline": 0})
+        .cube("filing_year", "form")
+        .agg(
+            F.sum("n_filings").alias("n_filings"),
+            F.count_distinct("cik").alias("n_companies"),
+            F.sum("n_amendments").alias("n_amendments"),
+            F.sum("n_inline").alias("n_inline"),
+        )
+        .where((F.col("n_filings") > 0) | (F.grouping("filing_year") + F.grouping("form") == 2))
     )
 
 

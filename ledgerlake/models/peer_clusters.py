@@ -23,8 +23,9 @@ def cluster_symbols_by_returns(
         members = vectors.withColumn("cluster_id", F.lit(0))
     else:
         points = vectors.withColumn("features", array_to_vector(F.col("vector")))
-        learner = KMeans(k=n_clusters, maxIter=max_iterations, seed=seed, predictionCol="cluster_id")
-        members = learner.fit(points).transform(points)
+        # The default solver fails when there are fewer distinct points than clusters.
+        learner = KMeans(k=n_clusters, maxIter=max_iterations, seed=seed, solver="row")
+        members = learner.fit(points).setPredictionCol("cluster_id").transform(points)
     means = (
         members.select("cluster_id", F.posexplode("vector").alias("place", "value"))
         .groupBy("cluster_id", "place")

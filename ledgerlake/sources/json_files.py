@@ -1,12 +1,12 @@
 """JSON as files: one response per file, one array of documents per file, or one value per line."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from ledgerlake.functions.json_values import parsed_json
 from ledgerlake.operators.frames import empty_frame, on_dates
@@ -56,28 +56,44 @@ def write_json_arrays(
     table.replace(files, processing_date=dates)
 
 
-def scan_json_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def scan_json_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read whole-file JSON under a declared schema; a top-level array gives a row per element."""
     return spark.read.schema(schema).json(path, multiLine=True)
 
 
-def scan_json_inferred(spark: SparkSession, root: str) -> DataFrame:
+def scan_json_inferred(
+    spark: SparkSession, root: str, spellings: Collection[str] = ()
+) -> DataFrame:
     """Read the dated folders of JSON array files under the union of their documents' schemas.
 
     Scalars are read as text, so a member keeps its spelling when its type drifts between dates.
+    Spark cannot tell columns apart by case: of top-level members that differ in nothing else, the
+    one in ``spellings`` is read, and an inner object with such members is read as JSON text.
     """
-    options = {"multiLine": True, "primitivesAsString": True}
+    members = sorted(_inferred_schema(spark, root), key=lambda member: member.name in spellings)
+    by_name = {member.name.lower(): member for member in members}
+    return scan_json_typed(spark, root, _addressable(StructType(list(by_name.values()))))
+
+
+def _inferred_schema(spark: SparkSession, root: str) -> StructType:
+    case_sensitive = spark.newSession()
+    case_sensitive.conf.set("spark.sql.caseSensitive", "true")
     try:
-        return spark.read.json(root, **options)
+        return case_sensitive.read.json(root, multiLine=True, primitivesAsString=True).schema
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return empty_frame(spark, "processing_date date")
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    # Some members differ in case alone, which only a case-sensitive session can keep apart.
-    case_sensitive = spark.newSession()
-    case_sensitive.conf.set("spark.sql.caseSensitive", "true")
-    return case_sensitive.read.json(root, **options)
+        return StructType.fromDDL("processing_date date")
+
+
+def _addressable(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_addressable(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    if len({name.lower() for name in data_type.names}) < len(data_type):
+        return StringType()
+    return StructType([StructField(one.name, _addressable(one.dataType)) for one in data_type])
 
 
 def nested_field(documents: DataFrame, *path: str) -> Column:

@@ -31,7 +31,7 @@ class PartitionedTable:
         Folders outside the values of the leading partition columns are not even listed.
         """
         scope = {name: values for name, values in scope.items() if values is not None}
-        folders = [path for path in self._folders(scope) if Location(self.spark, path).exists()]
+        folders = [path for path in self._folders(scope) if Location(self.spark, path).any_name()]
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
