@@ -3,46 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.scd2 import validity_as_text
-from ledgerlake.sources.feeds import ENTITY_FEEDS
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import stream_table
 from ledgerlake.streaming.filing_register import FilingRegister
-from ledgerlake.streaming.ingest import FeedIngestion, routed_responses
+from ledgerlake.streaming.ingest import FeedIngestion
 from ledgerlake.streaming.latest_bars import LatestBars
 from ledgerlake.streaming.new_facts import NewFacts
-from ledgerlake.streaming.response_pairs import ResponsePairs, accepted_arrivals
+from ledgerlake.streaming.response_pairs import ResponsePairs
 from ledgerlake.streaming.ticker_history import TickerHistory
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route responses as they land, and return each feed's hourly successes and failures."""
-    streams = {feed: stream_table(spark, data_dir, feed.responses_table) for feed in ENTITY_FEEDS}
-    return FeedIngestion(Lake.fresh(spark)).catch_up(routed_responses(streams))
+    return FeedIngestion(Lake.fresh(spark)).catch_up(data_dir)
 
 
 def stream_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each valid observation the first time a document brings it, and return them all."""
-    return NewFacts(Lake.fresh(spark)).catch_up(stream_table(spark, data_dir, "fact_responses"))
+    return NewFacts(Lake.fresh(spark)).catch_up(data_dir)
 
 
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest valid bar per symbol and day, and return those bars."""
-    return LatestBars(Lake.fresh(spark)).catch_up(stream_table(spark, data_dir, "price_responses"))
+    return LatestBars(Lake.fresh(spark)).catch_up(data_dir)
 
 
 def stream_filing_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a register of when each filing was first and last seen, and return it."""
-    return FilingRegister(Lake.fresh(spark)).catch_up(stream_table(spark, data_dir, "filing_rows"))
+    return FilingRegister(Lake.fresh(spark)).catch_up(data_dir)
 
 
 def stream_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ticker dimension up to date from arriving snapshots, and return its versions."""
-    listings = stream_table(spark, data_dir, "listing_rows")
-    return validity_as_text(TickerHistory(Lake.fresh(spark)).catch_up(listings))
+    return validity_as_text(TickerHistory(Lake.fresh(spark)).catch_up(data_dir))
 
 
 def stream_pair_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair filing and fact responses fetched within an hour of each other; return the pairs."""
-    filings = stream_table(spark, data_dir, "filing_responses")
-    facts = stream_table(spark, data_dir, "fact_responses")
-    return ResponsePairs(Lake.fresh(spark)).catch_up(accepted_arrivals(filings, facts))
+    return ResponsePairs(Lake.fresh(spark)).catch_up(data_dir)

@@ -24,6 +24,9 @@ class FilingRegister(StreamJob):
         schema = "cik bigint, accession_number string, filing_date date, seen_on array<date>"
         return self.home.versioned("register", schema)
 
+    def source(self, data_dir: str) -> DataFrame:
+        return self._stream(data_dir, "filing_rows")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = require_days(keyed_filings(batch), "filing_date")
         entries = sightings.withColumn("seen_on", F.array("processing_date"))

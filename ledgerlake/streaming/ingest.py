@@ -1,7 +1,5 @@
 """Routing responses as they land, with hourly counts of each feed's failures."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from ledgerlake.jobs.ingest import route_responses
 from ledgerlake.operators.documents import INVALID_JSON, INVALID_STRUCTURE
 from ledgerlake.operators.frames import union_all
 from ledgerlake.runtime import cached
-from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.feeds import ENTITY_FEEDS
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.streaming.job import BatchLog, StreamJob
 
@@ -22,11 +20,6 @@ COUNTERS = {
 }
 
 
-def routed_responses(streams: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The input of ``FeedIngestion``: the responses of several feeds, each with its route."""
-    return union_all(route_responses(stream, feed) for feed, stream in streams.items())
-
-
 class FeedIngestion(StreamJob):
     """Appends responses to bronze or the dead letters, and counts them by hour of fetching."""
 
@@ -43,6 +36,12 @@ class FeedIngestion(StreamJob):
         counters = ", ".join(f"{name} bigint" for name in COUNTERS)
         return self.home.versioned("counts", f"source string, hour_start timestamp_ntz, {counters}")
 
+    def source(self, data_dir: str) -> DataFrame:
+        return union_all(
+            route_responses(self._stream(data_dir, feed.responses_table), feed)
+            for feed in ENTITY_FEEDS
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Adding up is not repeatable, so the counts are published with the batch that they include.
         if self.counts.latest().notes.get("batch_id") == batch_id:

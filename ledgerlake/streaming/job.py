@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.partitioned import PartitionedTable, PartitionValues
+from ledgerlake.sources.tables import stream_table
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,10 @@ class StreamJob(ABC):
         """The part of the lake that holds this job's tables and checkpoints."""
         return replace(self.lake, root=self.lake.path(f"streams/{self.name}"))
 
+    @abstractmethod
+    def source(self, data_dir: str) -> DataFrame:
+        """The stream that the job reads from a folder of input tables."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one micro-batch."""
@@ -58,11 +63,14 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", checkpoints).trigger(**trigger)
         return writer.foreachBatch(self.apply).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, data_dir: str) -> DataFrame:
         """Process everything that has landed since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(self.source(data_dir)).awaitTermination()
         return self.result()
 
+    def _stream(self, data_dir: str, table: str) -> DataFrame:
+        return stream_table(self.lake.spark, data_dir, table)
+
     def _log(self, name: str, schema: str, *partition_by: str) -> BatchLog:
         schema = f"{schema}, batch_id bigint"
         return BatchLog(self.home.partitioned(name, schema, *partition_by, "batch_id"))

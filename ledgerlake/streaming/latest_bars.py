@@ -38,6 +38,9 @@ class LatestBars(StreamJob):
         """The invalid bars, with their response and reason."""
         return self._log("dead_letters", f"{TRACED_BARS}, error_reason string")
 
+    def source(self, data_dir: str) -> DataFrame:
+        return self._stream(data_dir, PRICES.responses_table)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(validate_rows(flatten_prices(batch), PRICES)) as rows:
             self.dead_letters.append(rows.where(filled("error_reason")), batch_id)

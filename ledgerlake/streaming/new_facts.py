@@ -42,6 +42,9 @@ class NewFacts(StreamJob):
         """The invalid observations, with their response and reason."""
         return self._log("dead_letters", f"{FACT_ROWS}, response_id bigint, error_reason string")
 
+    def source(self, data_dir: str) -> DataFrame:
+        return self._stream(data_dir, FACTS.responses_table)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         names = column_names(OBSERVATIONS)
         bucket = F.pmod(F.xxhash64("cik"), F.lit(self.n_buckets)).alias("bucket")

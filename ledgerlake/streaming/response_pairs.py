@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import hour_number
 from ledgerlake.operators.documents import accepted_responses
-from ledgerlake.operators.frames import column_names, processing_dates
+from ledgerlake.operators.frames import column_names, processing_dates, union_all
 from ledgerlake.operators.joins import salted_join
 from ledgerlake.runtime import cached
 from ledgerlake.sources.feeds import FACTS, FILINGS
@@ -21,13 +21,6 @@ PAIRS = (
 )
 
 
-def accepted_arrivals(filing_responses: DataFrame, fact_responses: DataFrame) -> DataFrame:
-    """The input of ``ResponsePairs``: the well-shaped responses of both feeds, without bodies."""
-    filings = accepted_responses(filing_responses, FILINGS)
-    facts = accepted_responses(fact_responses, FACTS)
-    return filings.unionByName(facts).select(*column_names(ARRIVALS))
-
-
 def pair_responses(filings: DataFrame, facts: DataFrame) -> DataFrame:
     """The pairs of one request and date that were fetched at most an hour apart.
 
@@ -70,6 +63,13 @@ class ResponsePairs(StreamJob):
         """The pairs found so far."""
         return self._log("pairs", PAIRS, "processing_date")
 
+    def source(self, data_dir: str) -> DataFrame:
+        accepted = union_all(
+            accepted_responses(self._stream(data_dir, feed.responses_table), feed)
+            for feed in (FILINGS, FACTS)
+        )
+        return accepted.select(*column_names(ARRIVALS))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             self.arrivals.append(arrived, batch_id)

@@ -42,6 +42,9 @@ class TickerHistory(StreamJob):
         """The versions, sliced by the day on which they end."""
         return self.home.versioned("versions", f"{TICKER.values_schema}, {VALIDITY}")
 
+    def source(self, data_dir: str) -> DataFrame:
+        return self._stream(data_dir, "listing_rows")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = processing_dates(batch)
         if not arrived:
