@@ -10,6 +10,9 @@ from ledgerlake.analytics.figures import FIGURE
 from ledgerlake.analytics.filing_activity import DEADLINE_DAYS, FILING_KEY, keyed_filings
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.dates import days_literal, has_day_format, strict_day
+from ledgerlake.operators.frames import on_dates, union_all
+
+BATCHES_PER_RUN = 63
 
 
 def column_completeness(rows: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def column_completeness(rows: DataFrame) -> DataFrame:
 
 
 def bad_date_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The distinct texts in the named columns that are no real YYYY-MM-DD day, with their counts."""
+    """The distinct texts in the named columns that are no real YYYY-MM-DD day, with counts."""
     problem = F.when(has_day_format("date_text"), "impossible").otherwise("format")
     return (
         rows.unpivot([], list(names), "column_name", "date_text")
@@ -38,31 +41,44 @@ def bad_date_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def fact_batch_changes(fact_rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per company, the observations that each batch added, removed and kept since the one before.
 
-    ``dates`` are all batches of the table, ascending. Each observation is reduced to the set of
-    batches that have it, which compares every pair of neighbours without a self-join.
+    ``dates`` are all batches of the table, ascending. Each observation is reduced to one bit per
+    batch, which compares all neighbours in a single shuffle. More batches than fit in a bigint are
+    taken in runs that overlap by one.
     """
+    starts = range(0, max(len(dates) - 1, 1), BATCHES_PER_RUN - 1)
+    runs = (dates[start : start + BATCHES_PER_RUN] for start in starts)
+    return union_all(_changes_within(fact_rows, run) for run in runs)
+
+
+def _changes_within(fact_rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     calendar = days_literal(dates)
-    batch = F.array_position(calendar, F.col("processing_date")).cast("int")
-    own_and_next = F.array_union("batches", F.transform("batches", lambda number: number + 1))
-    is_in_later = F.array_contains("batches", F.col("later"))
-    is_in_earlier = F.array_contains("batches", F.col("later") - 1)
+    bits = F.lit([1 << place for place in range(len(dates))]).cast("array<bigint>")
+    is_in_later = F.getbit("batches", "place") == 1
+    is_in_earlier = F.getbit("batches", F.greatest(F.col("place") - 1, F.lit(0))) == 1
+
+    def observations(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        fact_rows.where(filled("cik"))
+        on_dates(fact_rows, dates)
+        .where(filled("cik"))
         .groupBy(*FIGURE, "accn", "val")
-        .agg(F.collect_set(batch).alias("batches"))
-        .select("cik", "batches", F.explode(own_and_next).alias("later"))
-        .where(F.col("later").between(2, len(dates)))
-        .groupBy(F.try_element_at(calendar, "later").alias("processing_date"), "cik")
+        .agg(F.bit_or(F.map_from_arrays(calendar, bits)[F.col("processing_date")]).alias("batches"))
+        .groupBy("cik", "batches")
+        .count()
+        .select("*", F.posexplode(calendar).alias("place", "processing_date"))
+        .where((F.col("place") > 0) & (is_in_earlier | is_in_later))
+        .groupBy("processing_date", "cik")
         .agg(
-            F.count_if(~is_in_earlier).alias("n_added"),
-            F.count_if(~is_in_later).alias("n_removed"),
-            F.count_if(is_in_earlier & is_in_later).alias("n_kept"),
+            observations(~is_in_earlier).alias("n_added"),
+            observations(~is_in_later).alias("n_removed"),
+            observations(is_in_earlier & is_in_later).alias("n_kept"),
         )
     )
 
 
 def _filing_summaries(rows: DataFrame, needs_facts: Column) -> DataFrame:
-    """One ``summary`` per filing. Repeats are dropped by hashing first, as ``min`` of text sorts."""
+    """One ``summary`` per filing. Repeats are hashed away first, as ``min`` of text sorts."""
     summary = F.struct(
         F.min("form").alias("form"),
         F.max("last_processing_date").alias("last_processing_date"),

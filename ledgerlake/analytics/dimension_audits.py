@@ -1,4 +1,4 @@
-"""Audits of stored dimensions: doubled rows, doubled keys and faulty validity intervals."""
+"""Audits of stored dimensions: doubled rows, doubled keys and faulty intervals, and repair."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.dates import OPEN_END
 from ledgerlake.operators.snapshots import Dimension
+from ledgerlake.operators.timelines import timeline_of_versions
 
 
 def duplicate_rows(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -69,3 +70,25 @@ def interval_faults(versions: DataFrame, dimension: Dimension) -> DataFrame:
         )
         .where(filled("fault"))
     )
+
+
+def repaired_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The history without any of the faults above, and without ids.
+
+    Intervals are trusted over flags. Where versions overlap, the one that starts last prevails,
+    then the one with the greatest id. Equal values on consecutive days become one version.
+    """
+    ranked_values = [dimension.id_column, *dimension.tracked]
+    spans = timeline_of_versions(versions, dimension.keys, ranked_values)
+    by_start = Window.partitionBy(*dimension.keys).orderBy("span_from")
+    tracked = F.struct(*dimension.tracked)
+    follows_on = F.equal_null("span_from", F.lag("span_to").over(by_start))
+    continues = follows_on & tracked.eqNullSafe(F.lag(tracked).over(by_start))
+    return (
+        spans.withColumn("continues", continues)
+        .withColumn("run", F.count_if(~F.col("continues")).over(by_start))
+        .groupBy(*dimension.values, "run")
+        .agg(F.min("span_from").alias("valid_from_date"), F.max("span_to").alias("valid_to_date"))
+        .withColumn("is_current", F.col("valid_to_date") == F.lit(OPEN_END))
+        .drop("run")
+    )

@@ -79,7 +79,6 @@ def unanswered_requests(
     responses: Mapping[Feed, DataFrame], watchlist: DataFrame, dates: Sequence[date]
 ) -> DataFrame:
     """The watchlist entries for which a feed has no well-shaped response on one of the dates."""
-    request = ["source", "processing_date", "request_key"]
     expected = (
         watchlist.where(filled("cik"))
         .select(F.col("cik").alias("request_key"))
@@ -87,6 +86,12 @@ def unanswered_requests(
         .withColumn("processing_date", F.explode(days_literal(dates)))
         .withColumn("source", F.explode(F.lit([feed.source for feed in responses])))
     )
+    return request_outcomes(expected, responses).where(~F.col("is_answered")).drop("is_answered")
+
+
+def request_outcomes(requests: DataFrame, responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Add to each distinct request its attempts, and whether any brought a well-shaped response."""
+    request = ["source", "processing_date", "request_key"]
     attempts = (
         union_all(gate_documents(rows, feed) for feed, rows in responses.items())
         .groupBy(*request)
@@ -96,9 +101,4 @@ def unanswered_requests(
             F.bool_or(F.isnull("reason_error")).alias("is_answered"),
         )
     )
-    return (
-        expected.join(attempts, request, "left")
-        .fillna({"n_attempts": 0, "is_answered": False})
-        .where(~F.col("is_answered"))
-        .drop("is_answered")
-    )
+    return requests.join(attempts, request, "left").fillna({"n_attempts": 0, "is_answered": False})

@@ -77,7 +77,8 @@ def latest_values(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def filing_reports(fact_rows: DataFrame) -> DataFrame:
     """One row per figure and filing, with ``filed`` and ``val`` as the latest batch has them."""
     order = ["processing_date", "filed", "val"]
-    return keep_greatest(reported_facts(fact_rows), [*FIGURE, "accn"], order).drop("processing_date")
+    reports = keep_greatest(reported_facts(fact_rows), [*FIGURE, "accn"], order)
+    return reports.drop("processing_date")
 
 
 def latest_reported_facts(fact_rows: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def derive_single_quarters(fact_rows: DataFrame) -> DataFrame:
         .where(is_reported | filled("shorter_total"))
         .withColumn("val", value)
     )
-    best = keep_greatest(candidates, [*SERIES, "period_end"], ["is_reported", "period_start", "val"])
-    return best.select(
+    precedence = ["is_reported", "period_start", "val"]
+    return keep_greatest(candidates, [*SERIES, "period_end"], precedence).select(
         *SERIES,
         F.col("period_end").alias("quarter_end"),
         F.when(is_reported, "reported").otherwise("derived").alias("origin"),

@@ -59,6 +59,23 @@ def missing_bars(price_rows: DataFrame) -> DataFrame:
     )
 
 
+def symbol_date_grid(price_rows: DataFrame) -> DataFrame:
+    """Every symbol of a batch on every day of that batch, so that all its series line up.
+
+    ``close_price`` is the day's greatest usable close, if it has one. ``last_close`` carries the
+    latest such close over the days without one.
+    """
+    usable_close = F.when(is_positive_finite("close_price"), F.col("close_price"))
+    present = (
+        price_rows.where(filled(*BAR_KEY))
+        .groupBy("processing_date", *BAR_KEY)
+        .agg(F.max(usable_close).alias("close_price"))
+    )
+    so_far = Window.partitionBy("processing_date", "symbol").orderBy("trade_date")
+    grid = present.unionByName(missing_bars(price_rows), allowMissingColumns=True)
+    return grid.withColumn("last_close", F.last("close_price", ignorenulls=True).over(so_far))
+
+
 def implausible_bars(price_rows: DataFrame) -> DataFrame:
     """The distinct bars that pass the null checks but cannot be true, counted by problem."""
     high, low = F.col("high_price"), F.col("low_price")

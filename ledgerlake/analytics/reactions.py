@@ -38,7 +38,8 @@ def _for_filing_days(bars: DataFrame, nearest: int, furthest: Column) -> DataFra
 
 def _with_gap(bars: DataFrame) -> DataFrame:
     """Add ``gap``, the days since the symbol's previous bar, null for its first."""
-    return bars.withColumn("gap", F.datediff("trade_date", F.lag("trade_date").over(symbol_history())))
+    previous_day = F.lag("trade_date").over(symbol_history())
+    return bars.withColumn("gap", F.datediff("trade_date", previous_day))
 
 
 def _filing_events(filing_rows: DataFrame) -> DataFrame:
@@ -136,7 +137,8 @@ def earnings_surprises(fact_rows: DataFrame) -> DataFrame:
             "prior_income": F.last("val").over(YEAR.earlier_periods(*report)).cast("double"),
         }
     )
-    surprise = ratio(F.col("income") - F.col("prior_income"), F.abs("income") + F.abs("prior_income"))
+    income, prior_income = F.col("income"), F.col("prior_income")
+    surprise = ratio(income - prior_income, F.abs(income) + F.abs(prior_income))
     return (
         keep_greatest(compared, report, ["period_end", "income", "prior_income"])
         .select(*report, surprise.alias("surprise"))
@@ -144,8 +146,10 @@ def earnings_surprises(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-def earnings_events(fact_rows: DataFrame, listing_rows: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """Each ``surprise`` with each ticker's ``reaction`` from the close before it to the one after."""
+def earnings_events(
+    fact_rows: DataFrame, listing_rows: DataFrame, price_rows: DataFrame
+) -> DataFrame:
+    """Each ``surprise`` with each ticker's ``reaction``, from the close before to that after."""
     history = symbol_history()
     closes = _with_gap(daily_closes(price_rows)).withColumns(
         {

@@ -23,7 +23,7 @@ def financial_fact_table(
     fact_rows: DataFrame, company_versions: DataFrame, filing_versions: DataFrame
 ) -> DataFrame:
     """Each filing's values, with its id and that of the company version valid when it was filed."""
-    companies = timeline_of_versions(company_versions, "cik", ["company_id"])
+    companies = timeline_of_versions(company_versions, ["cik"], ["company_id"])
     filings = (
         filing_versions.where("is_current")
         .groupBy("cik", F.col("accession_number").alias("accn"))
@@ -38,8 +38,8 @@ def price_fact_table(
 ) -> DataFrame:
     """Daily closes with the listing that held the ticker that day, and its company's version."""
     by_symbol = ticker_versions.withColumnRenamed("ticker", "symbol")
-    listings = timeline_of_versions(by_symbol, "symbol", ["ticker_id", "cik"])
-    companies = timeline_of_versions(company_versions, "cik", ["company_id"])
+    listings = timeline_of_versions(by_symbol, ["symbol"], ["ticker_id", "cik"])
+    companies = timeline_of_versions(company_versions, ["cik"], ["company_id"])
     with_listing = look_up(daily_closes(price_rows), listings, ["symbol"], "trade_date")
     return look_up(with_listing, companies, ["cik"], "trade_date")
 
@@ -96,7 +96,9 @@ def known_share_figures(fact_rows: DataFrame) -> DataFrame:
     return timeline_of_changes(changes, ["cik"], "known_from")
 
 
-def daily_valuation(price_rows: DataFrame, listing_rows: DataFrame, fact_rows: DataFrame) -> DataFrame:
+def daily_valuation(
+    price_rows: DataFrame, listing_rows: DataFrame, fact_rows: DataFrame
+) -> DataFrame:
     """Market value and price-earnings ratio per listing and day, from what was public by then."""
     closes = daily_closes(price_rows).join(company_symbols(listing_rows), "symbol")
     return look_up(closes, known_share_figures(fact_rows), ["cik"], "trade_date").select(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.dates import validate_processing_date
 from ledgerlake.jobs.backfill import Backfill
 from ledgerlake.jobs.daily import run_batch, run_dimension_loads
-from ledgerlake.jobs.ingest import run_ingestion
+from ledgerlake.jobs.ingest import ingest_documents, run_ingestion
 from ledgerlake.jobs.refine import account_for_rows, run_refinement
 from ledgerlake.plans.catalog import all_queries
 from ledgerlake.session import build_session
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, Feed
+from ledgerlake.sources.json_files import scan_responses, split_json_arrays
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.tables import read_feeds, read_table
 from ledgerlake.streaming.catalog import STREAM_JOBS
@@ -29,6 +30,15 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     run_ingestion(Lake(spark, options.lake), *_inputs(spark, options), options.processing_date)
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Land a folder of JSON files as one feed's responses of a date. No watchlist applies."""
+    responses = scan_responses(spark, options.files, options.processing_date)
+    if options.arrays:
+        responses = split_json_arrays(responses)
+    lake = Lake(spark, options.lake)
+    ingest_documents(lake, FEEDS[options.feed], responses, [options.processing_date])
+
+
 def refine(spark: SparkSession, options: Namespace) -> None:
     """Turn the dates' bronze documents into silver rows and dead letters, and show the counts."""
     lake = Lake(spark, options.lake)
@@ -81,6 +91,7 @@ def build_parser() -> ArgumentParser:
         "--lake": {"required": True, "help": "the folder of the lake"},
         "--input": {"required": True, "help": "the folder of the input tables"},
         "--processing-date": {"required": True, "type": _day, "nargs": "+", "help": "YYYY-MM-DD"},
+        "--feed": {"required": True, "choices": FEEDS},
         "--keep-missing": {
             "dest": "close_missing",
             "action": "store_false",
@@ -101,8 +112,12 @@ def build_parser() -> ArgumentParser:
     add(load, "--lake", "--processing-date", "--keep-missing")
     add(daily, "--lake", "--input", "--processing-date", "--keep-missing")
 
-    backfilling = add(backfill, "--lake")
-    backfilling.add_argument("--feed", required=True, choices=FEEDS)
+    landing = add(land, "--lake", "--feed")
+    landing.add_argument("--processing-date", required=True, type=_day, help="YYYY-MM-DD")
+    landing.add_argument("--files", required=True, help="a folder with one file per response")
+    landing.add_argument("--arrays", action="store_true", help="files hold arrays of documents")
+
+    backfilling = add(backfill, "--lake", "--feed")
     backfilling.add_argument("--first", required=True, type=_day, help="the first date")
     backfilling.add_argument("--last", required=True, type=_day, help="the last date")
 

@@ -61,7 +61,8 @@ def protect_long_numbers(text: ColumnOrName, member: str) -> Column:
     Spark reads a number with an exponent or over 38 digits through a double. Such numbers are
     wrapped as text, in a form that cannot be taken for a number that came quoted.
     """
-    return F.regexp_replace(text, rf'("{member}"\s*+:\s*+)({_LONG_NUMBER})', '$1{"_digits":"$2"}')
+    pattern = rf'"{member}"\s*+:\s*+({_LONG_NUMBER})'
+    return F.regexp_replace(text, pattern, f'"{member}":{{"_digits":"$1"}}')
 
 
 def json_amount(value: ColumnOrName) -> Column:

@@ -26,7 +26,8 @@ class StoppingBackfill(Backfill):
     def write_outputs(self, day: date) -> None:
         if day == self.stop_on:
             routed = route_rows(flatten_bronze(self.lake, self.feed, [day]), self.feed)
-            self.lake.refined(self.feed).overwrite_partitions(routed.where(F.col("route") == SILVER))
+            silver = routed.where(F.col("route") == SILVER)
+            self.lake.refined(self.feed).overwrite_partitions(silver)
             raise DrillStop(day)
         super().write_outputs(day)
 

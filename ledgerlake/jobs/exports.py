@@ -21,7 +21,7 @@ LABELLED_FACTS = (
 
 
 def export_labelled_facts(responses: DataFrame, root: str, dates: Sequence[date]) -> DataFrame:
-    """Replace the dates' folders under ``root`` with labelled dollar facts; return them as stored."""
+    """Replace the dates' folders under ``root`` with labelled dollar facts, and read them back."""
     table = PartitionedTable(responses.sparkSession, root, LABELLED_FACTS, ("processing_date",))
     table.replace(labelled_usd_facts(on_dates(responses, dates)), processing_date=dates)
     return table.read(processing_date=dates)

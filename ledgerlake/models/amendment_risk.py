@@ -45,7 +45,8 @@ def track_records(reports: DataFrame) -> DataFrame:
         return F.struct(day.alias("filing_date"), F.lit(is_amendment).alias("is_amendment"))
 
     events = F.array(event(F.col("filing_date"), False), event(F.array_min("amended_on"), True))
-    earlier = Window.partitionBy("cik").orderBy("filing_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("cik").orderBy("filing_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def so_far(name: str, prior: float) -> Column:
         return F.coalesce(F.sum(name).over(earlier), F.lit(0)) + prior
@@ -96,7 +97,7 @@ def predict_amendments(filing_rows: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _learn_risk(training: DataFrame) -> Column:
-    """A logistic regression as an expression, or the smoothed base rate if one outcome is unseen."""
+    """A logistic regression as an expression; the smoothed base rate if an outcome is unseen."""
     n_reports, n_amended = training.agg(F.count("*"), F.count_if("amended")).first()
     if n_amended in (0, n_reports):
         return F.lit((n_amended + PRIOR_AMENDMENTS) / (n_reports + PRIOR_REPORTS))
@@ -105,5 +106,6 @@ def _learn_risk(training: DataFrame) -> Column:
         F.col("amended").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples)
-    terms = (F.get("inputs", index) * float(weight) for index, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.get("inputs", index) * weight for index, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

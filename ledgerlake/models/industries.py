@@ -32,13 +32,14 @@ def infer_missing_industries(fact_rows: DataFrame, industries: DataFrame) -> Dat
 
 
 def classify_companies(usage: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(cik, predicted_sic)`` for all of ``usage(cik, fact_name)``, trained on ``labels(cik, sic)``.
+    """``(cik, predicted_sic)`` for ``usage(cik, fact_name)``, trained on ``labels(cik, sic)``.
 
     An industry scores ``ln(share) + sum(ln(1 + n / (PRIOR_COMPANIES * share)))`` over a company's
     concepts, where ``n`` of its companies use the concept. Unused pairs add nothing and so need no
     row. The most common industry always competes, which decides where there is no evidence.
     """
-    shares = labels.groupBy("sic").agg(F.try_divide(F.count("*"), F.lit(labels.count())).alias("share"))
+    share = F.try_divide(F.count("*"), F.lit(labels.count()))
+    shares = labels.groupBy("sic").agg(share.alias("share"))
     evidence = (
         usage.join(labels, "cik")
         .groupBy("fact_name", "sic")

@@ -97,7 +97,8 @@ def _candidates(vectors: DataFrame, banding: Banding) -> DataFrame:
             *(F.get("signature.sketch", word).alias(f"{side}{word}") for word in words),
         )
 
-    differing_bits = sum(F.bit_count(F.col(f"a{word}").bitwiseXOR(F.col(f"b{word}"))) for word in words)
+    differences = (F.col(f"a{word}").bitwiseXOR(F.col(f"b{word}")) for word in words)
+    differing_bits = sum(map(F.bit_count, differences))
     return (
         salted_join(buckets("a"), buckets("b"), ["band", "pattern"])
         .where((F.col("id_a") <= F.col("id_b")) & (differing_bits <= banding.max_sketch_distance))
@@ -120,7 +121,8 @@ def _signature(banding: Banding) -> Column:
         # The fixed seed gives every task the same hyperplanes.
         shape = (matrix.shape[1], sketch_bits + band_bits * n_bands)
         sides = matrix @ np.random.default_rng(0).standard_normal(shape) > 0
-        bands, sketch = packed(sides[:, sketch_bits:], band_bits), packed(sides[:, :sketch_bits], 64)
+        bands = packed(sides[:, sketch_bits:], band_bits)
+        sketch = packed(sides[:, :sketch_bits], 64)
         return pa.StructArray.from_arrays([bands, sketch], ["bands", "sketch"])
 
     return sign("vector")

@@ -1,4 +1,4 @@
-"""Parsing raw responses and judging their shape. Nothing here shuffles."""
+"""Parsing raw responses and judging their shape, each response where it is read."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,18 @@ INVALID_JSON = "INVALID_JSON"
 INVALID_STRUCTURE = "INVALID_JSON_STRUCTURE"
 
 
+def on_every_core(responses: DataFrame) -> DataFrame:
+    """Responses spread for parsing, if their files are too few to give each core a split.
+
+    JSON compresses about twentyfold, so even such a table can be much work. A larger one is not
+    shuffled.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def parse_documents(responses: DataFrame, schema: str, text: ColumnOrName = "body") -> DataFrame:
     """Add ``is_json`` and ``document``, the body under ``schema`` or null if it is no object."""
     return responses.select("*", F.inline(parsed_json(text, schema)))

@@ -52,9 +52,10 @@ def flatten_filings(responses: DataFrame, arrays: Mapping[str, str] = SILVER_ARR
         f"`{name}`: array<{'variant' if name in INTEGER_ARRAYS else 'string'}>" for name in arrays
     )
     schema = f"struct<cik: string, filings: struct<recent: struct<{members}>>>"
-    padded = [F.coalesce(f"document.filings.recent.{name}", F.array()).alias(name) for name in arrays]
+    recent = F.col("document.filings.recent")
+    padded = [F.coalesce(recent[name], F.array()).alias(name) for name in arrays]
     values = {
-        target: json_integer(f"filing.{name}") if name in INTEGER_ARRAYS else F.col(f"filing.{name}")
+        target: (json_integer if name in INTEGER_ARRAYS else F.col)(f"filing.{name}")
         for name, target in arrays.items()
     }
     return (

@@ -1,5 +1,6 @@
 """Dense row numbers without sending a table, or a hot group of it, through one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -38,8 +39,9 @@ def number_rows(
     partition = F.shiftright("_slot", _ROW_BITS).cast("int")
     sizes = dict(arranged.groupBy(partition).count().collect())
     ordered_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = F.from_json(F.lit(str(list(accumulate(ordered_sizes, initial=start)))), "array<bigint>")
-    number = F.get(starts, partition) + F.col("_slot") % (1 << _ROW_BITS)
+    starts = json.dumps(list(accumulate(ordered_sizes, initial=start)))
+    first_number = F.get(F.from_json(F.lit(starts), "array<bigint>"), partition)
+    number = first_number + F.col("_slot") % (1 << _ROW_BITS)
     return Numbered(arranged.withColumn(name, number).drop("_slot"), sum(sizes.values()))
 
 

@@ -66,7 +66,7 @@ def open_versions(
     last_id: int,
     created_at: datetime | None = None,
 ) -> Numbered:
-    """Turn rows with distinct keys into current versions, with ids after ``last_id`` in key order."""
+    """Turn rows with distinct keys into current versions, numbered by key after ``last_id``."""
     numbered = number_rows(rows, dimension.keys, dimension.id_column, start=last_id + 1)
     validity = {
         "created_at": utc_stamp(created_at),
@@ -128,6 +128,7 @@ def replay_snapshots(
     stay = Window.partitionBy(*keys, "stay")
     in_stay = stay.orderBy("step")
     tracked = F.struct(*dimension.tracked)
+    next_change = F.lead("valid_from_date").over(in_stay)
     return (
         before.unionByName(during)
         .withColumn("stay", F.col("step") - F.row_number().over(by_key))
@@ -135,7 +136,7 @@ def replay_snapshots(
         .where(~F.col("is_conflicting"))
         .withColumn("is_repeat", tracked.eqNullSafe(F.lag(tracked).over(in_stay)))
         .where(~F.col("is_repeat"))
-        .withColumn("valid_to_date", F.coalesce(F.lead("valid_from_date").over(in_stay), "stay_end"))
+        .withColumn("valid_to_date", F.coalesce(next_change, "stay_end"))
         .withColumn("is_current", F.col("valid_to_date") == F.lit(OPEN_END))
         .select(*dimension.values, "valid_from_date", "valid_to_date", "is_current")
     )

@@ -22,7 +22,9 @@ def timeline_of_changes(changes: DataFrame, keys: Sequence[str], day: str) -> Da
     return changes.withColumn("span_to", next_day).withColumnRenamed(day, "span_from")
 
 
-def timeline_of_versions(versions: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def timeline_of_versions(
+    versions: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
     """The timeline of a dimension, with ``values`` from the version that prevails on each day.
 
     Of overlapping versions, the one that starts last prevails, then the one with the greatest
@@ -31,10 +33,10 @@ def timeline_of_versions(versions: DataFrame, key: str, values: Sequence[str]) -
     """
     start, end = "valid_from_date", "valid_to_date"
     intervals = (
-        versions.where(filled(key) & (F.col(start) < F.col(end)))
-        .groupBy(key, start, end)
+        versions.where(filled(*keys) & (F.col(start) < F.col(end)))
+        .groupBy(*keys, start, end)
         .agg(greatest_row([start, *values, end]).alias("version"))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.collect_list("version").alias("versions"))
         .withColumn("cuts", F.sort_array(F.array_union(f"versions.{start}", f"versions.{end}")))
     )
@@ -48,9 +50,9 @@ def timeline_of_versions(versions: DataFrame, key: str, values: Sequence[str]) -
         )
 
     return (
-        intervals.select(key, F.inline(F.transform("cuts", span)))
+        intervals.select(*keys, F.inline(F.transform("cuts", span)))
         .where(filled("version"))
-        .select(key, "span_from", "span_to", *(f"version.{name}" for name in values))
+        .select(*keys, "span_from", "span_to", *(f"version.{name}" for name in values))
     )
 
 

@@ -2,8 +2,9 @@
 
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.analytics import dimension_audits
@@ -16,6 +17,7 @@ from ledgerlake.jobs.drills import DrillStop, StoppingDimensionStore
 from ledgerlake.operators.frames import latest_processing_date, processing_dates, union_all
 from ledgerlake.operators.scd2 import INSERT, change_set, number_unseen_keys, validity_as_text
 from ledgerlake.operators.snapshots import (
+    ACCEPTED,
     COMPANY,
     DIMENSIONS,
     FILING,
@@ -23,30 +25,33 @@ from ledgerlake.operators.snapshots import (
     Dimension,
     judge_snapshots,
 )
-from ledgerlake.runtime import checkpoint
+from ledgerlake.runtime import checkpoint, in_parallel
 from ledgerlake.sources.feeds import ALL_FEEDS
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.tables import read_feeds, read_table, read_tables, response_dates
 
+# The flat batches that each dimension is loaded from.
+BATCH_TABLES = {COMPANY: "fact_rows", TICKER: "listing_rows", FILING: "filing_rows"}
+
 
 def load_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of company names after merging every batch of facts into ``dim_company``."""
-    return _load_batches(spark, data_dir, COMPANY, "fact_rows")
+    return _load_batches(spark, data_dir, COMPANY)
 
 
 def load_ticker_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of listings after merging every batch of them into ``dim_ticker``."""
-    return _load_batches(spark, data_dir, TICKER, "listing_rows")
+    return _load_batches(spark, data_dir, TICKER)
 
 
 def load_filing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of filings after merging every batch of them into ``dim_filing``."""
-    return _load_batches(spark, data_dir, FILING, "filing_rows")
+    return _load_batches(spark, data_dir, FILING)
 
 
 def load_filings_keep_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``load_filing_dimension``, but a filing that drops out of a batch stays current."""
-    return _load_batches(spark, data_dir, FILING, "filing_rows", close_missing=False)
+    return _load_batches(spark, data_dir, FILING, close_missing=False)
 
 
 def append_company_rows(
@@ -59,7 +64,8 @@ def append_company_rows(
         .agg(F.min("company_name").alias("company_name"))
         .where(filled("cik"))
     )
-    store = _adopted(spark, data_dir, COMPANY)
+    store = DimensionStore(Lake.fresh(spark), COMPANY)
+    store.adopt(_versions(spark, data_dir, COMPANY))
     store.append(companies, load_date)
     return _listed(store)
 
@@ -91,11 +97,8 @@ def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run_batch(lake, responses, watchlist, response_dates(spark, data_dir, *ALL_FEEDS))
 
     def summary(dimension: Dimension) -> DataFrame:
-        member = F.col(dimension.keys[1]) if dimension.keys[1:] else F.lit(None).cast("string")
         return _listed(DimensionStore(lake, dimension)).select(
-            F.lit(dimension.name).alias("dimension"),
-            "cik",
-            member.alias("member"),
+            *_common_key(dimension),
             F.col(dimension.tracked[0]).alias("attribute"),
             "valid_from_date",
             "valid_to_date",
@@ -105,6 +108,21 @@ def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(summary(dimension) for dimension in DIMENSIONS)
 
 
+def rejected_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and conflicting keys that loading each batch would quarantine, in all dimensions."""
+
+    def rejected(dimension: Dimension) -> DataFrame:
+        snapshots = dimension.snapshot(read_table(spark, data_dir, BATCH_TABLES[dimension]))
+        return (
+            judge_snapshots(snapshots, dimension)
+            .where(F.col("verdict") != ACCEPTED)
+            .groupBy(*_common_key(dimension), "processing_date", "verdict")
+            .agg(F.count("*").alias("n_rows"))
+        )
+
+    return union_all(rejected(dimension) for dimension in DIMENSIONS)
+
+
 def filing_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the newest batch would make in ``dim_filing``."""
     filings, versions = read_tables(spark, data_dir, "filing_rows", "dim_filing")
@@ -141,22 +159,34 @@ def dimension_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return read_table(spark, data_dir, f"dim_{dimension.name}")
+def repair_filing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``dim_filing`` without null keys, repeats, overlaps, empty intervals and wrong flags."""
+    versions = read_table(spark, data_dir, "dim_filing")
+    return validity_as_text(dimension_audits.repaired_history(versions, FILING))
 
 
-def _adopted(spark: SparkSession, data_dir: str, dimension: Dimension) -> DimensionStore:
-    store = DimensionStore(Lake.fresh(spark), dimension)
-    store.adopt(_versions(spark, data_dir, dimension))
-    return store
+def _common_key(dimension: Dimension) -> list[Column]:
+    """The key as ``(dimension, cik, member)``, so that all dimensions fit in one result."""
+    member = F.col(dimension.keys[1]) if dimension.keys[1:] else F.lit(None).cast("string")
+    return [F.lit(dimension.name).alias("dimension"), F.col("cik"), member.alias("member")]
+
+
+def _versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    return read_table(spark, data_dir, f"dim_{dimension.name}")
 
 
 def _load_batches(
-    spark: SparkSession, data_dir: str, dimension: Dimension, table: str, close_missing: bool = True
+    spark: SparkSession, data_dir: str, dimension: Dimension, close_missing: bool = True
 ) -> DataFrame:
-    rows = read_table(spark, data_dir, table)
-    store = _adopted(spark, data_dir, dimension)
-    store.catch_up(rows, processing_dates(rows), close_missing)
+    store = DimensionStore(Lake.fresh(spark), dimension)
+    rows = read_table(spark, data_dir, BATCH_TABLES[dimension])
+    dates = processing_dates(rows)
+    preparations = [
+        partial(store.adopt, _versions(spark, data_dir, dimension)),
+        partial(store.snapshots.store, dimension.snapshot(rows), dates),
+    ]
+    in_parallel(spark, preparations)
+    store.resume(dates, close_missing)
     return _listed(store)
 
 

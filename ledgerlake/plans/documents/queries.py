@@ -51,6 +51,11 @@ def concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return concepts.concept_catalog(read_responses(spark, data_dir, FACTS))
 
 
+def usd_duration_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The concepts that each date's documents report in dollars for periods of time."""
+    return concepts.usd_duration_concepts(read_responses(spark, data_dir, FACTS))
+
+
 def bar_on_date(spark: SparkSession, data_dir: str, day: str = "2026-03-24") -> DataFrame:
     """One day's bar in each price response, as the feed wrote it."""
     responses = read_responses(spark, data_dir, PRICES)

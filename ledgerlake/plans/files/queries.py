@@ -28,6 +28,14 @@ SNAPSHOT_COUNTS = f"""
     FROM {SNAPSHOT_NAME}
     GROUP BY processing_date
 """
+# The columns of a filing document's outline, and the members that they come from.
+FILING_OUTLINE = {
+    "cik": ("cik",),
+    "company_name": ("name",),
+    "entity_type": ("entityType",),
+    "review_desk": ("reviewDesk",),
+    "accessions": ("filings", "recent", "accessionNumber"),
+}
 FACT_OUTLINE = (
     "struct<cik: variant, entityName: string, "
     f"facts: struct<`{TAXONOMY}`: map<string, {ANY_OBJECT}>>>"
@@ -41,19 +49,16 @@ def read_bronze_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_documents(lake, FILINGS, read_responses(spark, data_dir, FILINGS), dates)
     json_files.write_json_arrays(lake.bronze(FILINGS), lake.path("arrays"), dates)
 
-    documents = json_files.scan_json_inferred(spark, lake.path("arrays"))
-    members = {
-        "cik": "cik",
-        "name": "company_name",
-        "entityType": "entity_type",
-        "reviewDesk": "review_desk",
-    }
-    accessions = json_files.nested_field(documents, "filings", "recent", "accessionNumber")
-    return documents.select(
+    documents = json_files.scan_json_inferred(spark, lake.path("arrays"), FILING_OUTLINE.values())
+    outline = documents.select(
         F.col("processing_date").cast("date"),
-        *(json_files.nested_field(documents, key).alias(name) for key, name in members.items()),
-        F.coalesce(F.json_array_length(accessions), F.lit(0)).cast("bigint").alias("n_filings"),
+        *(
+            json_files.nested_field(documents, path).alias(name)
+            for name, path in FILING_OUTLINE.items()
+        ),
     )
+    n_filings = F.coalesce(F.json_array_length("accessions"), F.lit(0)).cast("bigint")
+    return outline.withColumn("n_filings", n_filings).drop("accessions")
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:

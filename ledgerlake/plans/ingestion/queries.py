@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.analytics.feed_quality import request_outcomes
 from ledgerlake.jobs import ingest
 from ledgerlake.jobs.archive import ResponseArchive
+from ledgerlake.operators import directory
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, FACTS, FILINGS, PRICES, TICKERS, Feed
 from ledgerlake.sources.lake import BRONZE, DEAD_LETTERS, Lake
 from ledgerlake.sources.tables import read_feeds, read_responses, read_table, response_dates
@@ -53,6 +55,17 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers whose prices each date needs, and whether a usable response has come for each."""
+    listings = directory.decode_ticker_directory(read_responses(spark, data_dir, TICKERS))
+    staged = directory.filter_watchlist(listings, read_table(spark, data_dir, "watchlist"))
+    requests = directory.price_worklist(staged).withColumns(
+        {"source": F.lit(PRICES.source), "request_key": F.col("ticker")}
+    )
+    outcomes = request_outcomes(requests, read_feeds(spark, data_dir, [PRICES]))
+    return outcomes.select("processing_date", "ticker", "n_attempts", "is_answered")
+
+
 def archive_responses_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every body by feed, date and request key, and list the archive with local stamps."""
     archive = ResponseArchive(Lake.fresh(spark))

@@ -72,6 +72,11 @@ def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quality.missing_bars(read_table(spark, data_dir, "price_rows"))
 
 
+def symbol_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol of each batch on every day of that batch, with closes carried over gaps."""
+    return price_quality.symbol_date_grid(read_table(spark, data_dir, "price_rows"))
+
+
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes and volumes that a later batch changed."""
     return price_quality.price_revisions(read_table(spark, data_dir, "price_rows"))

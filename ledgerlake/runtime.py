@@ -30,11 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+            context.setCheckpointDir(configured or temporary_folder(context.master))
         return configured or context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
+def temporary_folder(master: str) -> str:
+    """A new folder on this machine, removed at exit. It is refused to all but local sessions."""
     if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="ledgerlake-")

@@ -14,15 +14,18 @@ from ledgerlake.sources.partitioned import PartitionedTable
 
 ARRAY_FILE_BYTES = 8 * 1024**2
 
+MemberPath = tuple[str, ...]
+
 _DATED_TEXT = "value string, processing_date date"
 
 
 def scan_responses(spark: SparkSession, folder: str, processing_date: date) -> DataFrame:
-    """Read the files ``<request key>.json`` that a fetcher left in a folder, as raw responses.
+    """Read the files that a fetcher left in a folder as raw responses, one per file.
 
-    ``fetched_at`` is the time the file was written, and ``response_id`` a hash of its path.
+    The ``request_key`` is the file's name without an ending ``.json``, ``fetched_at`` the time it
+    was written, and ``response_id`` a hash of its path.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     file_name = F.substring_index("path", "/", -1)
     since_1970 = F.make_dt_interval(secs=F.lit(0.000001)) * F.unix_micros("modificationTime")
     return files.select(
@@ -34,6 +37,23 @@ def scan_responses(spark: SparkSession, folder: str, processing_date: date) -> D
     )
 
 
+def split_json_arrays(responses: DataFrame) -> DataFrame:
+    """One response per element of each body that is a JSON array; other bodies stay as they are.
+
+    Elements are written out anew, which sorts their members and reads a number with an exponent
+    as a double. Every other number keeps its value exactly.
+    """
+    elements = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    bodies = F.coalesce(F.transform(elements, lambda one: F.to_json(one)), F.array("body"))
+    return responses.select("*", F.posexplode(bodies).alias("place", "element")).select(
+        F.xxhash64("response_id", "place").alias("response_id"),
+        "request_key",
+        "processing_date",
+        "fetched_at",
+        F.col("element").alias("body"),
+    )
+
+
 def write_json_arrays(
     documents: DataFrame, root: str, dates: Sequence[date], file_bytes: int = ARRAY_FILE_BYTES
 ) -> None:
@@ -62,17 +82,20 @@ def scan_json_typed(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def scan_json_inferred(
-    spark: SparkSession, root: str, spellings: Collection[str] = ()
+    spark: SparkSession, root: str, paths: Collection[MemberPath] | None = None
 ) -> DataFrame:
     """Read the dated folders of JSON array files under the union of their documents' schemas.
 
     Scalars are read as text, so a member keeps its spelling when its type drifts between dates.
-    Spark cannot tell columns apart by case: of top-level members that differ in nothing else, the
-    one in ``spellings`` is read, and an inner object with such members is read as JSON text.
+    Spark parses every nested member of a schema, needed or not, so give the ``paths`` that matter.
+    That also picks between members whose names differ only in case, which Spark cannot tell apart:
+    otherwise one of them is read at the top level, and an inner object with both as JSON text.
     """
-    members = sorted(_inferred_schema(spark, root), key=lambda member: member.name in spellings)
-    by_name = {member.name.lower(): member for member in members}
-    return scan_json_typed(spark, root, _addressable(StructType(list(by_name.values()))))
+    schema = _inferred_schema(spark, root)
+    if paths is not None:
+        schema = _pruned(schema, [*paths, ("processing_date",)])
+    members = {member.name.lower(): member for member in schema}
+    return scan_json_typed(spark, root, _addressable(StructType(list(members.values()))))
 
 
 def _inferred_schema(spark: SparkSession, root: str) -> StructType:
@@ -86,6 +109,16 @@ def _inferred_schema(spark: SparkSession, root: str) -> StructType:
         return StructType.fromDDL("processing_date date")
 
 
+def _pruned(data_type: DataType, paths: Collection[MemberPath]) -> DataType:
+    if not isinstance(data_type, StructType) or not all(paths):
+        return data_type
+    kept = StructType()
+    for member in data_type:
+        if inner_paths := [path[1:] for path in paths if path[0] == member.name]:
+            kept.add(member.name, _pruned(member.dataType, inner_paths))
+    return kept
+
+
 def _addressable(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_addressable(data_type.elementType))
@@ -96,7 +129,7 @@ def _addressable(data_type: DataType) -> DataType:
     return StructType([StructField(one.name, _addressable(one.dataType)) for one in data_type])
 
 
-def nested_field(documents: DataFrame, *path: str) -> Column:
+def nested_field(documents: DataFrame, path: MemberPath) -> Column:
     """The member at ``path`` as text, whatever schema was inferred; null if no document has it.
 
     Names compare exactly. Inference falls back to JSON text where documents disagree about a

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.functions.columns import ColumnOrName
+from ledgerlake.functions.columns import ColumnOrName, column
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
@@ -36,5 +36,5 @@ def write_clustered(rows: DataFrame, path: str, key: str, spread_by: ColumnOrNam
 
     A key too large for one file is cut along ``spread_by``, which must be repeatable.
     """
-    arranged = clustered(rows.withColumn("_spread", spread_by), [key, "_spread"])
+    arranged = clustered(rows.withColumn("_spread", column(spread_by)), [key, "_spread"])
     return write_table(arranged.drop("_spread"), path)

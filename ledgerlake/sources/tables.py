@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators.documents import on_every_core
 from ledgerlake.operators.frames import processing_dates
 from ledgerlake.sources.feeds import Feed
 from ledgerlake.sources.schemas import TABLES
@@ -28,16 +29,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's raw responses, ready to be parsed on every core.
-
-    JSON compresses about twentyfold, so a table too small to give each core a split can still be
-    much work. Only such a table is shuffled; a larger one is parsed where it is read.
-    """
-    responses = read_table(spark, data_dir, feed.responses_table)
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
+    """A feed's raw responses, ready to be parsed on every core."""
+    return on_every_core(read_table(spark, data_dir, feed.responses_table))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:

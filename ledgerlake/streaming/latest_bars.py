@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.analytics.bars import BAR_KEY
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.dates import quarter_name
+from ledgerlake.operators.documents import on_every_core
 from ledgerlake.operators.frames import keep_greatest
 from ledgerlake.operators.prices import BAR_MEMBERS, flatten_prices
 from ledgerlake.operators.validation import validate_rows
@@ -42,7 +43,7 @@ class LatestBars(StreamJob):
         return self._stream(data_dir, PRICES.responses_table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(validate_rows(flatten_prices(batch), PRICES)) as rows:
+        with cached(validate_rows(flatten_prices(on_every_core(batch)), PRICES)) as rows:
             self.dead_letters.append(rows.where(filled("error_reason")), batch_id)
             valid = rows.where(F.isnull("error_reason"))
             self.bars.upsert(valid, quarter_name("trade_date"), _newest_bars)

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, filled
 from ledgerlake.functions.numbers import AMOUNT
+from ledgerlake.operators.documents import on_every_core
 from ledgerlake.operators.facts import flatten_facts
 from ledgerlake.operators.frames import column_names
 from ledgerlake.operators.validation import validate_rows
@@ -25,8 +26,9 @@ OBSERVATIONS = (
 class NewFacts(StreamJob):
     """Appends the valid observations of fact responses that are not stored yet.
 
-    Observations are stored in hash buckets of their company, and a micro-batch is checked only
-    against the buckets of its own companies. ``n_buckets`` is fixed for the table's lifetime.
+    Observations are stored in hash buckets of their company. A micro-batch reads only the buckets
+    of its own companies, and shuffles only those companies' rows. ``n_buckets`` is fixed for the
+    table's lifetime.
     """
 
     name = "new_facts"
@@ -46,17 +48,23 @@ class NewFacts(StreamJob):
         return self._stream(data_dir, FACTS.responses_table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        names = column_names(OBSERVATIONS)
-        bucket = F.pmod(F.xxhash64("cik"), F.lit(self.n_buckets)).alias("bucket")
-        with cached(validate_rows(flatten_facts(batch), FACTS)) as rows:
+        with cached(validate_rows(flatten_facts(on_every_core(batch)), FACTS)) as rows:
             self.dead_letters.append(rows.where(filled("error_reason")), batch_id)
-            valid = rows.where(F.isnull("error_reason")).select(*names)
-            touched = [row.bucket for row in valid.select(bucket).distinct().collect()]
-            # A replay must not find the rows of its own first attempt.
-            seen = self.observations.read(bucket=touched).where(F.col("batch_id") < batch_id)
-            same = all_of(F.equal_null(f"new.{name}", f"seen.{name}") for name in names)
-            unseen = valid.distinct().alias("new").join(seen.alias("seen"), same, "left_anti")
-            self.observations.append(unseen.select("*", bucket).hint("rebalance", "bucket"), batch_id)
+            valid = rows.where(F.isnull("error_reason")).select(*column_names(OBSERVATIONS))
+            unseen = self._unseen(valid, batch_id).withColumn("bucket", self._bucket())
+            self.observations.append(unseen.hint("rebalance", "bucket"), batch_id)
 
     def result(self) -> DataFrame:
         return self.observations.read().select(*column_names(OBSERVATIONS))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("cik"), F.lit(self.n_buckets))
+
+    def _unseen(self, valid: DataFrame, batch_id: int) -> DataFrame:
+        companies = valid.select("cik").distinct()
+        touched = [row[0] for row in valid.select(self._bucket()).distinct().collect()]
+        # A replay must not find the rows of its own first attempt.
+        stored = self.observations.read(bucket=touched).where(F.col("batch_id") < batch_id)
+        seen = stored.join(companies, "cik", "left_semi")
+        same = all_of(F.equal_null(f"new.{name}", f"seen.{name}") for name in valid.columns)
+        return valid.distinct().alias("new").join(seen.alias("seen"), same, "left_anti")

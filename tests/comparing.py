@@ -12,23 +12,17 @@ from ledgerlake.sources.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of SQL in DuckDB, with the input tables as views."""
+    """The result of SQL in DuckDB, with the folder's input tables as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in TABLES:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
-def stated_rows(name: str, data_dir: str) -> list[dict]:
-    """The rows of a named statement."""
-    return run_sql(statement(name), data_dir).to_pylist()
-
-
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(result: pa.Table, name: str, data_dir: str) -> None:
     """Columns, types and rows must agree; doubles may differ in their last digits."""
-    assert_same_table(result.toArrow(), run_sql(statement(name), data_dir))
+    assert_same_table(result, run_sql(statement(name), data_dir))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -50,7 +44,8 @@ def _signature(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
+    columns = [column.to_pylist() for column in table.columns]
+    return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> list[tuple]:

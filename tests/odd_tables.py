@@ -11,13 +11,9 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
 from ledgerlake.functions.dates import OPEN_END
 from ledgerlake.sources.schemas import TABLES
+from tests.rows import write_rows
 
 BATCHES = [date(2025, 5, 30), date(2025, 8, 29), date(2025, 11, 28), date(2026, 2, 27)]
 RESPONSE_DATES = [date(2026, 3, 27), date(2026, 3, 29), date(2026, 10, 25)]
@@ -285,15 +281,6 @@ _FILING_DETAILS = [("a.htm", ""), (1, 0), (1, 0)]
 _LOADED = datetime(2025, 4, 30, 12)
 
 
-def write_rows(folder: Path | str, table: str, rows: list[tuple], file_name: str = "") -> None:
-    """Write rows as an input table, or with ``file_name`` as one more file of it."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
-    path = Path(folder, f"{table}.parquet", file_name)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
-
-
 def write_odd_tables(folder: Path | str, seed: int) -> str:
     """Write all input tables with odd rows, and return their folder."""
     tables = OddTables(seed)
