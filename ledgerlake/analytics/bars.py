@@ -69,9 +69,10 @@ def daily_returns(price_rows: DataFrame) -> DataFrame:
 def returns_and_volatility(price_rows: DataFrame, n_days: int = 20) -> DataFrame:
     """Returns with a moving average and annualised volatility, null until the window is full."""
     recent = symbol_history().rowsBetween(1 - n_days, Window.currentRow)
+    so_far = symbol_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def once_full(name: str, statistic: Column) -> Column:
-        return F.when(F.count(name).over(recent) == n_days, statistic.over(recent))
+        return F.when(F.count(name).over(so_far) >= n_days, statistic.over(recent))
 
     deviation = once_full("daily_return", F.stddev_samp("daily_return"))
     return closes_and_returns(price_rows).withColumns(
@@ -122,3 +123,23 @@ def split_adjusted_closes(price_rows: DataFrame) -> DataFrame:
         .withColumn("adjusted_close", F.try_divide("close_price", later_splits))
         .drop("jump")
     )
+
+
+def max_drawdowns(price_rows: DataFrame) -> DataFrame:
+    """Each symbol's deepest fall from an earlier peak, its first day, and the fall at the end.
+
+    Closes are adjusted first, or every split would pass for a crash. Falls are shares of the peak,
+    rounded so that the noise of that adjustment decides no tie.
+    """
+    peak = F.max("adjusted_close").over(symbol_history())
+    return (
+        split_adjusted_closes(price_rows)
+        .withColumn("fall", F.round(1 - F.try_divide("adjusted_close", peak), 9))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.max("fall").alias("max_drawdown"),
+            F.min(F.struct(-F.col("fall"), "trade_date"))["trade_date"].alias("trough_date"),
+            F.max_by("fall", "trade_date").alias("last_drawdown"),
+        )
+    )

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from ledgerlake.analytics.figures import FIGURE
 from ledgerlake.analytics.filing_activity import DEADLINE_DAYS, FILING_KEY, keyed_filings
 from ledgerlake.functions.columns import filled
-from ledgerlake.functions.dates import days_literal, has_day_format, strict_day
+from ledgerlake.functions.date_sets import MAX_DATES, DateSets
+from ledgerlake.functions.dates import has_day_format, strict_day
 from ledgerlake.operators.frames import on_dates, union_all
 
-BATCHES_PER_RUN = 63
-
 
 def column_completeness(rows: DataFrame) -> DataFrame:
     """Per batch and column, the number of rows and of those in which the column is not null."""
@@ -45,16 +44,15 @@ def fact_batch_changes(fact_rows: DataFrame, dates: Sequence[date]) -> DataFrame
     batch, which compares all neighbours in a single shuffle. More batches than fit in a bigint are
     taken in runs that overlap by one.
     """
-    starts = range(0, max(len(dates) - 1, 1), BATCHES_PER_RUN - 1)
-    runs = (dates[start : start + BATCHES_PER_RUN] for start in starts)
+    starts = range(0, max(len(dates) - 1, 1), MAX_DATES - 1)
+    runs = (dates[start : start + MAX_DATES] for start in starts)
     return union_all(_changes_within(fact_rows, run) for run in runs)
 
 
 def _changes_within(fact_rows: DataFrame, dates: Sequence[date]) -> DataFrame:
-    calendar = days_literal(dates)
-    bits = F.lit([1 << place for place in range(len(dates))]).cast("array<bigint>")
-    is_in_later = F.getbit("batches", "place") == 1
-    is_in_earlier = F.getbit("batches", F.greatest(F.col("place") - 1, F.lit(0))) == 1
+    batches = DateSets(dates)
+    earlier = F.shiftright("later", 1)
+    is_in_later, is_in_earlier = batches.share("seen", "later"), batches.share("seen", earlier)
 
     def observations(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -63,11 +61,11 @@ def _changes_within(fact_rows: DataFrame, dates: Sequence[date]) -> DataFrame:
         on_dates(fact_rows, dates)
         .where(filled("cik"))
         .groupBy(*FIGURE, "accn", "val")
-        .agg(F.bit_or(F.map_from_arrays(calendar, bits)[F.col("processing_date")]).alias("batches"))
-        .groupBy("cik", "batches")
+        .agg(F.bit_or(batches.only("processing_date")).alias("seen"))
+        .groupBy("cik", "seen")
         .count()
-        .select("*", F.posexplode(calendar).alias("place", "processing_date"))
-        .where((F.col("place") > 0) & (is_in_earlier | is_in_later))
+        .select("*", batches.each().alias("processing_date", "later"))
+        .where((earlier > 0) & (is_in_earlier | is_in_later))
         .groupBy("processing_date", "cik")
         .agg(
             observations(~is_in_earlier).alias("n_added"),

@@ -1,14 +1,40 @@
-"""Audits of stored dimensions: doubled rows, doubled keys and faulty intervals, and repair."""
+"""Audits of stored dimensions: size, doubled rows and keys, faulty intervals, and repair."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.dates import OPEN_END
+from ledgerlake.operators.frames import union_all
 from ledgerlake.operators.snapshots import Dimension
 from ledgerlake.operators.timelines import timeline_of_versions
 
 
+def dimension_churn(dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Per dimension and day of change, the versions opened and closed, and those then valid.
+
+    A load that closes far more than usual points to an incomplete snapshot. Empty intervals count
+    for nothing. The running total sees one row per day.
+    """
+    ends = ["valid_from_date", "valid_to_date"]
+    intervals = union_all(
+        versions.select(F.lit(dimension.name).alias("dimension"), *ends)
+        for dimension, versions in dimensions.items()
+    )
+    opens = F.col("end") == "valid_from_date"
+    so_far = Window.partitionBy("dimension").orderBy("change_date")
+    return (
+        intervals.where(F.col("valid_from_date") < F.col("valid_to_date"))
+        .unpivot("dimension", ends, "end", "change_date")
+        .where(F.col("change_date") != F.lit(OPEN_END))
+        .groupBy("dimension", "change_date")
+        .agg(F.count_if(opens).alias("n_opened"), F.count_if(~opens).alias("n_closed"))
+        .withColumn("n_valid", F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far))
+    )
+
+
 def duplicate_rows(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that are stored more than once under different ids, with their count."""
     return (

@@ -6,18 +6,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import filled
+from ledgerlake.functions.columns import filled, size_or_zero
 from ledgerlake.functions.dates import days_literal
 from ledgerlake.functions.identifiers import pad_cik
 from ledgerlake.functions.json_values import ANY_OBJECT, json_type
 from ledgerlake.operators.documents import accepted_documents, gate_documents, parse_documents
+from ledgerlake.operators.facts import count_document_observations, fact_documents
+from ledgerlake.operators.filings import filing_documents
 from ledgerlake.operators.frames import union_all
-from ledgerlake.operators.prices import price_documents
+from ledgerlake.operators.prices import DAYS_ONLY, price_documents
 from ledgerlake.sources.feeds import FACTS, FILINGS, PRICES, Feed
 
 # The inner object of each feed whose members are watched, besides the top level.
 INNER_PATHS = {FILINGS: ("filings", "recent"), FACTS: ("facts",), PRICES: ("Meta Data",)}
 
+REQUEST = ("source", "processing_date", "request_key")
+
 _MEMBERS = "map<string, variant>"
 
 
@@ -91,14 +95,59 @@ def unanswered_requests(
 
 def request_outcomes(requests: DataFrame, responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """Add to each distinct request its attempts, and whether any brought a well-shaped response."""
-    request = ["source", "processing_date", "request_key"]
     attempts = (
         union_all(gate_documents(rows, feed) for feed, rows in responses.items())
-        .groupBy(*request)
+        .groupBy(*REQUEST)
         .agg(
             F.count("*").alias("n_attempts"),
             F.max("fetched_at").alias("last_attempt_at"),
             F.bool_or(F.isnull("reason_error")).alias("is_answered"),
         )
     )
-    return requests.join(attempts, request, "left").fillna({"n_attempts": 0, "is_answered": False})
+    outcomes = requests.join(attempts, list(REQUEST), "left")
+    return outcomes.fillna({"n_attempts": 0, "is_answered": False})
+
+
+def retry_outcomes(responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed and date, the requests answered at once, only by a retry, or never.
+
+    ``mean_wait_seconds`` is how long the recovered ones took from their first attempt, and
+    ``n_surplus`` counts the usable responses beyond each request's first.
+    """
+    is_usable = F.isnull("reason_error")
+    asked_at, answered_at = F.col("asked_at"), F.col("answered_at")
+    wait = F.when(answered_at > asked_at, (answered_at - asked_at).cast("bigint"))
+    return (
+        union_all(gate_documents(rows, feed) for feed, rows in responses.items())
+        .groupBy(*REQUEST)
+        .agg(
+            F.min("fetched_at").alias("asked_at"),
+            F.min(F.when(is_usable, F.col("fetched_at"))).alias("answered_at"),
+            F.count_if(is_usable).alias("n_usable"),
+        )
+        .groupBy("source", "processing_date")
+        .agg(
+            F.count_if(answered_at == asked_at).alias("n_at_once"),
+            F.count(wait).alias("n_recovered"),
+            F.count_if(answered_at.isNull()).alias("n_lost"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            (F.sum("n_usable") - F.count(answered_at)).alias("n_surplus"),
+        )
+    )
+
+
+def empty_documents(responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The well-shaped responses that flatten to no row.
+
+    They reach neither silver nor the dead letters, and yet a dimension load then takes their
+    company or its filings for vanished.
+    """
+    empty = {
+        FILINGS: filing_documents(responses[FILINGS]).where(size_or_zero("filings") == 0),
+        FACTS: fact_documents(responses[FACTS], []).where(count_document_observations() == 0),
+        PRICES: price_documents(responses[PRICES], DAYS_ONLY).where(size_or_zero("series") == 0),
+    }
+    return union_all(
+        rows.withColumn("source", F.lit(feed.source)).select(*REQUEST, "response_id")
+        for feed, rows in empty.items()
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.analytics.figures import YEAR
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.dates import strict_day
 from ledgerlake.functions.identifiers import amended_form, cik_to_long, is_amendment
@@ -105,6 +106,32 @@ def filing_delays(filing_rows: DataFrame) -> DataFrame:
     )
 
 
+def overdue_reports(filing_rows: DataFrame) -> DataFrame:
+    """The companies whose next periodic report was past its deadline when they were last seen.
+
+    The next period ends with the third month after the last one reported. Its report is the annual
+    one if that is a year after the last annual period, and otherwise a quarterly one.
+    """
+    period, form = strict_day("report_date"), F.col("form")
+    is_year_end = YEAR.separates("last_year_end", "period_end")
+    next_form = F.when(is_year_end, ANNUAL_REPORT).otherwise(QUARTERLY_REPORT)
+    return (
+        keyed_filings(filing_rows)
+        .groupBy("cik")
+        .agg(
+            F.max(F.when(form.isin(*DEADLINE_DAYS), period)).alias("last_period_end"),
+            F.max(F.when(form == ANNUAL_REPORT, period)).alias("last_year_end"),
+            F.max("processing_date").alias("last_seen"),
+        )
+        .withColumn("period_end", F.last_day(F.add_months("last_period_end", 3)))
+        .withColumn("form", next_form)
+        .withColumn("due_date", F.date_add("period_end", deadline_days()))
+        .withColumn("days_overdue", F.datediff("last_seen", "due_date"))
+        .where(F.col("days_overdue") > 0)
+        .select("cik", "form", "period_end", "due_date", "last_seen", "days_overdue")
+    )
+
+
 def amendment_links(filing_rows: DataFrame) -> DataFrame:
     """Each amendment, with the latest original of its company, form and period filed by then."""
     dated = dated_filings(filing_rows).withColumn("report_date", strict_day("report_date"))

@@ -60,3 +60,23 @@ def market_beta(price_rows: DataFrame, min_days: int = 60) -> DataFrame:
         )
         .where(F.col("n_days") >= min_days)
     )
+
+
+def industry_returns(price_rows: DataFrame, symbol_industries: DataFrame) -> DataFrame:
+    """Per industry and month, the equal-weighted return of its symbols and their dispersion.
+
+    A symbol's month compounds its plausible returns. ``symbol_industries`` has ``(symbol, sic)``.
+    """
+    return (
+        daily_returns(price_rows)
+        .where(is_plausible_return())
+        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
+        .agg((F.product(1 + F.col("daily_return")) - 1).alias("monthly_return"))
+        .join(symbol_industries.select("symbol", "sic").distinct(), "symbol")
+        .groupBy("sic", "month_start")
+        .agg(
+            F.count("*").alias("n_symbols"),
+            F.avg("monthly_return").alias("mean_return"),
+            F.stddev_pop("monthly_return").alias("dispersion"),
+        )
+    )

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ledgerlake.analytics.bars import BAR_KEY
 from ledgerlake.functions.columns import all_of, filled
 from ledgerlake.functions.dates import strict_day
-from ledgerlake.functions.json_values import ANY_OBJECT
 from ledgerlake.functions.numbers import is_finite, is_positive_finite
 from ledgerlake.operators.frames import keep_greatest
-from ledgerlake.operators.prices import PRICE_COLUMNS, price_documents
+from ledgerlake.operators.prices import DAYS_ONLY, PRICE_COLUMNS, price_documents
 from ledgerlake.operators.validation import valid_rows
 from ledgerlake.sources.feeds import PRICES
 
@@ -21,7 +20,7 @@ def trading_days(responses: DataFrame) -> DataFrame:
     """
     calendar = Window.orderBy("trade_date")
     return (
-        price_documents(responses, f"map<string, {ANY_OBJECT}>")
+        price_documents(responses, DAYS_ONLY)
         .select("symbol", F.explode(F.map_keys("series")).alias("day"))
         .select("symbol", strict_day("day").alias("trade_date"))
         .where(filled("trade_date"))

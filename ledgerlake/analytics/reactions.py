@@ -19,6 +19,7 @@ from ledgerlake.operators.directory import company_symbols
 from ledgerlake.operators.frames import keep_greatest
 from ledgerlake.operators.joins import salted_join
 from ledgerlake.operators.numbering import number_rows
+from ledgerlake.runtime import checkpoint
 
 # A price further than this from a filing says nothing about it.
 MAX_DAYS_TO_PRICE = 7
@@ -75,29 +76,83 @@ def filing_market_reaction(
     return paired.select(*filings.columns, *measures)
 
 
-def filing_volume_reaction(
-    filing_rows: DataFrame, listing_rows: DataFrame, price_rows: DataFrame
+def post_filing_drift(
+    filing_rows: DataFrame,
+    listing_rows: DataFrame,
+    price_rows: DataFrame,
+    days_before: int = 5,
+    days_after: int = 20,
 ) -> DataFrame:
-    """Per form, how the peak volume just after its filings compares with the month before.
+    """Per form, the mean excess return on each trading day around its filings, and its sum so far.
 
-    Filings and ratios are each summed per company and day, so their pairs are counted unlisted.
+    ``day_offset`` 0 is a symbol's first return on or after the filing date. The curve shows whether
+    prices move ahead of a form, at once, or only slowly. Filings are counted per symbol and day
+    before they are spread over the offsets. Implausible moves, such as splits, are left out.
     """
+    moves = checkpoint(
+        _with_gap(with_market_return(daily_returns(price_rows))).select(
+            "symbol",
+            "trade_date",
+            "gap",
+            F.row_number().over(symbol_history()).alias("day_number"),
+            (F.col("daily_return") - F.col("market_return")).alias("excess"),
+        )
+    )
+    first_days = _for_filing_days(moves, 0, F.least(F.col("gap") - 1, F.lit(MAX_DAYS_TO_PRICE)))
+    filings = _filing_events(filing_rows).groupBy("cik", "filing_date", "form").count()
+    mean_excess = F.sum(F.col("count") * F.col("excess")) / F.sum("count")
+    so_far = Window.partitionBy("form").orderBy("day_offset")
+    return (
+        salted_join(company_symbols(listing_rows), filings, ["cik"])
+        .join(first_days.select("symbol", "filing_date", "day_number"), ["symbol", "filing_date"])
+        .withColumn("day_offset", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
+        .withColumn("day_number", F.col("day_number") + F.col("day_offset"))
+        .join(moves.where(F.abs("excess") <= MAX_PLAUSIBLE_RETURN), ["symbol", "day_number"])
+        .groupBy("form", "day_offset")
+        .agg(F.sum("count").alias("n_events"), mean_excess.alias("mean_excess"))
+        .withColumn("cumulative_excess", F.sum("mean_excess").over(so_far))
+    )
+
+
+def volume_ratios(price_rows: DataFrame) -> DataFrame:
+    """Per symbol and ``filing_date``, the ``ratio`` of the peak volume after to the mean before."""
     days = _for_filing_days(
         _with_gap(daily_volumes(price_rows)), 0, F.least(F.col("gap") - 1, F.lit(VOLUME_DAYS_AFTER))
     )
-    volume = F.when(F.col("days_before") == 0, F.col("volume"))
     by_day = Window.partitionBy("symbol").orderBy("day_number")
-    after = by_day.rangeBetween(0, VOLUME_DAYS_AFTER)
-    before = by_day.rangeBetween(-VOLUME_DAYS_BEFORE, -1)
-    volume_ratio = F.when(
-        F.count("volume").over(before) >= MIN_VOLUMES_BEFORE,
-        ratio(F.max("volume").over(after), F.avg("volume").over(before)),
+
+    def before(total: Column) -> Column:
+        # Spark carries a running total along, but adds up a sliding frame anew for every row.
+        until_yesterday = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        too_early = by_day.rangeBetween(Window.unboundedPreceding, -VOLUME_DAYS_BEFORE - 1)
+        return total.over(until_yesterday) - F.coalesce(total.over(too_early), F.lit(0))
+
+    own_volume = F.when(F.col("days_before") == 0, F.col("volume"))
+    measures = {
+        "peak": F.max("volume").over(by_day.rangeBetween(0, VOLUME_DAYS_AFTER)),
+        "n_before": before(F.count("volume")),
+        "sum_before": before(F.sum(F.col("volume").cast("decimal(19,0)"))),
+    }
+    peak_to_mean = ratio("peak", ratio("sum_before", "n_before"))
+    return (
+        days.withColumns({"volume": own_volume, "day_number": F.unix_date("filing_date")})
+        .withColumns(measures)
+        .where(F.col("n_before") >= MIN_VOLUMES_BEFORE)
+        .select("symbol", "filing_date", peak_to_mean.alias("ratio"))
+        .where(filled("ratio"))
     )
+
+
+def filing_volume_reaction(
+    filing_rows: DataFrame, listing_rows: DataFrame, price_rows: DataFrame
+) -> DataFrame:
+    """Per form, how the peak volume just after its filings compares with the month before.
+
+    Filings and ratios are each summed per company and day, so their pairs are counted unlisted.
+    """
     company_day = ["cik", "filing_date"]
     ratios = (
-        days.withColumns({"volume": volume, "day_number": F.unix_date("filing_date")})
-        .withColumn("ratio", volume_ratio)
-        .where(filled("ratio"))
+        volume_ratios(price_rows)
         .join(company_symbols(listing_rows), "symbol")
         .groupBy(*company_day)
         .agg(
@@ -173,8 +228,8 @@ def earnings_events(
 def earnings_surprise_quintiles(events: DataFrame) -> DataFrame:
     """The mean surprise and reaction in five equal groups of ``earnings_events``."""
     order = ["surprise", "cik", "accn", "filed", "symbol"]
-    ordered, total = number_rows(events, order, "position", start=0)
-    quintile = F.expr(f"5 * position div {max(total, 1)} + 1").cast("int")
+    ordered, sizes = number_rows(events, order, "position", start=0)
+    quintile = F.expr(f"5 * position div {max(sizes.total(), 1)} + 1").cast("int")
     return ordered.groupBy(quintile.alias("quintile")).agg(
         F.count("*").alias("n_events"),
         F.avg("surprise").alias("mean_surprise"),

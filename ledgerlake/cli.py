@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.dates import validate_processing_date
 from ledgerlake.jobs.backfill import Backfill
 from ledgerlake.jobs.daily import run_batch, run_dimension_loads
-from ledgerlake.jobs.ingest import ingest_documents, run_ingestion
+from ledgerlake.jobs.dimensions import DimensionStore
+from ledgerlake.jobs.ingest import ingest_files, run_ingestion
 from ledgerlake.jobs.refine import account_for_rows, run_refinement
+from ledgerlake.operators.snapshots import DIMENSIONS
 from ledgerlake.plans.catalog import all_queries
 from ledgerlake.session import build_session
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, Feed
-from ledgerlake.sources.json_files import scan_responses, split_json_arrays
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_feeds, read_table
+from ledgerlake.sources.tables import read_feeds_to_land, read_table
 from ledgerlake.streaming.catalog import STREAM_JOBS
 
-FEEDS = {feed.source: feed for feed in ENTITY_FEEDS}
+FEEDS = {feed.source: feed for feed in ALL_FEEDS}
+REFINED_FEEDS = [feed.source for feed in ENTITY_FEEDS]
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -31,12 +33,10 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
-    """Land a folder of JSON files as one feed's responses of a date. No watchlist applies."""
-    responses = scan_responses(spark, options.files, options.processing_date)
-    if options.arrays:
-        responses = split_json_arrays(responses)
-    lake = Lake(spark, options.lake)
-    ingest_documents(lake, FEEDS[options.feed], responses, [options.processing_date])
+    """Land all JSON files of a folder as one feed's responses of a date."""
+    lake, feed = Lake(spark, options.lake), FEEDS[options.feed]
+    watchlist = spark.read.parquet(options.watchlist) if options.watchlist else None
+    ingest_files(lake, feed, options.files, options.processing_date, options.arrays, watchlist)
 
 
 def refine(spark: SparkSession, options: Namespace) -> None:
@@ -44,7 +44,8 @@ def refine(spark: SparkSession, options: Namespace) -> None:
     lake = Lake(spark, options.lake)
     run_refinement(lake, options.processing_date)
     counts = account_for_rows(lake, options.processing_date)
-    counts.orderBy("processing_date", "source").show(len(options.processing_date) * len(FEEDS))
+    n_rows = len(options.processing_date) * len(REFINED_FEEDS)
+    counts.orderBy("processing_date", "source").show(n_rows)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -74,11 +75,23 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and store its result or show the first rows."""
-    result = all_queries()[options.name](spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(all_queries()[options.name](spark, options.input), options)
+
+
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run Spark SQL over a lake's tables, and store the result or show the first rows."""
+    Lake(spark, options.lake).register_views()
+    _deliver(spark.sql(options.statement), options)
+
+
+def status(spark: SparkSession, options: Namespace) -> None:
+    """Show how far each dimension is loaded, and the folders that it no longer needs."""
+    for dimension in DIMENSIONS:
+        store = DimensionStore(Lake(spark, options.lake), dimension)
+        dates = store.load_dates()
+        print(f"{dimension.name}: {len(dates)} loads, newest {max(dates, default='none')}")
+        for folder in store.table.unused_folders():
+            print(f"  unused: {folder}")
 
 
 def build_parser() -> ArgumentParser:
@@ -90,8 +103,8 @@ def build_parser() -> ArgumentParser:
     shared = {
         "--lake": {"required": True, "help": "the folder of the lake"},
         "--input": {"required": True, "help": "the folder of the input tables"},
+        "--output": {"help": "a new folder for the result, as Parquet"},
         "--processing-date": {"required": True, "type": _day, "nargs": "+", "help": "YYYY-MM-DD"},
-        "--feed": {"required": True, "choices": FEEDS},
         "--keep-missing": {
             "dest": "close_missing",
             "action": "store_false",
@@ -112,12 +125,15 @@ def build_parser() -> ArgumentParser:
     add(load, "--lake", "--processing-date", "--keep-missing")
     add(daily, "--lake", "--input", "--processing-date", "--keep-missing")
 
-    landing = add(land, "--lake", "--feed")
+    landing = add(land, "--lake")
+    landing.add_argument("--feed", required=True, choices=FEEDS)
     landing.add_argument("--processing-date", required=True, type=_day, help="YYYY-MM-DD")
     landing.add_argument("--files", required=True, help="a folder with one file per response")
     landing.add_argument("--arrays", action="store_true", help="files hold arrays of documents")
+    landing.add_argument("--watchlist", help="for the ticker directory: the watchlist as Parquet")
 
-    backfilling = add(backfill, "--lake", "--feed")
+    backfilling = add(backfill, "--lake")
+    backfilling.add_argument("--feed", required=True, choices=REFINED_FEEDS)
     backfilling.add_argument("--first", required=True, type=_day, help="the first date")
     backfilling.add_argument("--last", required=True, type=_day, help="the last date")
 
@@ -125,9 +141,11 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--every", help="keep running at an interval like '1 minute'")
 
-    querying = add(query, "--input")
+    querying = add(query, "--input", "--output")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
-    querying.add_argument("--output", help="a new folder for the result, as Parquet")
+
+    add(sql, "--lake", "--output").add_argument("statement")
+    add(status, "--lake")
     return parser
 
 
@@ -148,6 +166,13 @@ def _day(text: str) -> date:
         raise ArgumentTypeError(str(error)) from error
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _inputs(spark: SparkSession, options: Namespace) -> tuple[dict[Feed, DataFrame], DataFrame]:
-    responses = read_feeds(spark, options.input, ALL_FEEDS)
+    responses = read_feeds_to_land(spark, options.input, ALL_FEEDS)
     return responses, read_table(spark, options.input, "watchlist")

@@ -19,11 +19,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(lambda left, right: left | right, conditions)
-
-
 def filled(*values: ColumnOrName) -> Column:
     """True if no value is null. Unlike ``dropna``, this keeps NaN and reaches the file scan."""
     return all_of(F.isnotnull(value) for value in values)

@@ -30,6 +30,11 @@ def validate_processing_dates(values: str | date | Sequence[str | date]) -> list
     return sorted({validate_processing_date(value) for value in several})
 
 
+def in_runs(dates: Sequence[date], length: int) -> list[Sequence[date]]:
+    """The dates cut into consecutive runs of at most ``length``."""
+    return [dates[start : start + length] for start in range(0, len(dates), length)]
+
+
 def has_day_format(text: ColumnOrName) -> Column:
     """True if the text looks like YYYY-MM-DD, whether or not that day exists."""
     return column(text).rlike(rf"\A{DAY_PATTERN}\z")

@@ -8,11 +8,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import days_literal, in_runs, validate_processing_dates
 from ledgerlake.operators.frames import on_dates
-from ledgerlake.operators.scd2 import close_versions, new_or_changed_rows, open_versions
+from ledgerlake.operators.scd2 import (
+    as_current_versions,
+    close_versions,
+    number_versions,
+    scd2_merge,
+)
 from ledgerlake.operators.snapshots import (
     ACCEPTED,
     CONFLICTING_KEY,
@@ -22,11 +28,13 @@ from ledgerlake.operators.snapshots import (
     judge_snapshots,
 )
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.layout import clustered
 from ledgerlake.sources.partitioned import PartitionedTable
-from ledgerlake.sources.versioned import SLICE, VersionedTable
+from ledgerlake.sources.versioned import SLICE, Version, VersionedTable
 
 CURRENT = "current"
+CLOSED = "closed"
+# Loads that are worked out together. It bounds both a task's output and the work lost in a stop.
+LOADS_PER_PASS = 8
 
 
 class OutOfOrderLoad(ValueError):
@@ -71,7 +79,7 @@ class DimensionStore:
     @property
     def table(self) -> VersionedTable:
         """The stored versions. Its notes hold the greatest id and the dates loaded so far."""
-        return self.lake.versioned(f"dimensions/{self.dimension.name}", self.dimension.schema)
+        return self.lake.dimension(self.dimension.name)
 
     @property
     def snapshots(self) -> SnapshotStore:
@@ -88,7 +96,7 @@ class DimensionStore:
 
     def load_dates(self) -> list[date]:
         """The dates whose loads are complete, ascending."""
-        return [date.fromisoformat(day) for day in self.table.latest().notes.get("load_dates", [])]
+        return _load_dates(self.table.latest())
 
     def create(self) -> None:
         """Create the empty, typed dimension unless it exists."""
@@ -97,86 +105,115 @@ class DimensionStore:
 
     def reset(self) -> None:
         """Empty the dimension; ids start from 1 again."""
-        self.table.publish({}, replacing=self.table.latest().folders, last_id=0, load_dates=[])
+        base = self.table.latest()
+        self.table.publish(base, {}, replacing=base.folders, last_id=0, load_dates=[])
 
     def adopt(self, versions: DataFrame) -> None:
         """Start a new dimension from versions that were kept elsewhere, ids and faults included."""
-        if self.table.latest().folders:
+        base = self.table.latest()
+        if base.folders:
             raise ValueError(f"The {self.dimension.name} dimension already has versions.")
-        self.commit(versions, greatest_id(versions, self.dimension), load_dates=[])
+        draft = self.write_draft(self._spread(versions), _state())
+        last_id = greatest_id(versions, self.dimension)
+        self.table.publish(base, draft, last_id=last_id, load_dates=[])
 
     def catch_up(self, rows: DataFrame, dates: Sequence[date], close_missing: bool = True) -> None:
-        """Load the dates' batches of flat ``rows``, going on after the last complete load."""
-        behind = self.load_dates()[:-1]
-        pending = sorted(set(dates).difference(behind))
-        if not pending:
-            return
-        self._require_in_order(pending[0])
-        self.snapshots.store(self.dimension.snapshot(rows), pending)
-        for load_date in pending:
-            self.load(load_date, close_missing)
+        """Load the dates' batches of flat ``rows``, going on from the last complete load."""
+        base = self.table.latest()
+        pending = sorted(set(dates).difference(_load_dates(base)[:-1]))
+        if pending:
+            self._require_in_order(base, pending[0])
+            self.snapshots.store(self.dimension.snapshot(rows), pending)
+            self.load(pending, close_missing)
 
     def resume(self, dates: Sequence[date], close_missing: bool = True) -> None:
         """Load those of the dates' stored snapshots that a stopped run did not complete."""
-        for load_date in sorted(set(dates).difference(self.load_dates())):
-            self.load(load_date, close_missing)
+        self.load(sorted(set(dates).difference(self.load_dates())), close_missing)
 
     def load(
-        self, load_date: date, close_missing: bool = True, created_at: datetime | None = None
+        self,
+        load_dates: date | Sequence[date],
+        close_missing: bool = True,
+        created_at: datetime | None = None,
     ) -> None:
-        """Merge a date's stored snapshot. Loading the newest one again changes nothing."""
-        load_dates = self._require_in_order(load_date)
-        last_id = self._last_id()
-        current, snapshot = self.current(), self.snapshots.read([load_date])
-        fresh = new_or_changed_rows(current, snapshot, self.dimension)
-        opened = open_versions(fresh, self.dimension, load_date, last_id, created_at)
-        carried = close_versions(current, snapshot, self.dimension, load_date, close_missing)
-        versions = carried.unionByName(opened.rows)
-        self.commit(versions, last_id + opened.total, sorted({*load_dates, load_date}))
+        """Merge stored snapshots in date order. Loading the newest one again changes nothing."""
+        for dates in in_runs(validate_processing_dates(load_dates), LOADS_PER_PASS):
+            self._load_together(dates, close_missing, created_at)
 
     def append(self, rows: DataFrame, load_date: date, created_at: datetime | None = None) -> None:
         """Add rows with distinct, non-null keys as current versions, unless their key has one."""
-        load_dates = self._require_in_order(load_date)
-        last_id = self._last_id()
-        current = self.current()
-        absent = rows.join(current, list(self.dimension.keys), "left_anti")
-        opened = open_versions(absent, self.dimension, load_date, last_id, created_at)
-        versions = current.unionByName(opened.rows)
-        self.commit(versions, last_id + opened.total, sorted({*load_dates, load_date}))
-
-    def commit(self, versions: DataFrame, last_id: int, load_dates: Sequence[date]) -> None:
-        """Put ``versions`` in the place of the current ones, in a single visible step."""
-        self.table.publish(
-            self.write_draft(versions),
-            replacing=[CURRENT],
-            last_id=last_id,
-            load_dates=[day.isoformat() for day in load_dates],
+        base = self.table.latest()
+        self._require_in_order(base, load_date)
+        keys = list(self.dimension.keys)
+        current = self.table.read([CURRENT], base)
+        absent = rows.join(current.select(*keys).distinct(), keys, "left_anti")
+        opened = number_versions(
+            as_current_versions(absent, load_date), self.dimension, _last_id(base), created_at
         )
+        draft = self.write_draft(self._spread(current.unionByName(opened.rows)), _state())
+        self._publish(base, draft, load_date, opened.sizes.total())
 
-    def write_draft(self, versions: DataFrame) -> dict[str, str]:
+    def write_draft(self, versions: DataFrame, slice_name: Column) -> dict[str, str]:
         """Write the files of a load, which no reader sees until they are published."""
-        closed_now = f"closed-{self.table.latest().number + 1}"
-        slice_name = F.when(F.col("is_current"), CURRENT).otherwise(closed_now)
         sliced = versions.withColumn(SLICE, slice_name)
-        if self.dimension.is_clustered:
-            sliced = clustered(sliced, [SLICE, *self.dimension.keys, self.dimension.id_column])
-        else:
-            sliced = sliced.hint("rebalance")
-        return self.table.write_draft(sliced)
+        return self.table.write_draft(sliced.sortWithinPartitions(SLICE, *self.dimension.keys))
 
-    def _last_id(self) -> int:
-        return self.table.latest().notes.get("last_id", 0)
+    def _spread(self, versions: DataFrame) -> DataFrame:
+        if self.dimension.is_clustered:
+            return versions.repartitionByRange(*self.dimension.keys, self.dimension.id_column)
+        return versions.hint("rebalance")
 
-    def _require_in_order(self, load_date: date) -> list[date]:
-        load_dates = self.load_dates()
-        if load_dates and load_date < load_dates[-1]:
+    def _load_together(
+        self, dates: Sequence[date], close_missing: bool, created_at: datetime | None
+    ) -> None:
+        """Write the dimension as it stands after each of the loads, then publish them in turn."""
+        base = self.table.latest()
+        self._require_in_order(base, dates[0])
+        current, snapshots = self.table.read([CURRENT], base), self.snapshots.read(dates)
+        merged = scd2_merge(current, snapshots, dates, self.dimension, close_missing)
+        opened = number_versions(merged.opened, self.dimension, _last_id(base), created_at)
+        load_date = F.col("load_date")
+        is_old = F.col(self.dimension.id_column) <= _last_id(base)
+        # A version is copied for each load that it lives to see, but only after it was shuffled.
+        copies = (
+            self._spread(merged.carried.unionByName(opened.rows))
+            .withColumn("load_date", F.explode(days_literal(dates)))
+            .where(is_old | (F.col("valid_from_date") <= load_date))
+            .where(F.isnull("closed_on") | (load_date <= F.col("closed_on")))
+        )
+        slice_name = F.concat_ws("-", _state(), load_date)
+        draft = self.write_draft(close_versions(copies, as_of=load_date), slice_name)
+        for day in dates:
+            names = {CURRENT: f"{CURRENT}-{day}", f"{CLOSED}-{base.number + 1}": f"{CLOSED}-{day}"}
+            folders = {name: draft[drafted] for name, drafted in names.items() if drafted in draft}
+            base = self._publish(base, folders, day, opened.sizes[day])
+
+    def _publish(self, base: Version, draft: dict[str, str], day: date, n_opened: int) -> Version:
+        load_dates = [loaded.isoformat() for loaded in sorted({*_load_dates(base), day})]
+        last_id = _last_id(base) + n_opened
+        return self.table.publish(base, draft, [CURRENT], last_id=last_id, load_dates=load_dates)
+
+    def _require_in_order(self, base: Version, load_date: date) -> None:
+        newest = max(_load_dates(base), default=load_date)
+        if load_date < newest:
             raise OutOfOrderLoad(
-                f"The {self.dimension.name} dimension is loaded up to {load_dates[-1]}; "
+                f"The {self.dimension.name} dimension is loaded up to {newest}; "
                 f"{load_date} is older."
             )
-        return load_dates
 
 
 def greatest_id(versions: DataFrame, dimension: Dimension) -> int:
     """The greatest surrogate id among the versions, 0 if there are none."""
     return versions.agg(F.coalesce(F.max(dimension.id_column), F.lit(0))).first()[0]
+
+
+def _state() -> Column:
+    return F.when(F.col("is_current"), CURRENT).otherwise(CLOSED)
+
+
+def _last_id(version: Version) -> int:
+    return version.notes.get("last_id", 0)
+
+
+def _load_dates(version: Version) -> list[date]:
+    return [date.fromisoformat(day) for day in version.notes.get("load_dates", [])]

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import validate_processing_dates
 from ledgerlake.jobs.backfill import Backfill
 from ledgerlake.jobs.dimensions import DimensionStore
 from ledgerlake.jobs.refine import flatten_bronze, route_rows
@@ -38,8 +39,17 @@ class StoppingDimensionStore(DimensionStore):
 
     stop_on: date
 
-    def commit(self, versions: DataFrame, last_id: int, load_dates: Sequence[date]) -> None:
-        if self.stop_on in load_dates:
-            self.write_draft(versions.where("is_current"))
-            raise DrillStop(self.stop_on)
-        super().commit(versions, last_id, load_dates)
+    def load(
+        self,
+        load_dates: date | Sequence[date],
+        close_missing: bool = True,
+        created_at: datetime | None = None,
+    ) -> None:
+        dates = validate_processing_dates(load_dates)
+        earlier = [day for day in dates if day < self.stop_on]
+        DimensionStore(self.lake, self.dimension).load(earlier, close_missing, created_at)
+        super().load(dates[len(earlier) :], close_missing, created_at)
+
+    def write_draft(self, versions: DataFrame, slice_name: Column) -> dict[str, str]:
+        super().write_draft(versions.where("is_current"), slice_name)
+        raise DrillStop(self.stop_on)

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from ledgerlake.analytics.concepts import labelled_usd_facts
 from ledgerlake.functions.columns import size_or_zero
 from ledgerlake.functions.numbers import AMOUNT
-from ledgerlake.operators.facts import count_observations, fact_documents, nest_filing_facts
+from ledgerlake.operators.facts import (
+    count_document_observations,
+    fact_documents,
+    nest_filing_facts,
+)
 from ledgerlake.operators.frames import on_dates
 from ledgerlake.sources.partitioned import PartitionedTable
 
@@ -35,19 +39,14 @@ def export_filing_documents(fact_rows: DataFrame, path: str) -> None:
 def read_filing_documents(spark: SparkSession, path: str) -> DataFrame:
     """The exported documents, each with the filing and the counts that parsing it gives."""
     lines = spark.read.text(path).select(F.col("value").alias("body"), "value")
-    concepts = F.map_values("concepts")
-    first_observation = F.get(F.get(F.map_values(F.get(concepts, 0)["units"]), 0), 0)
-    n_observations = F.aggregate(
-        concepts,
-        F.lit(0).cast("bigint"),
-        lambda total, concept: total + count_observations(concept["units"]),
-    )
+    first_concept = F.get(F.map_values("concepts"), 0)
+    first_observation = F.get(F.get(F.map_values(first_concept["units"]), 0), 0)
     return fact_documents(lines, ["accn"]).select(
         "cik",
         first_observation["accn"].alias("accn"),
         F.col("value").alias("document"),
         size_or_zero("concepts").alias("n_concepts"),
-        n_observations.alias("n_observations"),
+        count_document_observations().alias("n_observations"),
     )
 
 

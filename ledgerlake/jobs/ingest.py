@@ -17,6 +17,7 @@ from ledgerlake.operators.documents import gate_documents
 from ledgerlake.operators.frames import on_dates
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import FACTS, FILINGS, PRICES, TICKERS, Feed
+from ledgerlake.sources.json_files import scan_responses, split_json_arrays
 from ledgerlake.sources.lake import BRONZE, DEAD_LETTERS, Lake
 
 
@@ -62,6 +63,30 @@ def ingest_prices(
     ingest_documents(lake, PRICES, taken, dates)
 
 
+def ingest_files(
+    lake: Lake,
+    feed: Feed,
+    folder: str,
+    processing_date: date,
+    hold_arrays: bool = False,
+    watchlist: DataFrame | None = None,
+) -> None:
+    """Land all JSON files of a folder as one feed's responses of a date.
+
+    A file is one response, or with ``hold_arrays`` an array of them. Only the directory needs the
+    ``watchlist``, to stage its listings.
+    """
+    if feed == TICKERS and watchlist is None:
+        raise ValueError("The ticker directory cannot be staged without a watchlist.")
+    responses = scan_responses(lake.spark, folder, processing_date)
+    if hold_arrays:
+        responses = split_json_arrays(responses)
+    if feed == TICKERS:
+        ingest_tickers(lake, responses, watchlist, [processing_date])
+    else:
+        ingest_documents(lake, feed, responses, [processing_date])
+
+
 def run_ingestion(
     lake: Lake,
     responses: Mapping[Feed, DataFrame],

@@ -48,10 +48,13 @@ class PriceHistory:
         reason = F.coalesce(first_error_reason(REQUIRED[PRICES]), F.lit(BAD_PRICE))
         unusable = on_dates(price_rows, dates).where(~is_usable_bar())
         self.quarantine.replace(unusable.withColumn("error_reason", reason), processing_date=dates)
-        usable = price_rows.where(is_usable_bar())
+        usable = on_dates(price_rows, dates).where(is_usable_bar())
         bars = usable.withColumn("first_processing_date", F.col("processing_date"))
+        quarter = quarter_name("trade_date")
+        batch_quarters = bars.select("processing_date", quarter).distinct().collect()
         for day in sorted(dates):
-            self.table.upsert(on_dates(bars, [day]), quarter_name("trade_date"), _best_bars)
+            touched = [name for batch, name in batch_quarters if batch == day]
+            self.table.upsert(on_dates(bars, [day]), quarter, _best_bars, touched)
 
 
 def _best_bars(bars: DataFrame) -> DataFrame:

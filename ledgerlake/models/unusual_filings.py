@@ -18,6 +18,7 @@ PAST_FILING_DAYS = 8
 OWN_SPREAD = 0.3
 # Peers count as no closer together than this, however few or alike they are.
 MIN_PEER_SPREAD = 0.5
+HISTOGRAM_STEP = 0.05
 NORMAL_QUARTILE_RANGE = 1.349
 UNUSUAL_SCORE = 5.0
 NO_INDUSTRY = ""
@@ -46,9 +47,14 @@ def own_past(figures: DataFrame) -> DataFrame:
 
 
 def peer_norms(figures: DataFrame) -> DataFrame:
-    """Per industry and measure, the quartiles of magnitude. Companies without one form a group."""
-    quartiles = F.percentile_approx("magnitude", [0.25, 0.5, 0.75])
-    return figures.groupBy("sic", *MEASURE).agg(quartiles.alias("quartiles"))
+    """Per industry and measure, the quartiles of magnitude. Companies without one form a group.
+
+    They are read off a histogram, whose steps are finer than any deviation of interest.
+    """
+    step = F.rint(F.col("magnitude") / HISTOGRAM_STEP).alias("step")
+    quartiles = F.percentile(F.col("step") * HISTOGRAM_STEP, [0.25, 0.5, 0.75], F.col("count"))
+    histogram = figures.groupBy("sic", *MEASURE, step).count()
+    return histogram.groupBy("sic", *MEASURE).agg(quartiles.alias("quartiles"))
 
 
 def score_unusual_filings(fact_rows: DataFrame, industries: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.runtime import checkpoint
 
+# A graph of at most this many edges has merge targets of a few megabytes, which are broadcast.
+MAX_BROADCAST_EDGES = 200_000
+
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Add ``component`` to distinct ``(node, link)`` rows, where nodes sharing a link are tied.
@@ -33,14 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes is logarithmic even for long chains, and the total work is about that of the first few.
     """
     edges = _simplified(edges)
-    merges = [_merge_targets(edges, seed=0)]
-    while not (edges := _contracted(edges, merges[-1])).isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = edges.toDF("node", "target").limit(0)
+    merges = []
+    while n_edges := edges.count():
+        is_small = n_edges <= MAX_BROADCAST_EDGES
+        targets = _merge_targets(edges, seed=len(merges))
+        edges = _contracted(edges, F.broadcast(targets) if is_small else targets)
+        merges.append((targets, is_small))
+
+    for targets, is_small in reversed(merges):
         later = labels.toDF("target", "final_target")
-        labels = earlier.join(later, "target", "left").select(
+        labels = targets.join(F.broadcast(later) if is_small else later, "target", "left").select(
             "node", F.coalesce("final_target", "target").alias("target")
         )
     return labels.withColumnRenamed("target", "component")

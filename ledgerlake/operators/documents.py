@@ -12,11 +12,7 @@ INVALID_STRUCTURE = "INVALID_JSON_STRUCTURE"
 
 
 def on_every_core(responses: DataFrame) -> DataFrame:
-    """Responses spread for parsing, if their files are too few to give each core a split.
-
-    JSON compresses about twentyfold, so even such a table can be much work. A larger one is not
-    shuffled.
-    """
+    """Responses spread for parsing, if they have fewer partitions than there are cores."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() < cores:
         return responses.repartition(cores, "response_id")

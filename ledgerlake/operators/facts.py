@@ -108,6 +108,15 @@ def count_observations(units: Column) -> Column:
     return F.coalesce(total, zero)
 
 
+def count_document_observations(concepts: str = "concepts") -> Column:
+    """The number of observations in all concepts of a document."""
+    zero = F.lit(0).cast("bigint")
+    total = F.aggregate(
+        F.map_values(concepts), zero, lambda n, concept: n + count_observations(concept["units"])
+    )
+    return F.coalesce(total, zero)
+
+
 def concept_series(responses: DataFrame, concept: str) -> DataFrame:
     """One concept's dollar values with its label and their period starts.
 

@@ -1,6 +1,6 @@
 """Filing documents: a company's profile, and its recent filings as parallel arrays."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +43,8 @@ PROFILE = (
 )
 
 
-def flatten_filings(responses: DataFrame, arrays: Mapping[str, str] = SILVER_ARRAYS) -> DataFrame:
-    """One row per response and ``position`` of the longest of ``arrays``.
+def filing_documents(responses: DataFrame, arrays: Collection[str] = SILVER_ARRAYS) -> DataFrame:
+    """The well-shaped responses with their ``cik``, and ``arrays`` zipped into ``filings``.
 
     A short, null or missing array gives nulls, so it costs the company none of its filings.
     """
@@ -54,16 +54,21 @@ def flatten_filings(responses: DataFrame, arrays: Mapping[str, str] = SILVER_ARR
     schema = f"struct<cik: string, filings: struct<recent: struct<{members}>>>"
     recent = F.col("document.filings.recent")
     padded = [F.coalesce(recent[name], F.array()).alias(name) for name in arrays]
+    values = {"cik": F.col("document.cik"), "filings": F.arrays_zip(*padded)}
+    return accepted_documents(responses, FILINGS, schema).withColumns(values).drop("document")
+
+
+def flatten_filings(responses: DataFrame, arrays: Mapping[str, str] = SILVER_ARRAYS) -> DataFrame:
+    """One row per response and ``position`` of the longest of ``arrays``."""
     values = {
         target: (json_integer if name in INTEGER_ARRAYS else F.col)(f"filing.{name}")
         for name, target in arrays.items()
     }
     return (
-        accepted_documents(responses, FILINGS, schema)
-        .withColumn("cik", F.col("document.cik"))
-        .select("*", F.posexplode(F.arrays_zip(*padded)).alias("position", "filing"))
+        filing_documents(responses, arrays)
+        .select("*", F.posexplode("filings").alias("position", "filing"))
         .withColumns(values)
-        .drop("document", "filing")
+        .drop("filings", "filing")
     )
 
 

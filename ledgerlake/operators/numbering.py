@@ -1,6 +1,7 @@
 """Dense row numbers without sending a table, or a hot group of it, through one task."""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -16,20 +17,25 @@ _ROW_BITS = 33
 
 
 class Numbered(NamedTuple):
-    """Numbered rows, and how many there are."""
+    """Numbered rows, and how many of them there are of each kind."""
 
     rows: DataFrame
-    total: int
+    sizes: Counter
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    start: int = 1,
+    kind: str | None = None,
 ) -> Numbered:
     """Add the column ``name``, counting from ``start`` along ``order``, which must have no ties.
 
     The rows are sorted into ranges, each task counts its own, and every range is shifted by the
     sizes of those before it. Range bounds come from a sample, so the sorted rows are checkpointed:
-    a task that is run again must find the same rows. One size per partition is collected.
+    a task that is run again must find the same rows. One size is collected per partition and value
+    of ``kind``, a column with few values.
     """
     arranged = checkpoint(
         rows.repartitionByRange(*order)
@@ -37,12 +43,15 @@ def number_rows(
         .withColumn("_slot", F.monotonically_increasing_id())
     )
     partition = F.shiftright("_slot", _ROW_BITS).cast("int")
-    sizes = dict(arranged.groupBy(partition).count().collect())
-    ordered_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    by_partition, by_kind = Counter(), Counter()
+    for index, value, size in arranged.groupBy(partition, kind or F.lit("")).count().collect():
+        by_partition[index] += size
+        by_kind[value] += size
+    ordered_sizes = (by_partition[index] for index in range(max(by_partition, default=0)))
     starts = json.dumps(list(accumulate(ordered_sizes, initial=start)))
     first_number = F.get(F.from_json(F.lit(starts), "array<bigint>"), partition)
     number = first_number + F.col("_slot") % (1 << _ROW_BITS)
-    return Numbered(arranged.withColumn(name, number).drop("_slot"), sum(sizes.values()))
+    return Numbered(arranged.withColumn(name, number).drop("_slot"), by_kind)
 
 
 def number_within_groups(

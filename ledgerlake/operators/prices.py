@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import strict_day
+from ledgerlake.functions.json_values import ANY_OBJECT
 from ledgerlake.functions.numbers import safe_cast
 from ledgerlake.operators.documents import accepted_documents
 from ledgerlake.sources.feeds import PRICES
@@ -21,6 +22,8 @@ BAR_MEMBERS = PRICE_MEMBERS | {"volume": "5. volume"}
 PRICE_COLUMNS = tuple(PRICE_MEMBERS)
 
 BAR = "struct<" + ", ".join(f"`{member}`: string" for member in BAR_MEMBERS.values()) + ">"
+# The type of a series whose bars are skipped unparsed.
+DAYS_ONLY = f"map<string, {ANY_OBJECT}>"
 
 
 def price_documents(responses: DataFrame, series_type: str) -> DataFrame:

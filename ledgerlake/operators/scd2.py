@@ -1,48 +1,77 @@
-"""Type-2 history as joins between current versions and one judged snapshot.
+"""Type-2 history: what a run of judged snapshots makes of a dimension's current versions.
 
-A version is valid from ``valid_from_date`` up to, but not including, ``valid_to_date``. Values
-compare null-safely. A key whose snapshot rows conflict keeps its versions as they are.
+A version is valid from ``valid_from_date`` up to, but not including, ``valid_to_date``. Nulls
+equal each other. A load *confirms* the values that its snapshot offers and *ends* all other values
+of their keys, as well as those of absent keys. It leaves a key alone whose snapshot rows conflict.
+
+Each distinct row of values is reduced to the loads that confirm it and the loads that end it, as
+two sets of dates. That takes one shuffle for a whole run of loads, in which no key is gathered.
 """
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import all_of
-from ledgerlake.functions.dates import OPEN_END, days_literal, utc_stamp
-from ledgerlake.operators.frames import column_names, union_all
+from ledgerlake.functions.date_sets import DateSets
+from ledgerlake.functions.dates import OPEN_END, utc_stamp
+from ledgerlake.operators.frames import column_names
 from ledgerlake.operators.numbering import Numbered, number_rows
 from ledgerlake.operators.snapshots import ACCEPTED, CONFLICTING_KEY, Dimension
+from ledgerlake.runtime import as_stored_table
 
-INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
+class Merged(NamedTuple):
+    """The versions that were current before some loads, and the new ones, as yet without ids.
 
-def new_or_changed_rows(current: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """The accepted snapshot rows that no current version equals."""
-    equal = _same_key(dimension) & _same_tracked(dimension)
-    return _accepted(snapshot, dimension).join(_as_other(current, dimension), equal, "left_anti")
+    All are as they stand while current. ``closed_on`` names the load, if any, that ends each.
+    """
 
+    carried: DataFrame
+    opened: DataFrame
 
-def changed_rows(current: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """The accepted snapshot rows that differ from a current version of their key."""
-    differs = _same_key(dimension) & ~_same_tracked(dimension)
-    return _accepted(snapshot, dimension).join(_as_other(current, dimension), differs, "left_semi")
 
+def scd2_merge(
+    current: DataFrame,
+    snapshots: DataFrame,
+    dates: Sequence[date],
+    dimension: Dimension,
+    close_missing: bool = True,
+) -> Merged:
+    """What becomes of ``current`` when the snapshots of ``dates`` are loaded in ascending order.
 
-def vanished_rows(current: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """The values of the current versions whose key is partly null or not in the snapshot."""
-    return current.select(*dimension.values).join(snapshot, list(dimension.keys), "left_anti")
+    ``close_missing=False`` suits partial snapshots, where an absent key says nothing. The changes
+    are stored, so while they are few enough to broadcast, the current versions stay in place.
+    """
+    loads = DateSets(dates)
+    changes = as_stored_table(_changes(current, snapshots, loads, dimension, close_missing))
+    return Merged(_carried(current, changes, loads, dimension), _opened(changes, loads, dimension))
 
 
-def change_set(current: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """What a load would do, as rows with an ``action``. A changed key gives two of them."""
-    finders = {INSERT: new_or_changed_rows, UPDATE: changed_rows, DELETE: vanished_rows}
-    return union_all(
-        find(current, snapshot, dimension).select(F.lit(action).alias("action"), *dimension.values)
-        for action, find in finders.items()
-    )
+def close_versions(merged: DataFrame, as_of: Column | date = OPEN_END) -> DataFrame:
+    """Merged versions as they stand after the load of ``as_of``; by default, after all loads."""
+    is_closed = F.coalesce(F.col("closed_on") <= F.lit(as_of), F.lit(False))
+    end = F.when(is_closed, F.col("closed_on")).otherwise(F.col("valid_to_date"))
+    return merged.withColumns({"valid_to_date": end, "is_current": ~is_closed}).drop("closed_on")
+
+
+def as_current_versions(rows: DataFrame, load_date: date) -> DataFrame:
+    """Rows as versions that are open from ``load_date`` on."""
+    validity = {"valid_from_date": load_date, "valid_to_date": OPEN_END, "is_current": True}
+    return rows.withColumns({name: F.lit(value) for name, value in validity.items()})
+
+
+def number_versions(
+    versions: DataFrame, dimension: Dimension, last_id: int, created_at: datetime | None = None
+) -> Numbered:
+    """Stamp new versions and give them ids after ``last_id``, by start and then by key."""
+    order = ["valid_from_date", *dimension.keys]
+    rows, by_start = number_rows(versions, order, dimension.id_column, last_id + 1, kind=order[0])
+    if "created_at" in column_names(dimension.schema):
+        rows = rows.withColumn("created_at", utc_stamp(created_at))
+    return Numbered(rows, by_start)
 
 
 def number_unseen_keys(
@@ -59,119 +88,68 @@ def number_unseen_keys(
     return number_rows(unseen, order, dimension.id_column, start=last_id + 1).rows
 
 
-def open_versions(
-    rows: DataFrame,
-    dimension: Dimension,
-    load_date: date,
-    last_id: int,
-    created_at: datetime | None = None,
-) -> Numbered:
-    """Turn rows with distinct keys into current versions, numbered by key after ``last_id``."""
-    numbered = number_rows(rows, dimension.keys, dimension.id_column, start=last_id + 1)
-    validity = {
-        "created_at": utc_stamp(created_at),
-        "valid_from_date": F.lit(load_date),
-        "valid_to_date": F.lit(OPEN_END),
-        "is_current": F.lit(True),
-    }
-    versions = numbered.rows.withColumns(validity).select(*column_names(dimension.schema))
-    return Numbered(versions, numbered.total)
-
-
-def close_versions(
+def validity_as_text(versions: DataFrame) -> DataFrame:
+    """Versions with their two dates as YYYY-MM-DD text; the open end overflows many clients."""
+    dates = ("valid_from_date", "valid_to_date")
+    return versions.withColumns({name: F.col(name).cast("string") for name in dates})
+
+
+def _changes(
     current: DataFrame,
-    snapshot: DataFrame,
+    snapshots: DataFrame,
+    loads: DateSets,
     dimension: Dimension,
-    load_date: date,
-    close_missing: bool = True,
+    close_missing: bool,
 ) -> DataFrame:
-    """All of ``current``, with the versions that the snapshot ends closed at ``load_date``.
+    """The values that some load opens or ends: ``is_held`` now, ``confirmed`` and ``ended``."""
 
-    ``close_missing=False`` suits partial snapshots, where an absent key says nothing.
-    """
-    offers = _one_row_per_key(snapshot, dimension).drop("processing_date")
-    others = offers.withColumnsRenamed({name: f"other_{name}" for name in dimension.values})
-    stays = F.when(F.isnull("is_conflicting"), not close_missing).otherwise(
-        F.col("is_conflicting") | _same_tracked(dimension)
+    def with_verdict(verdict: str) -> DataFrame:
+        rows = snapshots.where(F.col("verdict") == verdict)
+        return rows.select(*dimension.values, loads.only("processing_date").alias("load"))
+
+    held = current.select(*dimension.values, F.lit(0).alias("load"))
+    sightings = (
+        held.unionByName(with_verdict(ACCEPTED))
+        .groupBy(*dimension.values)
+        .agg((F.min("load") == 0).alias("is_held"), F.bit_or("load").alias("confirmed"))
     )
-    end = F.when(stays, F.col("valid_to_date")).otherwise(F.lit(load_date))
+    # A full snapshot settles every key but the conflicting ones, a partial one only the accepted.
+    by_default, verdict = (loads.all, CONFLICTING_KEY) if close_missing else (0, ACCEPTED)
+    exceptions = with_verdict(verdict).groupBy(*dimension.keys).agg(F.bit_or("load").alias("other"))
+    settled = F.coalesce("other", F.lit(0)).bitwiseXOR(by_default)
     return (
-        current.join(others, _same_key(dimension), "left")
-        .withColumns({"valid_to_date": end, "is_current": stays})
-        .select(*column_names(dimension.schema))
+        sightings.join(exceptions, list(dimension.keys), "left")
+        .withColumn("ended", settled.bitwiseAND(F.bitwise_not("confirmed")))
+        .where(~F.col("is_held") | (F.col("ended") != 0))
+        .drop("other")
     )
 
 
-def replay_snapshots(
-    current: DataFrame, snapshots: DataFrame, dates: Sequence[date], dimension: Dimension
+def _carried(
+    current: DataFrame, changes: DataFrame, loads: DateSets, dimension: Dimension
 ) -> DataFrame:
-    """The versions, without ids, after loading the snapshots of ``dates`` in ascending order.
-
-    ``current`` holds one version per key, all opened before the first date. Any number of loads
-    takes a single shuffle, in which a key has at most one row per date. An unbroken run of dates
-    with the key is a *stay*; within it, a version begins wherever the accepted values change.
-    """
-    keys = list(dimension.keys)
-    calendar = days_literal([*dates, OPEN_END])
-    before = current.select(
-        *dimension.values,
-        "valid_from_date",
-        F.lit(False).alias("is_conflicting"),
-        F.lit(0).alias("step"),
-    )
-    during = (
-        _one_row_per_key(snapshots, dimension)
-        .withColumn("step", F.array_position(calendar, F.col("processing_date")).cast("int"))
-        .withColumnRenamed("processing_date", "valid_from_date")
-    )
-    by_key = Window.partitionBy(*keys).orderBy("step")
-    stay = Window.partitionBy(*keys, "stay")
-    in_stay = stay.orderBy("step")
-    tracked = F.struct(*dimension.tracked)
-    next_change = F.lead("valid_from_date").over(in_stay)
-    return (
-        before.unionByName(during)
-        .withColumn("stay", F.col("step") - F.row_number().over(by_key))
-        .withColumn("stay_end", F.get(calendar, F.max("step").over(stay)))
-        .where(~F.col("is_conflicting"))
-        .withColumn("is_repeat", tracked.eqNullSafe(F.lag(tracked).over(in_stay)))
-        .where(~F.col("is_repeat"))
-        .withColumn("valid_to_date", F.coalesce(next_change, "stay_end"))
-        .withColumn("is_current", F.col("valid_to_date") == F.lit(OPEN_END))
-        .select(*dimension.values, "valid_from_date", "valid_to_date", "is_current")
+    """All of ``current``, each with the first load that ends its values."""
+    values = F.struct(*dimension.values)
+    endings = changes.where("is_held").select(
+        values.alias("ended_values"), loads.first(F.col("ended")).alias("closed_on")
     )
+    return current.join(endings, values == F.col("ended_values"), "left").drop("ended_values")
 
 
-def validity_as_text(versions: DataFrame) -> DataFrame:
-    """Versions with their two dates as YYYY-MM-DD text; the open end overflows many clients."""
-    dates = ("valid_from_date", "valid_to_date")
-    return versions.withColumns({name: F.col(name).cast("string") for name in dates})
-
-
-def _accepted(snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    return snapshot.where(F.col("verdict") == ACCEPTED).select(*dimension.values)
-
-
-def _one_row_per_key(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
-    """Per date, the accepted rows and one row without tracked values for each conflicting key."""
-    accepted = snapshots.where(F.col("verdict") == ACCEPTED)
-    conflicting = snapshots.where(F.col("verdict") == CONFLICTING_KEY).drop(*dimension.tracked)
+def _opened(changes: DataFrame, loads: DateSets, dimension: Dimension) -> DataFrame:
+    """A version for each load that confirms values which are not current just before it."""
+    confirmed, ended = F.col("confirmed"), F.col("ended")
+    ended_before = loads.before(ended, "load")
+    was_confirmed_last = loads.before(confirmed, "load") > ended_before
+    was_current = was_confirmed_last | (F.col("is_held") & (ended_before == 0))
     return (
-        accepted.unionByName(conflicting.distinct(), allowMissingColumns=True)
-        .withColumn("is_conflicting", F.col("verdict") == CONFLICTING_KEY)
-        .drop("verdict")
+        changes.select("*", loads.each().alias("valid_from_date", "load"))
+        .where(loads.share(confirmed, "load") & ~was_current)
+        .select(
+            *dimension.values,
+            "valid_from_date",
+            F.lit(OPEN_END).alias("valid_to_date"),
+            F.lit(True).alias("is_current"),
+            loads.first(ended - ended_before).alias("closed_on"),
+        )
     )
-
-
-def _as_other(current: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct values of the current versions, so that copies of one make no hot join key."""
-    values = current.select(*dimension.values).distinct()
-    return values.toDF(*(f"other_{name}" for name in dimension.values))
-
-
-def _same_key(dimension: Dimension) -> Column:
-    return all_of(F.col(name) == F.col(f"other_{name}") for name in dimension.keys)
-
-
-def _same_tracked(dimension: Dimension) -> Column:
-    return all_of(F.equal_null(name, f"other_{name}") for name in dimension.tracked)

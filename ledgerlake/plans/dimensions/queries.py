@@ -14,8 +14,9 @@ from ledgerlake.functions.identifiers import cik_to_long, filing_key
 from ledgerlake.jobs.daily import run_batch
 from ledgerlake.jobs.dimensions import DimensionStore, OutOfOrderLoad, greatest_id
 from ledgerlake.jobs.drills import DrillStop, StoppingDimensionStore
+from ledgerlake.operators.change_sets import INSERT, change_set
 from ledgerlake.operators.frames import latest_processing_date, processing_dates, union_all
-from ledgerlake.operators.scd2 import INSERT, change_set, number_unseen_keys, validity_as_text
+from ledgerlake.operators.scd2 import number_unseen_keys, validity_as_text
 from ledgerlake.operators.snapshots import (
     ACCEPTED,
     COMPANY,
@@ -28,7 +29,7 @@ from ledgerlake.operators.snapshots import (
 from ledgerlake.runtime import checkpoint, in_parallel
 from ledgerlake.sources.feeds import ALL_FEEDS
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_feeds, read_table, read_tables, response_dates
+from ledgerlake.sources.tables import read_feeds_to_land, read_table, read_tables, response_dates
 
 # The flat batches that each dimension is loaded from.
 BATCH_TABLES = {COMPANY: "fact_rows", TICKER: "listing_rows", FILING: "filing_rows"}
@@ -92,7 +93,7 @@ def resume_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw responses of every date through to new dimensions, and list all versions."""
     lake = Lake.fresh(spark)
-    responses = read_feeds(spark, data_dir, ALL_FEEDS)
+    responses = read_feeds_to_land(spark, data_dir, ALL_FEEDS)
     watchlist = read_table(spark, data_dir, "watchlist")
     run_batch(lake, responses, watchlist, response_dates(spark, data_dir, *ALL_FEEDS))
 
@@ -140,6 +141,12 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_unseen_keys(keyed_filings(filings), versions, FILING, last_id)
 
 
+def dimension_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many versions each load opened and closed, and how many it left valid, per dimension."""
+    stored = {dimension: _versions(spark, data_dir, dimension) for dimension in DIMENSIONS}
+    return dimension_audits.dimension_churn(stored)
+
+
 def duplicate_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that ``dim_filing`` holds more than once under different ids."""
     versions = read_table(spark, data_dir, "dim_filing")

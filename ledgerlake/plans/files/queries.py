@@ -5,19 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import filled, size_or_zero
-from ledgerlake.functions.json_values import ANY_OBJECT
-from ledgerlake.jobs import exports
-from ledgerlake.jobs.ingest import ingest_documents
-from ledgerlake.operators.facts import TAXONOMY, document_columns
+from ledgerlake.jobs import exports, outlines
+from ledgerlake.operators.documents import accepted_responses
 from ledgerlake.operators.frames import processing_dates, union_all
-from ledgerlake.runtime import new_folder
+from ledgerlake.runtime import checkpoint, new_folder
 from ledgerlake.sources import json_files, layout
 from ledgerlake.sources.feeds import FACTS, FILINGS
-from ledgerlake.sources.filesystem import Location
+from ledgerlake.sources.filesystem import stored_bytes
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.schemas import FILING_ROWS
-from ledgerlake.sources.tables import read_responses, read_table, response_dates, table_path
+from ledgerlake.sources.tables import read_responses, read_table, response_dates
 
 SNAPSHOT_NAME = "filing_snapshot"
 SNAPSHOT_COUNTS = f"""
@@ -28,54 +25,27 @@ SNAPSHOT_COUNTS = f"""
     FROM {SNAPSHOT_NAME}
     GROUP BY processing_date
 """
-# The columns of a filing document's outline, and the members that they come from.
-FILING_OUTLINE = {
-    "cik": ("cik",),
-    "company_name": ("name",),
-    "entity_type": ("entityType",),
-    "review_desk": ("reviewDesk",),
-    "accessions": ("filings", "recent", "accessionNumber"),
-}
-FACT_OUTLINE = (
-    "struct<cik: variant, entityName: string, "
-    f"facts: struct<`{TAXONOMY}`: map<string, {ANY_OBJECT}>>>"
-)
 
 
 def read_bronze_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store filing documents as JSON array files, and outline them under an inferred schema."""
-    lake = Lake.fresh(spark)
-    dates = response_dates(spark, data_dir, FILINGS)
-    ingest_documents(lake, FILINGS, read_responses(spark, data_dir, FILINGS), dates)
-    json_files.write_json_arrays(lake.bronze(FILINGS), lake.path("arrays"), dates)
-
-    documents = json_files.scan_json_inferred(spark, lake.path("arrays"), FILING_OUTLINE.values())
-    outline = documents.select(
-        F.col("processing_date").cast("date"),
-        *(
-            json_files.nested_field(documents, path).alias(name)
-            for name, path in FILING_OUTLINE.items()
-        ),
-    )
-    n_filings = F.coalesce(F.json_array_length("accessions"), F.lit(0)).cast("bigint")
-    return outline.withColumn("n_filings", n_filings).drop("accessions")
+    root = new_folder(spark, "arrays")
+    responses = read_responses(spark, data_dir, FILINGS)
+    documents = checkpoint(accepted_responses(responses, FILINGS))
+    json_files.write_json_arrays(documents, root, response_dates(spark, data_dir, FILINGS))
+    return outlines.outline_filing_arrays(spark, root)
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store fact responses as JSON lines, outline the documents and quarantine corrupt lines."""
     lake = Lake.fresh(spark)
-    dates = response_dates(spark, data_dir, FACTS)
-    json_files.write_json_lines(read_responses(spark, data_dir, FACTS), lake.path("lines"), dates)
-
-    lines = json_files.scan_json_lines(spark, lake.path("lines"), FACT_OUTLINE)
-    lake.corrupt_lines.replace(lines.where(filled("corrupt_line")), processing_date=dates)
-    return lines.withColumns(document_columns()).select(
-        "processing_date",
-        filled("corrupt_line").alias("is_corrupt"),
-        "cik",
-        "entity_name",
-        F.when(filled("document"), size_or_zero("concepts")).alias("n_concepts"),
-    )
+    responses = read_table(spark, data_dir, FACTS.responses_table)
+    dates = processing_dates(responses)
+    json_files.write_json_lines(responses, lake.path("lines"), dates)
+    outlines.outline_fact_lines(lake, lake.path("lines"), dates)
+    is_corrupt = (F.col("route") == outlines.QUARANTINE).alias("is_corrupt")
+    stored = outlines.fact_line_outlines(lake).read()
+    return stored.select("processing_date", is_corrupt, "cik", "entity_name", "n_concepts")
 
 
 def bind_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +66,9 @@ def compact_filing_rows(
     spark: SparkSession, data_dir: str, target_bytes: int = layout.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the flat filings as files of about ``target_bytes`` each, and return their rows."""
-    stored_bytes = Location(spark, table_path(data_dir, "filing_rows")).size()
     filings = read_table(spark, data_dir, "filing_rows")
     path = new_folder(spark, "compacted")
-    return layout.write_parquet_rebalanced(filings, path, stored_bytes, target_bytes)
+    return layout.write_parquet_rebalanced(filings, path, stored_bytes(filings), target_bytes)
 
 
 def cluster_facts_by_company(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_activity.filing_delays(read_table(spark, data_dir, "filing_rows"))
 
 
+def overdue_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that owe their next annual or quarterly report, and since when."""
+    return filing_activity.overdue_reports(read_table(spark, data_dir, "filing_rows"))
+
+
 def amendment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amendment with the original filing that it amends."""
     return filing_activity.amendment_links(read_table(spark, data_dir, "filing_rows"))

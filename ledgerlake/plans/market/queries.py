@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.analytics import bars, market
 from ledgerlake.jobs.price_history import PriceHistory
+from ledgerlake.operators.directory import company_symbols
+from ledgerlake.operators.filings import company_industries
 from ledgerlake.operators.frames import processing_dates
+from ledgerlake.sources.feeds import FILINGS
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_responses, read_table, read_tables
 
 
 def merge_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,11 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.split_adjusted_closes(read_table(spark, data_dir, "price_rows"))
 
 
+def max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's deepest and latest fall from a peak, with splits taken out."""
+    return bars.max_drawdowns(read_table(spark, data_dir, "price_rows"))
+
+
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted index of all symbols, with each day's risers and fallers."""
     return market.market_index(read_table(spark, data_dir, "price_rows"))
@@ -40,3 +48,10 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's beta, alpha and correlation against that index."""
     return market.market_beta(read_table(spark, data_dir, "price_rows"))
+
+
+def industry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's monthly return, as a closer yardstick for a company than the whole market."""
+    prices, listings = read_tables(spark, data_dir, "price_rows", "listing_rows")
+    industries = company_industries(read_responses(spark, data_dir, FILINGS))
+    return market.industry_returns(prices, company_symbols(listings).join(industries, "cik"))

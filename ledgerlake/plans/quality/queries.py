@@ -32,6 +32,16 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.unanswered_requests(responses, watchlist, dates)
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests of each feed and date were answered at once, by a retry, or never."""
+    return feed_quality.retry_outcomes(read_feeds(spark, data_dir, ENTITY_FEEDS))
+
+
+def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that pass the shape check but give neither silver rows nor dead letters."""
+    return feed_quality.empty_documents(read_feeds(spark, data_dir, ENTITY_FEEDS))
+
+
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of filled values in every column of every flat batch."""
     return union_all(

@@ -12,6 +12,12 @@ def filing_market_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return reactions.filing_market_reaction(*inputs)
 
 
+def post_filing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form's mean excess return, from a week before its filings to a month after them."""
+    inputs = read_tables(spark, data_dir, "filing_rows", "listing_rows", "price_rows")
+    return reactions.post_filing_drift(*inputs)
+
+
 def filing_volume_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which forms move trading: volume just after their filings against the month before."""
     inputs = read_tables(spark, data_dir, "filing_rows", "listing_rows", "price_rows")

@@ -1,6 +1,8 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -34,10 +36,6 @@ class Location:
                 return name
         return None
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
@@ -57,11 +55,16 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create a small file so that it appears whole or not at all."""
         folder, _, name = self._text.rpartition("/")
-        draft = Location(self._spark, f"{folder}/_{name}.draft")
+        draft = Location(self._spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
         draft.write_text(text)
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """About the size of the files behind a table that was just read, as Spark listed them."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))

@@ -1,5 +1,6 @@
 """JSON as files: one response per file, one array of documents per file, or one value per line."""
 
+import string
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -76,9 +77,14 @@ def write_json_arrays(
     table.replace(files, processing_date=dates)
 
 
-def scan_json_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read whole-file JSON under a declared schema; a top-level array gives a row per element."""
-    return spark.read.schema(schema).json(path, multiLine=True)
+def scan_json_typed(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Read dated folders of whole-file JSON as ``(processing_date, document, corrupt_text)``.
+
+    A file holds an object or an array of objects, each of which becomes a ``document`` under the
+    declared schema. Spark's own reader can lose a whole array over one mistyped member; here that
+    member alone is null. Any other file gives one row that keeps its text.
+    """
+    return _as_documents(_text_table(spark, root, wholetext="true").read(), schema)
 
 
 def scan_json_inferred(
@@ -95,7 +101,8 @@ def scan_json_inferred(
     if paths is not None:
         schema = _pruned(schema, [*paths, ("processing_date",)])
     members = {member.name.lower(): member for member in schema}
-    return scan_json_typed(spark, root, _addressable(StructType(list(members.values()))))
+    readable = _addressable(StructType(list(members.values())))
+    return spark.read.schema(readable).json(root, multiLine=True)
 
 
 def _inferred_schema(spark: SparkSession, root: str) -> StructType:
@@ -148,34 +155,33 @@ def nested_field(documents: DataFrame, path: MemberPath) -> Column:
 
 def write_json_lines(responses: DataFrame, root: str, dates: Sequence[date]) -> None:
     """Replace the dates under ``root`` with one line for each body that is not blank."""
-    lines = (
-        on_dates(responses, dates)
-        .where(F.col("body").rlike(r"\S"))
-        .withColumn("value", F.regexp_replace("body", r"[\r\n]", " "))
-    )
+    line = F.col("body")
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    is_blank = F.ltrim("body", F.lit(string.whitespace)) == ""
+    lines = on_dates(responses, dates).where(~is_blank).withColumn("value", line)
     _text_table(responses.sparkSession, root).replace(lines, processing_date=dates)
 
 
 def scan_json_lines(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read dated folders of JSON lines as ``(processing_date, document, corrupt_line)``.
+    """Like ``scan_json_typed``, but for files with one JSON value per line, which can be split."""
+    return _as_documents(_text_table(spark, root).read(), schema)
 
-    A line holds an object or an array of objects, each of which becomes a ``document``. Any other
-    line gives one row that keeps its text in ``corrupt_line``.
-    """
-    line = F.col("value")
-    holds_array = line.rlike(r"\A\s*+\[")
-    as_array = F.when(holds_array, line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+
+def _as_documents(texts: DataFrame, schema: str) -> DataFrame:
+    text = F.col("value")
+    holds_array = F.ltrim(text, F.lit(string.whitespace)).startswith("[")
+    as_array = F.when(holds_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     parsed = F.inline(parsed_json(as_array, f"array<{schema}>")).alias("is_json", "documents")
     is_sound = F.forall("documents", F.isnotnull) & (holds_array | (F.size("documents") == 1))
 
-    def row(document: Column, corrupt_line: Column) -> Column:
-        return F.struct(document.alias("document"), corrupt_line.alias("corrupt_line"))
+    def row(document: Column, corrupt_text: Column) -> Column:
+        return F.struct(document.alias("document"), corrupt_text.alias("corrupt_text"))
 
     sound_rows = F.transform("documents", lambda document: row(document, F.lit(None)))
-    rows = F.when(is_sound, sound_rows).otherwise(F.array(row(F.lit(None), line)))
-    lines = _text_table(spark, root).read()
-    return lines.select("*", parsed).select("processing_date", F.inline(rows))
+    rows = F.when(is_sound, sound_rows).otherwise(F.array(row(F.lit(None), text)))
+    return texts.select("*", parsed).select("processing_date", F.inline(rows))
 
 
-def _text_table(spark: SparkSession, root: str, **write_options: str) -> PartitionedTable:
-    return PartitionedTable(spark, root, _DATED_TEXT, ("processing_date",), "text", write_options)
+def _text_table(spark: SparkSession, root: str, **options: str) -> PartitionedTable:
+    return PartitionedTable(spark, root, _DATED_TEXT, ("processing_date",), "text", options)

@@ -11,15 +11,29 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators.frames import column_names
 from ledgerlake.runtime import new_folder
 from ledgerlake.sources import schemas
-from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, Feed
+from ledgerlake.sources.filesystem import Location
 from ledgerlake.sources.partitioned import PartitionedTable
 from ledgerlake.sources.versioned import VersionedTable
 
 BRONZE = "bronze"
 SILVER = "silver"
 DEAD_LETTERS = "dlq"
+# The tables that the jobs keep. The watchlist is kept by hand.
+LAKE_TABLES = tuple(name for name in schemas.TABLES if name != "watchlist")
+
+# A body can take megabytes and compresses well. Row groups of the usual size would unpack to more
+# than a reader's column buffer holds, and a dictionary or bounds of bodies would serve nothing.
+RAW_BODY_OPTIONS = {
+    "parquet.block.size": str(16 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.enable.dictionary#body": "false",
+    "parquet.column.statistics.enabled#body": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -39,9 +53,17 @@ class Lake:
         """A path inside the lake."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def exists(self) -> bool:
+        """Whether anything was ever landed or loaded here."""
+        folders = (Location(self.spark, self.path(name)) for name in ("landing", "dimensions"))
+        return any(folder.exists() for folder in folders)
+
     def partitioned(self, name: str, schema: str, *partition_by: str) -> PartitionedTable:
         """A table of the lake whose partitions are replaced as a whole."""
-        return PartitionedTable(self.spark, self.path(name), schema, partition_by, self.file_format)
+        options = RAW_BODY_OPTIONS if "body" in column_names(schema) else {}
+        return PartitionedTable(
+            self.spark, self.path(name), schema, partition_by, self.file_format, options
+        )
 
     def versioned(self, name: str, schema: str) -> VersionedTable:
         """A table of the lake that is updated from its own content."""
@@ -58,18 +80,16 @@ class Lake:
         """The listings of the watchlist's companies, by date."""
         return self.partitioned("staging/listings", schemas.LISTING_ROWS, "processing_date")
 
-    @property
-    def corrupt_lines(self) -> PartitionedTable:
-        """The lines of JSON files that could not be read, by date."""
-        schema = "corrupt_line string, processing_date date"
-        return self.partitioned("quarantine/lines", schema, "processing_date")
-
     def refined(self, feed: Feed) -> PartitionedTable:
         """A feed's flat rows: silver and the dead letters of validation, by date."""
         audit = "processed_at timestamp_ntz, route string, error_reason string"
         schema = f"{schemas.TABLES[feed.rows_table]}, {audit}"
         return self.partitioned(f"refined/{feed.source}", schema, "route", "processing_date")
 
+    def dimension(self, name: str) -> VersionedTable:
+        """The versions of the company, ticker or filing dimension."""
+        return self.versioned(f"dimensions/{name}", schemas.TABLES[f"dim_{name}"])
+
     def bronze(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
         """A feed's accepted responses, of some dates or of all."""
         stored = self.landing.read(route=[BRONZE], source=[feed.source], processing_date=dates)
@@ -88,3 +108,23 @@ class Lake:
     def dead_letters(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
         """A feed's invalid rows, each with its reason."""
         return self.refined(feed).read(route=[DEAD_LETTERS], processing_date=dates).drop("route")
+
+    def table(self, name: str) -> DataFrame:
+        """One of ``LAKE_TABLES``: a feed's landed responses, its valid flat rows or a dimension."""
+        return self._stored_as(name).select(*column_names(schemas.TABLES[name]))
+
+    def register_views(self) -> None:
+        """Give SQL names to ``LAKE_TABLES`` and to all dead letters, as they are stored now."""
+        views = {name: self.table(name) for name in LAKE_TABLES}
+        views["rejected_responses"] = self.ingestion_dead_letters()
+        views |= {f"rejected_{feed.rows_table}": self.dead_letters(feed) for feed in ENTITY_FEEDS}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+    def _stored_as(self, name: str) -> DataFrame:
+        for feed in ALL_FEEDS:
+            if name == feed.responses_table:
+                return self.landing.read(route=[BRONZE, DEAD_LETTERS], source=[feed.source])
+            if name == feed.rows_table:
+                return self.silver(feed) if feed in ENTITY_FEEDS else self.staging.read()
+        return self.dimension(name.removeprefix("dim_")).read()

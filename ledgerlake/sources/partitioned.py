@@ -23,7 +23,11 @@ class PartitionedTable:
     schema: str
     partition_by: tuple[str, ...]
     file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return Location(self.spark, self.root).exists()
 
     def read(self, **scope: PartitionValues | None) -> DataFrame:
         """The rows of the given partitions; a partition column left out or ``None`` means all.
@@ -35,7 +39,7 @@ class PartitionedTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.option("basePath", self.root).load(folders)
+        rows = reader.options(basePath=self.root, **self.options).load(folders)
         for name in scope.keys() - self._leading(scope):
             rows = rows.where(F.col(name).isin(list(scope[name])))
         return rows.select(*column_names(self.schema))
@@ -63,10 +67,10 @@ class PartitionedTable:
         writer.partitionBy(*self.partition_by).save(self.root)
 
     def _overwriting(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.write_options).mode("overwrite")
+        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
 
     def _one_file_per_folder(self, scope: Mapping[str, PartitionValues]) -> dict[str, str]:
-        if not Location(self.spark, self.root).exists():
+        if not self.exists():
             return {}
         found = {path: Location(self.spark, path).any_name() for path in self._folders(scope)}
         return {path: name for path, name in found.items() if name}

@@ -1,36 +1,49 @@
-"""Reading the input tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""Reading tables by name from a folder.
 
+The folder either holds each table as a Parquet file or folder called ``<name>.parquet``, or is a
+lake that the jobs have filled. So every query runs on plain inputs and on a lake alike.
+"""
+
+import math
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.documents import on_every_core
 from ledgerlake.operators.frames import processing_dates
 from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.filesystem import Location, stored_bytes
+from ledgerlake.sources.lake import LAKE_TABLES, Lake
 from ledgerlake.sources.schemas import TABLES
 
 MICRO_BATCH_BYTES = 256 * 1024**3
+# The stored size of the responses that are worth a task of their own: some megabytes of JSON.
+PARSE_TASK_BYTES = 192 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies."""
+    """Where the table ``name`` lies among plain inputs."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole input table."""
+    """A whole table."""
+    lake = Lake(spark, data_dir)
+    if name in LAKE_TABLES and not _is_plain_input(spark, data_dir, name) and lake.exists():
+        return lake.table(name)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several whole input tables, in the order of their names."""
+    """Several whole tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def read_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's raw responses, ready to be parsed on every core."""
-    return on_every_core(read_table(spark, data_dir, feed.responses_table))
+    """A feed's raw responses, in enough partitions to parse them on every core."""
+    responses = read_table(spark, data_dir, feed.responses_table)
+    n_tasks = _more_parse_tasks(responses)
+    return responses.repartition(n_tasks, "response_id") if n_tasks else responses
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
@@ -38,6 +51,19 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dic
     return {feed: read_responses(spark, data_dir, feed) for feed in feeds}
 
 
+def read_feeds_to_land(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed]
+) -> dict[Feed, DataFrame]:
+    """Like ``read_feeds``, but a date's responses stay together, so each task writes few files."""
+
+    def by_date(responses: DataFrame) -> DataFrame:
+        if n_tasks := _more_parse_tasks(responses):
+            return responses.repartitionByRange(n_tasks, "processing_date", "response_id")
+        return responses
+
+    return {feed: by_date(read_table(spark, data_dir, feed.responses_table)) for feed in feeds}
+
+
 def response_dates(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[date]:
     """The processing dates on which any of the feeds has a response."""
     return processing_dates(*(read_table(spark, data_dir, feed.responses_table) for feed in feeds))
@@ -46,8 +72,26 @@ def response_dates(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[dat
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """An input table as a stream of its files, about ``batch_bytes`` of them at a time."""
+    """A plain input table as a stream of its files, about ``batch_bytes`` of them at a time."""
     # A stream source must be a folder or a pattern; as a pattern, the table may be a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
+
+
+def _is_plain_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, table_path(data_dir, name)).exists()
+
+
+def _more_parse_tasks(responses: DataFrame) -> int | None:
+    """The tasks to spread responses over, or ``None`` if their scan has enough already.
+
+    JSON compresses about twentyfold, so a table too small to give each core a split can still be
+    much work. A larger one is never shuffled.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    n_splits = responses.rdd.getNumPartitions()
+    if n_splits >= cores:
+        return None
+    n_tasks = min(cores, math.ceil(stored_bytes(responses) / PARSE_TASK_BYTES))
+    return n_tasks if n_tasks >= 2 * n_splits > 0 else None

@@ -2,13 +2,13 @@
 
 Parquet has no MERGE, and overwriting files in place loses data if the job stops half way. So a
 change goes to a new folder, and counts only once a small marker file names it. A table is cut
-into named slices, such as months, and a change rewrites only the slices that it touches. There
-must be one writer at a time.
+into named slices, such as months, and a change rewrites only the slices that it touches.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -20,6 +20,10 @@ from ledgerlake.sources.filesystem import Location
 SLICE = "slice"
 
 
+class ConcurrentChange(RuntimeError):
+    """Another writer changed a table after this one had read it. Nothing was published."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: the folder of each slice, and notes that its writer keeps with it."""
@@ -38,16 +42,25 @@ class VersionedTable:
     schema: str
 
     def latest(self) -> Version:
-        """The newest published version."""
-        markers = Location(self.spark, f"{self.root}/versions").names()
-        if not markers:
-            return Version()
-        marker = Location(self.spark, f"{self.root}/versions/{markers[-1]}")
-        return Version(**json.loads(marker.read_text()))
-
-    def read(self, slices: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the newest version: all of them, or those of some slices."""
-        folders = self.latest().folders
+        """The newest published version.
+
+        Versions are numbered without gaps, so it is found by bisection. A stream publishes too
+        many of them for a listing.
+        """
+        beyond = 1
+        while self._marker(beyond).exists():
+            beyond *= 2
+        numbers = range(beyond // 2 + 1, beyond)
+        n_more = bisect_left(numbers, True, key=lambda number: not self._marker(number).exists())
+        return self.version(beyond // 2 + n_more)
+
+    def version(self, number: int) -> Version:
+        """A published version; number 0 is the empty table."""
+        return Version(**json.loads(self._marker(number).read_text())) if number else Version()
+
+    def read(self, slices: Iterable[str] | None = None, at: Version | None = None) -> DataFrame:
+        """All rows or those of some slices, in the newest version unless ``at`` names another."""
+        folders = (at or self.latest()).folders
         wanted = folders.keys() if slices is None else folders.keys() & slices
         if not wanted:
             return empty_frame(self.spark, self.schema)
@@ -62,28 +75,42 @@ class VersionedTable:
         names = Location(self.spark, f"{self.root}/{draft}").names()
         return {name.removeprefix(f"{SLICE}="): f"{draft}/{name}" for name in names}
 
-    def publish(self, draft: dict[str, str], replacing: Iterable[str] = (), **notes: Any) -> None:
-        """Show a draft to readers. Its slices and those in ``replacing`` lose their old rows."""
-        latest = self.latest()
-        kept = {name: latest.folders[name] for name in latest.folders.keys() - replacing}
-        version = Version(latest.number + 1, kept | draft, latest.notes | notes)
-        marker = Location(self.spark, f"{self.root}/versions/{version.number:012d}.json")
-        marker.publish_text(json.dumps(asdict(version), indent=1, sort_keys=True))
+    def publish(
+        self, base: Version, draft: Mapping[str, str], replacing: Iterable[str] = (), **notes: Any
+    ) -> Version:
+        """Show readers a draft that was made from ``base``, unless the table has moved on since.
+
+        The draft's slices and those in ``replacing`` lose their old rows.
+        """
+        kept = {name: base.folders[name] for name in base.folders.keys() - replacing}
+        version = Version(base.number + 1, {**kept, **draft}, base.notes | notes)
+        try:
+            self._marker(version.number).publish_text(json.dumps(asdict(version), sort_keys=True))
+        except FileExistsError as error:
+            raise ConcurrentChange(f"{self.root} is past version {base.number}.") from error
+        return version
 
     def upsert(
         self,
         rows: DataFrame,
         slice_name: Column,
         combine: Callable[[DataFrame], DataFrame],
+        touched: Collection[str] | None = None,
         **notes: Any,
     ) -> None:
         """Merge ``rows`` into the table, where ``combine`` reduces rows to one per key.
 
         ``slice_name`` must depend on the key alone and have few values, such as calendar months.
+        A caller that knows the ``touched`` slices saves a pass over the rows.
         """
-        touched = [row[0] for row in rows.select(slice_name).distinct().collect()]
-        merged = combine(self.read(touched).unionByName(rows.select(*column_names(self.schema))))
-        self.publish(self.write_draft(merged.withColumn(SLICE, slice_name)), touched, **notes)
+        base = self.latest()
+        if not base.folders:
+            touched = []
+        elif touched is None:
+            touched = [row[0] for row in rows.select(slice_name).distinct().collect()]
+        both = self.read(touched, base).unionByName(rows.select(*column_names(self.schema)))
+        draft = self.write_draft(combine(both).withColumn(SLICE, slice_name))
+        self.publish(base, draft, touched, **notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, for a retention policy to remove."""
@@ -94,3 +121,6 @@ class VersionedTable:
             for name in Location(self.spark, f"{self.root}/data/{draft}").names()
         )
         return [f"{self.root}/{folder}" for folder in found if folder not in used]
+
+    def _marker(self, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/versions/{number:012d}.json")

@@ -61,10 +61,11 @@ class NewFacts(StreamJob):
         return F.pmod(F.xxhash64("cik"), F.lit(self.n_buckets))
 
     def _unseen(self, valid: DataFrame, batch_id: int) -> DataFrame:
-        companies = valid.select("cik").distinct()
+        if not self.observations.table.exists():
+            return valid.distinct()
         touched = [row[0] for row in valid.select(self._bucket()).distinct().collect()]
         # A replay must not find the rows of its own first attempt.
         stored = self.observations.read(bucket=touched).where(F.col("batch_id") < batch_id)
-        seen = stored.join(companies, "cik", "left_semi")
+        seen = stored.join(valid.select("cik").distinct(), "cik", "left_semi")
         same = all_of(F.equal_null(f"new.{name}", f"seen.{name}") for name in valid.columns)
         return valid.distinct().alias("new").join(seen.alias("seen"), same, "left_anti")

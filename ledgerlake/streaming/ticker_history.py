@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import OPEN_END
+from ledgerlake.functions.date_sets import MAX_DATES
+from ledgerlake.functions.dates import OPEN_END, in_runs
 from ledgerlake.jobs.dimensions import SnapshotStore
-from ledgerlake.operators.frames import processing_dates
-from ledgerlake.operators.scd2 import replay_snapshots
+from ledgerlake.operators.frames import processing_dates, union_all
+from ledgerlake.operators.scd2 import close_versions, scd2_merge
 from ledgerlake.operators.snapshots import TICKER
 from ledgerlake.sources.schemas import VALIDITY
 from ledgerlake.sources.versioned import SLICE, VersionedTable
@@ -51,16 +52,26 @@ class TickerHistory(StreamJob):
             return
         self.pieces.append(TICKER.snapshot(batch), batch_id)
         self.snapshots.store(self.pieces.read(processing_date=arrived), arrived)
-        known = map(date.fromisoformat, self.versions.latest().notes.get("dates", []))
-        self._replay(sorted({*known, *arrived}), since=arrived[0])
+        self._replay(arrived)
 
     def result(self) -> DataFrame:
         return self.versions.read()
 
-    def _replay(self, dates: list[date], since: date) -> None:
-        replayed = [day for day in dates if day >= since]
+    def _replay(self, arrived: list[date]) -> None:
+        base = self.versions.latest()
+        dates = sorted({*map(date.fromisoformat, base.notes.get("dates", [])), *arrived})
+        replayed = [day for day in dates if day >= arrived[0]]
         slices = [day.isoformat() for day in (*replayed, OPEN_END)]
-        open_before = self.versions.read(slices).where(F.col("valid_from_date") < F.lit(since))
-        versions = replay_snapshots(open_before, self.snapshots.read(replayed), replayed, TICKER)
+        versions = (
+            self.versions.read(slices, base)
+            .where(F.col("valid_from_date") < F.lit(arrived[0]))
+            .withColumns({"valid_to_date": F.lit(OPEN_END), "is_current": F.lit(True)})
+        )
+        closed = []
+        for run in in_runs(replayed, MAX_DATES):
+            closed.append(versions.where(~F.col("is_current")))
+            merged = scd2_merge(versions.where("is_current"), self.snapshots.read(run), run, TICKER)
+            versions = close_versions(union_all(merged))
+        versions = union_all([*closed, versions])
         draft = self.versions.write_draft(versions.withColumn(SLICE, F.col("valid_to_date")))
-        self.versions.publish(draft, slices, dates=[day.isoformat() for day in dates])
+        self.versions.publish(base, draft, slices, dates=[day.isoformat() for day in dates])

@@ -2,20 +2,21 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.cli import build_parser, main
 from ledgerlake.jobs.dimensions import DimensionStore
 from ledgerlake.operators.snapshots import DIMENSIONS
 from ledgerlake.sources.feeds import PRICES, TICKERS
-from ledgerlake.sources.lake import Lake
+from ledgerlake.sources.lake import LAKE_TABLES, Lake
 from ledgerlake.sources.tables import response_dates
 from ledgerlake.streaming.filing_register import FilingRegister
 from tests.comparing import assert_matches_statement, rows_of
-from tests.rows import DAY_1, price_document
+from tests.rows import DAY_1, price_document, write_rows
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def run(spark):
     def run_command(*arguments):
         options = build_parser().parse_args([str(argument) for argument in arguments])
@@ -24,6 +25,16 @@ def run(spark):
     return run_command
 
 
+@pytest.fixture(scope="module")
+def daily_lake(spark, run, tmp_path_factory, odd_tables):
+    """A lake after two daily runs and a rerun of the second."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("daily")))
+    first, second = response_dates(spark, odd_tables, TICKERS)[:2]
+    for day in (first, second, second):
+        run("daily", "--lake", lake.root, "--input", odd_tables, "--processing-date", day)
+    return lake
+
+
 def dimensions_of(lake):
     stores = (DimensionStore(lake, dimension) for dimension in DIMENSIONS)
     return [rows_of(store.read().drop("created_at")) for store in stores]
@@ -42,15 +53,43 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "\nmissing_bars: The days of each batch" in capsys.readouterr().out
 
 
-def test_daily_runs_and_a_rerun_equal_the_steps_over_all_dates(spark, run, tmp_path, odd_tables):
-    first, second = response_dates(spark, odd_tables, TICKERS)[:2]
-    daily, stepped = Lake(spark, str(tmp_path / "daily")), Lake(spark, str(tmp_path / "stepped"))
-    for day in (first, second, second):
-        run("daily", "--lake", daily.root, "--input", odd_tables, "--processing-date", day)
+def test_daily_runs_and_a_rerun_equal_the_steps_over_all_dates(run, lake, daily_lake, odd_tables):
+    dates = response_dates(lake.spark, odd_tables, TICKERS)[:2]
     for step in (["ingest", "--input", odd_tables], ["refine"], ["load"]):
-        run(*step, "--lake", stepped.root, "--processing-date", first, second)
-    assert all(dimensions_of(daily))
-    assert dimensions_of(daily) == dimensions_of(stepped)
+        run(*step, "--lake", lake.root, "--processing-date", *dates)
+    assert all(dimensions_of(daily_lake))
+    assert dimensions_of(daily_lake) == dimensions_of(lake)
+
+
+def test_queries_run_on_a_lake_as_on_a_copy_of_its_tables(spark, run, daily_lake, tmp_path):
+    for name in LAKE_TABLES:
+        stored = daily_lake.table(name).toArrow()
+        assert stored.num_rows
+        pq.write_table(stored, tmp_path / f"{name}.parquet")
+    for name in ("build_financial_fact_table", "column_completeness", "json_key_inventory"):
+        run("query", name, "--input", daily_lake.root, "--output", tmp_path / name)
+        result = spark.read.parquet(str(tmp_path / name)).toArrow()
+        assert_matches_statement(result, name, str(tmp_path))
+
+
+def test_sql_sees_dimensions_and_dead_letters(spark, run, daily_lake, tmp_path):
+    views = ("dim_filing", "rejected_responses", "rejected_price_rows")
+    counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in views)
+    run("sql", f"SELECT {counts}", "--lake", daily_lake.root, "--output", tmp_path / "counts")
+    stored = (
+        daily_lake.dimension("filing").read(),
+        daily_lake.ingestion_dead_letters(),
+        daily_lake.dead_letters(PRICES),
+    )
+    expected = tuple(rows.count() for rows in stored)
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [expected]
+
+
+def test_status_names_the_newest_load_and_superseded_folders(run, daily_lake, capsys):
+    run("status", "--lake", daily_lake.root)
+    shown = capsys.readouterr().out
+    assert "filing: 2 loads, newest 2026-03-29" in shown
+    assert "slice=current-2026-03-27" in shown
 
 
 def test_array_files_are_landed_and_backfilled_once(run, lake, tmp_path, capsys):
@@ -68,6 +107,19 @@ def test_array_files_are_landed_and_backfilled_once(run, lake, tmp_path, capsys)
     assert lake.ingestion_dead_letters().count() == 1
 
 
+def test_a_directory_file_is_staged_for_a_watchlist(run, lake, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    directory = {"fields": ["cik", "ticker"], "data": [[7, "AAA"], [11, "BBB"]]}
+    (folder / "directory.json").write_text(json.dumps(directory))
+    write_rows(tmp_path, "watchlist", [("0000000007", None)])
+    command = ["land", "--lake", lake.root, "--feed", TICKERS.source, "--files", folder]
+    with pytest.raises(ValueError, match="watchlist"):
+        run(*command, "--processing-date", DAY_1)
+    run(*command, "--processing-date", DAY_1, "--watchlist", tmp_path / "watchlist.parquet")
+    assert rows_of(lake.staging.read(), "ticker") == [("AAA",)]
+
+
 def test_a_stream_runs_until_it_has_caught_up(run, lake, odd_tables):
     run("stream", "filing_register", "--lake", lake.root, "--input", odd_tables)
     register = FilingRegister(lake).result().toArrow()

@@ -8,10 +8,10 @@ import pytest
 
 from ledgerlake.analytics.dimension_audits import interval_faults, repaired_history
 from ledgerlake.functions.dates import OPEN_END
-from ledgerlake.jobs.dimensions import DimensionStore, OutOfOrderLoad
+from ledgerlake.jobs.dimensions import LOADS_PER_PASS, DimensionStore, OutOfOrderLoad
 from ledgerlake.jobs.drills import DrillStop, StoppingDimensionStore
 from ledgerlake.operators.frames import empty_frame
-from ledgerlake.operators.scd2 import replay_snapshots
+from ledgerlake.operators.scd2 import close_versions, scd2_merge
 from ledgerlake.operators.snapshots import COMPANY, FILING, TICKER
 from ledgerlake.sources.tables import read_table
 from tests.comparing import rows_of
@@ -91,8 +91,23 @@ def test_random_loads_equal_a_history_kept_by_hand(spark, lake):
     assert interval_faults(store.read(), TICKER).isEmpty()
 
     nothing = empty_frame(spark, TICKER.schema)
-    replayed = replay_snapshots(nothing, store.snapshots.read(dates), dates, TICKER)
-    assert set(rows_of(replayed, *VERSION)) == expected
+    replayed = scd2_merge(nothing, store.snapshots.read(dates), dates, TICKER).opened
+    assert set(rows_of(close_versions(replayed), *VERSION)) == expected
+
+
+def test_loads_taken_together_each_publish_the_state_of_their_own_date(spark, lake):
+    chance = random.Random(6)
+    dates = [DAY_1 + timedelta(offset) for offset in range(LOADS_PER_PASS + 2)]
+    pools = (["1", "2", "3"], ["A", "B"], ["North"] * 4 + ["South", None], dates)
+    rows = [tuple(chance.choice(pool) for pool in pools) for _ in range(110)]
+    store = DimensionStore(lake, TICKER)
+    store.catch_up(listings(spark, *rows), dates)
+    for n_loads in range(1, len(dates) + 1):
+        published = store.table.version(n_loads)
+        versions = rows_of(store.table.read(at=published), "ticker_id", *VERSION, "is_current")
+        assert {version[1:-1] for version in versions} == history_by_hand(rows, dates[:n_loads])
+        assert all(is_current == (end == OPEN_END) for *_, end, is_current in versions)
+        assert published.notes["last_id"] == len(versions) == versions[-1][0]
 
 
 def test_partial_snapshots_close_only_what_changed(spark, lake):

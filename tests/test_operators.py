@@ -8,7 +8,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.analytics.batch_quality import BATCHES_PER_RUN, fact_batch_changes
+from ledgerlake.analytics.batch_quality import fact_batch_changes
+from ledgerlake.functions.date_sets import MAX_DATES
 from ledgerlake.operators.components import connected_components, linked_groups
 from ledgerlake.operators.frames import keep_greatest
 from ledgerlake.operators.joins import salted_join
@@ -49,8 +50,8 @@ def test_keep_greatest_puts_nulls_lowest(spark):
 def test_numbers_are_dense_and_follow_the_order(spark):
     values = random.Random(1).sample(range(10_000), 700)
     rows = frame(spark, "x int", [(value,) for value in values])
-    numbered, total = number_rows(rows, [F.desc("x")], "n", start=2**40)
-    assert total == len(values)
+    numbered, sizes = number_rows(rows, [F.desc("x")], "n", start=2**40)
+    assert sizes.total() == len(values)
     assert rows_of(numbered, "n", "x") == list(enumerate(sorted(values, reverse=True), 2**40))
 
 
@@ -106,7 +107,7 @@ def test_lookups_find_the_prevailing_version_and_keep_every_row(spark):
 
 def test_batches_are_compared_across_the_ends_of_runs(spark):
     chance = random.Random(4)
-    dates = [DAY_1 + timedelta(offset) for offset in range(2 * BATCHES_PER_RUN)]
+    dates = [DAY_1 + timedelta(offset) for offset in range(2 * MAX_DATES)]
     batches = {day: set(chance.sample(range(6), 3)) for day in dates}
     rows = [fact(val=value, day=day) for day, values in batches.items() for value in values]
     expected = [

@@ -8,17 +8,20 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerlake import runtime
 from ledgerlake.jobs.archive import ResponseArchive
 from ledgerlake.jobs.dimensions import DimensionStore
+from ledgerlake.jobs.ingest import ingest_documents
 from ledgerlake.operators.facts import flatten_facts
 from ledgerlake.operators.snapshots import FILING
 from ledgerlake.sources import json_files, layout
-from ledgerlake.sources.feeds import PRICES
+from ledgerlake.sources.feeds import FACTS, PRICES
 from ledgerlake.sources.filesystem import Location
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versioned import ConcurrentChange
 from tests.comparing import rows_of
 from tests.rows import DAY_1, DAY_2, fact_body, frame, responses
 from tests.settings import like_a_cluster
@@ -64,6 +67,37 @@ def test_an_upsert_rewrites_only_the_slices_that_it_touches(spark, lake):
     assert table.unused_folders() == [f"{table.root}/{first['b']}"]
 
 
+def test_the_newest_version_is_found_however_many_there_are(lake):
+    table = lake.versioned("table", "x int")
+    for number in range(20):
+        base = table.latest()
+        assert base.number == number
+        table.publish(base, {})
+
+
+def test_of_two_writers_from_one_version_the_second_is_refused(lake):
+    table = lake.versioned("table", "x int")
+    base = table.latest()
+    table.publish(base, {}, writer="first")
+    with pytest.raises(ConcurrentChange):
+        table.publish(base, {}, writer="second")
+    assert table.latest().notes == {"writer": "first"}
+
+
+def test_a_missing_input_table_is_an_error_rather_than_an_empty_lake(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="fact_rows.parquet"):
+        read_table(spark, str(tmp_path), "fact_rows")
+
+
+def test_bodies_are_stored_without_dictionary_or_bounds(spark, lake):
+    ingest_documents(lake, FACTS, responses(spark, *[fact_body("1")] * 9).coalesce(1), [DAY_1])
+    (path,) = lake.bronze(FACTS).inputFiles()
+    stored = pq.ParquetFile(urlparse(path).path)
+    body = stored.metadata.row_group(0).column(stored.schema.names.index("body"))
+    assert not body.has_dictionary_page
+    assert not body.is_stats_set
+
+
 def test_a_published_marker_is_never_overwritten(spark, tmp_path):
     marker = Location(spark, str(tmp_path / "marker"))
     marker.publish_text("first")
@@ -140,16 +174,25 @@ def test_members_of_only_some_dates_survive_inference(spark, tmp_path):
         assert (found[0], found[-1]) == (("0", None, '["1"]', None), ("x", "4", None, None))
 
 
-def test_a_declared_schema_ignores_other_members(spark, tmp_path):
-    (tmp_path / "file").write_text('[{"a": 1, "b": 2},\n {"A": 3}]')
-    assert rows_of(json_files.scan_json_typed(spark, str(tmp_path), "a int")) == [(None,), (1,)]
+def test_a_declared_schema_ignores_other_members_and_loses_no_document(spark, tmp_path):
+    folder = tmp_path / f"processing_date={DAY_1}"
+    folder.mkdir()
+    (folder / "array").write_text('[{"a": 1, "b": 2, "c": [7]},\n {"A": 3}]')
+    # Made-up damage: a file that is cut off.
+    (folder / "damaged").write_text('[{"a": 4},\n')
+    scanned = json_files.scan_json_typed(spark, str(tmp_path), "struct<a: int, c: array<struct<>>>")
+    assert rows_of(scanned, "document.a", "corrupt_text") == [
+        (None, None),
+        (None, '[{"a": 4},\n'),
+        (1, None),
+    ]
 
 
 def test_corrupt_lines_keep_their_text(spark, tmp_path):
     bodies = ['{\n"a": 1}', '[{"a": 2}, {"a": 3}]', '{"a":', "7", " ", None]
     json_files.write_json_lines(responses(spark, *bodies), str(tmp_path), [DAY_1])
     lines = json_files.scan_json_lines(spark, str(tmp_path), "struct<a: int>")
-    assert rows_of(lines, "document.a", "corrupt_line") == [
+    assert rows_of(lines, "document.a", "corrupt_text") == [
         (None, "7"),
         (None, '{"a":'),
         *((a, None) for a in (1, 2, 3)),
