@@ -9,7 +9,9 @@ from ledgerlake.functions.dates import strict_day
 from ledgerlake.functions.identifiers import amended_form, cik_to_long, is_amendment
 from ledgerlake.operators.components import linked_groups
 from ledgerlake.operators.frames import keep_greatest, require_days
+from ledgerlake.operators.joins import splittable
 from ledgerlake.operators.timelines import look_up, timeline_of_changes
+from ledgerlake.runtime import checkpoint
 
 FILING_KEY = ("cik", "accession_number")
 ANNUAL_REPORT = "10-K"
@@ -162,12 +164,8 @@ def amendment_links(filing_rows: DataFrame) -> DataFrame:
 def joint_filer_groups(filing_rows: DataFrame) -> DataFrame:
     """Each company's group of companies that are tied to it by a chain of joint filings."""
     memberships = keyed_filings(filing_rows).select(*FILING_KEY).distinct()
-    companies = (
-        linked_groups(memberships, node="cik", link="accession_number")
-        .select("cik", "component")
-        .distinct()
-    )
+    companies = checkpoint(linked_groups(memberships, node="cik", link="accession_number"))
     groups = companies.groupBy("component").agg(
         F.min("cik").alias("group_cik"), F.count("*").alias("group_size")
     )
-    return companies.join(groups, "component").drop("component")
+    return companies.join(splittable(groups), "component").drop("component")

@@ -7,7 +7,9 @@ from ledgerlake.functions.columns import filled
 from ledgerlake.functions.identifiers import cik_to_long
 from ledgerlake.operators.components import linked_groups
 from ledgerlake.operators.directory import decode_ticker_directory, directory_pages, page_listings
+from ledgerlake.operators.joins import splittable
 from ledgerlake.operators.numbering import number_within_groups
+from ledgerlake.runtime import checkpoint
 
 
 def tickers_per_company(responses: DataFrame) -> DataFrame:
@@ -56,11 +58,12 @@ def ticker_lineage(listing_rows: DataFrame, ticker_versions: DataFrame) -> DataF
         .distinct()
     )
     # Companies that share a ticker form the same groups, in a far smaller graph of integers.
-    grouped = linked_groups(holdings, node="cik", link="ticker")
+    companies = linked_groups(holdings, node="cik", link="ticker")
+    grouped = checkpoint(holdings.join(splittable(companies), "cik"))
     lineages = grouped.groupBy("component").agg(
         F.min("ticker").alias("lineage"),
         F.count_distinct("ticker").alias("n_tickers"),
         F.count_distinct("cik").alias("n_companies"),
     )
     tickers = grouped.select("ticker", "component").distinct()
-    return tickers.join(lineages, "component").drop("component")
+    return tickers.join(splittable(lineages), "component").drop("component")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.analytics.bars import daily_returns
 from ledgerlake.functions.statistics import least_squares
+from ledgerlake.operators.directory import company_symbols
+from ledgerlake.operators.joins import splittable
 
 # Larger daily moves are taken for unadjusted splits or reused tickers.
 MAX_PLAUSIBLE_RETURN = 0.4
@@ -62,17 +64,20 @@ def market_beta(price_rows: DataFrame, min_days: int = 60) -> DataFrame:
     )
 
 
-def industry_returns(price_rows: DataFrame, symbol_industries: DataFrame) -> DataFrame:
+def industry_returns(
+    price_rows: DataFrame, listing_rows: DataFrame, industries: DataFrame
+) -> DataFrame:
     """Per industry and month, the equal-weighted return of its symbols and their dispersion.
 
-    A symbol's month compounds its plausible returns. ``symbol_industries`` has ``(symbol, sic)``.
+    A symbol's month compounds its plausible returns. It counts for each industry that ever held it.
     """
+    members = company_symbols(listing_rows).join(splittable(industries), "cik")
     return (
         daily_returns(price_rows)
         .where(is_plausible_return())
         .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
         .agg((F.product(1 + F.col("daily_return")) - 1).alias("monthly_return"))
-        .join(symbol_industries.select("symbol", "sic").distinct(), "symbol")
+        .join(members.select("symbol", "sic").distinct(), "symbol")
         .groupBy("sic", "month_start")
         .agg(
             F.count("*").alias("n_symbols"),

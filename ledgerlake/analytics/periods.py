@@ -53,7 +53,6 @@ def derive_single_quarters(fact_rows: DataFrame) -> DataFrame:
     value = F.when(is_reported, F.col("val")).otherwise(exact_sum(["val"], ["shorter_total"]))
     candidates = (
         period_figures(fact_rows)
-        .repartition(*SERIES)
         .withColumns({"is_reported": QUARTER.separates(), "shorter_total": shorter_total})
         .where(is_reported | filled("shorter_total"))
         .withColumn("val", value)

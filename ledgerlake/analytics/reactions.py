@@ -15,11 +15,11 @@ from ledgerlake.analytics.market import MAX_PLAUSIBLE_RETURN, with_market_return
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.numbers import clip, ratio
 from ledgerlake.functions.statistics import least_squares
-from ledgerlake.operators.directory import company_symbols
+from ledgerlake.operators.directory import company_symbols, with_companies
 from ledgerlake.operators.frames import keep_greatest
 from ledgerlake.operators.joins import salted_join
 from ledgerlake.operators.numbering import number_rows
-from ledgerlake.runtime import checkpoint
+from ledgerlake.runtime import as_stored_table, checkpoint
 
 # A price further than this from a filing says nothing about it.
 MAX_DAYS_TO_PRICE = 7
@@ -69,10 +69,9 @@ def filing_market_reaction(
         _for_filing_days(windows, 0, F.least(F.col("gap") - 1, F.lit(MAX_DAYS_TO_PRICE)))
         .withColumnRenamed("trade_date", "event_date")
         .select("filing_date", *measures)
-        .join(company_symbols(listing_rows), "symbol")
     )
-    filings = _filing_events(filing_rows)
-    paired = salted_join(filings, reactions, ["cik", "filing_date"])
+    filings = as_stored_table(_filing_events(filing_rows))
+    paired = salted_join(filings, with_companies(reactions, listing_rows), ["cik", "filing_date"])
     return paired.select(*filings.columns, *measures)
 
 
@@ -152,8 +151,7 @@ def filing_volume_reaction(
     """
     company_day = ["cik", "filing_date"]
     ratios = (
-        volume_ratios(price_rows)
-        .join(company_symbols(listing_rows), "symbol")
+        with_companies(volume_ratios(price_rows), listing_rows)
         .groupBy(*company_day)
         .agg(
             F.count("*").alias("n_ratios"),
@@ -220,9 +218,9 @@ def earnings_events(
         _for_filing_days(closes, 1, F.least("gap", F.lit(MAX_DAYS_TO_PRICE)))
         .where(F.datediff("filing_date", before["trade_date"]) <= MAX_DAYS_TO_PRICE)
         .select("symbol", F.col("filing_date").alias("filed"), reaction.alias("reaction"))
-        .join(company_symbols(listing_rows), "symbol")
     )
-    return salted_join(earnings_surprises(fact_rows), reactions, ["cik", "filed"])
+    surprises = as_stored_table(earnings_surprises(fact_rows))
+    return salted_join(surprises, with_companies(reactions, listing_rows), ["cik", "filed"])
 
 
 def earnings_surprise_quintiles(events: DataFrame) -> DataFrame:

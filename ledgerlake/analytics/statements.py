@@ -21,6 +21,7 @@ from ledgerlake.analytics.figures import (
 from ledgerlake.functions.columns import filled, greatest_row
 from ledgerlake.functions.numbers import difference, exact_sum, ratio
 from ledgerlake.operators.frames import keep_greatest, require_days
+from ledgerlake.operators.joins import splittable
 from ledgerlake.operators.numbering import number_within_groups
 
 # The columns of a statement, and the concepts that fill them.
@@ -108,8 +109,8 @@ def industry_margin_ranks(fact_rows: DataFrame, industries: DataFrame) -> DataFr
         .agg(F.avg("net_margin").alias("peer_median"))
     )
     return (
-        ordered.join(ranks, ["sic", "net_margin"])
-        .join(medians, "sic")
+        ordered.join(splittable(ranks), ["sic", "net_margin"])
+        .join(splittable(medians), "sic")
         .withColumnRenamed("group_size", "n_peers")
         .select("cik", "sic", "period_end", "net_margin", "margin_rank", "n_peers", "peer_median")
     )

@@ -14,8 +14,8 @@ from ledgerlake.analytics.figures import (
 )
 from ledgerlake.functions.columns import greatest_row
 from ledgerlake.functions.numbers import ratio
-from ledgerlake.operators.directory import company_symbols
-from ledgerlake.operators.joins import salted_join
+from ledgerlake.operators.directory import with_companies
+from ledgerlake.operators.joins import salted_join, splittable
 from ledgerlake.operators.timelines import look_up, timeline_of_changes, timeline_of_versions
 
 
@@ -30,7 +30,7 @@ def financial_fact_table(
         .agg(F.max("filing_id").alias("filing_id"))
     )
     with_company = look_up(filing_reports(fact_rows), companies, ["cik"], "filed")
-    return with_company.join(filings, ["cik", "accn"], "left")
+    return with_company.join(splittable(filings), ["cik", "accn"], "left")
 
 
 def price_fact_table(
@@ -100,7 +100,7 @@ def daily_valuation(
     price_rows: DataFrame, listing_rows: DataFrame, fact_rows: DataFrame
 ) -> DataFrame:
     """Market value and price-earnings ratio per listing and day, from what was public by then."""
-    closes = daily_closes(price_rows).join(company_symbols(listing_rows), "symbol")
+    closes = with_companies(daily_closes(price_rows), listing_rows)
     return look_up(closes, known_share_figures(fact_rows), ["cik"], "trade_date").select(
         *BAR_KEY,
         "cik",

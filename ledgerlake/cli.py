@@ -1,5 +1,6 @@
 """Run the lake's batch jobs, streams and ready-made queries."""
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -59,6 +60,12 @@ def daily(spark: SparkSession, options: Namespace) -> None:
     run_batch(lake, *_inputs(spark, options), options.processing_date, options.close_missing)
 
 
+def rewind(spark: SparkSession, options: Namespace) -> None:
+    """Take back the dimension loads from a date on, so that they can be done again."""
+    for dimension in DIMENSIONS:
+        DimensionStore(Lake(spark, options.lake), dimension).rewind(options.since)
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Refine one feed over a range of dates, skipping those that an earlier run completed."""
     n_days = (options.last - options.first).days + 1
@@ -124,6 +131,7 @@ def build_parser() -> ArgumentParser:
     add(refine, "--lake", "--processing-date")
     add(load, "--lake", "--processing-date", "--keep-missing")
     add(daily, "--lake", "--input", "--processing-date", "--keep-missing")
+    add(rewind, "--lake").add_argument("--since", required=True, type=_day, help="YYYY-MM-DD")
 
     landing = add(land, "--lake")
     landing.add_argument("--feed", required=True, choices=FEEDS)
@@ -153,6 +161,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = build_parser().parse_args(arguments)
     if options.run:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
         options.run(build_session(options.master), options)
         return
     for name, function in all_queries().items():

@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,19 @@ from ledgerlake.sources.partitioned import PartitionedTable
 from ledgerlake.sources.schemas import RESPONSES
 
 PARTITIONS = ("source", "key_bucket", "processing_date")
+KEY_FILTER_OPTIONS = {
+    "parquet.bloom.filter.enabled#request_key": "true",
+    "parquet.bloom.filter.expected.ndv#request_key": "20000",
+}
 
 
 @dataclass(frozen=True)
 class ResponseArchive:
     """Responses by feed, hash bucket of the request key and date, sorted by request key.
 
-    A folder per key would mean millions of tiny files. Instead a lookup opens one bucket, and the
-    sort order lets it skip the row groups of other keys. ``n_buckets`` is fixed for an archive's
-    lifetime.
+    A folder per key would mean millions of tiny files. Instead a lookup opens one bucket, where
+    the sort order and Bloom filters let it skip the row groups of other keys. ``n_buckets`` is
+    fixed for an archive's lifetime.
     """
 
     lake: Lake
@@ -36,7 +40,8 @@ class ResponseArchive:
     def table(self) -> PartitionedTable:
         """The stored archive."""
         schema = f"{RESPONSES}, source string, key_bucket int, ingest_stamp string"
-        return self.lake.partitioned("archive", schema, *PARTITIONS)
+        table = self.lake.partitioned("archive", schema, *PARTITIONS)
+        return replace(table, options={**table.options, **KEY_FILTER_OPTIONS})
 
     def store(self, responses: Mapping[Feed, DataFrame], dates: Sequence[date]) -> None:
         """Replace the feeds' dates with every response that has a body, well-formed or not."""

@@ -4,6 +4,7 @@ A load rewrites the current versions and adds the ones that it closed. Versions
 never read or written again, so a load costs the same however long the history is.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -36,6 +37,8 @@ CLOSED = "closed"
 # Loads that are worked out together. It bounds both a task's output and the work lost in a stop.
 LOADS_PER_PASS = 8
 
+log = logging.getLogger(__name__)
+
 
 class OutOfOrderLoad(ValueError):
     """A snapshot is older than the newest one in the dimension, and would corrupt its history."""
@@ -153,6 +156,19 @@ class DimensionStore:
         draft = self.write_draft(self._spread(current.unionByName(opened.rows)), _state())
         self._publish(base, draft, load_date, opened.sizes.total())
 
+    def rewind(self, since: date) -> None:
+        """Take back the loads of ``since`` and later, such as those from an incomplete snapshot.
+
+        No data is written: the last state without them is published again, so its folders must
+        still be there. The ids that those loads gave out will be given out anew.
+        """
+        base = earlier = self.table.latest()
+        while any(day >= since for day in _load_dates(earlier)):
+            earlier = self.table.version(earlier.number - 1)
+        if earlier != base:
+            self.table.restore(base, earlier)
+            log.info("Took back the loads of dimension %s since %s.", self.dimension.name, since)
+
     def write_draft(self, versions: DataFrame, slice_name: Column) -> dict[str, str]:
         """Write the files of a load, which no reader sees until they are published."""
         sliced = versions.withColumn(SLICE, slice_name)
@@ -191,7 +207,9 @@ class DimensionStore:
     def _publish(self, base: Version, draft: dict[str, str], day: date, n_opened: int) -> Version:
         load_dates = [loaded.isoformat() for loaded in sorted({*_load_dates(base), day})]
         last_id = _last_id(base) + n_opened
-        return self.table.publish(base, draft, [CURRENT], last_id=last_id, load_dates=load_dates)
+        version = self.table.publish(base, draft, [CURRENT], last_id=last_id, load_dates=load_dates)
+        log.info("Loaded %s into dimension %s: %d new.", day, self.dimension.name, n_opened)
+        return version
 
     def _require_in_order(self, base: Version, load_date: date) -> None:
         newest = max(_load_dates(base), default=load_date)

@@ -15,6 +15,7 @@ from ledgerlake.functions.dates import validate_processing_dates
 from ledgerlake.operators.directory import decode_ticker_directory, filter_watchlist, price_worklist
 from ledgerlake.operators.documents import gate_documents
 from ledgerlake.operators.frames import on_dates
+from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import FACTS, FILINGS, PRICES, TICKERS, Feed
 from ledgerlake.sources.json_files import scan_responses, split_json_arrays
@@ -58,7 +59,7 @@ def ingest_prices(
     lake: Lake, responses: DataFrame, worklist: DataFrame, dates: Sequence[date]
 ) -> None:
     """Land the price responses for tickers on their own date's worklist."""
-    wanted = worklist.withColumnRenamed("ticker", "request_key")
+    wanted = splittable(worklist.withColumnRenamed("ticker", "request_key"))
     taken = responses.join(wanted, ["processing_date", "request_key"], "left_semi")
     ingest_documents(lake, PRICES, taken, dates)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import all_of
 from ledgerlake.functions.vectors import dot_product
 from ledgerlake.models.return_vectors import return_vectors
 from ledgerlake.operators.joins import salted_join
@@ -24,6 +25,7 @@ MISS_PROBABILITY = 0.001
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 SKETCH_SIGMAS = 4.5
+EARLIER_BANDS = 4
 
 
 @dataclass(frozen=True)
@@ -86,22 +88,31 @@ def _candidates(vectors: DataFrame, banding: Banding) -> DataFrame:
     """The distinct ``id_a <= id_b`` that share a band and have close sketches.
 
     The sketch test runs inside the join, so chance meetings cost a few instructions and no row.
+    Neither does a meeting of two vectors that met in one of the last few bands, or else near
+    copies would give a row in every band.
     """
-    words = range(SKETCH_WORDS)
+    words, steps_back = range(SKETCH_WORDS), range(1, EARLIER_BANDS + 1)
     signed = checkpoint(vectors.select("id", _signature(banding).alias("signature")))
 
     def buckets(side: str) -> DataFrame:
-        return signed.select(
-            F.posexplode("signature.bands").alias("band", "pattern"),
+        def earlier(steps: int) -> Column:
+            return F.get("signature.bands", F.col("band") - steps).alias(f"{side}_back{steps}")
+
+        return signed.select("*", F.posexplode("signature.bands").alias("band", "pattern")).select(
+            "band",
+            "pattern",
             F.col("id").alias(f"id_{side}"),
             *(F.get("signature.sketch", word).alias(f"{side}{word}") for word in words),
+            *map(earlier, steps_back),
         )
 
     differences = (F.col(f"a{word}").bitwiseXOR(F.col(f"b{word}")) for word in words)
-    differing_bits = sum(map(F.bit_count, differences))
+    are_close = sum(map(F.bit_count, differences)) <= banding.max_sketch_distance
+    were_apart = all_of(F.col(f"a_back{steps}") != F.col(f"b_back{steps}") for steps in steps_back)
+    meet_anew = F.coalesce(were_apart, F.lit(True))
     return (
         salted_join(buckets("a"), buckets("b"), ["band", "pattern"])
-        .where((F.col("id_a") <= F.col("id_b")) & (differing_bits <= banding.max_sketch_distance))
+        .where(are_close & meet_anew & (F.col("id_a") <= F.col("id_b")))
         .select("id_a", "id_b")
         .distinct()
     )

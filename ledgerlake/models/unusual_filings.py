@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.analytics.figures import filing_reports
 from ledgerlake.functions.columns import greatest_row
+from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import as_stored_table
 
 MEASURE = ("fact_name", "unit_name", "n_quarters")
@@ -31,7 +32,7 @@ def sized_figures(fact_rows: DataFrame, industries: DataFrame) -> DataFrame:
     return (
         filing_reports(fact_rows)
         .withColumns({"magnitude": magnitude, "n_quarters": n_quarters})
-        .join(industries, "cik", "left")
+        .join(splittable(industries), "cik", "left")
         .fillna({"n_quarters": 0, "sic": NO_INDUSTRY})
     )
 

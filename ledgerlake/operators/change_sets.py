@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.frames import union_all
+from ledgerlake.operators.joins import splittable
 from ledgerlake.operators.snapshots import ACCEPTED, Dimension
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
@@ -36,7 +37,7 @@ def changed_rows(current: DataFrame, snapshot: DataFrame, dimension: Dimension)
 
 def vanished_rows(current: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     """The values of the current versions whose key is partly null or not in the snapshot."""
-    listed = snapshot.select(*dimension.keys).distinct()
+    listed = splittable(snapshot.select(*dimension.keys).distinct())
     return current.select(*dimension.values).join(listed, list(dimension.keys), "left_anti")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import checkpoint
 
 # A graph of at most this many edges has merge targets of a few megabytes, which are broadcast.
@@ -10,9 +11,9 @@ MAX_BROADCAST_EDGES = 200_000
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
-    """Add ``component`` to distinct ``(node, link)`` rows, where nodes sharing a link are tied.
+    """Each node of distinct ``(node, link)`` rows with its ``component``; links tie their nodes.
 
-    ``component`` is some node of the group, the same for all its rows. Each node is tied to the
+    ``component`` is some node of the group, the same for all of them. Each node is tied to the
     least node of its link rather than to all of them, so a huge link costs one edge per node.
     """
     memberships = checkpoint(memberships)
@@ -21,11 +22,10 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
         .agg(F.min(node).alias("hub"), F.count("*").alias("n_nodes"))
         .where(F.col("n_nodes") > 1)
     )
-    edges = memberships.join(hubs, link).select(F.col(node).alias("a"), F.col("hub").alias("b"))
+    edges = memberships.join(splittable(hubs), link).select(node, "hub").toDF("a", "b")
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return memberships.join(labels, node, "left").withColumn(
-        "component", F.coalesce("component", node)
-    )
+    nodes = memberships.select(node).distinct()
+    return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

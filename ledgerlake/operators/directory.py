@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.identifiers import cik_to_long, pad_cik
 from ledgerlake.operators.documents import accepted_documents
+from ledgerlake.operators.joins import salted_join, splittable
 from ledgerlake.sources.feeds import TICKERS
 
 PAGE = "struct<fields: array<string>, data: array<array<string>>>"
@@ -44,7 +45,8 @@ def decode_ticker_directory(responses: DataFrame) -> DataFrame:
 
 def filter_watchlist(rows: DataFrame, watchlist: DataFrame, key: str = "cik") -> DataFrame:
     """The rows whose ``key`` is exactly a cik of the watchlist; repeats there multiply nothing."""
-    return rows.join(watchlist.select(F.col("cik").alias(key)), key, "left_semi")
+    wanted = watchlist.select(F.col("cik").alias(key)).distinct()
+    return rows.join(splittable(wanted), key, "left_semi")
 
 
 def price_worklist(staged_listings: DataFrame) -> DataFrame:
@@ -56,3 +58,8 @@ def company_symbols(listing_rows: DataFrame) -> DataFrame:
     """Every distinct ``(cik, symbol)`` that was ever listed, with the cik as an integer."""
     pairs = listing_rows.select(cik_to_long("cik").alias("cik"), F.col("ticker").alias("symbol"))
     return pairs.where(filled("cik", "symbol")).distinct()
+
+
+def with_companies(rows: DataFrame, listing_rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``cik`` that its ``symbol`` was ever listed under."""
+    return salted_join(company_symbols(listing_rows), rows, ["symbol"])

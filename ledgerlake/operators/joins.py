@@ -1,12 +1,26 @@
-"""A many-to-many join that spreads the output of hot keys over many tasks."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.runtime import as_stored_table
+
 ROWS_PER_PIECE = 2000
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
+
+def splittable(grouped: DataFrame) -> DataFrame:
+    """A join side that was just grouped by the join key, such that hot keys can still be split.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle. A grouped side
+    would skip its shuffle, and one task would get all the other side's rows of a hot key. This
+    coalesce merges nothing, but makes Spark forget the grouping and so learn the side's true size.
+    """
+    return grouped.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
@@ -14,20 +28,32 @@ def salted_join(
     """The inner join on ``keys``, for keys that may be frequent on both sides.
 
     Adaptive execution splits a key by the size of its input, and so misses one whose input is
-    modest while its output is huge. Here a key's left rows are dealt into pieces of about
-    ``rows_per_piece``, and its right rows go to every piece. Other keys are not copied.
+    modest while its output is huge. Here both sides of a key that is hot on the left are dealt by
+    their content into pieces of about ``rows_per_piece``, and each two pieces meet on their own.
+
+    ``left`` is counted at once, so store it first if it is costly. Without a hot key there, the
+    join is a plain one.
     """
     keys = list(keys)
-    hot_keys = (
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-    )
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = left.join(hot_keys, keys, "left").select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), pieces).alias("_piece")
-    )
-    copied = right.join(hot_keys, keys, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
-    )
-    return dealt.join(copied, [*keys, "_piece"]).drop("_piece")
+
+    def n_pieces(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_piece).alias(name))
+
+    hot_keys = n_pieces(left, "_left").where(F.col("_left") > 1)
+    if hot_keys.isEmpty():
+        return left.join(right, keys)
+    grid = as_stored_table(hot_keys.join(n_pieces(right, "_right"), keys, "left"))
+
+    def in_pieces(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = splittable(side).join(grid, keys, "left").fillna({own: 1, other: 1})
+        return counted.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
+
+    cell = [*keys, "_left", "_right"]
+    # With a fixed number of partitions the pieces stay apart, however small their input is.
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = in_pieces(left, "_left", "_right").repartition(n_partitions, *cell)
+    return spread.join(in_pieces(right, "_right", "_left"), cell).drop("_left", "_right")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import ColumnOrName
+from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import checkpoint
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
@@ -66,4 +67,4 @@ def number_within_groups(
         F.min(name).alias("_first"), F.count("*").alias("group_size")
     )
     shifted = F.col(name) - F.col("_first") + 1
-    return numbered.join(groups, group).withColumn(name, shifted).drop("_first")
+    return numbered.join(splittable(groups), group).withColumn(name, shifted).drop("_first")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.date_sets import DateSets
 from ledgerlake.functions.dates import OPEN_END, utc_stamp
 from ledgerlake.operators.frames import column_names
+from ledgerlake.operators.joins import splittable
 from ledgerlake.operators.numbering import Numbered, number_rows
 from ledgerlake.operators.snapshots import ACCEPTED, CONFLICTING_KEY, Dimension
 from ledgerlake.runtime import as_stored_table
@@ -118,7 +119,7 @@ def _changes(
     exceptions = with_verdict(verdict).groupBy(*dimension.keys).agg(F.bit_or("load").alias("other"))
     settled = F.coalesce("other", F.lit(0)).bitwiseXOR(by_default)
     return (
-        sightings.join(exceptions, list(dimension.keys), "left")
+        sightings.join(splittable(exceptions), list(dimension.keys), "left")
         .withColumn("ended", settled.bitwiseAND(F.bitwise_not("confirmed")))
         .where(~F.col("is_held") | (F.col("ended") != 0))
         .drop("other")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, filled, greatest_row
+from ledgerlake.operators.joins import splittable
 
 
 def timeline_of_changes(changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -62,6 +63,6 @@ def look_up(rows: DataFrame, timeline: DataFrame, keys: Sequence[str], day: str)
     same_key = all_of(F.col(key) == F.col(span_key) for key, span_key in span_keys.items())
     has_begun = F.col("span_from") <= F.col(day)
     has_not_ended = F.isnull("span_to") | (F.col(day) < F.col("span_to"))
-    spans = timeline.withColumnsRenamed(span_keys)
+    spans = splittable(timeline.withColumnsRenamed(span_keys))
     found = rows.join(spans, same_key & has_begun & has_not_ended, "left")
     return found.drop("span_from", "span_to", *span_keys.values())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.analytics import bars, market
 from ledgerlake.jobs.price_history import PriceHistory
-from ledgerlake.operators.directory import company_symbols
 from ledgerlake.operators.filings import company_industries
 from ledgerlake.operators.frames import processing_dates
 from ledgerlake.sources.feeds import FILINGS
@@ -54,4 +53,4 @@ def industry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each industry's monthly return, as a closer yardstick for a company than the whole market."""
     prices, listings = read_tables(spark, data_dir, "price_rows", "listing_rows")
     industries = company_industries(read_responses(spark, data_dir, FILINGS))
-    return market.industry_returns(prices, company_symbols(listings).join(industries, "cik"))
+    return market.industry_returns(prices, listings, industries)

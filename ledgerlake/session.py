@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The tables compress about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # A task writes a date's rows and its dead letters side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The jobs repeat the same plans for every feed and date. These let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,5 +1,6 @@
 """Tables in ``column=value`` folders whose partitions are replaced, never appended to."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,6 +14,8 @@ from ledgerlake.sources.filesystem import Location
 
 PartitionValues = Sequence[str | int | date]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -59,6 +62,7 @@ class PartitionedTable:
             if Location(self.spark, f"{folder}/{old_file}").exists():
                 nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
                 self._overwriting(nothing).save(folder)
+        log.info("Replaced %d partitions of %s.", len(self._folders(scope)), self.root)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions for which there are rows."""

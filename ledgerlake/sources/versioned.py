@@ -9,7 +9,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,12 +83,14 @@ class VersionedTable:
         The draft's slices and those in ``replacing`` lose their old rows.
         """
         kept = {name: base.folders[name] for name in base.folders.keys() - replacing}
-        version = Version(base.number + 1, {**kept, **draft}, base.notes | notes)
-        try:
-            self._marker(version.number).publish_text(json.dumps(asdict(version), sort_keys=True))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{self.root} is past version {base.number}.") from error
-        return version
+        return self._announce(Version(base.number + 1, {**kept, **draft}, base.notes | notes))
+
+    def restore(self, base: Version, earlier: Version) -> Version:
+        """Publish the rows and notes of an earlier version again, in the place of ``base``."""
+        for folder in earlier.folders.values():
+            if not Location(self.spark, f"{self.root}/{folder}").any_name():
+                raise FileNotFoundError(f"Version {earlier.number} has lost {self.root}/{folder}.")
+        return self._announce(replace(earlier, number=base.number + 1))
 
     def upsert(
         self,
@@ -122,5 +124,12 @@ class VersionedTable:
         )
         return [f"{self.root}/{folder}" for folder in found if folder not in used]
 
+    def _announce(self, version: Version) -> Version:
+        try:
+            self._marker(version.number).publish_text(json.dumps(asdict(version), sort_keys=True))
+        except FileExistsError as error:
+            raise ConcurrentChange(f"{self.root} already has version {version.number}.") from error
+        return version
+
     def _marker(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/versions/{number:012d}.json")

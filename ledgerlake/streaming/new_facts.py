@@ -10,6 +10,7 @@ from ledgerlake.functions.numbers import AMOUNT
 from ledgerlake.operators.documents import on_every_core
 from ledgerlake.operators.facts import flatten_facts
 from ledgerlake.operators.frames import column_names
+from ledgerlake.operators.joins import splittable
 from ledgerlake.operators.validation import validate_rows
 from ledgerlake.runtime import cached
 from ledgerlake.sources.feeds import FACTS
@@ -66,6 +67,6 @@ class NewFacts(StreamJob):
         touched = [row[0] for row in valid.select(self._bucket()).distinct().collect()]
         # A replay must not find the rows of its own first attempt.
         stored = self.observations.read(bucket=touched).where(F.col("batch_id") < batch_id)
-        seen = stored.join(valid.select("cik").distinct(), "cik", "left_semi")
+        seen = stored.join(splittable(valid.select("cik").distinct()), "cik", "left_semi")
         same = all_of(F.equal_null(f"new.{name}", f"seen.{name}") for name in valid.columns)
         return valid.distinct().alias("new").join(seen.alias("seen"), same, "left_anti")

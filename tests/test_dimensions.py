@@ -142,6 +142,19 @@ def test_readers_see_nothing_of_a_stopped_load(spark, lake):
     assert rows_of(store.read(), "company_id", "company_name") == [(1, "Alder Co"), (2, "Birch Co")]
 
 
+def test_a_load_of_an_empty_snapshot_can_be_taken_back_and_done_again(spark, lake):
+    facts = frame(spark, "fact_rows", [fact(), fact(name="Birch Co", day=DAY_2)])
+    store = DimensionStore(lake, COMPANY)
+    store.catch_up(facts, [DAY_1, DAY_3])
+    assert store.current().isEmpty()
+
+    store.rewind(DAY_3)
+    store.catch_up(facts, [DAY_2])
+    assert rows_of(store.read(), "company_id", "valid_to_date") == [(1, DAY_2), (2, OPEN_END)]
+    store.rewind(DAY_1)
+    assert (store.load_dates(), store.read().count()) == ([], 0)
+
+
 def test_appending_stamps_new_versions_once(spark, lake):
     stamp = datetime(2026, 1, 5, 8)
     companies = frame(spark, COMPANY.values_schema, [(7, "Alder Co")])

@@ -47,6 +47,7 @@ def test_plans_stay_distributed_and_in_the_jvm(spark, explain, sample_tables, na
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|ExistingRDD", plan)
     assert ("BroadcastExchange" in plan) == (name in BROADCAST_A_CALENDAR)
     assert ("SinglePartition" in plan) == (name in ORDER_A_CALENDAR)
+    assert plan.count("row_number(), 1, Partial") >= plan.count(" AS _rank#")
 
 
 @pytest.mark.parametrize("feed", ENTITY_FEEDS, ids=lambda feed: feed.source)

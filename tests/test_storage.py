@@ -84,6 +84,13 @@ def test_of_two_writers_from_one_version_the_second_is_refused(lake):
     assert table.latest().notes == {"writer": "first"}
 
 
+def test_a_version_whose_files_are_gone_is_not_restored(lake):
+    table = lake.versioned("table", "x int")
+    first = table.publish(table.latest(), {"a": "data/gone"})
+    with pytest.raises(FileNotFoundError, match="data/gone"):
+        table.restore(table.publish(first, {}, replacing=["a"]), first)
+
+
 def test_a_missing_input_table_is_an_error_rather_than_an_empty_lake(spark, tmp_path):
     with pytest.raises(AnalysisException, match="fact_rows.parquet"):
         read_table(spark, str(tmp_path), "fact_rows")
