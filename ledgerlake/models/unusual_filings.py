@@ -4,24 +4,28 @@ Figures are compared by *magnitude*, the base-10 logarithm of their absolute val
 figures of the same concept, unit and period length. Medians keep one error from hiding the next.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.analytics.figures import filing_reports
+from ledgerlake.analytics.figures import FIGURE, filing_reports
 from ledgerlake.functions.columns import greatest_row
 from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import as_stored_table
 
 MEASURE = ("fact_name", "unit_name", "n_quarters")
 DAYS_PER_QUARTER = 91.3
-PAST_FILING_DAYS = 8
-# The usual change in magnitude between a company's filings: a factor of two.
-OWN_SPREAD = 0.3
+PAST_FILING_DAYS = 12
+QUARTILES = [0.25, 0.5, 0.75]
+# A company's figures count as moving by at least a factor of two, however steady they have been.
+MIN_OWN_SPREAD = 0.3
 # Peers count as no closer together than this, however few or alike they are.
 MIN_PEER_SPREAD = 0.5
 HISTOGRAM_STEP = 0.05
 NORMAL_QUARTILE_RANGE = 1.349
 UNUSUAL_SCORE = 5.0
+# The changes in magnitude that a wrong scale makes, and how near to one a figure has to be.
+SCALE_ERRORS = (3, 6)
+SCALE_TOLERANCE = 0.6
 NO_INDUSTRY = ""
 
 
@@ -37,13 +41,17 @@ def sized_figures(fact_rows: DataFrame, industries: DataFrame) -> DataFrame:
     )
 
 
-def own_past(figures: DataFrame) -> DataFrame:
-    """Per company, measure and filing day, the median magnitude of the last filing days before."""
+def own_norms(figures: DataFrame) -> DataFrame:
+    """Per company, measure and filing day, the quartiles of magnitude on the filing days before.
+
+    The day's own magnitudes come with them, as ``day_sum`` and ``day_count``.
+    """
     recent = Window.partitionBy("cik", *MEASURE).orderBy("filed").rowsBetween(-PAST_FILING_DAYS, -1)
+    day_mean = F.try_divide("day_sum", "day_count")
     return (
         figures.groupBy("cik", *MEASURE, "filed")
-        .agg(F.avg("magnitude").alias("magnitude"))
-        .select("cik", *MEASURE, "filed", F.percentile("magnitude", 0.5).over(recent).alias("past"))
+        .agg(F.sum("magnitude").alias("day_sum"), F.count("magnitude").alias("day_count"))
+        .withColumn("own", F.percentile(day_mean, QUARTILES).over(recent))
     )
 
 
@@ -53,32 +61,35 @@ def peer_norms(figures: DataFrame) -> DataFrame:
     They are read off a histogram, whose steps are finer than any deviation of interest.
     """
     step = F.rint(F.col("magnitude") / HISTOGRAM_STEP).alias("step")
-    quartiles = F.percentile(F.col("step") * HISTOGRAM_STEP, [0.25, 0.5, 0.75], F.col("count"))
+    quartiles = F.percentile(F.col("step") * HISTOGRAM_STEP, QUARTILES, F.col("count"))
     histogram = figures.groupBy("sic", *MEASURE, step).count()
-    return histogram.groupBy("sic", *MEASURE).agg(quartiles.alias("quartiles"))
+    return histogram.groupBy("sic", *MEASURE).agg(quartiles.alias("peers"))
 
 
 def score_unusual_filings(fact_rows: DataFrame, industries: DataFrame) -> DataFrame:
     """One row per filing: its ``score``, and the figure that earned it.
 
-    A figure is some number of usual spreads away from the company's past and from its peers. Its
-    score is the root mean square of the two, or the second alone for a company without a past, and
-    a filing scores as its worst figure. ``is_scale_error`` marks a worst figure that is about a
-    thousand or a million times off the company's past.
+    A figure is some number of usual spreads away from the company's past and from its peers. The
+    past of a first report is the other periods that it shows for comparison. A figure's score is
+    the root mean square of the two deviations, or the second alone, and a filing scores as its
+    worst figure. ``is_scale_error`` marks an unusual worst figure that is about a thousand or a
+    million times off the company's past.
     """
     figures = as_stored_table(sized_figures(fact_rows, industries))
-    low, median, high = (F.get("quartiles", index) for index in range(3))
-    peer_spread = F.greatest((high - low) / NORMAL_QUARTILE_RANGE, F.lit(MIN_PEER_SPREAD))
+    magnitude = F.col("magnitude")
+    other_periods = F.try_divide(F.col("day_sum") - magnitude, F.col("day_count") - 1)
+    change = magnitude - F.coalesce(_median("own"), other_periods)
     deviations = {
-        "own_deviation": (F.col("magnitude") - F.col("past")) / OWN_SPREAD,
-        "peer_deviation": (F.col("magnitude") - median) / peer_spread,
+        "own_deviation": change / _spread("own", MIN_OWN_SPREAD),
+        "peer_deviation": (magnitude - _median("peers")) / _spread("peers", MIN_PEER_SPREAD),
     }
     score = F.coalesce(F.hypot(*deviations) / 2**0.5, F.abs("peer_deviation"), F.lit(0.0))
-    details = ["score", "fact_name", "unit_name", "period_start", "period_end", "val", *deviations]
-    thousands = F.abs("own_deviation") * OWN_SPREAD / 3
-    is_scale_error = (F.rint(thousands) >= 1) & (F.abs(thousands - F.rint(thousands)) <= 0.2)
+    is_unusual = F.col("score") >= UNUSUAL_SCORE
+    off_scale = F.least(*(F.abs(F.abs(change) - error) for error in SCALE_ERRORS))
+    is_scale_error = F.coalesce(is_unusual & (off_scale <= SCALE_TOLERANCE), F.lit(False))
+    details = ["score", *FIGURE[1:], "val", *deviations, is_scale_error.alias("is_scale_error")]
     return (
-        figures.join(own_past(figures), ["cik", *MEASURE, "filed"])
+        figures.join(own_norms(figures), ["cik", *MEASURE, "filed"])
         .join(as_stored_table(peer_norms(figures)), ["sic", *MEASURE])
         .withColumns(deviations)
         .withColumn("score", score)
@@ -86,9 +97,18 @@ def score_unusual_filings(fact_rows: DataFrame, industries: DataFrame) -> DataFr
         .agg(
             F.min("filed").alias("filed"),
             F.count("*").alias("n_figures"),
-            F.count_if(F.col("score") >= UNUSUAL_SCORE).alias("n_unusual"),
+            F.count_if(is_unusual).alias("n_unusual"),
             greatest_row(details).alias("worst"),
         )
         .select("cik", "accn", "filed", "sic", "n_figures", "n_unusual", "worst.*")
-        .withColumn("is_scale_error", F.coalesce(is_scale_error, F.lit(False)))
     )
+
+
+def _median(quartiles: str) -> Column:
+    return F.get(quartiles, 1)
+
+
+def _spread(quartiles: str, at_least: float) -> Column:
+    """The standard deviation of a normal distribution with these quartiles, if there are any."""
+    quartile_range = F.get(quartiles, 2) - F.get(quartiles, 0)
+    return F.greatest(quartile_range / NORMAL_QUARTILE_RANGE, F.lit(at_least))

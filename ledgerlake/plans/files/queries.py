@@ -1,5 +1,6 @@
 """Queries that write data in a certain layout or format, and read it back."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,12 @@ from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.schemas import FILING_ROWS
 from ledgerlake.sources.tables import read_responses, read_table, response_dates
 
-SNAPSHOT_NAME = "filing_snapshot"
-SNAPSHOT_COUNTS = f"""
+SNAPSHOT_COUNTS = """
     SELECT processing_date,
            count(*) AS n_rows,
            count(DISTINCT cik) AS n_ciks,
            count(DISTINCT accession_number) AS n_accessions
-    FROM {SNAPSHOT_NAME}
+    FROM IDENTIFIER(:name)
     GROUP BY processing_date
 """
 
@@ -55,10 +55,11 @@ def bind_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = Lake.fresh(spark).partitioned("filings", FILING_ROWS, "processing_date")
     snapshots.replace(filings, processing_date=dates)
 
-    counts = []
+    name, counts = f"filing_snapshot_{uuid.uuid4().hex}", []
     for day in dates or [date.min]:
-        exports.register_external_table(snapshots, SNAPSHOT_NAME, day)
-        counts.append(spark.sql(SNAPSHOT_COUNTS))
+        exports.register_external_table(snapshots, name, day)
+        counts.append(spark.sql(SNAPSHOT_COUNTS, {"name": name}))
+    spark.catalog.dropTempView(name)
     return union_all(counts)
 
 

@@ -189,3 +189,19 @@ def test_planted_scale_errors_score_highest(spark):
     assert {(row.cik, row.accn) for row in worst} == planted.keys()
     assert {(row.cik, row.accn) for row in scores if row.is_scale_error} == planted.keys()
     assert {row.fact_name for row in worst} == {"Revenues"}
+
+
+def test_a_first_report_is_judged_by_its_comparatives_and_a_volatile_filer_leniently(spark):
+    def year(number):
+        return {"start": f"{number}-01-01", "end": f"{number}-12-31"}
+
+    rows = [fact(cik, val=10**6, **year(number)) for cik in range(20) for number in (2024, 2025)]
+    rows += [fact(20, val=10**6, **year(2024)), fact(20, val=10**9, **year(2025))]
+    rows += [
+        fact(21, val=10 ** (4 + number % 5), accn=str(number), filed=f"{number}-12-31")
+        for number in range(2010, 2025)
+    ]
+    nobody = frame(spark, "cik bigint, sic string", [])
+    scores = score_unusual_filings(frame(spark, "fact_rows", rows), nobody)
+    unusual = scores.where("n_unusual > 0 AND filed >= '2016-01-01'")
+    assert rows_of(unusual, "cik", "val", "is_scale_error") == [(20, 10**9, True)]

@@ -1,7 +1,9 @@
 """Every ready-made query runs on sample, odd and empty tables, and equals its SQL statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from inspect import getdoc
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -11,6 +13,11 @@ from ledgerlake.plans.statements import has_statement
 from tests.comparing import assert_matches_statement
 
 QUERIES = all_queries()
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = {
+    name: re.findall(r"\w+", columns)
+    for name, columns in re.findall(r"^### (\w+)$.*?^- Returns: (.*?)\.$", GUIDE, re.M | re.S)
+}
 # These are estimated, learned or free in form. See test_estimates, test_models and test_exports.
 WITHOUT_STATEMENT = {
     "approx_concept_coverage",
@@ -33,16 +40,16 @@ def data_dir(request):
 def checks(request, spark, data_dir):
     """The selected queries' checks, started side by side since each leaves most cores idle."""
 
-    @inheritable_thread_target(spark)
     def check(name):
         result = QUERIES[name](spark, data_dir).toArrow()
+        assert result.column_names == DOCUMENTED_COLUMNS[name]
         if has_statement(name):
             assert_matches_statement(result, name, data_dir)
 
     selected = (item for item in request.session.items if item.function is test_result)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(check, name) for name in names}
+    yield {name: pool.submit(inheritable_thread_target(spark)(check), name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
@@ -57,3 +64,7 @@ def test_every_exact_query_has_a_statement():
 
 def test_every_query_says_what_it_is_for():
     assert all(getdoc(query) for query in QUERIES.values())
+
+
+def test_the_guide_lists_just_the_queries_that_there_are():
+    assert DOCUMENTED_COLUMNS.keys() == QUERIES.keys()
