@@ -15,6 +15,7 @@ from ledgerlake.operators.facts import (
     nest_filing_facts,
 )
 from ledgerlake.operators.frames import on_dates
+from ledgerlake.sources.layout import replacing
 from ledgerlake.sources.partitioned import PartitionedTable
 
 LABELLED_FACTS = (
@@ -33,7 +34,7 @@ def export_labelled_facts(responses: DataFrame, root: str, dates: Sequence[date]
 
 def export_filing_documents(fact_rows: DataFrame, path: str) -> None:
     """Replace ``path`` with JSON lines, each one filing's facts in the feed's own layout."""
-    nest_filing_facts(fact_rows).select("body").write.mode("overwrite").text(path)
+    replacing(nest_filing_facts(fact_rows).select("body"), path).text(path)
 
 
 def read_filing_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,33 +33,42 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an edge ``(a, b)`` ties to another node.
 
-    In each pass, every node merges into whichever of itself and its neighbours comes first in a
-    pseudo-random order. That shrinks any graph by a constant share on average, so the number of
-    passes is logarithmic even for long chains, and the total work is about that of the first few.
+    In each pass, every node points to whichever of itself and its neighbours comes first in a
+    pseudo-random order, and merges into the node that a few such pointers lead to. That shrinks any
+    graph by a constant share on average, so the number of passes is logarithmic even for long
+    chains, and the total work is about that of the first few.
     """
     edges = _simplified(edges)
     labels = edges.toDF("node", "target").limit(0)
     merges = []
     while n_edges := edges.count():
-        is_small = n_edges <= MAX_BROADCAST_EDGES
-        targets = _merge_targets(edges, seed=len(merges))
-        edges = _contracted(edges, F.broadcast(targets) if is_small else targets)
-        merges.append((targets, is_small))
-
-    for targets, is_small in reversed(merges):
-        later = labels.toDF("target", "final_target")
-        labels = targets.join(F.broadcast(later) if is_small else later, "target", "left").select(
-            "node", F.coalesce("final_target", "target").alias("target")
-        )
+        sized = partial(_broadcast_if, n_edges <= MAX_BROADCAST_EDGES)
+        pointers = _pointers(edges, seed=len(merges))
+        targets = checkpoint(_followed(_followed(pointers, sized(pointers)), sized(pointers)))
+        edges = _contracted(edges, sized(targets))
+        merges.append((targets, sized))
+
+    for targets, sized in reversed(merges):
+        labels = _followed(targets, sized(labels))
     return labels.withColumnRenamed("target", "component")
 
 
+def _broadcast_if(is_small: bool, rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if is_small else rows
+
+
+def _followed(targets: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each node with its target's own target in ``onward``, or else with the one that it had."""
+    joined = targets.join(onward.toDF("target", "next_target"), "target", "left")
+    return joined.select("node", F.coalesce("next_target", "target").alias("target"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _pointers(edges: DataFrame, seed: int) -> DataFrame:
     def order(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 

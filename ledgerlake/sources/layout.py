@@ -3,16 +3,28 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerlake.functions.columns import ColumnOrName, column
+from ledgerlake.sources.filesystem import Location
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, unless the folder holds something else.
+
+    Spark empties a folder before it overwrites it, so a mistyped path could wipe out any data.
+    """
+    for name in Location(rows.sparkSession, path).names():
+        if not name.startswith("part-"):
+            raise FileExistsError(f"{path} holds {name!r}, which is no file of a table to replace.")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -62,7 +62,8 @@ class PartitionedTable:
             if Location(self.spark, f"{folder}/{old_file}").exists():
                 nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
                 self._overwriting(nothing).save(folder)
-        log.info("Replaced %d partitions of %s.", len(self._folders(scope)), self.root)
+        levels = (f"{name}={','.join(map(str, scope[name]))}" for name in self.partition_by)
+        log.info("Replaced %s/%s.", self.root, "/".join(levels))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions for which there are rows."""

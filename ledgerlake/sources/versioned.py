@@ -115,7 +115,7 @@ class VersionedTable:
         self.publish(base, draft, touched, **notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, for a retention policy to remove."""
+        """Folders of earlier versions and of unpublished writes, including any still running."""
         used = set(self.latest().folders.values())
         found = (
             f"data/{draft}/{name}"

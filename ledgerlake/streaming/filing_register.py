@@ -53,8 +53,5 @@ def _accession_year() -> Column:
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:
-    return (
-        entries.withColumn("day", F.explode("seen_on"))
-        .groupBy(*FILING_KEY)
-        .agg(F.min("filing_date").alias("filing_date"), F.collect_set("day").alias("seen_on"))
-    )
+    seen_on = F.array_distinct(F.flatten(F.collect_set("seen_on"))).alias("seen_on")
+    return entries.groupBy(*FILING_KEY).agg(F.min("filing_date").alias("filing_date"), seen_on)

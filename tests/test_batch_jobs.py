@@ -11,6 +11,7 @@ from ledgerlake.jobs.ingest import ingest_documents, ingest_prices, ingest_ticke
 from ledgerlake.jobs.price_history import BAD_PRICE, PriceHistory
 from ledgerlake.jobs.refine import account_for_rows, refine_feed, run_refinement
 from ledgerlake.sources.feeds import FACTS, PRICES
+from ledgerlake.sources.lake import Lake
 from tests.comparing import rows_of
 from tests.rows import DAY_1, DAY_2, DAY_3, bar, fact_body, frame, price_document, responses
 
@@ -70,6 +71,15 @@ def test_refining_again_leaves_no_stale_or_doubled_rows(lake):
     assert rows_of(lake.dead_letters(PRICES), "processing_date") == [(DAY_1,)]
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+def test_a_lake_can_be_kept_in_another_format(spark, tmp_path, file_format):
+    lake = Lake(spark, str(tmp_path), file_format)
+    land_prices(lake, DAY_1, MIXED_PRICES)
+    refine_feed(lake, PRICES, [DAY_1])
+    assert rows_of(lake.silver(PRICES), "symbol", "close_price") == [("AAA", 2.0)]
+    assert all(path.endswith(file_format) for path in lake.silver(PRICES).inputFiles())
+
+
 def test_feeds_without_documents_are_accounted_for_with_zeros(lake):
     land_prices(lake, DAY_1, MIXED_PRICES, price_document("AAA", {}))
     run_refinement(lake, "2026-01-05")

@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import OPEN_END
+from ledgerlake.operators import components
 from ledgerlake.operators.directory import filter_watchlist
 from ledgerlake.operators.joins import salted_join, splittable
 from ledgerlake.operators.numbering import number_within_groups
 from ledgerlake.operators.scd2 import as_current_versions, scd2_merge
 from ledgerlake.operators.snapshots import ACCEPTED, COMPANY
 from ledgerlake.operators.timelines import look_up, timeline_of_versions
+from ledgerlake.plans.catalog import all_queries
+from tests.comparing import assert_matches_statement
 from tests.rows import DAY_1, DAY_2, frame
 from tests.settings import like_a_cluster, session_settings
 
@@ -76,3 +79,17 @@ def test_a_load_spreads_the_current_versions_of_one_key(spark, rows):
 def test_a_key_that_is_barely_hot_on_the_left_is_split_on_the_right_too(rows):
     left = rows.where("id < 25").select("cik", F.col("id").alias("left_id"))
     assert largest_share(salted_join(left, rows, ["cik"], rows_per_piece=20)) < 0.2
+
+
+@pytest.mark.parametrize(
+    "name", ["company_ticker_timeline", "filing_market_reaction", "stream_pair_responses"]
+)
+def test_results_stay_the_same_when_nearly_every_key_is_hot(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(salted_join, "__defaults__", (1,))
+    assert_matches_statement(all_queries()[name](spark, odd_tables).toArrow(), name, odd_tables)
+
+
+def test_groups_stay_the_same_when_no_graph_is_small(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(components, "MAX_BROADCAST_EDGES", 0)
+    name = "joint_filer_groups"
+    assert_matches_statement(all_queries()[name](spark, odd_tables).toArrow(), name, odd_tables)

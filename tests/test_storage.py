@@ -122,6 +122,13 @@ def test_rebalanced_files_are_even_and_replace_the_old_ones(spark, tmp_path):
         assert max(sizes) - min(sizes) <= 4
 
 
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        layout.write_table(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_large_company_spans_several_clustered_files(spark, tmp_path):
     rows = spark.range(4000).withColumn("cik", F.expr("if(id % 3 = 0, id % 97, 50)"))
     with like_a_cluster(spark):
