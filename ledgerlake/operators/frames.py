@@ -45,6 +45,16 @@ def on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     return rows.where(F.col("processing_date").isin(list(dates)))
 
 
+def condense_batches(rows: DataFrame) -> DataFrame:
+    """The distinct rows of all batches, each with the last ``processing_date`` that has it.
+
+    Batches are full snapshots, so this is about the size of one. Analyses in which the latest
+    batch wins give the same results on it. To keep it up to date, condense it with each new batch.
+    """
+    values = [name for name in rows.columns if name != "processing_date"]
+    return rows.groupBy(*values).agg(F.max("processing_date").alias("processing_date"))
+
+
 def require_days(rows: DataFrame, *names: str) -> DataFrame:
     """Turn text columns into dates, keeping the rows where all are real YYYY-MM-DD days."""
     usable = rows.where(filled(*(strict_day(name) for name in names)))

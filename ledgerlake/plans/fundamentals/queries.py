@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.analytics import figures, periods, statements
 from ledgerlake.operators.filings import company_industries
+from ledgerlake.operators.frames import condense_batches
 from ledgerlake.sources.feeds import FILINGS
 from ledgerlake.sources.tables import read_responses, read_table
 
 
+def condense_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct fact row once, with the last batch that has it.
+
+    Stored as ``fact_rows``, it gives the other queries of this topic the same results for about the
+    cost of a single batch.
+    """
+    return condense_batches(read_table(spark, data_dir, "fact_rows"))
+
+
 def latest_reported_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value per company, concept, unit and period, over all filings and batches."""
     return figures.latest_reported_facts(read_table(spark, data_dir, "fact_rows"))

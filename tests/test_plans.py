@@ -24,7 +24,7 @@ PLAIN_QUERIES = (
     "rejected_snapshot_keys repair_filing_history request_key_mismatches restated_facts "
     "returns_and_volatility revenue_growth split_adjusted_closes symbol_date_grid trading_days "
     "unanswered_requests usd_duration_concepts dimension_churn empty_documents industry_returns "
-    "max_drawdowns overdue_reports retry_outcomes"
+    "condense_fact_batches max_drawdowns overdue_reports retry_outcomes"
 ).split()
 # These broadcast, or order in one task, a table that has one row per calendar day.
 BROADCAST_A_CALENDAR = {"filing_market_reaction", "market_beta", "missing_bars", "symbol_date_grid"}

@@ -58,6 +58,14 @@ def test_result(checks, name):
     checks[name].result()
 
 
+def test_condensed_facts_give_the_results_of_all_batches(spark, sample_tables, tmp_path):
+    condensed = QUERIES["condense_fact_batches"](spark, sample_tables)
+    condensed.write.parquet(str(tmp_path / "fact_rows.parquet"))
+    for name in ("fact_value_history", "frame_leaders", "latest_reported_facts", "restated_facts"):
+        result = QUERIES[name](spark, str(tmp_path)).toArrow()
+        assert_matches_statement(result, name, sample_tables)
+
+
 def test_every_exact_query_has_a_statement():
     assert {name for name in QUERIES if not has_statement(name)} == WITHOUT_STATEMENT
 
