@@ -29,7 +29,7 @@ def rank_companies_by_tickers(responses: DataFrame) -> DataFrame:
     return ranked.drop("group_size")
 
 
-def first_listings(responses: DataFrame, n_listings: int = 50) -> DataFrame:
+def first_listings(responses: DataFrame, n_listings: int) -> DataFrame:
     """The first listings of each date's directory, taking the latest copy of every page.
 
     Spark applies the limit on the place in every task before the shuffle.

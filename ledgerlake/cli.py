@@ -1,117 +1,61 @@
 """Run the lake's batch jobs, streams and ready-made queries."""
 
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
-from inspect import getdoc
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from inspect import getdoc, signature
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from ledgerlake import commands
 from ledgerlake.functions.dates import validate_processing_date
-from ledgerlake.jobs.backfill import Backfill
-from ledgerlake.jobs.daily import run_batch, run_dimension_loads
-from ledgerlake.jobs.dimensions import DimensionStore
-from ledgerlake.jobs.ingest import ingest_files, run_ingestion
-from ledgerlake.jobs.refine import account_for_rows, run_refinement
-from ledgerlake.operators.snapshots import DIMENSIONS
 from ledgerlake.plans.catalog import all_queries
 from ledgerlake.session import build_session
-from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, Feed
-from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_feeds_to_land, read_table
 from ledgerlake.streaming.catalog import STREAM_JOBS
 
-FEEDS = {feed.source: feed for feed in ALL_FEEDS}
-REFINED_FEEDS = [feed.source for feed in ENTITY_FEEDS]
-
 Command = Callable[[SparkSession, Namespace], None]
 
-
-def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Land the raw responses of the dates in bronze, staging and the dead letters."""
-    run_ingestion(Lake(spark, options.lake), *_inputs(spark, options), options.processing_date)
-
-
-def land(spark: SparkSession, options: Namespace) -> None:
-    """Land all JSON files of a folder as one feed's responses of a date."""
-    lake, feed = Lake(spark, options.lake), FEEDS[options.feed]
-    watchlist = spark.read.parquet(options.watchlist) if options.watchlist else None
-    ingest_files(lake, feed, options.files, options.processing_date, options.arrays, watchlist)
-
-
-def refine(spark: SparkSession, options: Namespace) -> None:
-    """Turn the dates' bronze documents into silver rows and dead letters, and show the counts."""
-    lake = Lake(spark, options.lake)
-    run_refinement(lake, options.processing_date)
-    counts = account_for_rows(lake, options.processing_date)
-    n_rows = len(options.processing_date) * len(REFINED_FEEDS)
-    counts.orderBy("processing_date", "source").show(n_rows)
-
-
-def load(spark: SparkSession, options: Namespace) -> None:
-    """Merge the dates' silver and staged rows into the three dimensions."""
-    run_dimension_loads(Lake(spark, options.lake), options.processing_date, options.close_missing)
-
-
-def daily(spark: SparkSession, options: Namespace) -> None:
-    """Ingest, refine and load the dates."""
-    lake = Lake(spark, options.lake)
-    run_batch(lake, *_inputs(spark, options), options.processing_date, options.close_missing)
+# How the text of a query's parameter is read, by the parameter's type. Others stay text.
+PARAMETER_READERS = {int: int, date: validate_processing_date, Mapping[str, str]: json.loads}
 
 
-def rewind(spark: SparkSession, options: Namespace) -> None:
-    """Take back the dimension loads from a date on, so that they can be done again."""
-    for dimension in DIMENSIONS:
-        DimensionStore(Lake(spark, options.lake), dimension).rewind(options.since)
-
-
-def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Refine one feed over a range of dates, skipping those that an earlier run completed."""
-    n_days = (options.last - options.first).days + 1
-    days = [options.first + timedelta(offset) for offset in range(n_days)]
-    done = Backfill(Lake(spark, options.lake), FEEDS[options.feed]).run(days)
-    print(f"Refined {len(done)} of {len(days)} dates.")
-
-
-def stream(spark: SparkSession, options: Namespace) -> None:
-    """Run a streaming job over the files of its input tables."""
-    job = STREAM_JOBS[options.job](Lake(spark, options.lake))
-    job.start(job.source(options.input), options.every).awaitTermination()
-
-
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query, and store its result or show the first rows."""
-    _deliver(all_queries()[options.name](spark, options.input), options)
-
-
-def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run Spark SQL over a lake's tables, and store the result or show the first rows."""
-    Lake(spark, options.lake).register_views()
-    _deliver(spark.sql(options.statement), options)
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    options = parse_arguments(arguments)
+    if options.run:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
+        options.run(build_session(options.master), options)
+        return
+    for name, function in all_queries().items():
+        print(f"{name}: {getdoc(function).splitlines()[0]}")
 
 
-def status(spark: SparkSession, options: Namespace) -> None:
-    """Show how far each dimension is loaded, and the folders that it no longer needs."""
-    for dimension in DIMENSIONS:
-        store = DimensionStore(Lake(spark, options.lake), dimension)
-        dates = store.load_dates()
-        print(f"{dimension.name}: {len(dates)} loads, newest {max(dates, default='none')}")
-        for folder in store.table.unused_folders():
-            print(f"  unused: {folder}")
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
+    """The checked options. A bad date or parameter ends the run before Spark is even started."""
+    parser = _build_parser()
+    options = parser.parse_args(arguments)
+    if options.run is commands.query:
+        try:
+            options.parameters = dict(_parameter(options.name, text) for text in options.settings)
+        except ValueError as error:
+            parser.error(str(error))
+    return options
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands. It refuses a bad date before Spark is even started."""
+def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
+    parsers = parser.add_subparsers(required=True, metavar="command")
+    parsers.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
+    one_day = {"required": True, "type": _day, "metavar": "YYYY-MM-DD"}
     shared = {
         "--lake": {"required": True, "help": "the folder of the lake"},
         "--input": {"required": True, "help": "the folder of the input tables"},
         "--output": {"help": "a new folder for the result, as Parquet"},
-        "--processing-date": {"required": True, "type": _day, "nargs": "+", "help": "YYYY-MM-DD"},
+        "--processing-date": {**one_day, "nargs": "+"},
         "--keep-missing": {
             "dest": "close_missing",
             "action": "store_false",
@@ -120,55 +64,46 @@ def build_parser() -> ArgumentParser:
     }
 
     def add(command: Command, *flags: str) -> ArgumentParser:
-        summary = getdoc(command)
-        added = commands.add_parser(command.__name__, help=summary, description=summary)
+        name, summary = command.__name__.replace("_", "-"), getdoc(command)
+        added = parsers.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=command)
         for flag in flags:
             added.add_argument(flag, **shared[flag])
         return added
 
-    add(ingest, "--lake", "--input", "--processing-date")
-    add(refine, "--lake", "--processing-date")
-    add(load, "--lake", "--processing-date", "--keep-missing")
-    add(daily, "--lake", "--input", "--processing-date", "--keep-missing")
-    add(rewind, "--lake").add_argument("--since", required=True, type=_day, help="YYYY-MM-DD")
-
-    landing = add(land, "--lake")
-    landing.add_argument("--feed", required=True, choices=FEEDS)
-    landing.add_argument("--processing-date", required=True, type=_day, help="YYYY-MM-DD")
-    landing.add_argument("--files", required=True, help="a folder with one file per response")
-    landing.add_argument("--arrays", action="store_true", help="files hold arrays of documents")
-    landing.add_argument("--watchlist", help="for the ticker directory: the watchlist as Parquet")
-
-    backfilling = add(backfill, "--lake")
-    backfilling.add_argument("--feed", required=True, choices=REFINED_FEEDS)
-    backfilling.add_argument("--first", required=True, type=_day, help="the first date")
-    backfilling.add_argument("--last", required=True, type=_day, help="the last date")
-
-    streaming = add(stream, "--lake", "--input")
-    streaming.add_argument("job", choices=STREAM_JOBS)
-    streaming.add_argument("--every", help="keep running at an interval like '1 minute'")
-
-    querying = add(query, "--input", "--output")
-    querying.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
-
-    add(sql, "--lake", "--output").add_argument("statement")
-    add(status, "--lake")
+    add(commands.daily, "--lake", "--input", "--processing-date", "--keep-missing")
+    add(commands.ingest, "--lake", "--input", "--processing-date")
+    add(commands.refine, "--lake", "--processing-date")
+    add(commands.load, "--lake", "--processing-date", "--keep-missing")
+    add(commands.rewind, "--lake").add_argument("--since", **one_day)
+    add(commands.archive, "--lake", "--input", "--processing-date")
+    add(commands.merge_prices, "--lake", "--processing-date")
+    add(commands.adopt, "--lake", "--input")
+    add(commands.sql, "--lake", "--output").add_argument("statement")
+    add(commands.status, "--lake")
+
+    land = add(commands.land, "--lake")
+    land.add_argument("--feed", required=True, choices=commands.FEEDS)
+    land.add_argument("--processing-date", **one_day)
+    land.add_argument("--files", required=True, help="a folder with one file per response")
+    land.add_argument("--arrays", action="store_true", help="files hold arrays of documents")
+    land.add_argument("--watchlist", help="for the ticker directory: the watchlist as Parquet")
+
+    backfill = add(commands.backfill, "--lake")
+    backfill.add_argument("--feed", required=True, choices=commands.REFINED_FEEDS)
+    backfill.add_argument("--first", **one_day)
+    backfill.add_argument("--last", **one_day)
+
+    stream = add(commands.stream, "--lake", "--input")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="keep running at an interval like '1 minute'")
+
+    query = add(commands.query, "--input", "--output")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
+    query.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = build_parser().parse_args(arguments)
-    if options.run:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-        logging.getLogger(__package__).setLevel(logging.INFO)
-        options.run(build_session(options.master), options)
-        return
-    for name, function in all_queries().items():
-        print(f"{name}: {getdoc(function).splitlines()[0]}")
-
-
 def _day(text: str) -> date:
     try:
         return validate_processing_date(text)
@@ -176,13 +111,9 @@ def _day(text: str) -> date:
         raise ArgumentTypeError(str(error)) from error
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-
-
-def _inputs(spark: SparkSession, options: Namespace) -> tuple[dict[Feed, DataFrame], DataFrame]:
-    responses = read_feeds_to_land(spark, options.input, ALL_FEEDS)
-    return responses, read_table(spark, options.input, "watchlist")
+def _parameter(query: str, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    parameter = signature(all_queries()[query]).parameters.get(name)
+    if parameter is None or parameter.default is parameter.empty:
+        raise ValueError(f"{query} has no parameter {name!r}.")
+    return name, PARAMETER_READERS.get(parameter.annotation, str)(text)

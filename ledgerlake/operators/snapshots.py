@@ -58,6 +58,11 @@ class Dimension:
     snapshot: Callable[[DataFrame], DataFrame]
     is_clustered: bool = False
 
+    @property
+    def table(self) -> str:
+        """The name under which the versions are read."""
+        return f"dim_{self.name}"
+
     @property
     def id_column(self) -> str:
         """The column of the surrogate id."""

@@ -179,7 +179,7 @@ def _common_key(dimension: Dimension) -> list[Column]:
 
 
 def _versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return read_table(spark, data_dir, f"dim_{dimension.name}")
+    return read_table(spark, data_dir, dimension.table)
 
 
 def _load_batches(

@@ -72,6 +72,6 @@ def tickers_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.rank_companies_by_tickers(read_responses(spark, data_dir, TICKERS))
 
 
-def first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposal for a watchlist: the first 50 listings of each date's directory."""
-    return listings.first_listings(read_responses(spark, data_dir, TICKERS))
+def first_listings(spark: SparkSession, data_dir: str, n_listings: int = 50) -> DataFrame:
+    """A proposal for a watchlist: the first listings of each date's directory, 50 by default."""
+    return listings.first_listings(read_responses(spark, data_dir, TICKERS), n_listings)

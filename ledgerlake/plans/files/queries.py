@@ -1,4 +1,7 @@
-"""Queries that write data in a certain layout or format, and read it back."""
+"""Queries that write data in a certain layout or format, and read it back.
+
+Those that take a ``path`` replace what an earlier run left there, and use a new folder without one.
+"""
 
 import uuid
 from datetime import date
@@ -64,20 +67,25 @@ def bind_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_filing_rows(
-    spark: SparkSession, data_dir: str, target_bytes: int = layout.TARGET_FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    target_bytes: int = layout.TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Rewrite the flat filings as files of about ``target_bytes`` each, and return their rows."""
     filings = read_table(spark, data_dir, "filing_rows")
-    path = new_folder(spark, "compacted")
+    path = path or new_folder(spark, "compacted")
     return layout.write_parquet_rebalanced(filings, path, stored_bytes(filings), target_bytes)
 
 
-def cluster_facts_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_facts_by_company(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Store the facts in company order, and summarise each company from the stored table."""
     facts = read_table(spark, data_dir, "fact_rows")
     # A row's place in its input file is repeatable, and parts even copies of one row.
     place = F.col("_metadata.row_index")
-    stored = layout.write_clustered(facts, new_folder(spark, "clustered"), "cik", spread_by=place)
+    stored = layout.write_clustered(facts, path or new_folder(spark, "clustered"), "cik", place)
     return stored.groupBy("cik").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("fact_name").alias("n_concepts"),
@@ -86,15 +94,19 @@ def cluster_facts_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_labelled_usd_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_labelled_usd_facts(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Export the labelled dollar values of the concepts that are reported for periods of time."""
     responses = read_responses(spark, data_dir, FACTS)
     dates = response_dates(spark, data_dir, FACTS)
-    return exports.export_labelled_facts(responses, new_folder(spark, "labelled"), dates)
+    return exports.export_labelled_facts(responses, path or new_folder(spark, "labelled"), dates)
 
 
-def export_filing_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_filing_fact_documents(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Export each filing's facts as a JSON document, and return it with what parsing it finds."""
-    path = new_folder(spark, "documents")
+    path = path or new_folder(spark, "documents")
     exports.export_filing_documents(read_table(spark, data_dir, "fact_rows"), path)
     return exports.read_filing_documents(spark, path)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import refine
+from ledgerlake.jobs.adoption import adopt_batches
 from ledgerlake.jobs.backfill import Backfill
 from ledgerlake.jobs.drills import DrillStop, StoppingBackfill
 from ledgerlake.jobs.ingest import ingest_documents
-from ledgerlake.operators.frames import column_names, processing_dates, union_all
+from ledgerlake.operators.frames import column_names, union_all
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import ENTITY_FEEDS, FACTS, FILINGS, PRICES, Feed
 from ledgerlake.sources.lake import SILVER, Lake
@@ -70,14 +71,14 @@ def resume_price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_stored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the unvalidated flat batches through the silver rules, and count rows by reason."""
     lake = Lake.fresh(spark)
-
-    def validate(feed: Feed) -> DataFrame:
-        rows = read_table(spark, data_dir, feed.rows_table)
-        refine.write_silver(lake, feed, rows, processing_dates(rows))
-        stored = lake.refined(feed).read()
-        return stored.select(F.lit(feed.source).alias("source"), "processing_date", "error_reason")
-
-    reasons = union_all(in_parallel(spark, [partial(validate, feed) for feed in ENTITY_FEEDS]))
+    batches = {feed: read_table(spark, data_dir, feed.rows_table) for feed in ENTITY_FEEDS}
+    adopt_batches(lake, batches)
+    reasons = union_all(
+        lake.refined(feed)
+        .read()
+        .select(F.lit(feed.source).alias("source"), "processing_date", "error_reason")
+        for feed in batches
+    )
     return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("n_rows"))
 
 

@@ -5,12 +5,15 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlake.cli import build_parser, main
+from ledgerlake.analytics.bars import daily_bars
+from ledgerlake.cli import main, parse_arguments
+from ledgerlake.jobs.archive import ResponseArchive
 from ledgerlake.jobs.dimensions import DimensionStore
+from ledgerlake.jobs.price_history import PriceHistory
 from ledgerlake.operators.snapshots import DIMENSIONS
 from ledgerlake.sources.feeds import PRICES, TICKERS
 from ledgerlake.sources.lake import LAKE_TABLES, Lake
-from ledgerlake.sources.tables import response_dates
+from ledgerlake.sources.tables import read_table, response_dates
 from ledgerlake.streaming.filing_register import FilingRegister
 from tests.comparing import assert_matches_statement, rows_of
 from tests.rows import DAY_1, price_document, write_rows
@@ -19,7 +22,7 @@ from tests.rows import DAY_1, price_document, write_rows
 @pytest.fixture(scope="module")
 def run(spark):
     def run_command(*arguments):
-        options = build_parser().parse_args([str(argument) for argument in arguments])
+        options = parse_arguments([str(argument) for argument in arguments])
         options.run(spark, options)
 
     return run_command
@@ -48,6 +51,12 @@ def test_a_missing_or_bad_date_ends_the_run_at_once(date_arguments, tmp_path, ca
     assert not (tmp_path / "lake").exists()
 
 
+@pytest.mark.parametrize("setting", ["spark=1", "unheard=1", "cutoff=2025-02-30"])
+def test_a_bad_query_parameter_ends_the_run_at_once(setting, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["query", "predict_amendments", "--input", str(tmp_path), "--set", setting])
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "\nmissing_bars: The days of each batch" in capsys.readouterr().out
@@ -66,7 +75,7 @@ def test_queries_run_on_a_lake_as_on_a_copy_of_its_tables(spark, run, daily_lake
         stored = daily_lake.table(name).toArrow()
         assert stored.num_rows
         pq.write_table(stored, tmp_path / f"{name}.parquet")
-    for name in ("build_financial_fact_table", "column_completeness", "json_key_inventory"):
+    for name in ("build_financial_fact_table", "cluster_facts_by_company", "json_key_inventory"):
         run("query", name, "--input", daily_lake.root, "--output", tmp_path / name)
         result = spark.read.parquet(str(tmp_path / name)).toArrow()
         assert_matches_statement(result, name, str(tmp_path))
@@ -92,6 +101,28 @@ def test_status_names_the_newest_load_and_superseded_folders(run, daily_lake, ca
     assert "slice=current-2026-03-27" in shown
 
 
+def test_silver_bars_are_merged_into_the_price_history(spark, run, daily_lake, odd_tables):
+    dates = response_dates(spark, odd_tables, TICKERS)
+    run("merge-prices", "--lake", daily_lake.root, "--processing-date", *dates)
+    expected = daily_bars(daily_lake.silver(PRICES))
+    assert rows_of(PriceHistory(daily_lake).table.read(), *expected.columns) == rows_of(expected)
+
+
+def test_only_the_given_date_is_archived(spark, run, lake, odd_tables):
+    day = response_dates(spark, odd_tables, PRICES)[0]
+    run("archive", "--lake", lake.root, "--input", odd_tables, "--processing-date", day)
+    assert set(rows_of(ResponseArchive(lake).table.read(), "processing_date")) == {(day,)}
+
+
+def test_tables_are_adopted_with_their_ids_however_often(spark, run, lake, odd_tables):
+    for _ in range(2):
+        run("adopt", "--lake", lake.root, "--input", odd_tables)
+    for name in ("dim_company", "dim_ticker", "dim_filing", "listing_rows"):
+        assert rows_of(lake.table(name)) == rows_of(read_table(spark, odd_tables, name))
+    n_bars = read_table(spark, odd_tables, "price_rows").count()
+    assert 0 < lake.silver(PRICES).count() == n_bars - lake.dead_letters(PRICES).count()
+
+
 def test_array_files_are_landed_and_backfilled_once(run, lake, tmp_path, capsys):
     documents = [price_document(symbol, {"2026-01-02": "2"}) for symbol in ("AAA", "BBB")]
     folder = tmp_path / "files"
@@ -130,3 +161,12 @@ def test_a_query_result_is_stored(spark, run, tmp_path, odd_tables):
     run("query", "monthly_bars", "--input", odd_tables, "--output", tmp_path / "bars")
     stored = spark.read.parquet(str(tmp_path / "bars")).toArrow()
     assert_matches_statement(stored, "monthly_bars", odd_tables)
+
+
+def test_query_parameters_are_passed_and_a_rerun_replaces_the_folder(run, tmp_path, odd_tables):
+    def n_files(target_bytes):
+        settings = ["--set", f"path={tmp_path}", "--set", f"target_bytes={target_bytes}"]
+        run("query", "compact_filing_rows", "--input", odd_tables, *settings)
+        return len(list(tmp_path.glob("part-*")))
+
+    assert n_files(2000) > n_files(10**9) == 1
