@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions, and none fails on bad input."""
+"""Column expressions. All are built-in Spark functions, which make null of a bad value."""

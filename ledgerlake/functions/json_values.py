@@ -8,6 +8,8 @@ from ledgerlake.functions.numbers import AMOUNT
 
 ANY_OBJECT = "struct<>"
 ANY_ARRAY = "array<string>"
+# Spark's variants hold 128 MiB, which is enough for any text of up to this size.
+LARGE_TEXT_BYTES = 32 * 1024**2
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -33,14 +35,20 @@ def parsed_json(text: ColumnOrName, schema: str) -> Column:
     parser, which skips undeclared members. Only the rest is parsed again as a variant, which is
     slower but keeps the siblings of a mistyped value. Both parsers ignore whatever follows the
     first value, so the text is put in an envelope whose end they have to reach.
+
+    An object that fits neither the schema nor a variant fails the job, or all of it would be lost.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     envelope_schema = f"struct<values: array<{schema}>, closed: boolean, misfit: string>"
     streamed = F.from_json(envelope, envelope_schema, _STANDARD_JSON)
     salvaged = F.try_variant_get(F.try_parse_json(envelope), "$", envelope_schema)
+    refusal = F.when(
+        (F.octet_length(text) > LARGE_TEXT_BYTES) & F.json_object_keys(text).isNotNull(),
+        F.raise_error("A document with a mistyped member is too large to be read around it."),
+    )
 
     def best_effort(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull(), parsed).otherwise(salvaged)
+        return F.when(parsed["misfit"].isNull(), parsed).otherwise(F.coalesce(salvaged, refusal))
 
     def unwrap(parsed: Column) -> Column:
         is_json = F.coalesce(parsed["closed"] & (F.size(parsed["values"]) == 1), F.lit(False))

@@ -3,11 +3,11 @@
 The model is a table of counts that is joined, never collected, so the vocabulary may be any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import filled
-from ledgerlake.runtime import checkpoint
+from ledgerlake.runtime import as_stored_table, checkpoint
 
 HOLD_OUT_EVERY = 5
 # A concept starts out as if this many companies, in the overall mix of industries, used it.
@@ -47,19 +47,20 @@ def classify_companies(usage: DataFrame, labels: DataFrame) -> DataFrame:
         .join(shares, "sic")
         .withColumn("weight", F.log1p(F.col("count") / (PRIOR_COMPANIES * F.col("share"))))
     )
-    most_common = shares.orderBy(F.desc("share"), "sic").first() or {"sic": None, "share": None}
-    fallback = usage.select(
-        "cik",
-        F.lit(most_common["sic"]).alias("sic"),
-        F.lit(most_common["share"]).alias("share"),
-        F.lit(0.0).alias("weight"),
-    )
+    most_common = shares.orderBy(F.desc("share"), "sic").first() or {"sic": None, "share": 1.0}
+    fallback = _choice(F.ln(F.lit(most_common["share"])), F.lit(most_common["sic"]).cast("string"))
+    best = F.min(F.when(filled("sic"), _choice(F.col("score"), F.col("sic"))))
     return (
-        usage.join(evidence, "fact_name")
-        .select(*fallback.columns)
-        .unionByName(fallback)
+        # With a company's concepts side by side, their weights are added up before any shuffle.
+        usage.hint("rebalance", "cik")
+        .join(as_stored_table(evidence), "fact_name", "left")
         .groupBy("cik", "sic")
         .agg((F.ln(F.max("share")) + F.sum("weight")).alias("score"))
         .groupBy("cik")
-        .agg(F.min(F.struct(-F.col("score"), "sic"))["sic"].alias("predicted_sic"))
+        .agg(F.least(best, fallback)["sic"].alias("predicted_sic"))
     )
+
+
+def _choice(score: Column, sic: Column) -> Column:
+    """A struct that is least for the best score and, on a tie, for the least code."""
+    return F.struct((-score).alias("cost"), sic.alias("sic"))

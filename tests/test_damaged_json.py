@@ -10,7 +10,9 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from ledgerlake.functions import json_values
 from ledgerlake.operators.documents import INVALID_JSON, INVALID_STRUCTURE, gate_documents
 from ledgerlake.operators.facts import flatten_facts
 from ledgerlake.sources.feeds import FACTS
@@ -97,3 +99,12 @@ def test_damage_in_one_place_costs_no_other_number(spark, bodies):
     flat = rows_of(flatten_facts(responses(spark, *bodies)), "response_id", "cik", "val", "fy")
     found = Counter((bodies[number], *values) for number, *values in flat)
     assert (found - expected, expected - found) == ({}, {})
+
+
+def test_a_large_document_that_cannot_be_read_is_not_dropped_in_silence(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "LARGE_TEXT_BYTES", 10)
+    assert flatten_facts(responses(spark, DOCUMENT, DOCUMENT[:-1])).count() == 4
+    # A variant refuses a repeated member just as it refuses too many bytes.
+    unreadable = '{"cik": 7, "cik": 7, "facts": {"us-gaap": {"Assets": 1}}}'
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        flatten_facts(responses(spark, unreadable)).count()

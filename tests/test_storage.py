@@ -16,6 +16,7 @@ from ledgerlake.jobs.archive import ResponseArchive
 from ledgerlake.jobs.dimensions import DimensionStore
 from ledgerlake.jobs.ingest import ingest_documents
 from ledgerlake.operators.facts import flatten_facts
+from ledgerlake.operators.frames import processing_dates
 from ledgerlake.operators.snapshots import FILING
 from ledgerlake.sources import json_files, layout
 from ledgerlake.sources.feeds import FACTS, PRICES
@@ -24,7 +25,7 @@ from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.versioned import ConcurrentChange
 from tests.comparing import rows_of
 from tests.rows import DAY_1, DAY_2, fact_body, frame, responses
-from tests.settings import like_a_cluster
+from tests.settings import like_a_cluster, session_settings
 
 
 def column_by_file(rows, name):
@@ -138,11 +139,18 @@ def test_a_large_company_spans_several_clustered_files(spark, tmp_path):
     assert sum(50 in values for values in files) > 1
 
 
-def test_the_filing_dimension_is_clustered_by_company(spark, lake, sample_tables):
+@pytest.mark.parametrize("open_files", ["0", "4"])
+def test_the_filing_dimension_stays_clustered_by_company(spark, lake, sample_tables, open_files):
     store = DimensionStore(lake, FILING)
-    with like_a_cluster(spark):
+    filings = read_table(spark, sample_tables, "filing_rows")
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": open_files}
+    with like_a_cluster(spark), session_settings(spark, writers):
         store.adopt(read_table(spark, sample_tables, "dim_filing"))
-    assert_clustered(column_by_file(store.current(), "cik"))
+        assert_clustered(column_by_file(store.current(), "cik"))
+        first, *later = processing_dates(filings)
+        for dates in ([first], later):
+            store.catch_up(filings, dates)
+            assert_clustered(column_by_file(store.current(), "cik"))
 
 
 def test_one_entity_is_fetched_from_part_of_the_archive(spark, lake):
