@@ -1,5 +1,5 @@
 """Analyses and audits from DataFrame to DataFrame, for stored batches and silver tables alike.
 
-Windows here run only over rows already reduced to one per key and day (or period), so a window
-partition is bounded by the calendar however many rows its key had.
+A window here either ranks under a limit, which Spark applies before the shuffle, or runs over rows
+already reduced to one per key and day (or period). So it never gathers all rows of a hot key.
 """

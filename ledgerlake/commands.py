@@ -18,7 +18,7 @@ from ledgerlake.operators.snapshots import DIMENSIONS
 from ledgerlake.plans.catalog import all_queries
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, PRICES, Feed
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_feeds_to_land, read_table
+from ledgerlake.sources.tables import read_feeds, read_table
 from ledgerlake.streaming.catalog import STREAM_JOBS
 
 FEEDS = {feed.source: feed for feed in ALL_FEEDS}
@@ -125,5 +125,5 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _inputs(spark: SparkSession, options: Namespace) -> tuple[dict[Feed, DataFrame], DataFrame]:
-    responses = read_feeds_to_land(spark, options.input, ALL_FEEDS)
+    responses = read_feeds(spark, options.input, ALL_FEEDS, by_date=True)
     return responses, read_table(spark, options.input, "watchlist")

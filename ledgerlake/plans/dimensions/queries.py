@@ -29,7 +29,7 @@ from ledgerlake.operators.snapshots import (
 from ledgerlake.runtime import checkpoint, in_parallel
 from ledgerlake.sources.feeds import ALL_FEEDS
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_feeds_to_land, read_table, read_tables, response_dates
+from ledgerlake.sources.tables import read_feeds, read_table, read_tables, response_dates
 
 # The flat batches that each dimension is loaded from.
 BATCH_TABLES = {COMPANY: "fact_rows", TICKER: "listing_rows", FILING: "filing_rows"}
@@ -93,7 +93,7 @@ def resume_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw responses of every date through to new dimensions, and list all versions."""
     lake = Lake.fresh(spark)
-    responses = read_feeds_to_land(spark, data_dir, ALL_FEEDS)
+    responses = read_feeds(spark, data_dir, ALL_FEEDS, by_date=True)
     watchlist = read_table(spark, data_dir, "watchlist")
     run_batch(lake, responses, watchlist, response_dates(spark, data_dir, *ALL_FEEDS))
 

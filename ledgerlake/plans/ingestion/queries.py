@@ -9,19 +9,13 @@ from ledgerlake.jobs.archive import ResponseArchive
 from ledgerlake.operators import directory
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, FACTS, FILINGS, PRICES, TICKERS, Feed
 from ledgerlake.sources.lake import BRONZE, DEAD_LETTERS, Lake
-from ledgerlake.sources.tables import (
-    read_feeds,
-    read_feeds_to_land,
-    read_responses,
-    read_table,
-    response_dates,
-)
+from ledgerlake.sources.tables import read_feeds, read_responses, read_table, response_dates
 
 
 def ingest_ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the ticker directory, and return the staged listings of the watchlist's companies."""
     lake = Lake.fresh(spark)
-    responses = read_feeds_to_land(spark, data_dir, [TICKERS])[TICKERS]
+    responses = read_responses(spark, data_dir, TICKERS, by_date=True)
     watchlist = read_table(spark, data_dir, "watchlist")
     ingest.ingest_tickers(lake, responses, watchlist, response_dates(spark, data_dir, TICKERS))
     return lake.staging.read().select(
@@ -42,7 +36,7 @@ def ingest_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the price responses for each date's staged tickers, and return where each one went."""
     lake = Lake.fresh(spark)
-    responses = read_feeds_to_land(spark, data_dir, [TICKERS, PRICES])
+    responses = read_feeds(spark, data_dir, [TICKERS, PRICES], by_date=True)
     watchlist = read_table(spark, data_dir, "watchlist")
     dates = response_dates(spark, data_dir, *responses)
     worklist = ingest.ingest_tickers(lake, responses[TICKERS], watchlist, dates)
@@ -53,7 +47,7 @@ def ingest_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all four feeds, and return the dead letters with their untouched payloads."""
     lake = Lake.fresh(spark)
-    responses = read_feeds_to_land(spark, data_dir, ALL_FEEDS)
+    responses = read_feeds(spark, data_dir, ALL_FEEDS, by_date=True)
     watchlist = read_table(spark, data_dir, "watchlist")
     ingest.run_ingestion(lake, responses, watchlist, response_dates(spark, data_dir, *ALL_FEEDS))
     return lake.ingestion_dead_letters().select(
@@ -89,7 +83,7 @@ def archive_responses_by_entity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _ingest_company_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.fresh(spark)
-    responses = read_feeds_to_land(spark, data_dir, [feed])[feed]
+    responses = read_responses(spark, data_dir, feed, by_date=True)
     watchlist = read_table(spark, data_dir, "watchlist")
     dates = response_dates(spark, data_dir, feed)
     ingest.ingest_company_documents(lake, feed, responses, watchlist, dates)

@@ -17,7 +17,7 @@ from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import ENTITY_FEEDS, FACTS, FILINGS, PRICES, Feed
 from ledgerlake.sources.lake import SILVER, Lake
 from ledgerlake.sources.schemas import TABLES
-from ledgerlake.sources.tables import read_feeds_to_land, read_table, response_dates
+from ledgerlake.sources.tables import read_feeds, read_table, response_dates
 
 
 def refine_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def validate_stored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_bronze(spark: SparkSession, data_dir: str, *feeds: Feed) -> tuple[Lake, list[date]]:
     lake = Lake.fresh(spark)
     dates = response_dates(spark, data_dir, *feeds)
-    responses = read_feeds_to_land(spark, data_dir, feeds)
+    responses = read_feeds(spark, data_dir, feeds, by_date=True)
     steps = [partial(ingest_documents, lake, feed, responses[feed], dates) for feed in feeds]
     in_parallel(spark, steps)
     return lake, dates

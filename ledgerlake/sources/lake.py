@@ -54,9 +54,9 @@ class Lake:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self) -> bool:
-        """Whether anything was ever landed or loaded here."""
-        folders = (Location(self.spark, self.path(name)) for name in ("landing", "dimensions"))
-        return any(folder.exists() for folder in folders)
+        """Whether anything was ever landed, refined or loaded here."""
+        names = ("landing", "refined", "dimensions")
+        return any(Location(self.spark, self.path(name)).exists() for name in names)
 
     def partitioned(self, name: str, schema: str, *partition_by: str) -> PartitionedTable:
         """A table of the lake whose partitions are replaced as a whole."""

@@ -39,29 +39,27 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's raw responses, in enough partitions to parse them on every core."""
+def read_responses(
+    spark: SparkSession, data_dir: str, feed: Feed, *, by_date: bool = False
+) -> DataFrame:
+    """A feed's raw responses, in enough partitions to parse them on every core.
+
+    ``by_date`` keeps a date's responses together, so that a task which stores them opens few files.
+    """
     responses = read_table(spark, data_dir, feed.responses_table)
     n_tasks = _more_parse_tasks(responses)
-    return responses.repartition(n_tasks, "response_id") if n_tasks else responses
-
-
-def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
-    """The raw responses of several feeds."""
-    return {feed: read_responses(spark, data_dir, feed) for feed in feeds}
+    if not n_tasks:
+        return responses
+    if by_date:
+        return responses.repartitionByRange(n_tasks, "processing_date", "response_id")
+    return responses.repartition(n_tasks, "response_id")
 
 
-def read_feeds_to_land(
-    spark: SparkSession, data_dir: str, feeds: Iterable[Feed]
+def read_feeds(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed], *, by_date: bool = False
 ) -> dict[Feed, DataFrame]:
-    """Like ``read_feeds``, but a date's responses stay together, so each task writes few files."""
-
-    def by_date(responses: DataFrame) -> DataFrame:
-        if n_tasks := _more_parse_tasks(responses):
-            return responses.repartitionByRange(n_tasks, "processing_date", "response_id")
-        return responses
-
-    return {feed: by_date(read_table(spark, data_dir, feed.responses_table)) for feed in feeds}
+    """The raw responses of several feeds."""
+    return {feed: read_responses(spark, data_dir, feed, by_date=by_date) for feed in feeds}
 
 
 def response_dates(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[date]:
