@@ -1,15 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import splittable
-from ledgerlake.runtime import checkpoint
-
-# A graph of at most this many edges has merge targets of a few megabytes, which are broadcast.
-MAX_BROADCAST_EDGES = 200_000
+from ledgerlake.runtime import as_stored_table, checkpoint
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -37,26 +32,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pseudo-random order, and merges into the node that a few such pointers lead to. That shrinks any
     graph by a constant share on average, so the number of passes is logarithmic even for long
     chains, and the total work is about that of the first few.
+
+    Each step is stored as a table, so Spark broadcasts it once its true size allows. A checkpoint
+    would hand its size estimate on, whose digits multiply with every pass until planning stalls.
     """
     edges = _simplified(edges)
-    labels = edges.toDF("node", "target").limit(0)
     merges = []
-    while n_edges := edges.count():
-        sized = partial(_broadcast_if, n_edges <= MAX_BROADCAST_EDGES)
+    while not edges.isEmpty():
         pointers = _pointers(edges, seed=len(merges))
-        targets = checkpoint(_followed(_followed(pointers, sized(pointers)), sized(pointers)))
-        edges = _contracted(edges, sized(targets))
-        merges.append((targets, sized))
+        merges.append(as_stored_table(_followed(_followed(pointers, pointers), pointers)))
+        edges = _contracted(edges, merges[-1])
 
-    for targets, sized in reversed(merges):
-        labels = _followed(targets, sized(labels))
+    labels = merges.pop() if merges else edges.toDF("node", "target")
+    for targets in reversed(merges):
+        labels = _followed(targets, labels)
     return labels.withColumnRenamed("target", "component")
 
 
-def _broadcast_if(is_small: bool, rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if is_small else rows
-
-
 def _followed(targets: DataFrame, onward: DataFrame) -> DataFrame:
     """Each node with its target's own target in ``onward``, or else with the one that it had."""
     joined = targets.join(onward.toDF("target", "next_target"), "target", "left")
@@ -65,7 +57,7 @@ def _followed(targets: DataFrame, onward: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return as_stored_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _pointers(edges: DataFrame, seed: int) -> DataFrame:
@@ -74,7 +66,8 @@ def _pointers(edges: DataFrame, seed: int) -> DataFrame:
 
     first_end = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return checkpoint(offers.groupBy("node").agg(F.min_by("offer", order("offer")).alias("target")))
+    first_offer = F.min_by("offer", order("offer")).alias("target")
+    return as_stored_table(offers.groupBy("node").agg(first_offer))
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def test_components_of_chains_stars_and_random_edges(spark):
     assert groups_of(rows_of(labels, "node", "component")) == groups_by_hand(edges)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(50_001,)]
+
+
 def test_nodes_without_a_shared_link_stand_alone(spark):
     memberships = [(1, "x"), (2, "x"), (2, "y"), (3, "y"), (4, "z"), (4, "w")]
     grouped = linked_groups(frame(spark, "n int, link string", memberships), "n", "link")

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import OPEN_END
-from ledgerlake.operators import components
 from ledgerlake.operators.directory import filter_watchlist
 from ledgerlake.operators.joins import salted_join, splittable
 from ledgerlake.operators.numbering import number_within_groups
@@ -89,7 +88,6 @@ def test_results_stay_the_same_when_nearly_every_key_is_hot(spark, odd_tables, m
     assert_matches_statement(all_queries()[name](spark, odd_tables).toArrow(), name, odd_tables)
 
 
-def test_groups_stay_the_same_when_no_graph_is_small(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(components, "MAX_BROADCAST_EDGES", 0)
+def test_groups_stay_the_same_when_nothing_is_broadcast(spark, odd_tables):
     name = "joint_filer_groups"
     assert_matches_statement(all_queries()[name](spark, odd_tables).toArrow(), name, odd_tables)
