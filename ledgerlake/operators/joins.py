@@ -9,6 +9,9 @@ from ledgerlake.runtime import as_stored_table
 
 ROWS_PER_PIECE = 2000
 
+# A sieve has at most this many rows of 64 bits, however many keys it is made from.
+SIEVE_WORDS = 2**20
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -22,6 +25,21 @@ def splittable(grouped: DataFrame) -> DataFrame:
     return grouped.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, by whether their integer ``key`` may be among ``keys``.
+
+    The second part surely has no partner, so only the first need take part in a join. That pays
+    when rows are wide and few are wanted. The keys are folded into a bitmap of bounded size; once
+    they span more values than it has bits, the first part just holds more rows without a partner.
+    """
+    word = F.pmod(F.shiftright(key, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    sieve = as_stored_table(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:

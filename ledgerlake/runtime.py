@@ -1,23 +1,31 @@
 """Working storage and concurrency for jobs that take more than one Spark action."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
 _folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_contexts_with_package = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +56,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not they have it.
+
+    A package that was itself imported from an archive came with the job and needs no shipping.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping_lock:
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        shipped = Location(spark, f"{new_folder(spark, package.name)}.zip")
+        shipped.write_bytes(content.getvalue())
+        context.addPyFile(shipped.uri())
+        _contexts_with_package.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
