@@ -1,7 +1,7 @@
 """Running array code on the Arrow batches of a DataFrame, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from ledgerlake.runtime import ship_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-_GROUP_OUTPUT_ROWS = 10_000
+_GROUPS_PER_BATCH = 256
 
 
 def whole_text(column: str = "text") -> Column:
@@ -60,7 +60,7 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Sequence[np.ndarray]], schema: str
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns | None], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the rows of each value of the integer ``key``; groups must be bounded.
 
@@ -68,15 +68,9 @@ def map_groups(
     """
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        results, n_rows = [], 0
-        for group in _groups(batches, key):
-            results.append(work(group))
-            n_rows += group.num_rows
-            if n_rows >= _GROUP_OUTPUT_ROWS:
-                yield [np.concatenate(column) for column in zip(*results)]
-                results, n_rows = [], 0
-        if results:
-            yield [np.concatenate(column) for column in zip(*results)]
+        results = filter(None, map(work, _groups(batches, key)))
+        while some := list(islice(results, _GROUPS_PER_BATCH)):
+            yield concatenated(some)
 
     # A group may be far more work than its bytes suggest, so partitions are not merged.
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -84,7 +78,12 @@ def map_groups(
     return map_batches(arranged, gathered, schema)
 
 
-def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+def concatenated(parts: Iterable[Columns]) -> list[pa.Array]:
+    """The columns of one or more parts, each laid end to end."""
+    return [pa.chunked_array(column).combine_chunks() for column in zip(*parts)]
+
+
+def bounded_slices(sizes: np.ndarray | Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items, each of which is under ``limit`` but for its last item."""
     firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
     return pairwise([*firsts.tolist(), len(sizes)])

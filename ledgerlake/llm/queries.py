@@ -1,11 +1,16 @@
 """The corpus operators with their production settings, each over a whole table of a folder."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.decontamination import flag_contamination
+from ledgerlake.llm.jaccard_join import near_duplicate_classes
 from ledgerlake.llm.language_id import fit_language_model, identify_languages
 from ledgerlake.llm.neighbours import nearest_neighbours
 from ledgerlake.llm.packing import cut_documents, place_pieces
+from ledgerlake.llm.passages import remove_repeated_passages
 from ledgerlake.llm.site_templates import extract_main_text
 from ledgerlake.llm.token_counts import count_tokens
 from ledgerlake.llm.token_records import TokenRecords
@@ -27,6 +32,8 @@ URL_RULES = (
     "allow com/fr/",
     "block com/de/",
 )
+# The result of ``url_verdicts`` in DuckDB's SQL.
+URL_VERDICTS_SQL = resources.files(__package__).joinpath("url_verdicts.sql").read_text("utf-8")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +48,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, queries, N_NEIGHBOURS)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one most clearly."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return flag_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds 512 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -49,6 +62,24 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one has, and those passages."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    n_removed = F.coalesce(F.length("document.text") - F.length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "document.doc_id",
+        "text",
+        n_removed.alias("n_removed_chars"),
+        F.size("passages").alias("n_passages"),
+        "passages",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 in runs of five words."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = RuleTrie(map(Rule.parse, URL_RULES))
