@@ -15,6 +15,7 @@ import numpy as np
 _EPSILON = 1e-9
 # One knapsack table prices a pattern for every length. The best few are tried before the next.
 _COLUMNS_PER_PRICING = 64
+_PATIENCE = 200
 # Demands are raised by up to this much, so that no two pivots tie and the simplex cannot cycle.
 _PERTURBATION = 1e-4
 
@@ -54,7 +55,11 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float)
 def relaxed_patterns(
     histogram: Mapping[int, int], capacity: int, tolerance: float
 ) -> list[Pattern]:
-    """Fractional numbers of patterns, proven to be within ``tolerance`` of the fewest sequences."""
+    """Fractional numbers of patterns that hold the pieces in about the fewest sequences.
+
+    Columns are generated until the result is proven to be within the share ``tolerance`` of the
+    optimum, or until a long series of pricings has saved less than that share.
+    """
     lengths = np.array(sorted(length for length, n in histogram.items() if n), np.int64)
     if not len(lengths):
         return []
@@ -64,12 +69,16 @@ def relaxed_patterns(
     demand = np.array([histogram[length] for length in lengths.tolist()]) + nudges
     program = _Simplex(lengths, demand, capacity)
     lower_bound = demand @ lengths / capacity
-    while program.usage.sum() > lower_bound * (1 + tolerance) + _EPSILON:
+    totals = [program.usage.sum()]
+    while totals[-1] > lower_bound * (1 + tolerance) + _EPSILON:
         best_value, columns = _price_columns(lengths, program.prices, capacity)
         # Prices scaled down until no pattern is worth more than a sequence bound the optimum.
         lower_bound = max(lower_bound, program.prices @ demand / best_value)
         if not sum(program.enter(column) for column in columns):
             break
+        totals.append(program.usage.sum())
+        if len(totals) > _PATIENCE and totals[-_PATIENCE] < totals[-1] * (1 + tolerance):
+            break
     return [
         Pattern(dict(zip(lengths[column > 0].tolist(), column[column > 0].tolist())), used)
         for column, used in zip(program.basis, program.usage.tolist())

@@ -21,7 +21,7 @@ from ledgerlake.operators.numbering import number_rows
 from ledgerlake.runtime import as_stored_table
 
 CAPACITY = 1024
-# The share by which the linear program may exceed the fewest sequences possible.
+# The share of the sequences that is not worth any more work on the linear program.
 TOLERANCE = 0.001
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "base")
