@@ -2,6 +2,9 @@
 
 Seeds anchor each document in earlier ones. The anchors to one source are chained, just that part of
 the source is fetched, and an alignment along the chain decides what is a passage.
+
+Anchors lead to a seed's first occurrence, and so astray if each part of a passage came earlier on
+its own. Anchored stretches that no alignment explains are therefore looked up once more, whole.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.alignment import Aligner, Alignment
+from ledgerlake.llm.alignment import Aligner
 from ledgerlake.llm.batches import (
     Columns,
     as_binaries,
@@ -24,12 +27,13 @@ from ledgerlake.llm.batches import (
     long_column,
     map_batches,
     map_texts,
+    offsets_of,
     whole_text,
 )
 from ledgerlake.llm.chaining import Match, best_chains, merge_seeds
 from ledgerlake.llm.seeds import SEED_SCHEMA, anchor_seeds, minimizers, seed_columns
-from ledgerlake.llm.words import WORDS_BATCH_BYTES, split_words, word_windows
-from ledgerlake.operators.joins import sift
+from ledgerlake.llm.words import WORDS_BATCH_BYTES, mixed, split_words, word_windows
+from ledgerlake.operators.joins import sift, splittable
 from ledgerlake.runtime import as_stored_table
 
 _WORD = np.dtype("<u4")
@@ -37,6 +41,10 @@ _CHAIN_SCHEMA = (
     "doc_id long, source_id long, excerpt_start int, excerpt_words int, "
     "n_matched int, matches array<array<int>>"
 )
+_ALIGNED_SCHEMA = (
+    "doc_id long, text_hash long, spans array<struct<start int, end int, n_edits int, "
+    "source_id long>>, unexplained array<struct<start int, run long>>"
+)
 _PASSAGES = "array<struct<start long, end long, n_words long, n_edits long, source_id long>>"
 
 
@@ -77,22 +85,33 @@ def remove_repeated_passages(
 
     ``document`` is the whole row as it came. ``text`` lacks the ``passages``, which may overlap,
     and the white space after each. Words lie between white space and are compared ignoring case.
+    No run of ``min_words`` words is left standing in two documents.
 
     A passage stays in the document with the least id, so repeats within one document stay too, and
     so do rows repeated under one id. Null and short texts and rows with a null id are unchanged.
     An empty table gives an empty one.
     """
-    rows = documents.select(long_column("doc_id"), F.struct("*").alias("document"))
     texts = documents.select(long_column("doc_id"), "text").where(F.col("doc_id").isNotNull())
     chains = as_stored_table(_chains(anchor_seeds(_seeds(texts, rules)), rules))
-
-    suspects, clean = sift(rows, chains, "doc_id")
-    cut = suspects.join(_with_excerpts(chains, texts), "doc_id", "left").select(
-        "document", _cut_passages(whole_text("document.text"), F.col("chains"), rules).alias("cut")
+    aligned = as_stored_table(_aligned(chains, texts, rules))
+    spans = aligned.select("doc_id", "text_hash", F.inline("spans"))
+    spans = as_stored_table(
+        spans.unionByName(_repeated_runs(aligned, rules))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "end", "n_edits", "source_id")).alias("spans"))
     )
+
+    rows = documents.select(long_column("doc_id"), F.struct("*").alias("document"))
+    suspects, clean = sift(rows, spans, "doc_id")
+    cut = _cut_passages(whole_text("document.text"), F.sort_array("spans")).alias("cut")
     text = F.coalesce("cut.text", "document.text").alias("text")
-    unchanged = clean.select("document", "document.text", F.array().cast(_PASSAGES))
-    return cut.select("document", text, "cut.passages").union(unchanged)
+    return (
+        suspects.withColumn("text_hash", F.xxhash64("document.text"))
+        .join(spans, ["doc_id", "text_hash"], "left")
+        .select("document", cut)
+        .select("document", text, "cut.passages")
+        .union(clean.select("document", "document.text", F.array().cast(_PASSAGES)))
+    )
 
 
 def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -146,80 +165,137 @@ def _document_chains(anchors: np.ndarray, rules: PassageRules) -> Iterator[tuple
                 yield source_id, origin, n_words, sum(match.length for match in chain), shifted
 
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(doc_id, chains)``, the longest first, each with the source's words around it."""
+def _aligned(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each text's aligned spans of words, and the anchored runs that those do not cover."""
 
     def hash_words(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"].to_pylist())
-        return [batch["source_id"], as_binaries(words.hashes.astype(_WORD), words.offsets)]
+        return [*batch.columns[:2], as_binaries(words.hashes.astype(_WORD), words.offsets)]
+
+    def words_of(role: str) -> DataFrame:
+        wanted, _ = sift(texts.toDF(role, "text"), chains, role)
+        wanted = wanted.select(role, F.xxhash64("text").alias("text_hash"), whole_text())
+        schema = f"{role} long, text_hash long, words binary"
+        return map_texts(wanted, hash_words, schema, WORDS_BATCH_BYTES)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            found = (
+                _align_document(np.frombuffer(words.as_py(), _WORD), own.as_py(), rules)
+                for words, own in zip(batch["words"], batch["chains"])
+            )
+            yield [batch["doc_id"], batch["text_hash"], *map(list, zip(*found))]
 
-    sources, _ = sift(texts.toDF("source_id", "text"), chains, "source_id")
-    sources = sources.select("source_id", whole_text())
-    words = map_texts(sources, hash_words, "source_id long, words binary", WORDS_BATCH_BYTES)
     first_byte = F.col("excerpt_start") * _WORD.itemsize + 1
     excerpt = F.substring("words", first_byte, F.col("excerpt_words") * _WORD.itemsize)
     chain = F.struct("n_matched", "source_id", "matches", excerpt.alias("excerpt")).alias("chain")
-    fetched = chains.join(words, "source_id").select("doc_id", chain).repartition("doc_id")
-    longest_first = F.sort_array(F.collect_list("chain"), asc=False)
-    return fetched.groupBy("doc_id").agg(longest_first.alias("chains"))
+    by_document = (
+        chains.join(words_of("source_id"), "source_id")
+        .select("doc_id", chain)
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("chain"), asc=False).alias("chains"))
+    )
+    return map_batches(words_of("doc_id").join(by_document, "doc_id"), align, _ALIGNED_SCHEMA)
+
+
+def _align_document(
+    words: np.ndarray, chains: list[dict], rules: PassageRules
+) -> tuple[list[tuple], list[tuple]]:
+    """Align the longest chains first, and keep the long alignments that cover new words."""
+    text, spans = words.tolist(), []
+    is_anchored, is_covered = np.zeros((2, len(text)), bool)
+    aligner = Aligner(rules.max_error, rules.max_burst, reach=rules.min_words)
+    for chain in chains:
+        source = np.frombuffer(chain["excerpt"], _WORD).tolist()
+        # Equal hashes of seeds do not prove equal words.
+        matches = [
+            match
+            for match in map(Match._make, chain["matches"])
+            if match.end <= len(text)
+            and text[match.start : match.end] == source[match.source_start : match.source_end]
+        ]
+        if not matches:
+            continue
+        for start, _, length in matches:
+            is_anchored[max(0, start - rules.seed_words) : start + length + rules.seed_words] = True
+        in_reach = slice(max(0, matches[0].start - aligner.reach), matches[-1].end + aligner.reach)
+        if is_covered[in_reach].all():
+            continue
+        for start, end, n_edits in aligner.along(matches, text, source):
+            if end - start >= rules.min_words and not is_covered[start:end].all():
+                is_covered[start:end] = True
+                spans.append((start, end, n_edits, chain["source_id"]))
+    return spans, _unexplained_runs(words, is_anchored, is_covered, rules.min_words)
+
+
+def _unexplained_runs(
+    words: np.ndarray, is_anchored: np.ndarray, is_covered: np.ndarray, width: int
+) -> list[tuple[int, int]]:
+    """The start and hash of every ``width`` words that are all near anchors but not all covered."""
+
+    def holds_throughout(mask: np.ndarray) -> np.ndarray:
+        totals = offsets_of(mask)
+        return totals[width:] - totals[:-width] == width
+
+    starts = np.flatnonzero(holds_throughout(is_anchored) & ~holds_throughout(is_covered))
+    if not len(starts):
+        return []
+    runs = word_windows(mixed(words.astype(np.uint64)), np.array([0, len(words)]), width).hashes
+    return list(zip(starts.tolist(), runs[starts].view(np.int64).tolist()))
+
+
+def _repeated_runs(aligned: DataFrame, rules: PassageRules) -> DataFrame:
+    """The unexplained runs that a smaller id has too, as spans without edits."""
+    runs = aligned.select("doc_id", "text_hash", F.inline("unexplained"))
+    owners = runs.groupBy("run").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    )
+    return (
+        runs.join(splittable(owners.where("source_id < last")), "run")
+        .where("source_id < doc_id")
+        .withColumns({"end": F.col("start") + rules.min_words, "n_edits": F.lit(0)})
+        .drop("run", "last")
+    )
 
 
-def _cut_passages(text: Column, chains: Column, rules: PassageRules) -> Column:
+def _cut_passages(text: Column, spans: Column) -> Column:
     """A text's passages, and what remains of it; that is null if it has none."""
     passage_lists = pa.list_(pa.struct(dict.fromkeys(Passage._fields, pa.int64())))
 
     @F.arrow_udf(f"text string, passages {_PASSAGES}")
-    def cut(texts: pa.Array, chain_lists: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         parts = []
         for start, end in bounded_slices(pc.binary_length(texts).to_numpy(), WORDS_BATCH_BYTES):
             strings = texts[start:end].to_pylist()
-            found = list(_passages(strings, chain_lists[start:end].to_pylist(), rules))
+            found = list(_passages(strings, span_lists[start:end].to_pylist()))
             rests = [_without(string, own) if own else None for string, own in zip(strings, found)]
             columns = [pa.array(rests, pa.string()), pa.array(found, passage_lists)]
             parts.append(pa.StructArray.from_arrays(columns, ["text", "passages"]))
         return pa.concat_arrays(parts)
 
-    return cut(text, chains)
+    return cut(text, spans)
 
 
-def _passages(
-    texts: list[str], chain_lists: list[list[dict] | None], rules: PassageRules
-) -> Iterator[list[Passage]]:
+def _passages(texts: list[str], span_lists: list[list[dict] | None]) -> Iterator[list[Passage]]:
     words = split_words(texts)
-    for origin, span, chains in zip(words.origins, pairwise(words.offsets), chain_lists):
-        own = slice(*span)
-        starts, ends = words.starts[own] - origin, words.ends[own] - origin
-        yield sorted(
+    for origin, own, spans in zip(words.origins, pairwise(words.offsets), span_lists):
+        starts, ends = words.starts[slice(*own)] - origin, words.ends[slice(*own)] - origin
+        yield [
             Passage(starts[start], ends[end - 1], end - start, n_edits, source_id)
-            for source_id, (start, end, n_edits) in _aligned(words.hashes[own], chains or [], rules)
-        )
+            for start, end, n_edits, source_id in _joined_runs(spans or [])
+        ]
 
 
-def _aligned(
-    hashes: np.ndarray, chains: list[dict], rules: PassageRules
-) -> Iterator[tuple[int, Alignment]]:
-    """The long alignments, each with its source, that cover words which none before it did."""
-    text, is_covered = hashes.astype(_WORD).tolist(), np.zeros(len(hashes), bool)
-    aligner = Aligner(rules.max_error, rules.max_burst, reach=rules.min_words)
-    for chain in chains:
-        source = np.frombuffer(chain["excerpt"], _WORD).tolist()
-        # Equal hashes of seeds do not prove equal words.
-        matches = [
-            match
-            for match in map(Match._make, chain["matches"])
-            if match.end <= len(text)
-            and text[match.start : match.end] == source[match.source_start : match.source_end]
-        ]
-        if not matches:
-            continue
-        in_reach = slice(max(0, matches[0].start - aligner.reach), matches[-1].end + aligner.reach)
-        if is_covered[in_reach].all():
-            continue
-        for alignment in aligner.along(matches, text, source):
-            covered = is_covered[alignment.start : alignment.end]
-            if len(covered) >= rules.min_words and not covered.all():
-                covered[:] = True
-                yield chain["source_id"], alignment
+def _joined_runs(spans: list[dict]) -> list[list[int]]:
+    """Sorted spans, with each unedited one that goes a word further in its source joined on."""
+    joined = []
+    for start, end, n_edits, source_id in map(dict.values, spans):
+        if joined and not n_edits and joined[-1][1:] == [end - 1, 0, source_id]:
+            joined[-1][1] = end
+        else:
+            joined.append([start, end, n_edits, source_id])
+    return joined
 
 
 def _without(text: str, passages: list[Passage]) -> str:
