@@ -145,6 +145,11 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
+def as_row_keys(matrix: np.ndarray) -> np.ndarray:
+    """Each row of a matrix as a single value, equal just where the rows have the same bytes."""
+    return np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+
+
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     open_group, open_key = None, None
     for batch in batches:

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import as_matrix, long_column
-from ledgerlake.llm.vantage_trees import Vectors, search_shard
+from ledgerlake.llm.batches import as_matrix, as_row_keys, long_column
+from ledgerlake.llm.vantage_trees import Vectors, safe_relaxation, search_shard
 from ledgerlake.runtime import ship_package
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -20,10 +20,12 @@ class TreeSearch:
     """How to search. A task holds one shard and one block of queries.
 
     With a ``relaxation`` of 1 the result is exact. A larger one skips more of each tree, and a
-    neighbour found is then at most that many times as far as the true one of its rank.
+    neighbour found is then at most that many times as far as the true one of its rank. Each task tries
+    the factor on some of its queries, and lowers it if it finds under ``min_recall`` of theirs.
     """
 
     relaxation: float = 1.5
+    min_recall: float = 0.96
     leaf_size: int = 128
     shard_rows: int = 16_384
     block_rows: int = 8_192
@@ -50,12 +52,12 @@ def nearest_neighbours(
     n_shards = max(1, math.ceil(vectors.count() / search.shard_rows))
     n_blocks = max(1, math.ceil(queries.count() / search.block_rows))
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
+    def search_cell(shard_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
+        if not shard_rows.num_rows or not block_rows.num_rows:
             return _FOUND.empty_table()
-        ranking = search_shard(
-            _distinct(shard), _distinct(block), k, search.relaxation, search.leaf_size
-        )
+        shard, block, leaf_size = _distinct(shard_rows), _distinct(block_rows), search.leaf_size
+        factor = safe_relaxation(shard, block, k, search.relaxation, leaf_size, search.min_recall)
+        ranking = search_shard(shard, block, k, factor, leaf_size)
         return pa.table(list(ranking.found()), schema=_FOUND)
 
     ship_package(vectors.sparkSession)
@@ -98,5 +100,5 @@ def _distinct(rows: pa.Table) -> Vectors:
     ids = rows["vec_id"].to_numpy()
     values = as_matrix(rows["embedding"].combine_chunks(), rows["dimension"][0].as_py())
     values = values.astype(np.float64)
-    _, firsts = np.unique(np.column_stack([ids, values.view(np.int64)]), axis=0, return_index=True)
-    return Vectors(ids, values).take(firsts)
+    keys = as_row_keys(np.column_stack([ids, values.view(np.int64)]))
+    return Vectors(ids, values).take(np.unique(keys, return_index=True)[1])

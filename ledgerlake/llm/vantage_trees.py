@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ledgerlake.llm.batches import owners_of
+from ledgerlake.llm.batches import as_row_keys, owners_of
 
 _BAND_RATIO = 1.25
+_N_PROBES = 128
 # Allowances for floating-point error: in distances on the sphere, and in relative products.
 _DISTANCE_SLACK = 1e-6
 _PRODUCT_SLACK = 1e-12
@@ -100,6 +101,25 @@ def search_shard(
     return ranking
 
 
+def safe_relaxation(
+    shard: Vectors, queries: Vectors, k: int, relaxation: float, leaf_size: int, min_recall: float
+) -> float:
+    """``relaxation``, or a factor nearer to 1 if some queries miss too much against brute force.
+
+    Relaxing costs most where a query's neighbours are far from it but close to each other.
+    """
+    probes = queries.take(np.random.default_rng(0).permutation(len(queries.ids))[:_N_PROBES])
+
+    def pairs(factor: float, leaf: int) -> set[tuple]:
+        return set(zip(*search_shard(shard, probes, k, factor, leaf).found()))
+
+    exact = pairs(1, len(shard.ids))
+    for factor in (1 + (relaxation - 1) / 4**step for step in range(3)):
+        if factor == 1 or len(pairs(factor, leaf_size) & exact) >= min_recall * len(exact):
+            return factor
+    return 1
+
+
 class _BandSearch:
     def __init__(self, band: Vectors, ranking: Ranking, relaxation: float, leaf_size: int) -> None:
         self._band, self._ranking = band, ranking
@@ -163,6 +183,6 @@ def _chord(cosines: np.ndarray) -> np.ndarray:
 
 def _without_hopeless_copies(shard: Vectors, k: int) -> Vectors:
     """Of equal vectors, only the ``k + 1`` least ids can rank: one may be the query's own."""
-    _, groups, sizes = np.unique(shard.values, axis=0, return_inverse=True, return_counts=True)
+    _, groups, sizes = np.unique(as_row_keys(shard.values), return_inverse=True, return_counts=True)
     _, ranks = owners_of(sizes)
-    return shard.take(np.lexsort((shard.ids, groups.ravel()))[ranks <= k])
+    return shard.take(np.lexsort((shard.ids, groups))[ranks <= k])
