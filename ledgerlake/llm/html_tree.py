@@ -161,7 +161,7 @@ class _TreeBuilder:
         self._open = [_Element("", seed)]
         self._depths = defaultdict(list)
         self._page = Page([], [])
-        self._run, self._run_is_all_links = [], True
+        self._run, self._has_link, self._has_prose = [], False, False
         self._n_articles = 0
 
     def add_text(self, text: str) -> None:
@@ -169,8 +169,10 @@ class _TreeBuilder:
         if element.is_furniture and not self._block().is_furniture:
             return
         self._run.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
-        if self._run_is_all_links and not element.is_link:
-            self._run_is_all_links = not any(map(str.isalnum, self._run[-1]))
+        if element.is_link:
+            self._has_link = True
+        elif not self._has_prose:
+            self._has_prose = any(map(str.isalnum, self._run[-1]))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -234,9 +236,10 @@ class _TreeBuilder:
         if text := " ".join("".join(self._run).split()):
             holder = self._block()
             holder.content.append(text)
-            flags = holder.is_furniture, self._run_is_all_links, holder.article, holder.is_in_main
+            is_all_links = self._has_link and not self._has_prose
+            flags = holder.is_furniture, is_all_links, holder.article, holder.is_in_main
             self._page.blocks.append(Block(text, *flags))
-        self._run, self._run_is_all_links = [], True
+        self._run, self._has_link, self._has_prose = [], False, False
 
     def _close_down_to(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth:

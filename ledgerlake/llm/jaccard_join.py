@@ -43,7 +43,8 @@ def near_duplicate_classes(
     A repeated row is a copy. Rows with a null id or without a word have no links and their own id
     as their class. An empty table gives an empty one.
     """
-    members = documents.select(long_column("doc_id"), _text_key())
+    key = F.when(F.col("doc_id").isNotNull(), _text_key()).alias("key")
+    members = documents.select(long_column("doc_id"), key)
     return members.join(_linked_texts(documents, paths, shingle_words), "key", "left").select(
         "doc_id",
         F.coalesce("first.doc_id", "doc_id").alias("class_id"),
