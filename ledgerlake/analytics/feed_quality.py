@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import filled, size_or_zero
 from ledgerlake.functions.dates import days_literal
 from ledgerlake.functions.identifiers import pad_cik
-from ledgerlake.functions.json_values import ANY_OBJECT, json_type
-from ledgerlake.operators.documents import accepted_documents, gate_documents, parse_documents
+from ledgerlake.functions.json_levels import json_members, json_type, once
+from ledgerlake.functions.json_values import ANY_OBJECT, tagged_json
+from ledgerlake.operators.documents import accepted_documents, gate_documents
 from ledgerlake.operators.facts import count_document_observations, fact_documents
 from ledgerlake.operators.filings import filing_documents
 from ledgerlake.operators.frames import union_all
@@ -22,27 +24,21 @@ INNER_PATHS = {FILINGS: ("filings", "recent"), FACTS: ("facts",), PRICES: ("Meta
 
 REQUEST = ("source", "processing_date", "request_key")
 
-_MEMBERS = "map<string, variant>"
-
 
 def json_keys(responses: DataFrame, inner_path: Sequence[str]) -> DataFrame:
-    """One row per response and member of its top level or inner object, with its JSON type."""
+    """One row per response and distinct member of its top level or inner object, with its type."""
 
     def level(path: str, members: Column) -> Column:
-        return F.struct(F.lit(path).alias("path"), members.alias("members"))
+        types = F.map_entries(F.transform_values(members, lambda _, value: json_type(value)))
+        return F.struct(F.lit(path).alias("path"), F.array_distinct(types).alias("types"))
 
-    first, *rest = inner_path
-    inner = F.try_variant_get(
-        F.try_element_at("document", F.lit(first)),
-        "$" + "".join(f'["{name}"]' for name in rest),
-        _MEMBERS,
-    )
-    levels = F.array(level("$", F.col("document")), level(".".join(["$", *inner_path]), inner))
-    return (
-        parse_documents(responses, _MEMBERS)
-        .select("processing_date", F.inline(levels))
-        .select("processing_date", "path", F.explode("members").alias("member", "value"))
-        .select("processing_date", "path", "member", json_type("value").alias("json_type"))
+    def levels(top: Column) -> Column:
+        inner = reduce(lambda members, name: once(members[name], json_members), inner_path, top)
+        return F.array(level("$", top), level(".".join(["$", *inner_path]), inner))
+
+    top = once(tagged_json("body").document, json_members)
+    return responses.select("processing_date", F.inline(once(top, levels))).select(
+        "processing_date", "path", F.inline("types").alias("member", "json_type")
     )
 
 

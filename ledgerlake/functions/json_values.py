@@ -1,21 +1,24 @@
-"""Strict but forgiving JSON: malformed text is refused, a mistyped value spoils no other."""
+"""Strict but forgiving JSON: malformed text is refused, a mistyped value spoils no other.
+
+Size is no limit. As RFC 8259 allows, text counts as malformed if it nests about 1,000 levels deep
+or has a member name of over 50,000 characters.
+"""
+
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from ledgerlake.functions.columns import ColumnOrName
+from ledgerlake.functions.columns import ColumnOrName, column
+from ledgerlake.functions.json_levels import STANDARD_JSON, once, read_tagged, tag_scalars
 from ledgerlake.functions.numbers import AMOUNT
 
 ANY_OBJECT = "struct<>"
 ANY_ARRAY = "array<string>"
-# Spark's variants hold 128 MiB, which is enough for any text of up to this size.
-LARGE_TEXT_BYTES = 32 * 1024**2
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+# The name of the members that are added to a text. It is random, so that no text can forge them.
+_OWN_MEMBER = f"m{uuid.uuid4().hex}"
 
 # A JSON number that has an exponent or more digits than a decimal holds.
 _LONG_NUMBER = (
@@ -32,30 +35,22 @@ def parsed_json(text: ColumnOrName, schema: str) -> Column:
 
     The result is meant for ``inline``: Spark pushes no filter through a generator, so the text is
     parsed once however often the outcome is used. Text that fits the schema takes the streaming
-    parser, which skips undeclared members. Only the rest is parsed again as a variant, which is
-    slower but keeps the siblings of a mistyped value. Both parsers ignore whatever follows the
-    first value, so the text is put in an envelope whose end they have to reach.
-
-    An object that fits neither the schema nor a variant fails the job, or all of it would be lost.
+    parser, which skips undeclared members. Only the rest is parsed again level by level, which is
+    slower but keeps the siblings of a mistyped value.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope_schema = f"struct<values: array<{schema}>, closed: boolean, misfit: string>"
-    streamed = F.from_json(envelope, envelope_schema, _STANDARD_JSON)
-    salvaged = F.try_variant_get(F.try_parse_json(envelope), "$", envelope_schema)
-    refusal = F.when(
-        (F.octet_length(text) > LARGE_TEXT_BYTES) & F.json_object_keys(text).isNotNull(),
-        F.raise_error("A document with a mistyped member is too large to be read around it."),
-    )
 
-    def best_effort(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull(), parsed).otherwise(F.coalesce(salvaged, refusal))
+    def salvaged(parsed: Column) -> Column:
+        return _outcome(parsed.is_json, read_tagged(parsed.document, DataType.fromDDL(schema)))
 
-    def unwrap(parsed: Column) -> Column:
-        is_json = F.coalesce(parsed["closed"] & (F.size(parsed["values"]) == 1), F.lit(False))
-        document = F.when(is_json, F.get(parsed["values"], 0))
-        return F.struct(is_json.alias("is_json"), document.alias("document"))
+    def best_effort(streamed: Column) -> Column:
+        return F.when(streamed.is_json, streamed).otherwise(once(tagged_json(text), salvaged))
+
+    return F.transform(F.array(_parsed_whole(column(text), schema)), best_effort)
 
-    return F.transform(F.transform(F.array(streamed), best_effort), unwrap)
+
+def tagged_json(text: ColumnOrName) -> Column:
+    """``struct<is_json, document>``, with the document as a tagged value of ``json_levels``."""
+    return _parsed_whole(tag_scalars(text), "string")
 
 
 def json_integer(value: ColumnOrName, data_type: str = "bigint") -> Column:
@@ -67,31 +62,42 @@ def protect_long_numbers(text: ColumnOrName, member: str) -> Column:
     """Rewrite JSON text so that ``json_amount`` gets every digit of the members called ``member``.
 
     Spark reads a number with an exponent or over 38 digits through a double. Such numbers are
-    wrapped as text, in a form that cannot be taken for a number that came quoted.
+    wrapped as text, in a form that cannot be taken for anything that came in the text.
     """
     pattern = rf'"{member}"\s*+:\s*+({_LONG_NUMBER})'
-    return F.regexp_replace(text, pattern, f'"{member}":{{"_digits":"$1"}}')
+    return F.regexp_replace(text, pattern, f'"{member}":{{"{_OWN_MEMBER}":"$1"}}')
 
 
 def json_amount(value: ColumnOrName) -> Column:
     """A variant as an amount, half up at nine decimals; null unless it is a number that fits."""
     return F.coalesce(
         F.to_json(value).try_cast(AMOUNT),
-        F.try_variant_get(value, "$._digits", "string").try_cast(AMOUNT),
+        F.try_variant_get(value, f"$.{_OWN_MEMBER}", "string").try_cast(AMOUNT),
     )
 
 
-def json_type(value: ColumnOrName) -> Column:
-    """The JSON type of a variant: object, array, string, number, boolean or null.
+def _parsed_whole(text: Column, schema: str) -> Column:
+    """``is_json`` here is true only if the text is one value that fits ``schema`` throughout.
 
-    Containers are recognised by a shallow cast, as their full schema would be costly to derive.
+    Spark ignores whatever follows the first value, so the text is put in an array between two
+    member names that it cannot know. They end up as the only members of one object just if the text
+    closes exactly the containers that it opens.
     """
-    scalar_type = F.schema_of_variant(value)
-    return (
-        F.when(F.try_variant_get(value, "$", ANY_OBJECT).isNotNull(), "object")
-        .when(F.try_variant_get(value, "$", f"array<{ANY_OBJECT}>").isNotNull(), "array")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .when(scalar_type == "VOID", "null")
-        .otherwise("number")
+    opening, closing = f'{{"envelope":{{"{_OWN_MEMBER}":[', f'],"{_OWN_MEMBER}":[]}}}}'
+    streamed = F.from_json(
+        F.concat(F.lit(opening), text, F.lit(closing)),
+        f"struct<envelope: map<string, array<{schema}>>, misfit: string>",
+        {**STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
+
+    def unwrap(parsed: Column) -> Column:
+        values = F.get(F.map_values(parsed.envelope), 0)
+        is_intact = F.map_keys(parsed.envelope) == F.lit([_OWN_MEMBER] * 2)
+        is_single = F.when(parsed.misfit.isNull(), is_intact & (F.size(values) == 1))
+        return _outcome(is_single.eqNullSafe(True), F.when(is_single, F.get(values, 0)))
+
+    return once(streamed, unwrap)
+
+
+def _outcome(is_json: Column, document: Column) -> Column:
+    return F.struct(is_json.alias("is_json"), document.alias("document"))

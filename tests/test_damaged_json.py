@@ -10,14 +10,16 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from ledgerlake.functions import json_values
+from ledgerlake.analytics.feed_quality import json_keys
 from ledgerlake.operators.documents import INVALID_JSON, INVALID_STRUCTURE, gate_documents
 from ledgerlake.operators.facts import flatten_facts
+from ledgerlake.operators.filings import flatten_filings
+from ledgerlake.operators.prices import flatten_prices
 from ledgerlake.sources.feeds import FACTS
 from tests.comparing import rows_of
-from tests.rows import responses
+from tests.rows import fact_body, responses
 
 DOCUMENT = (
     '{"cik": 7, "facts": {"dei": {"A": [1, {}]}, "us-gaap": {'
@@ -101,10 +103,52 @@ def test_damage_in_one_place_costs_no_other_number(spark, bodies):
     assert (found - expected, expected - found) == ({}, {})
 
 
-def test_a_large_document_that_cannot_be_read_is_not_dropped_in_silence(spark, monkeypatch):
-    monkeypatch.setattr(json_values, "LARGE_TEXT_BYTES", 10)
-    assert flatten_facts(responses(spark, DOCUMENT, DOCUMENT[:-1])).count() == 4
-    # A variant refuses a repeated member just as it refuses too many bytes.
-    unreadable = '{"cik": 7, "cik": 7, "facts": {"us-gaap": {"Assets": 1}}}'
-    with pytest.raises(SparkRuntimeException, match="too large"):
-        flatten_facts(responses(spark, unreadable)).count()
+def test_a_repeated_member_beside_a_mistyped_container_costs_no_row(spark):
+    facts = DOCUMENT.replace('"us-gaap": {', '"x": 1, "x": 1, "us-gaap": {"Odd": 1, ')
+    assert flatten_facts(responses(spark, facts)).count() == 4
+    bars = '{"2026-01-02": [], "2026-01-05": {"4. close": "2", "4. close": "3"}}'
+    prices = f'{{"Meta Data": {{}}, "Time Series (Daily)": {bars}}}'
+    assert rows_of(flatten_prices(responses(spark, prices)), "close_price") == [(None,), (3.0,)]
+    recent = '{"form": ["s1", "{}", {"n": [1.50, "s"]}], "reportDate": 7, "isXBRL": [1, "1"]}'
+    filings = f'{{"cik": "7", "cik": "7", "filings": {{"recent": {recent}}}}}'
+    assert rows_of(flatten_filings(responses(spark, filings)), "position", "form", "is_xbrl") == [
+        (0, "s1", 1),
+        (1, "{}", None),
+        (2, '{"n":[1.50,"s"]}', None),
+    ]
+
+
+def test_a_document_larger_than_any_variant_is_read_around_a_mistyped_member(spark):
+    before, after = DOCUMENT.split('"us-gaap": {')
+    padding = F.repeat(F.lit(f'"{"x" * 1000}",'), F.col("response_id").cast("int") + 140_000)
+    body = F.concat(F.lit(f'{before}"pad": ['), padding, F.lit(f'0], "us-gaap": {{"A": 1,{after}'))
+    assert flatten_facts(responses(spark, "").withColumn("body", body)).count() == 4
+
+
+@pytest.mark.parametrize("rest", ['],"x":[1', ',{"facts":{}}', "]}}", ']},"envelope":{"a":[{}'])
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark, rest):
+    gated = gate_documents(responses(spark, '{"facts":{}}' + rest), FACTS)
+    assert rows_of(gated, "reason_error") == [(INVALID_JSON,)]
+
+
+def test_numbers_of_any_length_are_well_formed_and_objects_are_no_amounts(spark):
+    body = fact_body("9" * 1200, "1." + "0" * 1200, '{"_digits": "77"}', "5", cik="8" * 1200)
+    assert rows_of(gate_documents(responses(spark, body), FACTS), "reason_error") == [(None,)]
+    flat = rows_of(flatten_facts(responses(spark, body)), "cik", "val")
+    assert flat == [(None, None), (None, None), (None, 1), (None, 5)]
+
+
+def test_nesting_beyond_the_limit_makes_a_dead_letter_and_no_failure(spark):
+    bodies = responses(spark, *(fact_body("[" * n + "]" * n, "5") for n in (900, 100_000)))
+    assert rows_of(gate_documents(bodies, FACTS), "reason_error") == [(None,), (INVALID_JSON,)]
+    assert rows_of(flatten_facts(bodies), "response_id", "val") == [(0, None), (0, 5)]
+
+
+def test_members_are_listed_once_whatever_is_repeated_within_them(spark):
+    body = '{"a": 1, "a": 2, "facts": {"dei": {"B": {"x": 1, "x": 2}}, "c": "{}"}}'
+    assert rows_of(json_keys(responses(spark, body), ["facts"]).drop("processing_date")) == [
+        ("$", "a", "number"),
+        ("$", "facts", "object"),
+        ("$.facts", "c", "string"),
+        ("$.facts", "dei", "object"),
+    ]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import dates, identifiers, json_values, numbers
+from ledgerlake.functions.json_levels import json_type
 from ledgerlake.functions.statistics import least_squares
 from tests.rows import frame
 
@@ -106,7 +107,7 @@ def test_json_integers_are_neither_quoted_nor_fractional(spark):
 
 def test_json_type_names_every_kind_of_value(spark):
     kinds = {"{}": "object", "[1]": "array", '"{}"': "string", "1e3": "number", "true": "boolean"}
-    assert_maps(spark, json_values.json_type(F.parse_json("x")), kinds | {"null": "null"})
+    assert_maps(spark, json_type(json_values.tagged_json("x").document), kinds | {"null": "null"})
 
 
 def test_a_line_needs_variation(spark):

@@ -55,7 +55,9 @@ def test_refining_parses_once_and_shuffles_nothing(spark, explain, sample_tables
     responses = read_table(spark, sample_tables, feed.responses_table)
     plan = explain(route_rows(FLATTEN[feed](responses), feed))
     assert "Exchange" not in plan
-    assert plan.count("from_json(") == 1
+    # Once under the schema, and once as text for the bodies that do not fit it.
+    assert plan.count("from_json(StructField(envelope") == 2
+    assert plan.count("from_json(StructField(envelope,MapType(StringType,ArrayType(StructType") == 1
 
 
 def test_concept_filters_and_projections_reach_the_scan(spark, explain, sample_tables):
