@@ -1,10 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import splittable
-from ledgerlake.runtime import as_stored_table, checkpoint
+from ledgerlake.runtime import as_stored_table, checkpoint, stored_result
+
+_ORDERED_PASSES = 3
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -28,18 +32,23 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an edge ``(a, b)`` ties to another node.
 
-    In each pass, every node points to whichever of itself and its neighbours comes first in a
-    pseudo-random order, and merges into the node that a few such pointers lead to. That shrinks any
-    graph by a constant share on average, so the number of passes is logarithmic even for long
-    chains, and the total work is about that of the first few.
+    In each pass, every node points to whichever of itself and its neighbours comes first in some
+    order, and merges into the node that a few such pointers lead to. The first passes go by the
+    nodes' own order, which at once contracts a group that is tied to its least node. Later ones go
+    by a pseudo-random order. That shrinks any graph by a constant share on average, so the number
+    of passes is logarithmic even for long chains, and the total work is that of the first few.
 
     Each step is stored as a table, so Spark broadcasts it once its true size allows. A checkpoint
     would hand its size estimate on, whose digits multiply with every pass until planning stalls.
     """
+    return stored_result(edges.sparkSession, partial(_contract_fully, edges))
+
+
+def _contract_fully(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     merges = []
     while not edges.isEmpty():
-        pointers = _pointers(edges, seed=len(merges))
+        pointers = _pointers(edges, n_passes_done=len(merges))
         merges.append(as_stored_table(_followed(_followed(pointers, pointers), pointers)))
         edges = _contracted(edges, merges[-1])
 
@@ -60,9 +69,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return as_stored_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _pointers(edges: DataFrame, seed: int) -> DataFrame:
+def _pointers(edges: DataFrame, n_passes_done: int) -> DataFrame:
     def order(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        if n_passes_done < _ORDERED_PASSES:
+            return F.col(node)
+        return F.xxhash64(F.lit(n_passes_done), node)
 
     first_end = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))

@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -20,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The part of the shared folder that holds nothing of use once its session has ended.
+WORKING_FOLDER = "working"
 
 T = TypeVar("T")
 
 _folder_lock = threading.Lock()
 _shipping_lock = threading.Lock()
 _contexts_with_package = weakref.WeakSet()
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,7 +73,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        shipped = Location(spark, f"{new_folder(spark, package.name)}.zip")
+        shipped = Location(spark, new_folder(spark, f"{WORKING_FOLDER}/{package.name}") + ".zip")
         shipped.write_bytes(content.getvalue())
         context.addPyFile(shipped.uri())
         _contexts_with_package.add(context)
@@ -85,11 +89,30 @@ def as_stored_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     Spark then knows their true size, so it broadcasts them in a join if they are under its
-    threshold and shuffles them if they are not.
+    threshold and shuffles them if they are not. The table lasts until the innermost enclosing
+    ``working_tables`` block ends.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, _new_table_path(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``as_stored_table`` makes during the block once it ends."""
+    made_here = []
+    token = _working_tables.set(made_here)
+    try:
+        yield
+    finally:
+        _working_tables.reset(token)
+        for path in made_here:
+            Location(spark, path).remove()
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as a stored table, with the working tables behind it removed."""
+    path = _new_table_path(spark)
+    with working_tables(spark):
+        return _stored_at(compute(), path)
 
 
 @contextmanager
@@ -108,5 +131,19 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T
     All steps run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    path = new_folder(spark, f"{WORKING_FOLDER}/table")
+    _working_tables.get([]).append(path)
+    return path
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,12 +1,14 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
-    """A path on the file system that its scheme names. Nothing here deletes files."""
+    """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -68,6 +70,18 @@ class Location:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
+    def remove(self) -> None:
+        """Delete this folder with its content. It is meant for a run's own working tables alone."""
+        self._files.delete(self._path, True)
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """For use within a task: Arrow's file system and path for what Hadoop calls ``uri``."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
 
 def stored_bytes(table: DataFrame) -> int:
     """About the size of the files behind a table that was just read, as Spark listed them."""

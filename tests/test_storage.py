@@ -240,3 +240,18 @@ def test_parallel_steps_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.in_parallel(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_working_tables_are_removed_when_their_block_ends_and_results_stay(spark):
+    folder = Path(spark.conf.get(runtime.SHARED_FOLDER_SETTING), runtime.WORKING_FOLDER)
+    before = set(folder.glob("table-*"))
+
+    def compute():
+        steps = [lambda: runtime.as_stored_table(spark.range(3))] * 2
+        first, second = runtime.in_parallel(spark, steps)
+        return first.union(second)
+
+    with runtime.working_tables(spark):
+        result = runtime.stored_result(spark, compute)
+        assert (result.count(), len(set(folder.glob("table-*")) - before)) == (6, 1)
+    assert set(folder.glob("table-*")) == before
