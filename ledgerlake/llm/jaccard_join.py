@@ -5,6 +5,8 @@ comparison of sketches tells which need their text at all. Those are compared ex
 reports one row per text, however many links it found.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +27,7 @@ from ledgerlake.llm.set_tiles import Tile
 from ledgerlake.llm.words import WORDS_BATCH_BYTES, split_words, word_windows
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import sift, splittable
-from ledgerlake.runtime import as_stored_table
+from ledgerlake.runtime import as_stored_table, stored_result
 
 SHINGLE_WORDS = 5
 
@@ -91,6 +93,10 @@ def _text_key(text: str = "text") -> Column:
 
 def _linked_texts(documents: DataFrame, paths: ChosenPaths, width: int) -> DataFrame:
     """``(key, n_links, first)`` for each text with a link; ``first`` is its class's least row."""
+    return stored_result(documents.sparkSession, partial(_link_texts, documents, paths, width))
+
+
+def _link_texts(documents: DataFrame, paths: ChosenPaths, width: int) -> DataFrame:
     rows = documents.select(long_column("doc_id"), "text").where(F.col("doc_id").isNotNull())
     texts = _distinct_texts(rows, paths, width)
     hopeful = as_stored_table(_screened(tiles_to_compare(texts, paths), paths))

@@ -9,6 +9,7 @@ its own. Anchored stretches that no alignment explains are therefore looked up o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -34,7 +35,7 @@ from ledgerlake.llm.chaining import Match, best_chains, merge_seeds
 from ledgerlake.llm.seeds import SEED_SCHEMA, anchor_seeds, minimizers, seed_columns
 from ledgerlake.llm.words import WORDS_BATCH_BYTES, mixed, split_words, word_windows
 from ledgerlake.operators.joins import sift, splittable
-from ledgerlake.runtime import as_stored_table
+from ledgerlake.runtime import as_stored_table, stored_result
 
 _WORD = np.dtype("<u4")
 _CHAIN_SCHEMA = (
@@ -92,15 +93,7 @@ def remove_repeated_passages(
     An empty table gives an empty one.
     """
     texts = documents.select(long_column("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    chains = as_stored_table(_chains(anchor_seeds(_seeds(texts, rules)), rules))
-    aligned = as_stored_table(_aligned(chains, texts, rules))
-    spans = aligned.select("doc_id", "text_hash", F.inline("spans"))
-    spans = as_stored_table(
-        spans.unionByName(_repeated_runs(aligned, rules))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "end", "n_edits", "source_id")).alias("spans"))
-    )
-
+    spans = stored_result(documents.sparkSession, partial(_repeated_spans, texts, rules))
     rows = documents.select(long_column("doc_id"), F.struct("*").alias("document"))
     suspects, clean = sift(rows, spans, "doc_id")
     cut = _cut_passages(whole_text("document.text"), F.sort_array("spans")).alias("cut")
@@ -114,6 +107,20 @@ def remove_repeated_passages(
     )
 
 
+def _repeated_spans(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """``(doc_id, text_hash, spans)`` for each text with a passage; spans count words."""
+    chains = stored_result(
+        texts.sparkSession, lambda: _chains(anchor_seeds(_seeds(texts, rules)), rules)
+    )
+    aligned = as_stored_table(_aligned(chains, texts, rules))
+    return (
+        aligned.select("doc_id", "text_hash", F.inline("spans"))
+        .unionByName(_repeated_runs(aligned, rules))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "end", "n_edits", "source_id")).alias("spans"))
+    )
+
+
 def _seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def sample(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"].to_pylist())

@@ -11,13 +11,10 @@ speculative tasks can neither damage nor double it.
 import io
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain, count
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +31,7 @@ from ledgerlake.llm.batches import (
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES
 from ledgerlake.llm.record_format import CorruptRecordError, pack_record, unpack_records
 from ledgerlake.llm.tokenizing import TOKEN_ID, Encoder, share_tokenizer, worker_encoder
-from ledgerlake.sources.filesystem import Location
+from ledgerlake.sources.filesystem import Location, arrow_location
 
 FILE_BYTES = 256 * 1024**2
 INDEX_SCHEMA = "doc_id long, file string, offset long, n_bytes long, n_tokens long"
@@ -132,7 +129,7 @@ def _write_files(
     folder: str, range_number: int, records: Iterator[Record], file_bytes: int
 ) -> Iterator[Columns]:
     """Write files of about ``file_bytes``, and yield the index rows of each once it is closed."""
-    files, path = _file_system(folder)
+    files, path = arrow_location(folder)
     files.create_dir(path)
     attempt = uuid.uuid4().hex
     for number, first in zip(count(), records):
@@ -148,7 +145,7 @@ def _write_files(
 
 
 def _scan_file(folder: str, file: str, start: int, n_tokens: int) -> Iterator[tuple]:
-    files, path = _file_system(folder)
+    files, path = arrow_location(folder)
     end = start + n_tokens
     with files.open_input_stream(f"{path}/{file}", buffer_size=_BUFFER_BYTES) as stream:
         for doc_id, ids in unpack_records(stream):
@@ -159,7 +156,7 @@ def _scan_file(folder: str, file: str, start: int, n_tokens: int) -> Iterator[tu
 
 
 def _fetch_records(folder: str, entries: Iterable[dict]) -> Iterator[tuple]:
-    files, path = _file_system(folder)
+    files, path = arrow_location(folder)
     for entry in entries:
         with files.open_input_file(f"{path}/{entry['file']}") as file:
             frame = file.read_at(entry["n_bytes"], entry["offset"])
@@ -182,12 +179,3 @@ def _as_columns(records: Iterator[tuple]) -> Iterator[Columns]:
         lengths = [len(ids) for ids in id_lists]
         ids = as_binaries(np.concatenate(id_lists, dtype=TOKEN_ID), offsets_of(lengths))
         yield [doc_ids, positions, lengths, ids]
-
-
-@lru_cache(maxsize=8)
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for what Hadoop calls ``uri``."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
