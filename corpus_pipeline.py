@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with the columns that they were given. Each result
-is stored before the next stage reads it, so a lost executor never repeats an earlier stage.
+is stored as Parquet until the next one is, so a lost executor never repeats an earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.passages import remove_repeated_passages
 from ledgerlake.llm.queries import END_ID, LANGUAGE_PIECES, TOKENIZER, read_corpus_table
 from ledgerlake.llm.tokenizing import vocabulary_file
-from ledgerlake.runtime import as_stored_table
+from ledgerlake.runtime import stored_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,7 +83,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. An empty table gives an empty result."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_stored_table(stage(spark, docs, sf_dir))
-    return docs
+
+    def result_after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return stored_result(spark, lambda: stage(spark, result_after(n_stages - 1), sf_dir))
+
+    return result_after(len(STAGES))
