@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import mixed
+from ledgerlake.operators.frames import union_all
 from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import as_stored_table
 
@@ -105,26 +106,24 @@ def tiles_to_compare(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 def _leaves(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """``(node, path, n_blocks)`` of the buckets where the splitting ends. All runs go in step."""
-    children = sets.select("node", "n_tokens", F.explode("roots").alias("path"))
+    roots = sets.select("node", "n_tokens", F.explode("roots").alias("path"))
+    members = as_stored_table(_with_sizes(roots).join(sets.select("node", "sketch"), "node"))
     leaves = []
-    while True:
-        members = as_stored_table(_with_sizes(children))
-        large = members.where(F.col("size") > paths.bucket_size).select("node", "path")
-        if large.isEmpty():
-            leaves.append(members)
-            break
-        large = large.join(sets.select("node", "n_tokens", "sketch"), "node")
-        pairs_left = (_mean_similarity() * paths.n_branches).alias("pairs_left")
-        loose = large.groupBy("path").agg(pairs_left).where(F.col("pairs_left") < _WORTHWHILE_SHARE)
-        loose = as_stored_table(loose.select("path"))
+    while not (loose := _buckets_to_split(members, paths)).isEmpty():
         leaves.append(members.join(loose, "path", "left_anti"))
-        if loose.isEmpty():
-            break
-        children = _split(large.join(loose, "path", "left_semi"), paths.n_branches)
+        children = _split(members.join(loose, "path", "left_semi"), paths.n_branches)
+        members = as_stored_table(_with_sizes(children))
 
     needed = F.greatest(F.col("size") / paths.bucket_size, F.col("tokens") / paths.block_tokens)
     n_blocks = F.least(F.ceil(needed), "size").alias("n_blocks")
-    return reduce(DataFrame.unionByName, leaves).select("node", "path", n_blocks)
+    return union_all([*leaves, members]).select("node", "path", n_blocks)
+
+
+def _buckets_to_split(members: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The ``path`` of each large bucket whose sets differ enough for a split to pay."""
+    pairs_left = (_mean_similarity() * paths.n_branches).alias("pairs_left")
+    large = members.where(F.col("size") > paths.bucket_size).groupBy("path").agg(pairs_left)
+    return as_stored_table(large.where(F.col("pairs_left") < _WORTHWHILE_SHARE).select("path"))
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
@@ -132,7 +131,7 @@ def _with_sizes(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("path").agg(
         F.count("*").alias("size"), F.sum("n_tokens").alias("tokens")
     )
-    return members.drop("n_tokens").join(splittable(sizes.where(F.col("size") > 1)), "path")
+    return members.join(splittable(sizes.where(F.col("size") > 1)), "path")
 
 
 def _split(members: DataFrame, n_branches: int) -> DataFrame:
@@ -142,7 +141,7 @@ def _split(members: DataFrame, n_branches: int) -> DataFrame:
         return F.xxhash64(choice, F.substring("sketch", position, F.lit(1)))
 
     children = F.explode(F.array(*map(child, range(n_branches))))
-    return members.select("node", "n_tokens", children.alias("path"))
+    return members.select("node", "n_tokens", "sketch", children.alias("path"))
 
 
 def _mean_similarity() -> Column:
