@@ -12,16 +12,20 @@ from ledgerlake.operators.snapshots import Dimension
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import TICKERS, Feed
 from ledgerlake.sources.lake import Lake
+from ledgerlake.sources.progress import ADOPTED, LANDING
 
 
 def adopt_batches(lake: Lake, batches: Mapping[Feed, DataFrame]) -> None:
     """Store flat batches under their own dates, validating them as if they had just come."""
 
     def adopt(feed: Feed, rows: DataFrame) -> None:
+        dates = processing_dates(rows)
+        lake.progress(feed).fall_back(LANDING, dates)
         if feed == TICKERS:
-            lake.staging.replace(rows, processing_date=processing_dates(rows))
+            lake.staging.replace(rows, processing_date=dates)
         else:
-            write_silver(lake, feed, rows, processing_dates(rows))
+            write_silver(lake, feed, rows, dates)
+        lake.progress(feed).record(ADOPTED, dates)
 
     in_parallel(lake.spark, [partial(adopt, feed, rows) for feed, rows in batches.items()])
 

@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import filled
 from ledgerlake.functions.dates import ingest_stamp
+from ledgerlake.operators.directory import decode_ticker_directory, price_worklist
 from ledgerlake.operators.frames import on_dates, union_all
-from ledgerlake.sources.feeds import Feed
+from ledgerlake.runtime import as_stored_table
+from ledgerlake.sources.feeds import FACTS, FILINGS, PRICES, TICKERS, Feed
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.partitioned import PartitionedTable
 from ledgerlake.sources.schemas import RESPONSES
@@ -49,7 +51,7 @@ class ResponseArchive:
             rows.withColumn("source", F.lit(feed.source)) for feed, rows in responses.items()
         )
         labels = {
-            "key_bucket": (F.crc32(F.col("request_key").cast("binary")) % self.n_buckets),
+            "key_bucket": self._bucket(),
             "ingest_stamp": ingest_stamp("fetched_at", self.zone),
         }
         arranged = (
@@ -71,3 +73,20 @@ class ResponseArchive:
         bucket = zlib.crc32(request_key.encode()) % self.n_buckets
         stored = self.table.read(source=[feed.source], key_bucket=[bucket], processing_date=dates)
         return stored.where(F.col("request_key") == request_key)
+
+    def fetch_company(self, cik: str) -> DataFrame:
+        """A company's filing and fact responses, and the prices of the tickers it had each day.
+
+        Only the buckets and dates of those tickers are opened.
+        """
+        listings = decode_ticker_directory(self.table.read(source=[TICKERS.source]))
+        listed = price_worklist(listings.where(F.col("cik") == cik))
+        listed = as_stored_table(listed.withColumnRenamed("ticker", "request_key"))
+        places = F.collect_set(self._bucket()), F.collect_set("processing_date")
+        buckets, dates = listed.agg(*places).first()
+        nearby = self.table.read(source=[PRICES.source], key_bucket=buckets, processing_date=dates)
+        prices = nearby.join(listed, listed.columns, "left_semi")
+        return union_all([self.fetch(FILINGS, cik), self.fetch(FACTS, cik), prices])
+
+    def _bucket(self) -> Column:
+        return F.crc32(F.col("request_key").cast("binary")) % self.n_buckets

@@ -6,41 +6,24 @@ from datetime import date
 
 from ledgerlake.jobs.refine import refine_feed
 from ledgerlake.sources.feeds import Feed
-from ledgerlake.sources.filesystem import Location
 from ledgerlake.sources.lake import Lake
-
-STARTED = "started"
-COMPLETE = "complete"
+from ledgerlake.sources.progress import LANDED
 
 
 @dataclass(frozen=True)
 class Backfill:
-    """Refines one feed date by date, and keeps a marker file per date in the lake."""
+    """Refines one feed date by date."""
 
     lake: Lake
     feed: Feed
 
     def run(self, dates: Iterable[date]) -> list[date]:
-        """Refine the dates that are not complete yet, oldest first, and return them."""
-        pending = [day for day in sorted(dates) if not self.is_complete(day)]
+        """Refine the dates that were landed and not refined since, oldest first; return them."""
+        pending = self.lake.progress(self.feed).dates_in([LANDED], sorted(dates))
         for day in pending:
             self.redo(day)
         return pending
 
     def redo(self, day: date) -> None:
-        """Refine one date, complete or not. It counts as unfinished until both outputs stand."""
-        self._marker(day).write_text(STARTED)
-        self.write_outputs(day)
-        self._marker(day).write_text(COMPLETE)
-
-    def write_outputs(self, day: date) -> None:
-        """Replace the date's silver rows and dead letters."""
+        """Refine one landed date anew. It counts as unfinished until both outputs stand."""
         refine_feed(self.lake, self.feed, [day])
-
-    def is_complete(self, day: date) -> bool:
-        """Whether the last attempt at the date ran to its end."""
-        marker = self._marker(day)
-        return marker.exists() and marker.read_text() == COMPLETE
-
-    def _marker(self, day: date) -> Location:
-        return Location(self.lake.spark, self.lake.path(f"progress/{self.feed.source}/{day}"))

@@ -1,6 +1,6 @@
 """The whole chain: raw responses to bronze, to silver, and into the three dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,31 +8,67 @@ from pyspark.sql import DataFrame
 
 from ledgerlake.functions.dates import validate_processing_dates
 from ledgerlake.jobs.dimensions import DimensionStore
-from ledgerlake.jobs.ingest import run_ingestion
-from ledgerlake.jobs.refine import run_refinement
-from ledgerlake.operators.snapshots import COMPANY, FILING, TICKER, Dimension
+from ledgerlake.jobs.ingest import ingest_company_documents, ingest_tickers, run_ingestion
+from ledgerlake.jobs.refine import refine_feed, run_refinement
+from ledgerlake.operators.snapshots import COMPANY, DIMENSIONS, FILING, TICKER, Dimension
 from ledgerlake.runtime import in_parallel
-from ledgerlake.sources.feeds import FACTS, FILINGS, Feed
+from ledgerlake.sources.feeds import FACTS, FILINGS, TICKERS, Feed
 from ledgerlake.sources.lake import Lake
+from ledgerlake.sources.progress import HAS_ROWS
+
+# The feed that each dimension is loaded from.
+DIMENSION_FEEDS = {COMPANY: FACTS, TICKER: TICKERS, FILING: FILINGS}
+
+
+def load_dimension(
+    lake: Lake,
+    dimension: Dimension,
+    processing_dates: str | date | Sequence[str | date],
+    close_missing: bool = True,
+) -> None:
+    """Load one dimension from its feed's rows of the dates.
+
+    A date that came without rows is an empty snapshot. One that has not come is refused.
+    """
+    dates, feed = validate_processing_dates(processing_dates), DIMENSION_FEEDS[dimension]
+    lake.progress(feed).require(HAS_ROWS, dates)
+    store = DimensionStore(lake, dimension)
+    store.create()
+    store.catch_up(lake.rows(feed, dates), dates, close_missing)
 
 
 def run_dimension_loads(
-    lake: Lake, processing_dates: str | date | Sequence[str | date], close_missing: bool = True
+    lake: Lake,
+    processing_dates: str | date | Sequence[str | date],
+    close_missing: bool = True,
+    dimensions: Collection[Dimension] = DIMENSIONS,
 ) -> None:
-    """Load companies from silver facts, tickers from staging and filings from silver filings."""
+    """Load several dimensions side by side, or none if any one's feed lacks one of the dates."""
     dates = validate_processing_dates(processing_dates)
+    for dimension in dimensions:
+        lake.progress(DIMENSION_FEEDS[dimension]).require(HAS_ROWS, dates)
+    loads = [partial(load_dimension, lake, one, dates, close_missing) for one in dimensions]
+    in_parallel(lake.spark, loads)
 
-    def load(dimension: Dimension, rows: DataFrame) -> None:
-        store = DimensionStore(lake, dimension)
-        store.create()
-        store.catch_up(rows, dates, close_missing)
 
-    loads = [
-        partial(load, COMPANY, lake.silver(FACTS, dates)),
-        partial(load, TICKER, lake.staging.read(processing_date=dates)),
-        partial(load, FILING, lake.silver(FILINGS, dates)),
-    ]
-    in_parallel(lake.spark, loads)
+def advance_dimension(
+    lake: Lake,
+    dimension: Dimension,
+    responses: DataFrame,
+    watchlist: DataFrame,
+    dates: Sequence[date],
+) -> None:
+    """Ingest, refine and load one dimension's feed alone, for the dates after its last load."""
+    feed = DIMENSION_FEEDS[dimension]
+    newest = max(DimensionStore(lake, dimension).load_dates(), default=date.min)
+    if not (pending := [day for day in dates if day > newest]):
+        return
+    if feed == TICKERS:
+        ingest_tickers(lake, responses, watchlist, pending)
+    else:
+        ingest_company_documents(lake, feed, responses, watchlist, pending)
+        refine_feed(lake, feed, pending)
+    load_dimension(lake, dimension, pending)
 
 
 def run_batch(

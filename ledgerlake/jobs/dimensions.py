@@ -1,7 +1,7 @@
 """Keeping type-2 dimensions in the lake.
 
-A load rewrites the current versions and adds the ones that it closed. Versions closed earlier are
-never read or written again, so a load costs the same however long the history is.
+A load that changes anything rewrites the current versions and adds the ones that it closed. Those
+closed earlier are never touched again, so a load costs the same however long the history is.
 """
 
 import logging
@@ -28,6 +28,7 @@ from ledgerlake.operators.snapshots import (
     Dimension,
     judge_snapshots,
 )
+from ledgerlake.runtime import working_tables
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.partitioned import PartitionedTable
 from ledgerlake.sources.versioned import SLICE, Version, VersionedTable
@@ -141,12 +142,23 @@ class DimensionStore:
     ) -> None:
         """Merge stored snapshots in date order. Loading the newest one again changes nothing."""
         for dates in in_runs(validate_processing_dates(load_dates), LOADS_PER_PASS):
-            self._load_together(dates, close_missing, created_at)
+            with working_tables(self.lake.spark):
+                self._load_together(dates, close_missing, created_at)
 
-    def append(self, rows: DataFrame, load_date: date, created_at: datetime | None = None) -> None:
-        """Add rows with distinct, non-null keys as current versions, unless their key has one."""
+    def append(
+        self,
+        rows: DataFrame,
+        load_date: date,
+        created_at: datetime | None = None,
+        may_backdate: bool = False,
+    ) -> None:
+        """Add rows with distinct, non-null keys as current versions, unless their key has one.
+
+        A version that starts before the newest load may overlap a closed one of its key.
+        """
         base = self.table.latest()
-        self._require_in_order(base, load_date)
+        if not may_backdate:
+            self._require_in_order(base, load_date)
         keys = list(self.dimension.keys)
         current = self.table.read([CURRENT], base)
         absent = rows.join(current.select(*keys).distinct(), keys, "left_anti")
@@ -182,32 +194,40 @@ class DimensionStore:
     def _load_together(
         self, dates: Sequence[date], close_missing: bool, created_at: datetime | None
     ) -> None:
-        """Write the dimension as it stands after each of the loads, then publish them in turn."""
+        """Write the dimension as it stands after each load that changes it; publish all in turn."""
         base = self.table.latest()
         self._require_in_order(base, dates[0])
         current, snapshots = self.table.read([CURRENT], base), self.snapshots.read(dates)
         merged = scd2_merge(current, snapshots, dates, self.dimension, close_missing)
         opened = number_versions(merged.opened, self.dimension, _last_id(base), created_at)
+        versions = merged.carried.unionByName(opened.rows)
+        changing = set(opened.sizes)
+        if len(changing) < len(dates):
+            changing.update(versions.agg(F.collect_set("closed_on")).first()[0])
+        draft = self._write_states(versions, sorted(changing), _last_id(base)) if changing else {}
+        for day in dates:
+            names = {CURRENT: f"{CURRENT}-{day}", f"{CLOSED}-{base.number + 1}": f"{CLOSED}-{day}"}
+            folders = {name: draft[drafted] for name, drafted in names.items() if drafted in draft}
+            base = self._publish(base, folders, day, opened.sizes[day])
+
+    def _write_states(self, versions: DataFrame, dates: list[date], last_id: int) -> dict[str, str]:
         load_date = F.col("load_date")
-        is_old = F.col(self.dimension.id_column) <= _last_id(base)
+        is_old = F.col(self.dimension.id_column) <= last_id
         # A version is copied for each load that it lives to see, but only after it was shuffled.
         copies = (
-            self._spread(merged.carried.unionByName(opened.rows))
+            self._spread(versions)
             .withColumn("load_date", F.explode(days_literal(dates)))
             .where(is_old | (F.col("valid_from_date") <= load_date))
             .where(F.isnull("closed_on") | (load_date <= F.col("closed_on")))
         )
         slice_name = F.concat_ws("-", _state(), load_date)
-        draft = self.write_draft(close_versions(copies, as_of=load_date), slice_name)
-        for day in dates:
-            names = {CURRENT: f"{CURRENT}-{day}", f"{CLOSED}-{base.number + 1}": f"{CLOSED}-{day}"}
-            folders = {name: draft[drafted] for name, drafted in names.items() if drafted in draft}
-            base = self._publish(base, folders, day, opened.sizes[day])
+        return self.write_draft(close_versions(copies, as_of=load_date), slice_name)
 
     def _publish(self, base: Version, draft: dict[str, str], day: date, n_opened: int) -> Version:
+        """A load that wrote nothing changed nothing, and keeps the current versions' folder."""
         load_dates = [loaded.isoformat() for loaded in sorted({*_load_dates(base), day})]
-        last_id = _last_id(base) + n_opened
-        version = self.table.publish(base, draft, [CURRENT], last_id=last_id, load_dates=load_dates)
+        notes = {"last_id": _last_id(base) + n_opened, "load_dates": load_dates}
+        version = self.table.publish(base, draft, [CURRENT] if draft else [], **notes)
         log.info("Loaded %s into dimension %s: %d new.", day, self.dimension.name, n_opened)
         return version
 

@@ -24,13 +24,13 @@ class StoppingBackfill(Backfill):
 
     stop_on: date
 
-    def write_outputs(self, day: date) -> None:
+    def redo(self, day: date) -> None:
         if day == self.stop_on:
             routed = route_rows(flatten_bronze(self.lake, self.feed, [day]), self.feed)
             silver = routed.where(F.col("route") == SILVER)
             self.lake.refined(self.feed).overwrite_partitions(silver)
             raise DrillStop(day)
-        super().write_outputs(day)
+        super().redo(day)
 
 
 @dataclass(frozen=True)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import validate_processing_dates
 from ledgerlake.operators.directory import decode_ticker_directory, filter_watchlist, price_worklist
-from ledgerlake.operators.documents import gate_documents
+from ledgerlake.operators.documents import gate_documents, with_own_keys
 from ledgerlake.operators.frames import on_dates
 from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import FACTS, FILINGS, PRICES, TICKERS, Feed
-from ledgerlake.sources.json_files import scan_responses, split_json_arrays
+from ledgerlake.sources.json_files import scan_json_arrays, scan_responses
 from ledgerlake.sources.lake import BRONZE, DEAD_LETTERS, Lake
+from ledgerlake.sources.progress import HAS_ROWS, LANDED, LANDING, REFINED
 
 
 def route_responses(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -30,12 +31,14 @@ def route_responses(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def ingest_documents(lake: Lake, feed: Feed, responses: DataFrame, dates: Sequence[date]) -> None:
     """Store each response untouched: in bronze if it is well-shaped, else as a dead letter."""
+    lake.progress(feed).fall_back(LANDING, dates)
     lake.landing.replace(
         route_responses(on_dates(responses, dates), feed),
         route=[BRONZE, DEAD_LETTERS],
         source=[feed.source],
         processing_date=dates,
     )
+    lake.progress(feed).record(LANDED, dates)
 
 
 def ingest_tickers(
@@ -45,6 +48,7 @@ def ingest_tickers(
     ingest_documents(lake, TICKERS, responses, dates)
     listings = decode_ticker_directory(lake.bronze(TICKERS, dates))
     lake.staging.replace(filter_watchlist(listings, watchlist), processing_date=dates)
+    lake.progress(TICKERS).record(REFINED, dates)
     return price_worklist(lake.staging.read(processing_date=dates))
 
 
@@ -72,20 +76,35 @@ def ingest_files(
     hold_arrays: bool = False,
     watchlist: DataFrame | None = None,
 ) -> None:
-    """Land all JSON files of a folder as one feed's responses of a date.
+    """Land the JSON files of a folder as one feed's responses of a date.
 
-    A file is one response, or with ``hold_arrays`` an array of them. Only the directory needs the
-    ``watchlist``, to stage its listings.
+    A file is one response, named after its request key. With ``hold_arrays`` it is an array of
+    documents, each keyed by the company or ticker that it names; one that names none is a dead
+    letter. Given a ``watchlist``, other companies are skipped, and so are tickers that the date's
+    directory has not staged. The directory itself cannot do without one.
     """
     if feed == TICKERS and watchlist is None:
         raise ValueError("The ticker directory cannot be staged without a watchlist.")
-    responses = scan_responses(lake.spark, folder, processing_date)
-    if hold_arrays:
-        responses = split_json_arrays(responses)
+    dates, scan = [processing_date], scan_json_arrays if hold_arrays else scan_responses
+    responses = scan(lake.spark, folder, processing_date)
     if feed == TICKERS:
-        ingest_tickers(lake, responses, watchlist, [processing_date])
-    else:
-        ingest_documents(lake, feed, responses, [processing_date])
+        ingest_tickers(lake, responses, watchlist, dates)
+        return
+    if hold_arrays:
+        responses = with_own_keys(responses, feed)
+    if watchlist is not None:
+        wanted = _wanted_keys(lake, feed, watchlist, dates).withColumn("is_wanted", F.lit(True))
+        marked = responses.join(splittable(wanted), "request_key", "left")
+        responses = marked.where(F.col("is_wanted") | F.isnull("request_key"))
+    ingest_documents(lake, feed, responses, dates)
+
+
+def _wanted_keys(lake: Lake, feed: Feed, watchlist: DataFrame, dates: Sequence[date]) -> DataFrame:
+    if feed != PRICES:
+        return watchlist.select(F.col("cik").alias("request_key")).distinct()
+    lake.progress(TICKERS).require(HAS_ROWS, dates)
+    staged = lake.staging.read(processing_date=dates)
+    return staged.select(F.col("ticker").alias("request_key")).distinct()
 
 
 def run_ingestion(

@@ -16,6 +16,7 @@ from ledgerlake.operators.validation import validate_rows
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import ENTITY_FEEDS, FACTS, FILINGS, PRICES, Feed
 from ledgerlake.sources.lake import BRONZE, DEAD_LETTERS, SILVER, Lake
+from ledgerlake.sources.progress import HAS_RESPONSES, LANDED, REFINED, MissingBatch
 
 FLATTEN = {PRICES: flatten_prices, FILINGS: flatten_filings, FACTS: flatten_facts}
 
@@ -47,8 +48,12 @@ def flatten_bronze(lake: Lake, feed: Feed, dates: Sequence[date]) -> DataFrame:
 def refine_feed(
     lake: Lake, feed: Feed, dates: Sequence[date], processed_at: datetime | None = None
 ) -> None:
-    """Flatten and validate one feed's bronze documents of the dates."""
+    """Flatten and validate one feed's bronze documents of the dates, which must have landed."""
+    progress = lake.progress(feed)
+    progress.require(HAS_RESPONSES, dates)
+    progress.fall_back(LANDED, dates)
     write_silver(lake, feed, flatten_bronze(lake, feed, dates), dates, processed_at)
+    progress.record(REFINED, dates)
 
 
 def run_refinement(
@@ -56,9 +61,17 @@ def run_refinement(
     processing_dates: str | date | Sequence[str | date],
     processed_at: datetime | None = None,
 ) -> None:
-    """Refine prices, filings and facts. A bad date is refused before anything is written."""
+    """Refine prices, filings and facts, each for those of the dates that it has landed.
+
+    A bad date, or one that no feed has landed, is refused before anything is written.
+    """
     dates = validate_processing_dates(processing_dates)
-    steps = [partial(refine_feed, lake, feed, dates, processed_at) for feed in ENTITY_FEEDS]
+    landed = {feed: lake.progress(feed).dates_in(HAS_RESPONSES, dates) for feed in ENTITY_FEEDS}
+    if unknown := set(dates).difference(*landed.values()):
+        raise MissingBatch(f"No feed has landed {', '.join(map(str, sorted(unknown)))}.")
+    steps = [
+        partial(refine_feed, lake, feed, days, processed_at) for feed, days in landed.items() if days
+    ]
     in_parallel(lake.spark, steps)
 
 
@@ -71,7 +84,7 @@ def account_for_rows(lake: Lake, dates: Sequence[date]) -> DataFrame:
     )
     stores = [
         expected.withColumn("source", F.explode(F.lit(sources))),
-        lake.landing.read(route=[BRONZE], source=sources, processing_date=dates),
+        lake.responses(route=[BRONZE], source=sources, processing_date=dates),
         *(
             lake.refined(feed)
             .read(route=[SILVER, DEAD_LETTERS], processing_date=dates)

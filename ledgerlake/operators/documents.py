@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import ColumnOrName, filled
+from ledgerlake.functions.identifiers import pad_cik
 from ledgerlake.functions.json_values import parsed_json
-from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.feeds import PRICES, Feed
 
 INVALID_JSON = "INVALID_JSON"
 INVALID_STRUCTURE = "INVALID_JSON_STRUCTURE"
+MISSING_KEY = "MISSING_KEY"
+
+_HUGE_INTEGER = r"\A-?[0-9]{19,}\z"
 
 
 def on_every_core(responses: DataFrame) -> DataFrame:
@@ -38,8 +42,10 @@ def accepted_documents(
 
 def gate_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's ``source`` and ``reason_error``, which is null for a well-shaped response."""
-    reason = F.when(~F.col("is_json"), INVALID_JSON).when(
-        ~_has_required_members(feed), INVALID_STRUCTURE
+    reason = (
+        F.when(~F.col("is_json"), INVALID_JSON)
+        .when(~_has_required_members(feed), INVALID_STRUCTURE)
+        .when(F.isnull("request_key"), MISSING_KEY)
     )
     return (
         parse_documents(responses, feed.shape)
@@ -48,6 +54,21 @@ def gate_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def with_own_keys(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Replace ``request_key`` by the padded cik or the symbol that the body names, or by null."""
+    schema = "variant"
+    for name in reversed(feed.key_path):
+        schema = f"struct<`{name}`: {schema}>"
+    value = F.col("document" + "".join(f".`{name}`" for name in feed.key_path))
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    if feed == PRICES:
+        key = F.when(kind == "STRING", text)
+    else:
+        key = pad_cik(F.when(kind.isin("STRING", "BIGINT") | text.rlike(_HUGE_INTEGER), text))
+    parsed = parse_documents(responses, schema)
+    return parsed.withColumn("request_key", key).drop("is_json", "document")
+
+
 def accepted_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The well-shaped responses with their ``source`` and their untouched ``body``."""
     return gate_documents(responses, feed).where(F.isnull("reason_error")).drop("reason_error")

@@ -25,6 +25,15 @@ def company_snapshot(fact_rows: DataFrame) -> DataFrame:
     )
 
 
+def supplied_companies(entries: DataFrame) -> DataFrame:
+    """Hand-kept ``(cik, company_name)`` entries as one row per integer cik, with its least name."""
+    return (
+        entries.groupBy(cik_to_long(F.col("cik").cast("string")).alias("cik"))
+        .agg(F.min("company_name").alias("company_name"))
+        .where(filled("cik"))
+    )
+
+
 def ticker_snapshot(listing_rows: DataFrame) -> DataFrame:
     """The listings of each batch."""
     return listing_rows.select(

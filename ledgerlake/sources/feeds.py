@@ -7,13 +7,17 @@ from ledgerlake.functions.json_values import ANY_ARRAY, ANY_OBJECT
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed: its name in the lake, its input tables and its required top-level members."""
+    """A feed: its name in the lake, its input tables and its required top-level members.
+
+    ``key_path`` leads to the member in which a document about one entity names it.
+    """
 
     source: str
     responses_table: str
     rows_table: str
     required_members: tuple[str, ...]
     required_type: str = ANY_OBJECT
+    key_path: tuple[str, ...] = ("cik",)
 
     @property
     def shape(self) -> str:
@@ -25,7 +29,13 @@ class Feed:
 TICKERS = Feed("company_tickers", "ticker_responses", "listing_rows", ("fields", "data"), ANY_ARRAY)
 FILINGS = Feed("company_forms", "filing_responses", "filing_rows", ("filings",))
 FACTS = Feed("company_facts", "fact_responses", "fact_rows", ("facts",))
-PRICES = Feed("daily_prices", "price_responses", "price_rows", ("Meta Data", "Time Series (Daily)"))
+PRICES = Feed(
+    "daily_prices",
+    "price_responses",
+    "price_rows",
+    ("Meta Data", "Time Series (Daily)"),
+    key_path=("Meta Data", "2. Symbol"),
+)
 
 ENTITY_FEEDS = (FILINGS, FACTS, PRICES)
 ALL_FEEDS = (TICKERS, *ENTITY_FEEDS)

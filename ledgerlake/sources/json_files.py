@@ -1,22 +1,29 @@
 """JSON as files: one response per file, one array of documents per file, or one value per line."""
 
 import string
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
+from functools import partial
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from ledgerlake.functions.json_values import parsed_json
-from ledgerlake.operators.frames import on_dates
+from ledgerlake.operators.frames import empty_frame, on_dates
+from ledgerlake.runtime import ship_package
+from ledgerlake.sources.filesystem import Location, arrow_location
+from ledgerlake.sources.json_arrays import array_elements
 from ledgerlake.sources.partitioned import PartitionedTable
 
 ARRAY_FILE_BYTES = 8 * 1024**2
 
 MemberPath = tuple[str, ...]
 
+_BLOCK_BYTES = 4 * 1024**2
 _DATED_TEXT = "value string, processing_date date"
 
 
@@ -27,10 +34,54 @@ def scan_responses(spark: SparkSession, folder: str, processing_date: date) -> D
     was written, and ``response_id`` a hash of its path.
     """
     files = spark.read.format("binaryFile").load(folder)
+    return _as_responses(files.withColumn("place", F.lit(0)), processing_date)
+
+
+def scan_json_arrays(spark: SparkSession, folder: str, processing_date: date) -> DataFrame:
+    """Like ``scan_responses``, but with one response for each element of a file's JSON array.
+
+    Bodies are the elements' original text. A task reads its file a block at a time, so it holds an
+    element at most, and the elements of one huge file are then spread over many tasks. Arrow must
+    be able to reach the file system.
+    """
+    files = spark.read.format("binaryFile").load(folder).select("path", "modificationTime")
+    return _as_responses(_with_elements(files), processing_date)
+
+
+def _with_elements(files: DataFrame) -> DataFrame:
+    """Repeat each file's row for every element in its ``path``, with ``place`` and ``content``."""
+
+    def split(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listing in listings:
+            for row, uri in enumerate(listing["path"].to_pylist()):
+                for places, elements in _element_batches(uri):
+                    repeated = listing.take([row] * len(places))
+                    yield repeated.append_column("place", places).append_column("content", elements)
+
+    ship_package(files.sparkSession)
+    schema = StructType([*files.schema, *StructType.fromDDL("place long, content binary")])
+    return files.mapInArrow(split, schema).hint("rebalance")
+
+
+def _element_batches(uri: str) -> Iterator[tuple[pa.Array, pa.Array]]:
+    files, path = arrow_location(uri)
+    with files.open_input_stream(path) as stream:
+        elements = enumerate(array_elements(iter(partial(stream.read, _BLOCK_BYTES), b"")))
+        for first in elements:
+            batch, n_bytes = [], 0
+            for place, element in chain([first], elements):
+                batch.append((place, element))
+                n_bytes += len(element) + len(uri)
+                if n_bytes >= _BLOCK_BYTES:
+                    break
+            yield tuple(map(pa.array, zip(*batch)))
+
+
+def _as_responses(contents: DataFrame, processing_date: date) -> DataFrame:
     file_name = F.substring_index("path", "/", -1)
     since_1970 = F.make_dt_interval(secs=F.lit(0.000001)) * F.unix_micros("modificationTime")
-    return files.select(
-        F.xxhash64("path").alias("response_id"),
+    return contents.select(
+        F.xxhash64("path", "place").alias("response_id"),
         F.regexp_replace(file_name, r"\.json\z", "").alias("request_key"),
         F.lit(processing_date).alias("processing_date"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).alias("fetched_at"),
@@ -38,23 +89,6 @@ def scan_responses(spark: SparkSession, folder: str, processing_date: date) -> D
     )
 
 
-def split_json_arrays(responses: DataFrame) -> DataFrame:
-    """One response per element of each body that is a JSON array; other bodies stay as they are.
-
-    Elements are written out anew, which sorts their members and reads a number with an exponent
-    as a double. Every other number keeps its value exactly.
-    """
-    elements = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    bodies = F.coalesce(F.transform(elements, lambda one: F.to_json(one)), F.array("body"))
-    return responses.select("*", F.posexplode(bodies).alias("place", "element")).select(
-        F.xxhash64("response_id", "place").alias("response_id"),
-        "request_key",
-        "processing_date",
-        "fetched_at",
-        F.col("element").alias("body"),
-    )
-
-
 def write_json_arrays(
     documents: DataFrame, root: str, dates: Sequence[date], file_bytes: int = ARRAY_FILE_BYTES
 ) -> None:
@@ -82,9 +116,17 @@ def scan_json_typed(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
     A file holds an object or an array of objects, each of which becomes a ``document`` under the
     declared schema. Spark's own reader can lose a whole array over one mistyped member; here that
-    member alone is null. Any other file gives one row that keeps its text.
+    member alone is null. Any other content gives a row that keeps its text. Files are read as by
+    ``scan_json_arrays``, and so may have any size.
     """
-    return _as_documents(_text_table(spark, root, wholetext="true").read(), schema)
+    files = empty_frame(spark, "path string, processing_date date")
+    if Location(spark, root).any_name():
+        found = spark.read.format("binaryFile").load(root)
+        files = found.unionByName(files, allowMissingColumns=True).select(files.columns)
+    text = F.col("content").cast("string")
+    parsed = _with_elements(files).select("*", F.inline(parsed_json(text, schema)))
+    corrupt_text = F.when(F.isnull("document"), text).alias("corrupt_text")
+    return parsed.select("processing_date", "document", corrupt_text)
 
 
 def scan_json_inferred(

@@ -11,12 +11,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.frames import column_names
+from ledgerlake.operators.frames import column_names, union_all
 from ledgerlake.runtime import new_folder
 from ledgerlake.sources import schemas
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, Feed
 from ledgerlake.sources.filesystem import Location
-from ledgerlake.sources.partitioned import PartitionedTable
+from ledgerlake.sources.partitioned import PartitionedTable, PartitionValues
+from ledgerlake.sources.progress import Progress
 from ledgerlake.sources.versioned import VersionedTable
 
 BRONZE = "bronze"
@@ -55,7 +56,7 @@ class Lake:
 
     def exists(self) -> bool:
         """Whether anything was ever landed, refined or loaded here."""
-        names = ("landing", "refined", "dimensions")
+        names = ("batches", "landing", "refined", "dimensions")
         return any(Location(self.spark, self.path(name)).exists() for name in names)
 
     def partitioned(self, name: str, schema: str, *partition_by: str) -> PartitionedTable:
@@ -75,6 +76,16 @@ class Lake:
         schema = f"{schemas.RESPONSES}, source string, route string, reason_error string"
         return self.partitioned("landing", schema, "route", "source", "processing_date")
 
+    @property
+    def streamed_landing(self) -> PartitionedTable:
+        """The same for the responses that a stream has landed, with a folder per micro-batch."""
+        schema, levels = f"{self.landing.schema}, batch_id bigint", self.landing.partition_by
+        return self.partitioned("streams/ingestion/landing", schema, *levels, "batch_id")
+
+    def progress(self, feed: Feed) -> Progress:
+        """Which dates of a feed have been landed, refined or adopted."""
+        return Progress(self.spark, self.path("batches"), feed.source)
+
     @property
     def staging(self) -> PartitionedTable:
         """The listings of the watchlist's companies, by date."""
@@ -90,14 +101,23 @@ class Lake:
         """The versions of the company, ticker or filing dimension."""
         return self.versioned(f"dimensions/{name}", schemas.TABLES[f"dim_{name}"])
 
+    def responses(self, **scope: PartitionValues | None) -> DataFrame:
+        """Some partitions of ``landing``, with the streamed responses that it does not have."""
+        stored = self.landing.read(**scope)
+        if not self.streamed_landing.exists():
+            return stored
+        identity = ["source", "processing_date", "response_id"]
+        streamed = self.streamed_landing.read(**scope).drop("batch_id")
+        return stored.unionByName(streamed.join(stored.select(identity), identity, "left_anti"))
+
     def bronze(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
         """A feed's accepted responses, of some dates or of all."""
-        stored = self.landing.read(route=[BRONZE], source=[feed.source], processing_date=dates)
+        stored = self.responses(route=[BRONZE], source=[feed.source], processing_date=dates)
         return stored.drop("route", "reason_error")
 
     def ingestion_dead_letters(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The rejected responses of all feeds, each with its reason and untouched payload."""
-        stored = self.landing.read(route=[DEAD_LETTERS], processing_date=dates)
+        stored = self.responses(route=[DEAD_LETTERS], processing_date=dates)
         return stored.drop("route").withColumnRenamed("body", "raw_data")
 
     def silver(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
@@ -105,6 +125,12 @@ class Lake:
         stored = self.refined(feed).read(route=[SILVER], processing_date=dates)
         return stored.drop("route", "error_reason")
 
+    def rows(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
+        """A feed's usable flat rows: its silver, or for the directory the staged listings."""
+        if feed in ENTITY_FEEDS:
+            return self.silver(feed, dates)
+        return self.staging.read(processing_date=dates)
+
     def dead_letters(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
         """A feed's invalid rows, each with its reason."""
         return self.refined(feed).read(route=[DEAD_LETTERS], processing_date=dates).drop("route")
@@ -113,6 +139,20 @@ class Lake:
         """One of ``LAKE_TABLES``: a feed's landed responses, its valid flat rows or a dimension."""
         return self._stored_as(name).select(*column_names(schemas.TABLES[name]))
 
+    def stream(self, name: str, batch_bytes: int) -> DataFrame:
+        """A feed's responses or flat rows as a stream. A date that is replaced comes again."""
+        parts = []
+        for feed in ALL_FEEDS:
+            if name == feed.responses_table:
+                tables = self.landing, self.streamed_landing
+                parts = [table.stream(batch_bytes, source=feed.source) for table in tables]
+            elif name == feed.rows_table:
+                table = self.refined(feed) if feed in ENTITY_FEEDS else self.staging
+                parts = [table.stream(batch_bytes, route=SILVER)]
+        if not parts:
+            raise ValueError(f"A lake cannot stream {name}.")
+        return union_all(part.select(*column_names(schemas.TABLES[name])) for part in parts)
+
     def register_views(self) -> None:
         """Give SQL names to ``LAKE_TABLES`` and to all dead letters, as they are stored now."""
         views = {name: self.table(name) for name in LAKE_TABLES}
@@ -124,7 +164,7 @@ class Lake:
     def _stored_as(self, name: str) -> DataFrame:
         for feed in ALL_FEEDS:
             if name == feed.responses_table:
-                return self.landing.read(route=[BRONZE, DEAD_LETTERS], source=[feed.source])
+                return self.responses(route=[BRONZE, DEAD_LETTERS], source=[feed.source])
             if name == feed.rows_table:
-                return self.silver(feed) if feed in ENTITY_FEEDS else self.staging.read()
+                return self.rows(feed)
         return self.dimension(name.removeprefix("dim_")).read()

@@ -6,8 +6,9 @@ from dataclasses import dataclass, field
 from datetime import date
 from itertools import product, takewhile
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators.frames import column_names, empty_frame
 from ledgerlake.sources.filesystem import Location
@@ -47,6 +48,22 @@ class PartitionedTable:
             rows = rows.where(F.col(name).isin(list(scope[name])))
         return rows.select(*column_names(self.schema))
 
+    def stream(self, batch_bytes: int, **scope: str) -> DataFrame:
+        """The files of the partitions with these values, about ``batch_bytes`` at a time."""
+        schema = StructType.fromDDL(self.schema)
+        stored = StructType([column for column in schema if column.name not in self.partition_by])
+        reader = self.spark.readStream.format(self.file_format).schema(stored)
+        reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, **self.options)
+        levels = (f"{name}={scope.get(name, '*')}" for name in self.partition_by)
+
+        # Spark itself finds partition values only if the table exists when the stream starts.
+        def value(name: str) -> Column:
+            text = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+            return text.cast(schema[name].dataType).alias(name)
+
+        files = reader.load("/".join([self.root, *levels]))
+        return files.select("*", *map(value, self.partition_by))
+
     def replace(self, rows: DataFrame, **scope: PartitionValues) -> None:
         """Make ``rows`` the content of the partitions in ``scope``, in a single pass over them.
 

@@ -28,9 +28,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table."""
-    lake = Lake(spark, data_dir)
-    if name in LAKE_TABLES and not _is_plain_input(spark, data_dir, name) and lake.exists():
-        return lake.table(name)
+    if _is_in_lake(spark, data_dir, name):
+        return Lake(spark, data_dir).table(name)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -70,15 +69,18 @@ def response_dates(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[dat
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """A plain input table as a stream of its files, about ``batch_bytes`` of them at a time."""
+    """A table as a stream of its files, about ``batch_bytes`` of them at a time."""
+    if _is_in_lake(spark, data_dir, name):
+        return Lake(spark, data_dir).stream(name, batch_bytes)
     # A stream source must be a folder or a pattern; as a pattern, the table may be a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
 
-def _is_plain_input(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Location(spark, table_path(data_dir, name)).exists()
+def _is_in_lake(spark: SparkSession, data_dir: str, name: str) -> bool:
+    is_plain_input = Location(spark, table_path(data_dir, name)).exists()
+    return name in LAKE_TABLES and not is_plain_input and Lake(spark, data_dir).exists()
 
 
 def _more_parse_tasks(responses: DataFrame) -> int | None:

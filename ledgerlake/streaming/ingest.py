@@ -9,6 +9,8 @@ from ledgerlake.operators.documents import INVALID_JSON, INVALID_STRUCTURE
 from ledgerlake.operators.frames import union_all
 from ledgerlake.runtime import cached
 from ledgerlake.sources.feeds import ENTITY_FEEDS
+from ledgerlake.sources.filesystem import Location
+from ledgerlake.sources.progress import LANDED
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.streaming.job import BatchLog, StreamJob
 
@@ -27,8 +29,8 @@ class FeedIngestion(StreamJob):
 
     @property
     def landing(self) -> BatchLog:
-        """Bronze and the dead letters, laid out like those of the batch job."""
-        return self._log("landing", self.lake.landing.schema, *self.lake.landing.partition_by)
+        """Bronze and the dead letters, which the lake reads together with the batch job's."""
+        return BatchLog(self.lake.streamed_landing)
 
     @property
     def counts(self) -> VersionedTable:
@@ -37,6 +39,9 @@ class FeedIngestion(StreamJob):
         return self.home.versioned("counts", f"source string, hour_start timestamp_ntz, {counters}")
 
     def source(self, data_dir: str) -> DataFrame:
+        spark = self.lake.spark
+        if Location(spark, data_dir).uri() == Location(spark, self.lake.root).uri():
+            raise ValueError("A lake cannot ingest its own responses.")
         return union_all(
             route_responses(self._stream(data_dir, feed.responses_table), feed)
             for feed in ENTITY_FEEDS
@@ -52,6 +57,9 @@ class FeedIngestion(StreamJob):
         ]
         with cached(batch) as routed:
             self.landing.append(routed, batch_id)
+            arrived = dict(routed.groupBy("source").agg(F.collect_set("processing_date")).collect())
+            for feed in ENTITY_FEEDS:
+                self.lake.progress(feed).record(LANDED, arrived.get(feed.source, []))
             hours = routed.groupBy("source", hour_start("fetched_at").alias("hour_start"))
             self.counts.upsert(
                 hours.agg(*counters), quarter_name("hour_start"), _add_up, batch_id=batch_id

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.runtime import working_tables
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.partitioned import PartitionedTable, PartitionValues
 from ledgerlake.sources.tables import stream_table
@@ -61,13 +62,17 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = self.home.path("checkpoints")
         writer = stream.writeStream.option("checkpointLocation", checkpoints).trigger(**trigger)
-        return writer.foreachBatch(self.apply).start()
+        return writer.foreachBatch(self._apply_and_tidy_up).start()
 
     def catch_up(self, data_dir: str) -> DataFrame:
         """Process everything that has landed since the last run, and return the result."""
         self.start(self.source(data_dir)).awaitTermination()
         return self.result()
 
+    def _apply_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with working_tables(self.lake.spark):
+            self.apply(batch, batch_id)
+
     def _stream(self, data_dir: str, table: str) -> DataFrame:
         return stream_table(self.lake.spark, data_dir, table)
 

@@ -130,6 +130,15 @@ def test_the_newest_date_can_be_loaded_again_but_no_older_one(spark, lake):
     assert rows_of(store.read()) == loaded
 
 
+def test_a_load_that_changes_nothing_writes_no_copy(spark, lake):
+    facts = frame(spark, "fact_rows", [fact(day=day) for day in DATES])
+    store = DimensionStore(lake, COMPANY)
+    store.catch_up(facts, DATES[:2])
+    store.catch_up(facts, DATES[2:])
+    assert (store.load_dates(), store.current().count()) == (DATES, 1)
+    assert store.table.unused_folders() == []
+
+
 def test_readers_see_nothing_of_a_stopped_load(spark, lake):
     facts = frame(spark, "fact_rows", [fact(), fact(name="Birch Co", day=DAY_2)])
     with pytest.raises(DrillStop):

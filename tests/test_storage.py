@@ -173,12 +173,14 @@ def test_files_become_responses(spark, tmp_path):
     assert rows_of(scanned.drop("response_id")) == [("BB.B", DAY_1, written, '{\n"name": "Żółć"}')]
 
 
-def test_split_arrays_keep_their_amounts_and_damaged_files_stay_whole(spark):
+def test_split_arrays_keep_their_amounts_and_damaged_files_their_text(spark, tmp_path):
     amount = "12345678901234567890.123456789"
-    files = responses(spark, f"[{fact_body(amount)},\n{fact_body('2')}]", "[]", '[{"cut":')
-    split = json_files.split_json_arrays(files)
-    assert split.select("response_id").distinct().count() == 3
-    assert ('[{"cut":',) in rows_of(split, "body")
+    texts = f"[{fact_body(amount)},\n{fact_body('2')}]", "[]", '[{"cut":'
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_text(text)
+    split = json_files.scan_json_arrays(spark, str(tmp_path), DAY_1)
+    assert split.select("response_id").distinct().count() == 4
+    assert {("[",), ('{"cut":',)} < set(rows_of(split, "body"))
     assert [str(val) for (val,) in rows_of(flatten_facts(split), "val")] == ["2.000000000", amount]
 
 
@@ -205,8 +207,9 @@ def test_a_declared_schema_ignores_other_members_and_loses_no_document(spark, tm
     scanned = json_files.scan_json_typed(spark, str(tmp_path), "struct<a: int, c: array<struct<>>>")
     assert rows_of(scanned, "document.a", "corrupt_text") == [
         (None, None),
-        (None, '[{"a": 4},\n'),
+        (None, "["),
         (1, None),
+        (4, None),
     ]
 
 
