@@ -111,8 +111,9 @@ def filing_delays(filing_rows: DataFrame) -> DataFrame:
 def overdue_reports(filing_rows: DataFrame) -> DataFrame:
     """The companies whose next periodic report was past its deadline when they were last seen.
 
-    The next period ends with the third month after the last one reported. Its report is the annual
-    one if that is a year after the last annual period, and otherwise a quarterly one.
+    The next period ends three months after the month end nearest to the last one reported, as a
+    calendar of whole weeks may run some days into a month. Its report is the annual one if that is
+    a year after the last annual period, and otherwise a quarterly one.
     """
     period, form = strict_day("report_date"), F.col("form")
     is_year_end = YEAR.separates("last_year_end", "period_end")
@@ -125,7 +126,7 @@ def overdue_reports(filing_rows: DataFrame) -> DataFrame:
             F.max(F.when(form == ANNUAL_REPORT, period)).alias("last_year_end"),
             F.max("processing_date").alias("last_seen"),
         )
-        .withColumn("period_end", F.last_day(F.add_months("last_period_end", 3)))
+        .withColumn("period_end", F.last_day(F.add_months(F.date_sub("last_period_end", 15), 3)))
         .withColumn("form", next_form)
         .withColumn("due_date", F.date_add("period_end", deadline_days()))
         .withColumn("days_overdue", F.datediff("last_seen", "due_date"))

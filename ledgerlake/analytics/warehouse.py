@@ -58,9 +58,9 @@ def company_ticker_timeline(company_versions: DataFrame, ticker_versions: DataFr
         "valid_from_date": F.greatest("valid_from_date", "listed_from"),
         "valid_to_date": F.least("valid_to_date", "listed_to"),
     }
+    names = company_versions.select("company_id", "cik", "company_name", *shared_days)
     overlaps = (
-        company_versions.select("company_id", "cik", "company_name", *shared_days)
-        .join(listings.select(*interval).distinct(), "cik")
+        salted_join(names, listings.select(*interval).distinct(), ["cik"])
         .withColumns(shared_days)
         .where(F.col("valid_from_date") < F.col("valid_to_date"))
     )

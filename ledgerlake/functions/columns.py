@@ -19,6 +19,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The disjunction of any number of conditions, as a shallow tree."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def filled(*values: ColumnOrName) -> Column:
     """True if no value is null. Unlike ``dropna``, this keeps NaN and reaches the file scan."""
     return all_of(F.isnotnull(value) for value in values)

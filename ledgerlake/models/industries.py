@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import filled
+from ledgerlake.operators.joins import salted_join
 from ledgerlake.runtime import as_stored_table, checkpoint
 
 HOLD_OUT_EVERY = 5
@@ -49,15 +50,16 @@ def classify_companies(usage: DataFrame, labels: DataFrame) -> DataFrame:
     )
     most_common = shares.orderBy(F.desc("share"), "sic").first() or {"sic": None, "share": 1.0}
     fallback = _choice(F.ln(F.lit(most_common["share"])), F.lit(most_common["sic"]).cast("string"))
-    best = F.min(F.when(filled("sic"), _choice(F.col("score"), F.col("sic"))))
+    # Nearly every company and every industry uses the common concepts.
+    weighed = salted_join(usage, as_stored_table(evidence), ["fact_name"])
+    scores = weighed.groupBy("cik", "sic").agg(
+        (F.ln(F.max("share")) + F.sum("weight")).alias("score")
+    )
     return (
-        # With a company's concepts side by side, their weights are added up before any shuffle.
-        usage.hint("rebalance", "cik")
-        .join(as_stored_table(evidence), "fact_name", "left")
-        .groupBy("cik", "sic")
-        .agg((F.ln(F.max("share")) + F.sum("weight")).alias("score"))
+        scores.select("cik", _choice(F.col("score"), F.col("sic")).alias("choice"))
+        .union(usage.select("cik", fallback))
         .groupBy("cik")
-        .agg(F.least(best, fallback)["sic"].alias("predicted_sic"))
+        .agg(F.min("choice")["sic"].alias("predicted_sic"))
     )
 
 

@@ -1,7 +1,10 @@
 """Peer groups of symbols, by k-means on their return vectors."""
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +12,48 @@ from ledgerlake.functions.vectors import distance
 from ledgerlake.models.return_vectors import return_vectors
 from ledgerlake.runtime import checkpoint
 
+MIN_SETTLED_SHARE = 0.99
+
+
+def cluster_symbols_by_returns(price_rows: DataFrame, n_clusters: int = 12) -> DataFrame:
+    """Each symbol's ``cluster_id``, and its ``distance`` from the mean of that cluster."""
+    return cluster_vectors(return_vectors(price_rows), n_clusters).drop("vector")
+
 
-def cluster_symbols_by_returns(
-    price_rows: DataFrame, n_clusters: int = 12, max_iterations: int = 30, seed: int = 0
+def cluster_vectors(
+    vectors: DataFrame, n_clusters: int, first_iterations: int = 30, seed: int = 0
 ) -> DataFrame:
-    """Each symbol's ``cluster_id``, and its ``distance`` from the mean of that cluster.
+    """Add ``cluster_id`` and ``distance`` to rows with a ``vector``.
 
-    The means are taken from the final members, as the model's centres lag one step behind them.
-    There are at most ``n_clusters`` of them, so they are broadcast.
+    The library's k-means makes the first iterations. Rows are then measured against the means of
+    the clusters as they stand, and moved for as long as too many have a nearer one than their own.
     """
-    vectors = checkpoint(return_vectors(price_rows))
+    vectors = checkpoint(vectors)
     if vectors.isEmpty():
-        members = vectors.withColumn("cluster_id", F.lit(0))
-    else:
-        points = vectors.withColumn("features", array_to_vector(F.col("vector")))
-        # The default solver fails when there are fewer distinct points than clusters.
-        learner = KMeans(k=n_clusters, maxIter=max_iterations, seed=seed, solver="row")
-        members = learner.fit(points).setPredictionCol("cluster_id").transform(points)
-    means = (
-        members.select("cluster_id", F.posexplode("vector").alias("place", "value"))
-        .groupBy("cluster_id", "place")
-        .agg(F.avg("value").alias("value"))
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("mean"))
-    )
-    return members.join(F.broadcast(means), "cluster_id").select(
-        "symbol", "n_returns", "cluster_id", distance("vector", "mean").alias("distance")
+        return vectors.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+    points = vectors.withColumn("features", array_to_vector(F.col("vector")))
+    # The default solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=n_clusters, maxIter=first_iterations, seed=seed, solver="row")
+    members = learner.fit(points).setPredictionCol("cluster_id").transform(points).drop("features")
+    is_settled = F.col("distance") <= F.col("nearest.distance")
+    while True:
+        members = checkpoint(_measured(members))
+        if members.agg(F.avg(is_settled.cast("int"))).first()[0] >= MIN_SETTLED_SHARE:
+            return members.drop("nearest")
+        members = members.withColumn("cluster_id", F.col("nearest.cluster_id"))
+
+
+def _measured(members: DataFrame) -> DataFrame:
+    """Add the ``distance`` from the own cluster's mean, and the ``nearest`` of all the few means."""
+    mean = Summarizer.mean(array_to_vector(F.col("vector")))
+    means = {key: own.tolist() for key, own in members.groupBy("cluster_id").agg(mean).collect()}
+    entries = json.dumps([{"cluster_id": key, "mean": own} for key, own in means.items()])
+    distances = F.transform(
+        F.from_json(F.lit(entries), "array<struct<cluster_id int, mean array<double>>>"),
+        lambda one: F.struct(
+            distance("vector", one["mean"]).alias("distance"), one.cluster_id.alias("cluster_id")
+        ),
     )
+    own = F.filter("distances", lambda one: one.cluster_id == F.col("cluster_id"))[0]
+    measures = {"distance": own["distance"], "nearest": F.array_min("distances")}
+    return members.withColumn("distances", distances).withColumns(measures).drop("distances")

@@ -63,7 +63,7 @@ def similar_pairs(vectors: DataFrame, name: str, threshold: float) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1.")
     named = checkpoint(vectors.select(name, "vector", F.md5(F.to_json("vector")).alias("id")))
-    distinct = named.select("id", "vector").dropDuplicates(["id"])
+    distinct = checkpoint(named.select("id", "vector").dropDuplicates(["id"]))
     candidates = _candidates(distinct, Banding.for_search(named.count(), threshold))
     similar = (
         candidates.join(distinct.toDF("id_a", "vector_a"), "id_a")

@@ -14,7 +14,6 @@ from ledgerlake.runtime import as_stored_table
 
 MEASURE = ("fact_name", "unit_name", "n_quarters")
 DAYS_PER_QUARTER = 91.3
-PAST_FILING_DAYS = 12
 QUARTILES = [0.25, 0.5, 0.75]
 # A company's figures count as moving by at least a factor of two, however steady they have been.
 MIN_OWN_SPREAD = 0.3
@@ -42,16 +41,18 @@ def sized_figures(fact_rows: DataFrame, industries: DataFrame) -> DataFrame:
 
 
 def own_norms(figures: DataFrame) -> DataFrame:
-    """Per company, measure and filing day, the quartiles of magnitude on the filing days before.
+    """Per company, measure and filing day, the quartiles of magnitude on all filing days before.
 
-    The day's own magnitudes come with them, as ``day_sum`` and ``day_count``.
+    Magnitudes are taken in steps, so the past is a running histogram of bounded size. The day's own
+    magnitudes come with it, as ``day_sum`` and ``day_count``.
     """
-    recent = Window.partitionBy("cik", *MEASURE).orderBy("filed").rowsBetween(-PAST_FILING_DAYS, -1)
-    day_mean = F.try_divide("day_sum", "day_count")
+    by_day = Window.partitionBy("cik", *MEASURE).orderBy("filed")
+    past = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    day_mean = F.rint(F.try_divide("day_sum", "day_count") / HISTOGRAM_STEP) * HISTOGRAM_STEP
     return (
         figures.groupBy("cik", *MEASURE, "filed")
         .agg(F.sum("magnitude").alias("day_sum"), F.count("magnitude").alias("day_count"))
-        .withColumn("own", F.percentile(day_mean, QUARTILES).over(recent))
+        .withColumn("own", F.percentile(day_mean, QUARTILES).over(past))
     )
 
 

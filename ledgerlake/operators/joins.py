@@ -1,10 +1,12 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import any_of
 from ledgerlake.runtime import as_stored_table
 
 ROWS_PER_PIECE = 2000
@@ -40,6 +42,19 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFra
     return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
+def covering_ranges(keys: DataFrame, key: str, max_ranges: int = 256) -> Column:
+    """A condition that holds for all the distinct ``keys``, and that a scan can skip pages by.
+
+    It is a bounded number of ranges with equally many keys each; few keys get a range of their own.
+    """
+    shares = ", ".join(str((number + 1) / max_ranges) for number in range(max_ranges))
+    cuts = keys.agg(F.percentile_approx(key, F.expr(f"array({shares})"))).first()[0]
+    cuts = F.from_json(F.lit(json.dumps(sorted(set(cuts or [])))), "array<bigint>")
+    part = F.size(F.filter(cuts, lambda cut: cut < F.col(key)))
+    bounds = keys.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    return any_of([F.col(key).between(least, greatest) for _, least, greatest in bounds])
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:

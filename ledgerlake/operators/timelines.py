@@ -6,12 +6,16 @@ lookup is a many-to-one join whose hot keys adaptive execution can split.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, filled, greatest_row
-from ledgerlake.operators.joins import splittable
+from ledgerlake.functions.dates import OPEN_END
+from ledgerlake.runtime import as_stored_table
+
+SPANS_PER_EPOCH = 16
 
 
 def timeline_of_changes(changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -58,11 +62,41 @@ def timeline_of_versions(
 
 
 def look_up(rows: DataFrame, timeline: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add the values that the timeline has for each row's key on its ``day``, or nulls."""
+    """Add the values that the timeline has for each row's key on its ``day``, or nulls.
+
+    The epoch is part of the join key, so a row meets only a few of its key's spans however long the
+    history is.
+    """
+    timeline = as_stored_table(timeline)
+    cuts = _epoch_cuts(timeline, keys)
+    last_day = F.coalesce(F.date_sub("span_to", 1), F.lit(OPEN_END))
+    epochs = F.sequence(_epoch(F.col("span_from"), cuts), _epoch(last_day, cuts))
     span_keys = {key: f"span_{key}" for key in keys}
+    spans = timeline.withColumnsRenamed(span_keys).withColumn("span_epoch", F.explode(epochs))
+
     same_key = all_of(F.col(key) == F.col(span_key) for key, span_key in span_keys.items())
+    same_epoch = _epoch(F.col(day), cuts) == F.col("span_epoch")
     has_begun = F.col("span_from") <= F.col(day)
     has_not_ended = F.isnull("span_to") | (F.col(day) < F.col("span_to"))
-    spans = splittable(timeline.withColumnsRenamed(span_keys))
-    found = rows.join(spans, same_key & has_begun & has_not_ended, "left")
-    return found.drop("span_from", "span_to", *span_keys.values())
+    found = rows.join(spans, same_key & same_epoch & has_begun & has_not_ended, "left")
+    return found.drop("span_from", "span_to", "span_epoch", *span_keys.values())
+
+
+def _epoch_cuts(timeline: DataFrame, keys: Sequence[str]) -> list[date]:
+    """Days that cut the longest history into epochs of ``SPANS_PER_EPOCH``.
+
+    One key's starts are collected, of which there is at most one per calendar day.
+    """
+    starts = timeline.groupBy(*keys).agg(F.sort_array(F.collect_list("span_from")).alias("starts"))
+    longest = starts.agg(F.max_by("starts", F.size("starts"))).first()[0] or []
+    return longest[SPANS_PER_EPOCH::SPANS_PER_EPOCH]
+
+
+def _epoch(day: Column, cuts: Sequence[date], first: int = 0) -> Column:
+    """The number of cuts up to the day, by bisection."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    return F.when(day < F.lit(cuts[middle]), _epoch(day, cuts[:middle], first)).otherwise(
+        _epoch(day, cuts[middle + 1 :], first + middle + 1)
+    )

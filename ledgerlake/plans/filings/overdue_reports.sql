@@ -1,6 +1,6 @@
 WITH companies AS (
     SELECT cik, max(processing_date) AS last_seen,
-           last_day(max(report_date) FILTER (form IN ('10-K', '10-Q')) + INTERVAL 3 MONTH)
+           last_day(max(report_date) FILTER (form IN ('10-K', '10-Q')) - 15 + INTERVAL 3 MONTH)
                AS period_end,
            max(report_date) FILTER (form = '10-K') AS last_year_end
     FROM @typed_filings

@@ -1,8 +1,10 @@
 """Silver facts without repeats, although every document repeats its company's whole history."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, filled
@@ -10,11 +12,12 @@ from ledgerlake.functions.numbers import AMOUNT
 from ledgerlake.operators.documents import on_every_core
 from ledgerlake.operators.facts import flatten_facts
 from ledgerlake.operators.frames import column_names
-from ledgerlake.operators.joins import splittable
+from ledgerlake.operators.joins import covering_ranges, splittable
 from ledgerlake.operators.validation import validate_rows
-from ledgerlake.runtime import cached
+from ledgerlake.runtime import as_stored_table, cached
 from ledgerlake.sources.feeds import FACTS
 from ledgerlake.sources.schemas import FACT_ROWS
+from ledgerlake.sources.versioned import SLICE, VersionedTable
 from ledgerlake.streaming.job import BatchLog, StreamJob
 
 OBSERVATIONS = (
@@ -27,18 +30,18 @@ OBSERVATIONS = (
 class NewFacts(StreamJob):
     """Appends the valid observations of fact responses that are not stored yet.
 
-    Observations are stored in hash buckets of their company. A micro-batch reads only the buckets
-    of its own companies, and shuffles only those companies' rows. ``n_buckets`` is fixed for the
-    table's lifetime.
+    Each micro-batch adds a run that is sorted by company, and reads of the earlier runs only the
+    pages of its own companies. Every ``runs_per_level`` runs of one level are merged into one of
+    the next, so the number of runs grows with the logarithm of the number of micro-batches.
     """
 
     name = "new_facts"
-    n_buckets: int = 16
+    runs_per_level: int = 8
 
     @property
-    def observations(self) -> BatchLog:
-        """Every distinct valid observation so far."""
-        return self._log("observations", f"{OBSERVATIONS}, bucket int", "bucket")
+    def observations(self) -> VersionedTable:
+        """Every distinct valid observation so far. A slice is a run, named by level and batch."""
+        return self.home.versioned("observations", OBSERVATIONS)
 
     @property
     def dead_letters(self) -> BatchLog:
@@ -51,22 +54,42 @@ class NewFacts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(validate_rows(flatten_facts(on_every_core(batch)), FACTS)) as rows:
             self.dead_letters.append(rows.where(filled("error_reason")), batch_id)
-            valid = rows.where(F.isnull("error_reason")).select(*column_names(OBSERVATIONS))
-            unseen = self._unseen(valid, batch_id).withColumn("bucket", self._bucket())
-            self.observations.append(unseen.hint("rebalance", "bucket"), batch_id)
+            self.add(rows.where(F.isnull("error_reason")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.observations.read().select(*column_names(OBSERVATIONS))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("cik"), F.lit(self.n_buckets))
-
-    def _unseen(self, valid: DataFrame, batch_id: int) -> DataFrame:
-        if not self.observations.table.exists():
-            return valid.distinct()
-        touched = [row[0] for row in valid.select(self._bucket()).distinct().collect()]
-        # A replay must not find the rows of its own first attempt.
-        stored = self.observations.read(bucket=touched).where(F.col("batch_id") < batch_id)
-        seen = stored.join(splittable(valid.select("cik").distinct()), "cik", "left_semi")
-        same = all_of(F.equal_null(f"new.{name}", f"seen.{name}") for name in valid.columns)
-        return valid.distinct().alias("new").join(seen.alias("seen"), same, "left_anti")
+        return self.observations.read()
+
+    def add(self, valid: DataFrame, batch_id: int) -> None:
+        """Store the unseen ones of a micro-batch's valid observations. A replay changes nothing."""
+        base, names = self.observations.latest(), column_names(OBSERVATIONS)
+        if base.notes.get("batch_id") == batch_id:
+            return
+        unseen = valid.select(*names).distinct()
+        if base.folders:
+            same = all_of(F.equal_null(f"new.{name}", f"seen.{name}") for name in names)
+            seen = self.history_of(valid).alias("seen")
+            unseen = as_stored_table(unseen.alias("new").join(seen, same, "left_anti"))
+        level, merged = self._runs_to_merge(base.folders)
+        run = (
+            unseen.unionByName(self.observations.read(merged, base))
+            .repartitionByRange(*names)
+            .withColumn(SLICE, F.lit(f"{level}-{batch_id}"))
+            .sortWithinPartitions(SLICE, *names)
+        )
+        draft = self.observations.write_draft(run)
+        self.observations.publish(base, draft, merged, batch_id=batch_id)
+
+    def history_of(self, rows: DataFrame) -> DataFrame:
+        """The stored observations of the companies in ``rows``."""
+        companies = as_stored_table(rows.select("cik").distinct())
+        nearby = self.observations.read().where(covering_ranges(companies, "cik"))
+        return nearby.join(splittable(companies), "cik", "left_semi")
+
+    def _runs_to_merge(self, runs: Collection[str]) -> tuple[int, list[str]]:
+        """The level of the next run, and the runs below it that it takes in, as in counting."""
+        merged = []
+        for level in count():
+            at_level = [name for name in runs if name.startswith(f"{level}-")]
+            if len(at_level) < max(1, self.runs_per_level - 1):
+                return level, merged
+            merged += at_level

@@ -11,9 +11,9 @@ import pytest
 
 from ledgerlake.models.amendment_risk import predict_amendments
 from ledgerlake.models.industries import infer_missing_industries
-from ledgerlake.models.peer_clusters import cluster_symbols_by_returns
+from ledgerlake.models.peer_clusters import cluster_symbols_by_returns, cluster_vectors
 from ledgerlake.models.similarity import comoving_symbol_pairs
-from ledgerlake.models.unusual_filings import score_unusual_filings
+from ledgerlake.models.unusual_filings import own_norms, score_unusual_filings
 from ledgerlake.plans.models import queries
 from ledgerlake.plans.statements import statement
 from tests.comparing import rows_of, run_sql
@@ -205,3 +205,18 @@ def test_a_first_report_is_judged_by_its_comparatives_and_a_volatile_filer_lenie
     scores = score_unusual_filings(frame(spark, "fact_rows", rows), nobody)
     unusual = scores.where("n_unusual > 0 AND filed >= '2016-01-01'")
     assert rows_of(unusual, "cik", "val", "is_scale_error") == [(20, 10**9, True)]
+
+
+def test_clusters_settle_on_points_that_drift_slowly(spark):
+    points = np.linspace(0, 1, 400) ** 3
+    vectors = frame(spark, "vector array<double>", [([point],) for point in points.tolist()])
+    found = rows_of(cluster_vectors(vectors, 12, first_iterations=1), "vector", "cluster_id")
+    clusters = np.array([cluster for _, cluster in found])
+    means = np.array([points[clusters == cluster].mean() for cluster in range(12)])
+    assert (np.abs(points[:, None] - means).argmin(axis=1) == clusters).mean() >= 0.99
+
+
+def test_a_company_is_judged_by_its_whole_past(spark):
+    schema = "cik int, fact_name string, unit_name string, n_quarters int, filed int, magnitude int"
+    figures = [(7, "Revenues", "USD", 1, day, 3 if day < 60 else 6) for day in range(75)]
+    assert own_norms(frame(spark, schema, figures)).where("filed = 74").first().own == [3, 3, 3]
