@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from ledgerlake import commands
 from ledgerlake.functions.dates import validate_processing_date
+from ledgerlake.operators.snapshots import DIMENSIONS
 from ledgerlake.plans.catalog import all_queries
+from ledgerlake.runtime import working_tables
 from ledgerlake.session import build_session
 from ledgerlake.streaming.catalog import STREAM_JOBS
 
@@ -27,7 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.run:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger(__package__).setLevel(logging.INFO)
-        options.run(build_session(options.master), options)
+        spark = build_session(options.master)
+        with working_tables(spark):
+            options.run(spark, options)
         return
     for name, function in all_queries().items():
         print(f"{name}: {getdoc(function).splitlines()[0]}")
@@ -74,20 +78,30 @@ def _build_parser() -> ArgumentParser:
     add(commands.daily, "--lake", "--input", "--processing-date", "--keep-missing")
     add(commands.ingest, "--lake", "--input", "--processing-date")
     add(commands.refine, "--lake", "--processing-date")
-    add(commands.load, "--lake", "--processing-date", "--keep-missing")
     add(commands.rewind, "--lake").add_argument("--since", **one_day)
+    add(commands.review, "--lake", "--processing-date", "--output")
     add(commands.archive, "--lake", "--input", "--processing-date")
     add(commands.merge_prices, "--lake", "--processing-date")
     add(commands.adopt, "--lake", "--input")
     add(commands.sql, "--lake", "--output").add_argument("statement")
     add(commands.status, "--lake")
 
+    load = add(commands.load, "--lake", "--processing-date", "--keep-missing")
+    load.add_argument("--dimension", choices=[one.name for one in DIMENSIONS], help="just this one")
+
+    append = add(commands.append, "--lake")
+    append.add_argument("--companies", required=True, help="Parquet with cik and company_name")
+    append.add_argument("--processing-date", **one_day)
+
+    fetch = add(commands.fetch, "--lake", "--output")
+    fetch.add_argument("--cik", required=True, help="padded to ten characters, as it was requested")
+
     land = add(commands.land, "--lake")
     land.add_argument("--feed", required=True, choices=commands.FEEDS)
     land.add_argument("--processing-date", **one_day)
     land.add_argument("--files", required=True, help="a folder with one file per response")
     land.add_argument("--arrays", action="store_true", help="files hold arrays of documents")
-    land.add_argument("--watchlist", help="for the ticker directory: the watchlist as Parquet")
+    land.add_argument("--watchlist", help="Parquet with the only companies to land")
 
     backfill = add(commands.backfill, "--lake")
     backfill.add_argument("--feed", required=True, choices=commands.REFINED_FEEDS)

@@ -10,12 +10,15 @@ from ledgerlake.jobs.adoption import adopt_batches, adopt_dimensions
 from ledgerlake.jobs.archive import ResponseArchive
 from ledgerlake.jobs.backfill import Backfill
 from ledgerlake.jobs.daily import run_batch, run_dimension_loads
+from ledgerlake.jobs.dead_letters import DeadLetterReview
 from ledgerlake.jobs.dimensions import DimensionStore
 from ledgerlake.jobs.ingest import ingest_files, run_ingestion
 from ledgerlake.jobs.price_history import PriceHistory
 from ledgerlake.jobs.refine import account_for_rows, run_refinement
-from ledgerlake.operators.snapshots import DIMENSIONS
+from ledgerlake.operators.frames import union_all
+from ledgerlake.operators.snapshots import COMPANY, DIMENSIONS, supplied_companies
 from ledgerlake.plans.catalog import all_queries
+from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, PRICES, Feed
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.tables import read_feeds, read_table
@@ -31,7 +34,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
-    """Land all JSON files of a folder as one feed's responses of a date."""
+    """Land the JSON files of a folder as one feed's responses of a date."""
     lake, feed = Lake(spark, options.lake), FEEDS[options.feed]
     watchlist = spark.read.parquet(options.watchlist) if options.watchlist else None
     ingest_files(lake, feed, options.files, options.processing_date, options.arrays, watchlist)
@@ -47,8 +50,16 @@ def refine(spark: SparkSession, options: Namespace) -> None:
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
-    """Merge the dates' silver and staged rows into the three dimensions."""
-    run_dimension_loads(Lake(spark, options.lake), options.processing_date, options.close_missing)
+    """Merge the dates' silver and staged rows into the dimensions."""
+    chosen = [one for one in DIMENSIONS if options.dimension in (None, one.name)]
+    lake = Lake(spark, options.lake)
+    run_dimension_loads(lake, options.processing_date, options.close_missing, chosen)
+
+
+def append(spark: SparkSession, options: Namespace) -> None:
+    """Add hand-supplied companies to the company dimension, unless they have a current version."""
+    companies = supplied_companies(spark.read.parquet(options.companies))
+    DimensionStore(Lake(spark, options.lake), COMPANY).append(companies, options.processing_date)
 
 
 def daily(spark: SparkSession, options: Namespace) -> None:
@@ -64,19 +75,31 @@ def rewind(spark: SparkSession, options: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Refine one feed over a range of dates, skipping those that an earlier run completed."""
+    """Refine those dates of a range that one feed has landed and not refined since."""
     n_days = (options.last - options.first).days + 1
     days = [options.first + timedelta(offset) for offset in range(n_days)]
     done = Backfill(Lake(spark, options.lake), FEEDS[options.feed]).run(days)
     print(f"Refined {len(done)} of {len(days)} dates.")
 
 
+def review(spark: SparkSession, options: Namespace) -> None:
+    """Find which of the dates' rejected rows valid ones have replaced, and count them by status."""
+    reviews = [DeadLetterReview(Lake(spark, options.lake), feed) for feed in ENTITY_FEEDS]
+    in_parallel(spark, [partial(one.run, options.processing_date) for one in reviews])
+    _deliver(union_all(one.counts() for one in reviews), options)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Archive the dates' raw responses so that one company's or ticker's are quick to fetch."""
-    tables = {feed: read_table(spark, options.input, feed.responses_table) for feed in ENTITY_FEEDS}
+    tables = {feed: read_table(spark, options.input, feed.responses_table) for feed in ALL_FEEDS}
     ResponseArchive(Lake(spark, options.lake)).store(tables, options.processing_date)
 
 
+def fetch(spark: SparkSession, options: Namespace) -> None:
+    """Fetch all archived responses about one company, with the prices of its tickers."""
+    _deliver(ResponseArchive(Lake(spark, options.lake)).fetch_company(options.cik), options)
+
+
 def merge_prices(spark: SparkSession, options: Namespace) -> None:
     """Upsert the dates' silver bars into the price history."""
     lake, dates = Lake(spark, options.lake), options.processing_date

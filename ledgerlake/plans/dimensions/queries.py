@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.analytics import dimension_audits
 from ledgerlake.analytics.filing_activity import keyed_filings
-from ledgerlake.functions.columns import filled
-from ledgerlake.functions.identifiers import cik_to_long, filing_key
-from ledgerlake.jobs.daily import run_batch
+from ledgerlake.functions.identifiers import filing_key
+from ledgerlake.jobs.adoption import adopt_batches, adopt_dimensions
+from ledgerlake.jobs.daily import DIMENSION_FEEDS, advance_dimension, load_dimension, run_batch
 from ledgerlake.jobs.dimensions import DimensionStore, OutOfOrderLoad, greatest_id
 from ledgerlake.jobs.drills import DrillStop, StoppingDimensionStore
 from ledgerlake.operators.change_sets import INSERT, change_set
@@ -25,14 +25,19 @@ from ledgerlake.operators.snapshots import (
     TICKER,
     Dimension,
     judge_snapshots,
+    supplied_companies,
 )
 from ledgerlake.runtime import checkpoint, in_parallel
-from ledgerlake.sources.feeds import ALL_FEEDS
+from ledgerlake.sources.feeds import ALL_FEEDS, FACTS
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.tables import read_feeds, read_table, read_tables, response_dates
-
-# The flat batches that each dimension is loaded from.
-BATCH_TABLES = {COMPANY: "fact_rows", TICKER: "listing_rows", FILING: "filing_rows"}
+from ledgerlake.sources.progress import MissingBatch
+from ledgerlake.sources.tables import (
+    read_feeds,
+    read_responses,
+    read_table,
+    read_tables,
+    response_dates,
+)
 
 
 def load_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +64,9 @@ def append_company_rows(
     spark: SparkSession, data_dir: str, load_date: date = date(2026, 3, 2)
 ) -> DataFrame:
     """``dim_company`` after adding the watchlist's companies that have no current version."""
-    companies = (
-        read_table(spark, data_dir, "watchlist")
-        .groupBy(cik_to_long("cik").alias("cik"))
-        .agg(F.min("company_name").alias("company_name"))
-        .where(filled("cik"))
-    )
     store = DimensionStore(Lake.fresh(spark), COMPANY)
     store.adopt(_versions(spark, data_dir, COMPANY))
-    store.append(companies, load_date)
+    store.append(supplied_companies(read_table(spark, data_dir, "watchlist")), load_date)
     return _listed(store)
 
 
@@ -96,24 +95,48 @@ def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_feeds(spark, data_dir, ALL_FEEDS, by_date=True)
     watchlist = read_table(spark, data_dir, "watchlist")
     run_batch(lake, responses, watchlist, response_dates(spark, data_dir, *ALL_FEEDS))
+    return _all_versions(lake).drop("version_id")
 
-    def summary(dimension: Dimension) -> DataFrame:
-        return _listed(DimensionStore(lake, dimension)).select(
-            *_common_key(dimension),
-            F.col(dimension.tracked[0]).alias("attribute"),
-            "valid_from_date",
-            "valid_to_date",
-            "is_current",
-        )
 
-    return union_all(summary(dimension) for dimension in DIMENSIONS)
+def catch_up_dimensions(
+    spark: SparkSession, data_dir: str, append_date: date = date(2026, 3, 2)
+) -> DataFrame:
+    """Carry stored dimensions on through flat batches, the watchlist's companies and responses.
+
+    Each dimension goes at the pace of its own feed. To rehearse a late feed, the newest facts are
+    landed only after their date was offered to all dimensions, which must close nothing.
+    """
+    lake, watchlist = Lake.fresh(spark), read_table(spark, data_dir, "watchlist")
+    late = response_dates(spark, data_dir, FACTS)[-1:]
+
+    def take_in(dimension: Dimension, dates: list[date]) -> None:
+        responses = read_responses(spark, data_dir, DIMENSION_FEEDS[dimension], by_date=True)
+        advance_dimension(lake, dimension, responses, watchlist, dates)
+
+    def carry_on(dimension: Dimension) -> None:
+        feed, batches = DIMENSION_FEEDS[dimension], _batches(spark, data_dir, dimension)
+        adopt_dimensions(lake, {dimension: _versions(spark, data_dir, dimension)})
+        adopt_batches(lake, {feed: batches})
+        load_dimension(lake, dimension, processing_dates(batches))
+        dates = response_dates(spark, data_dir, feed)
+        if dimension == COMPANY:
+            companies = supplied_companies(watchlist)
+            DimensionStore(lake, COMPANY).append(companies, append_date, may_backdate=True)
+            dates = dates[:-1]
+        take_in(dimension, dates)
+        with suppress(MissingBatch, OutOfOrderLoad):
+            load_dimension(lake, dimension, late)
+
+    in_parallel(spark, [partial(carry_on, dimension) for dimension in DIMENSIONS])
+    take_in(COMPANY, late)
+    return _all_versions(lake)
 
 
 def rejected_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and conflicting keys that loading each batch would quarantine, in all dimensions."""
 
     def rejected(dimension: Dimension) -> DataFrame:
-        snapshots = dimension.snapshot(read_table(spark, data_dir, BATCH_TABLES[dimension]))
+        snapshots = dimension.snapshot(_batches(spark, data_dir, dimension))
         return (
             judge_snapshots(snapshots, dimension)
             .where(F.col("verdict") != ACCEPTED)
@@ -182,11 +205,27 @@ def _versions(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataF
     return read_table(spark, data_dir, dimension.table)
 
 
+def _batches(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    return read_table(spark, data_dir, DIMENSION_FEEDS[dimension].rows_table)
+
+
+def _all_versions(lake: Lake) -> DataFrame:
+    def summary(dimension: Dimension) -> DataFrame:
+        name, *key = _common_key(dimension)
+        version_id = F.col(dimension.id_column).alias("version_id")
+        attribute = F.col(dimension.tracked[0]).alias("attribute")
+        return _listed(DimensionStore(lake, dimension)).select(
+            name, version_id, *key, attribute, "valid_from_date", "valid_to_date", "is_current"
+        )
+
+    return union_all(summary(dimension) for dimension in DIMENSIONS)
+
+
 def _load_batches(
     spark: SparkSession, data_dir: str, dimension: Dimension, close_missing: bool = True
 ) -> DataFrame:
     store = DimensionStore(Lake.fresh(spark), dimension)
-    rows = read_table(spark, data_dir, BATCH_TABLES[dimension])
+    rows = _batches(spark, data_dir, dimension)
     dates = processing_dates(rows)
     preparations = [
         partial(store.adopt, _versions(spark, data_dir, dimension)),

@@ -68,10 +68,7 @@ def price_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_responses_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every body by feed, date and request key, and list the archive with local stamps."""
-    archive = ResponseArchive(Lake.fresh(spark))
-    responses = {feed: read_table(spark, data_dir, feed.responses_table) for feed in ENTITY_FEEDS}
-    archive.store(responses, response_dates(spark, data_dir, *ENTITY_FEEDS))
-    return archive.table.read().select(
+    return _archived(spark, data_dir, *ENTITY_FEEDS).table.read().select(
         "source",
         "response_id",
         "processing_date",
@@ -81,6 +78,21 @@ def archive_responses_by_entity(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def fetch_company_responses(
+    spark: SparkSession, data_dir: str, cik: str = "0027400913"
+) -> DataFrame:
+    """Archive all responses, and fetch those about one company and the tickers it had each day."""
+    fetched = _archived(spark, data_dir, *ALL_FEEDS).fetch_company(cik)
+    return fetched.select("source", "response_id", "processing_date", "request_key", "body")
+
+
+def _archived(spark: SparkSession, data_dir: str, *feeds: Feed) -> ResponseArchive:
+    archive = ResponseArchive(Lake.fresh(spark))
+    responses = {feed: read_table(spark, data_dir, feed.responses_table) for feed in feeds}
+    archive.store(responses, response_dates(spark, data_dir, *feeds))
+    return archive
+
+
 def _ingest_company_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.fresh(spark)
     responses = read_responses(spark, data_dir, feed, by_date=True)

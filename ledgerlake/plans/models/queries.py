@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.analytics import concepts
-from ledgerlake.models import amendment_risk, industries, peer_clusters, similarity, unusual_filings
+from ledgerlake.models import (
+    amendment_risk,
+    industries,
+    peer_clusters,
+    revenue_forecast,
+    similarity,
+    unusual_filings,
+)
 from ledgerlake.operators.filings import company_industries
 from ledgerlake.sources.feeds import FILINGS
 from ledgerlake.sources.tables import read_responses, read_table
@@ -48,3 +55,11 @@ def score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each filing's figures stray from the company's past and from its peers."""
     known = company_industries(read_responses(spark, data_dir, FILINGS))
     return unusual_filings.score_unusual_filings(read_table(spark, data_dir, "fact_rows"), known)
+
+
+def forecast_quarterly_revenue(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)
+) -> DataFrame:
+    """Each company's revenue in its later quarters, as expected from filings before ``cutoff``."""
+    facts = read_table(spark, data_dir, "fact_rows")
+    return revenue_forecast.forecast_quarterly_revenue(facts, cutoff)

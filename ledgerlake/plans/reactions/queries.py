@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.analytics import reactions
+from ledgerlake.analytics import backtests, reactions
 from ledgerlake.sources.tables import read_tables
 
 
@@ -34,3 +34,9 @@ def fit_earnings_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly prices respond to a change in earnings, fitted per calendar quarter."""
     inputs = read_tables(spark, data_dir, "fact_rows", "listing_rows", "price_rows")
     return reactions.fit_earnings_response(reactions.earnings_events(*inputs))
+
+
+def backtest_earnings_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly gains of five portfolios by the earnings yield that was public at the time."""
+    inputs = read_tables(spark, data_dir, "fact_rows", "listing_rows", "price_rows")
+    return backtests.backtest_earnings_yield(*inputs)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs import refine
 from ledgerlake.jobs.adoption import adopt_batches
 from ledgerlake.jobs.backfill import Backfill
+from ledgerlake.jobs.dead_letters import DeadLetterReview
 from ledgerlake.jobs.drills import DrillStop, StoppingBackfill
 from ledgerlake.jobs.ingest import ingest_documents
-from ledgerlake.operators.frames import column_names, union_all
+from ledgerlake.operators.frames import column_names, processing_dates, union_all
 from ledgerlake.runtime import in_parallel
 from ledgerlake.sources.feeds import ENTITY_FEEDS, FACTS, FILINGS, PRICES, Feed
 from ledgerlake.sources.lake import SILVER, Lake
@@ -36,9 +37,9 @@ def refine_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver job once per date, and count the documents and rows that each feed stored."""
+    """Run the silver job for all dates, and count the documents and rows that each feed stored."""
     lake, dates = _land_bronze(spark, data_dir, *ENTITY_FEEDS)
-    in_parallel(spark, [partial(refine.run_refinement, lake, day) for day in dates])
+    refine.run_refinement(lake, dates)
     return refine.account_for_rows(lake, dates)
 
 
@@ -82,6 +83,17 @@ def validate_stored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("n_rows"))
 
 
+def resolve_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flat batches' rejected rows by whether a valid delivery has made up for them."""
+    lake = Lake.fresh(spark)
+    batches = {feed: read_table(spark, data_dir, feed.rows_table) for feed in ENTITY_FEEDS}
+    adopt_batches(lake, batches)
+    dates = processing_dates(*batches.values())
+    reviews = [DeadLetterReview(lake, feed) for feed in batches]
+    in_parallel(spark, [partial(review.run, dates) for review in reviews])
+    return union_all(review.counts() for review in reviews)
+
+
 def _land_bronze(spark: SparkSession, data_dir: str, *feeds: Feed) -> tuple[Lake, list[date]]:
     lake = Lake.fresh(spark)
     dates = response_dates(spark, data_dir, *feeds)

@@ -8,15 +8,18 @@ import pytest
 from ledgerlake.analytics.bars import daily_bars
 from ledgerlake.cli import main, parse_arguments
 from ledgerlake.jobs.archive import ResponseArchive
+from ledgerlake.jobs.dead_letters import DeadLetterReview
 from ledgerlake.jobs.dimensions import DimensionStore
 from ledgerlake.jobs.price_history import PriceHistory
 from ledgerlake.operators.snapshots import DIMENSIONS
-from ledgerlake.sources.feeds import PRICES, TICKERS
+from ledgerlake.plans.catalog import all_queries
+from ledgerlake.sources.feeds import ENTITY_FEEDS, FACTS, PRICES, TICKERS
 from ledgerlake.sources.lake import LAKE_TABLES, Lake
 from ledgerlake.sources.tables import read_table, response_dates
 from ledgerlake.streaming.filing_register import FilingRegister
 from tests.comparing import assert_matches_statement, rows_of
-from tests.rows import DAY_1, price_document, write_rows
+from tests.odd_tables import BATCHES
+from tests.rows import DAY_1, DAY_2, fact_body, price_document, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +78,8 @@ def test_queries_run_on_a_lake_as_on_a_copy_of_its_tables(spark, run, daily_lake
         stored = daily_lake.table(name).toArrow()
         assert stored.num_rows
         pq.write_table(stored, tmp_path / f"{name}.parquet")
-    for name in ("build_financial_fact_table", "cluster_facts_by_company", "json_key_inventory"):
+    batch_queries = "build_financial_fact_table", "cluster_facts_by_company", "json_key_inventory"
+    for name in (*batch_queries, *(name for name in all_queries() if name.startswith("stream_"))):
         run("query", name, "--input", daily_lake.root, "--output", tmp_path / name)
         result = spark.read.parquet(str(tmp_path / name)).toArrow()
         assert_matches_statement(result, name, str(tmp_path))
@@ -133,7 +137,7 @@ def test_array_files_are_landed_and_backfilled_once(run, lake, tmp_path, capsys)
     for _ in range(2):
         run("backfill", *target, "--first", "2026-01-04", "--last", DAY_1)
 
-    assert capsys.readouterr().out == "Refined 2 of 2 dates.\nRefined 0 of 2 dates.\n"
+    assert capsys.readouterr().out == "Refined 1 of 2 dates.\nRefined 0 of 2 dates.\n"
     assert rows_of(lake.silver(PRICES), "symbol") == [("AAA",), ("BBB",)]
     assert lake.ingestion_dead_letters().count() == 1
 
@@ -151,6 +155,44 @@ def test_a_directory_file_is_staged_for_a_watchlist(run, lake, tmp_path):
     assert rows_of(lake.staging.read(), "ticker") == [("AAA",)]
 
 
+def test_one_feed_is_landed_for_the_watchlist_loaded_alone_and_added_to(run, lake, tmp_path):
+    folder, on_lake = tmp_path / "files", ["--lake", lake.root, "--processing-date"]
+    folder.mkdir()
+    for cik in (7, 11):
+        (folder / f"{cik:010}.json").write_text(fact_body("1", cik=str(cik)))
+    write_rows(tmp_path, "watchlist", [("0000000007", "Typed by hand"), ("20", "Birch Co")])
+    watchlist = tmp_path / "watchlist.parquet"
+    run("land", "--feed", FACTS.source, "--files", folder, "--watchlist", watchlist, *on_lake, DAY_1)
+    run("refine", *on_lake, DAY_1)
+    run("load", "--dimension", "company", *on_lake, DAY_1)
+    run("append", "--companies", watchlist, *on_lake, DAY_2)
+
+    companies, *others = dimensions_of(lake)
+    assert [row[:4] for row in companies] == [(1, 7, "Alder Co", DAY_1), (2, 20, "Birch Co", DAY_2)]
+    assert others == [[], []]
+
+
+def test_a_company_is_fetched_from_the_archive(spark, run, lake, tmp_path, sample_tables):
+    dates = response_dates(spark, sample_tables, TICKERS)
+    run("archive", "--lake", lake.root, "--input", sample_tables, "--processing-date", *dates)
+    run("fetch", "--lake", lake.root, "--cik", "0027400913", "--output", tmp_path / "fetched")
+    columns = "source", "response_id", "processing_date", "request_key", "body"
+    fetched = spark.read.parquet(str(tmp_path / "fetched")).select(*columns)
+    assert_matches_statement(fetched.toArrow(), "fetch_company_responses", sample_tables)
+    assert fetched.select("source").distinct().count() == 3
+    assert ResponseArchive(lake).fetch_company("unknown").isEmpty()
+
+
+def test_a_second_review_replaces_the_first(spark, run, lake, tmp_path, odd_tables):
+    run("adopt", "--lake", lake.root, "--input", odd_tables)
+    for output in (tmp_path / "first", tmp_path / "second"):
+        run("review", "--lake", lake.root, "--output", output, "--processing-date", *BATCHES)
+    counts = spark.read.parquet(str(output))
+    assert_matches_statement(counts.toArrow(), "resolve_dead_letters", odd_tables)
+    n_open = sum(DeadLetterReview(lake, feed).still_open().count() for feed in ENTITY_FEEDS)
+    assert n_open == counts.where("status != 'replaced'").agg({"n_rows": "sum"}).first()[0]
+
+
 def test_a_stream_runs_until_it_has_caught_up(run, lake, odd_tables):
     run("stream", "filing_register", "--lake", lake.root, "--input", odd_tables)
     register = FilingRegister(lake).result().toArrow()

@@ -25,6 +25,7 @@ WITHOUT_STATEMENT = {
     "cluster_symbols_by_returns",
     "comoving_symbol_pairs",
     "export_filing_fact_documents",
+    "forecast_quarterly_revenue",
     "infer_missing_industries",
     "predict_amendments",
     "score_unusual_filings",
