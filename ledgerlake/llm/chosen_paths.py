@@ -1,6 +1,6 @@
 """Bringing similar sets together by chosen paths (Christiani, Pagh and Sivertsen, ICDE 2018).
 
-A bucket is split by sampling a token from each of its sets, such that two sets draw the same token
+A bucket is split by sampling tokens from each of its sets, such that two sets draw the same token
 with the probability of their Jaccard similarity. Sets that drew the same form a child bucket. Each
 split is made several times over, which keeps a similar pair together at any depth.
 """
@@ -22,7 +22,10 @@ from ledgerlake.runtime import as_stored_table
 
 SKETCH_BYTES = 128
 
-_DENSITY_BYTES = 32
+# A split costs a shuffle, so it goes this many steps down the paths at once.
+_TOKENS_PER_SPLIT = 2
+_DRAWS_PER_SKETCH = SKETCH_BYTES // _TOKENS_PER_SPLIT
+_DENSITY_DRAWS = 32
 # A split is worth making only if it is expected to leave less than this share of a bucket's pairs.
 _WORTHWHILE_SHARE = 0.8
 
@@ -42,20 +45,20 @@ class ChosenPaths:
     block_tokens: int = 500_000
 
     def __post_init__(self) -> None:
-        if not (0.05 <= self.threshold <= 1 and 0 < self.target_recall < 1):
-            raise ValueError(f"The threshold must be 0.05 to 1, and the recall under 1: {self}")
+        if not (0.2 <= self.threshold <= 1 and 0 < self.target_recall < 1):
+            raise ValueError(f"The threshold must be 0.2 to 1, and the recall under 1: {self}")
 
     @property
     def n_branches(self) -> int:
         """How often each split is made: enough that a similar pair shares 1.6 children."""
-        return math.ceil(1.6 / self.threshold)
+        return math.ceil(1.6 / self.threshold**_TOKENS_PER_SPLIT)
 
     @property
     def n_runs(self) -> int:
         """The runs after which a pair is missed with half the probability that is allowed."""
         survival = 1.0
         for _ in range(100):
-            survival = 1 - (1 - self.threshold * survival) ** self.n_branches
+            survival = 1 - (1 - self.threshold**_TOKENS_PER_SPLIT * survival) ** self.n_branches
         return math.ceil(math.log((1 - self.target_recall) / 2, max(1 - survival, 1e-300)))
 
     @property
@@ -70,13 +73,16 @@ def sample_tokens(
     tokens: np.ndarray, offsets: np.ndarray, n_roots: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Min-wise samples of non-empty sets: whole ones for the first splits, and a sketch of bytes."""
-    multipliers = mixed(np.arange(1, n_roots + SKETCH_BYTES + 1, dtype=np.uint64)) | np.uint64(1)
+    n_orders = SKETCH_BYTES + n_roots * _TOKENS_PER_SPLIT
+    multipliers = mixed(np.arange(1, n_orders + 1, dtype=np.uint64)) | np.uint64(1)
 
     def minima(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
         return np.column_stack([np.minimum.reduceat(values * f, offsets[:-1]) for f in factors])
 
     sketches = minima(tokens.astype(np.uint32), multipliers[:SKETCH_BYTES].astype(np.uint32))
-    return minima(tokens, multipliers[SKETCH_BYTES:]).view(np.int64), sketches.astype(np.uint8)
+    draws = mixed(minima(tokens, multipliers[SKETCH_BYTES:]))
+    roots = draws.reshape(-1, n_roots, _TOKENS_PER_SPLIT).sum(axis=2)
+    return roots.view(np.int64), sketches.astype(np.uint8)
 
 
 def tiles_to_compare(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -121,7 +127,7 @@ def _leaves(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 def _buckets_to_split(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     """The ``path`` of each large bucket whose sets differ enough for a split to pay."""
-    pairs_left = (_mean_similarity() * paths.n_branches).alias("pairs_left")
+    pairs_left = (_share_kept_together() * paths.n_branches).alias("pairs_left")
     large = members.where(F.col("size") > paths.bucket_size).groupBy("path").agg(pairs_left)
     return as_stored_table(large.where(F.col("pairs_left") < _WORTHWHILE_SHARE).select("path"))
 
@@ -137,23 +143,23 @@ def _with_sizes(members: DataFrame) -> DataFrame:
 def _split(members: DataFrame, n_branches: int) -> DataFrame:
     def child(branch: int) -> Column:
         choice = F.xxhash64("path", F.lit(branch))
-        position = (F.pmod(choice, SKETCH_BYTES) + 1).cast("int")
-        return F.xxhash64(choice, F.substring("sketch", position, F.lit(1)))
+        return F.xxhash64(choice, _draw(F.pmod(choice, _DRAWS_PER_SKETCH).cast("int")))
 
     children = F.explode(F.array(*map(child, range(n_branches))))
     return members.select("node", "n_tokens", "sketch", children.alias("path"))
 
 
-def _mean_similarity() -> Column:
-    """About the mean similarity of a group's pairs, from sums rather than from the pairs.
+def _draw(number: Column | int) -> Column:
+    return F.substring("sketch", number * _TOKENS_PER_SPLIT + 1, _TOKENS_PER_SPLIT)
 
-    Give each sampled token a random sign. The signs of two sets then multiply to 1 where they drew
-    the same token, and to 0 on average where they did not.
+
+def _share_kept_together() -> Column:
+    """About the share of a group's pairs that one split keeps together, from sums alone.
+
+    Give each draw a random sign. The signs of two sets then multiply to 1 where they drew the same,
+    and to 0 on average where they did not.
     """
-    signs = (
-        F.when(F.substring("sketch", position + 1, 1) < F.lit(b"\x80"), 1).otherwise(-1)
-        for position in range(_DENSITY_BYTES)
-    )
-    squares = reduce(add, (F.sum(sign) ** 2 for sign in signs)) / _DENSITY_BYTES
+    signs = (F.signum(F.xxhash64(_draw(number))) for number in range(_DENSITY_DRAWS))
+    squares = reduce(add, (F.sum(sign) ** 2 for sign in signs)) / _DENSITY_DRAWS
     size = F.count("*").cast("double")
     return (squares - size) / (size * (size - 1))

@@ -34,8 +34,9 @@ def brute_force(texts, threshold=0.8):
 def test_sets_draw_the_same_token_as_often_as_they_are_similar():
     starts = (np.arange(500)[:, None] * 1000 + [0, 10]).ravel()
     tokens = mixed((starts[:, None] + np.arange(90)).ravel().astype(np.uint64))
-    for samples in sample_tokens(tokens, np.arange(1001) * 90, n_roots=16):
-        assert (samples[::2] == samples[1::2]).mean() == pytest.approx(0.8, abs=0.02)
+    roots, sketches = sample_tokens(tokens, np.arange(1001) * 90, n_roots=16)
+    assert (sketches[::2] == sketches[1::2]).mean() == pytest.approx(0.8, abs=0.02)
+    assert (roots[::2] == roots[1::2]).mean() == pytest.approx(0.8**2, abs=0.02)
 
 
 def test_a_higher_recall_takes_more_runs_and_screens_out_less():
