@@ -7,17 +7,21 @@ capacity alone, however many pieces there are.
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-_EPSILON = 1e-9
-# One knapsack table prices a pattern for every length. The best few are tried before the next.
-_COLUMNS_PER_PRICING = 64
-_PATIENCE = 200
-# Demands are raised by up to this much, so that no two pivots tie and the simplex cannot cycle.
-_PERTURBATION = 1e-4
+MAX_PRICINGS = 80
+
+_STEPS_PER_PRICING = 300
+# How far the patterns' numbers move in a step against the prices, per piece of an average length.
+_PRIMAL_WEIGHT = 10
+# An unused pattern is dropped once it is worth less than this share of a sequence.
+_MIN_WORTH = 0.999
+
+Pieces = tuple[tuple[int, int], ...]
 
 
 class Pattern(NamedTuple):
@@ -33,135 +37,151 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float)
     The linear program's numbers are rounded down, and then up where enough pieces remain, largest
     fraction first. The few pieces left over are placed longest first.
     """
-    relaxed = relaxed_patterns(histogram, capacity, tolerance)
-    remaining = dict(histogram)
-
-    def take(pieces: dict[int, int], wanted: int) -> int:
-        taken = min(wanted, *(remaining[length] // n for length, n in pieces.items()))
-        for length, n in pieces.items():
-            remaining[length] -= taken * n
-        return taken
-
-    relaxed.sort(key=lambda pattern: -(pattern.n_sequences % 1))
-    floors = [take(pieces, math.floor(used)) for pieces, used in relaxed]
+    relaxed, remaining = relaxed_patterns(histogram, capacity, tolerance), dict(histogram)
     planned = [
-        Pattern(pieces, floor + take(pieces, math.ceil(used) - floor))
-        for (pieces, used), floor in zip(relaxed, floors)
+        pattern for pieces, used in relaxed for pattern in _take(remaining, pieces, math.floor(used))
     ]
-    planned += _longest_first(remaining, capacity, whole=True)
-    return [pattern for pattern in planned if pattern.n_sequences]
+    for pieces, used in sorted(relaxed, key=lambda pattern: -(pattern.n_sequences % 1)):
+        if used % 1 >= 0.5 and all(remaining[length] >= n for length, n in pieces.items()):
+            planned += _take(remaining, pieces, 1)
+    return planned + _longest_first(remaining, capacity)
 
 
 def relaxed_patterns(
     histogram: Mapping[int, int], capacity: int, tolerance: float
 ) -> list[Pattern]:
-    """Fractional numbers of patterns that hold the pieces in about the fewest sequences.
+    """Fractional numbers of patterns that have room for the pieces in about the fewest sequences.
 
-    Columns are generated until the result is proven to be within the share ``tolerance`` of the
-    optimum, or until a long series of pricings has saved less than that share.
+    Starting from a greedy solution, columns are generated until the result is proven to be within
+    the share ``tolerance`` of the optimum. After ``MAX_PRICINGS``, the best so far is taken.
     """
-    lengths = np.array(sorted(length for length, n in histogram.items() if n), np.int64)
-    if not len(lengths):
-        return []
-    if lengths[0] < 1 or lengths[-1] > capacity:
+    if any(n and not 1 <= length <= capacity for length, n in histogram.items()):
         raise ValueError(f"Pieces must be 1 to {capacity} tokens long.")
-    nudges = np.random.default_rng(0).uniform(0.1, 1, len(lengths)) * _PERTURBATION
-    demand = np.array([histogram[length] for length in lengths.tolist()]) + nudges
-    program = _Simplex(lengths, demand, capacity)
-    lower_bound = demand @ lengths / capacity
-    totals = [program.usage.sum()]
-    while totals[-1] > lower_bound * (1 + tolerance) + _EPSILON:
-        best_value, columns = _price_columns(lengths, program.prices, capacity)
+    if not (best := _longest_first(histogram, capacity)):
+        return []
+    demand = np.array([histogram.get(length, 0) for length in range(capacity + 1)], float)
+    program = _MasterProgram(demand, best)
+    lower_bound = demand @ program.prices
+    for _ in range(MAX_PRICINGS):
+        program.improve()
+        best = min(best, program.solution(), key=_total)
+        greatest_worth, columns = _price_columns(demand, program.prices)
         # Prices scaled down until no pattern is worth more than a sequence bound the optimum.
-        lower_bound = max(lower_bound, program.prices @ demand / best_value)
-        if not sum(program.enter(column) for column in columns):
+        lower_bound = max(lower_bound, demand @ program.prices / max(greatest_worth, 1))
+        if _total(best) <= lower_bound * (1 + tolerance + 1e-12):
             break
-        totals.append(program.usage.sum())
-        if len(totals) > _PATIENCE and totals[-_PATIENCE] < totals[-1] * (1 + tolerance):
-            break
-    return [
-        Pattern(dict(zip(lengths[column > 0].tolist(), column[column > 0].tolist())), used)
-        for column, used in zip(program.basis, program.usage.tolist())
-        if used > _EPSILON
-    ]
+        program.exchange_columns(columns)
+    return best
 
 
-class _Simplex:
-    """The revised simplex method over the patterns met so far, starting from a greedy basis."""
-
-    def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int) -> None:
-        start = _longest_first(dict(zip(lengths.tolist(), demand.tolist())), capacity, whole=False)
-        self.basis = np.zeros((len(lengths), len(lengths)), np.int32)
-        for column, (pieces, _) in zip(self.basis, start):
-            column[np.searchsorted(lengths, list(pieces))] = list(pieces.values())
-        self._inverse = np.linalg.inv(self.basis.T)
-        self.usage = np.array([used for _, used in start])
-        self.prices = self._inverse.sum(axis=0)
-
-    def enter(self, column: np.ndarray) -> bool:
-        """Swap a pattern into the basis if that saves sequences at the present prices."""
-        held = np.flatnonzero(column)
-        gain = self.prices[held] @ column[held] - 1
-        if gain <= _EPSILON:
-            return False
-        direction = self._inverse[:, held] @ column[held]
-        shrinking = np.flatnonzero(direction > _EPSILON)
-        leaving = shrinking[np.argmin(self.usage[shrinking] / direction[shrinking])]
-        step = self.usage[leaving] / direction[leaving]
-        pivot_row = self._inverse[leaving] / direction[leaving]
-        for row in np.flatnonzero(np.abs(direction) > _EPSILON):
-            self._inverse[row] -= direction[row] * pivot_row
-        self.usage = np.maximum(self.usage - step * direction, 0)
-        self.prices -= gain * pivot_row
-        self._inverse[leaving], self.usage[leaving], self.basis[leaving] = pivot_row, step, column
-        return True
-
-
-def _price_columns(
-    lengths: np.ndarray, prices: np.ndarray, capacity: int
-) -> tuple[float, Iterator[np.ndarray]]:
-    """The greatest worth of any pattern, and some of the best, by an unbounded knapsack."""
-    worth, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    n_fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
+class _MasterProgram:
+    """The linear program over the patterns met so far, with a price for each length.
+
+    It is solved by primal-dual steps (Pock and Chambolle, ICCV 2011). Those need no basis, which
+    for a thousand lengths is too close to singular for the simplex method in double precision.
+    """
+
+    def __init__(self, demand: np.ndarray, start: list[Pattern]) -> None:
+        self._demand, self._usage = demand, Counter()
+        for pieces, used in start:
+            self._usage[tuple(sorted(pieces.items()))] += used
+        self.prices = np.linspace(0, 1, len(demand))
+
+    def improve(self) -> None:
+        """Use patterns more that are worth over a sequence, and raise the price of what is short."""
+        entries = [(column, *piece) for column, own in enumerate(self._usage) for piece in own]
+        columns, lengths, counts = np.array(entries).T.copy()
+        counts, size = counts.astype(float), len(self._demand)
+        weight = _PRIMAL_WEIGHT * self._demand[self._demand > 0].mean()
+        usage_steps = weight / np.bincount(columns, counts)
+        price_steps = 1 / weight / np.maximum(np.bincount(lengths, counts, size), 1)
+
+        usage, prices = np.array(list(self._usage.values()), float), self.prices
+        usage_sum, price_sum = np.zeros_like(usage), np.zeros_like(prices)
+        for _ in range(_STEPS_PER_PRICING):
+            worth = np.bincount(columns, counts * prices[lengths])
+            before, usage = usage, np.maximum(usage + usage_steps * (worth - 1), 0)
+            supply = np.bincount(lengths, counts * (2 * usage - before)[columns], size)
+            prices = prices + price_steps * (self._demand - supply)
+            usage_sum += usage
+            price_sum += prices
+        self._usage = dict(zip(self._usage, (usage_sum / _STEPS_PER_PRICING).tolist()))
+        self.prices = price_sum / _STEPS_PER_PRICING
+
+    def solution(self) -> list[Pattern]:
+        """The patterns in use, and patterns of a single length for what they still fall short."""
+        patterns = [Pattern(dict(pieces), used) for pieces, used in self._usage.items() if used]
+        short, capacity = self._demand.tolist(), len(self._demand) - 1
+        for pieces, used in patterns:
+            for length, n in pieces.items():
+                short[length] -= n * used
+        return patterns + [
+            Pattern({length: capacity // length}, n / (capacity // length))
+            for length, n in enumerate(short)
+            if n > 0
+        ]
+
+    def exchange_columns(self, new: list[Pieces]) -> None:
+        """Drop the unused patterns that are worth too little, and add the new ones."""
+        kept = {
+            pieces: used
+            for pieces, used in self._usage.items()
+            if used or sum(self.prices[length] * n for length, n in pieces) >= _MIN_WORTH
+        }
+        self._usage = dict.fromkeys(new, 0.0) | kept
+
+
+def _price_columns(demand: np.ndarray, prices: np.ndarray) -> tuple[float, list[Pieces]]:
+    """The greatest worth of any pattern, and each length's best one, by an unbounded knapsack."""
+    lengths, capacity = np.flatnonzero(demand), len(demand) - 1
+    worth, last_length = np.zeros(capacity + 1), [0] * (capacity + 1)
     for room in range(lengths[0], capacity + 1):
-        options = prices[: n_fitting[room]] + worth[room - lengths[: n_fitting[room]]]
+        fitting = lengths[: np.searchsorted(lengths, room, side="right")]
+        options = prices[fitting] + worth[room - fitting]
         best = options.argmax()
         if options[best] > 0:
-            worth[room], last_item[room] = options[best], best
+            worth[room], last_length[room] = options[best], int(fitting[best])
 
-    def best_pattern_with(item: int) -> np.ndarray:
-        column, room = np.zeros(len(lengths), np.int32), capacity
-        while item >= 0:
-            column[item] += 1
-            room -= lengths[item]
-            item = last_item[room]
-        return column
+    def best_pattern_with(length: int) -> Pieces:
+        pieces, room = Counter(), capacity
+        while length:
+            pieces[length] += 1
+            room -= length
+            length = last_length[room]
+        return tuple(sorted(pieces.items()))
 
-    worth_with = prices + worth[capacity - lengths]
-    best_items = np.argsort(-worth_with, kind="stable")[:_COLUMNS_PER_PRICING]
-    return worth[capacity], map(best_pattern_with, best_items)
+    improving = lengths[prices[lengths] + worth[capacity - lengths] > 1]
+    return worth[capacity], list(map(best_pattern_with, improving.tolist()))
 
 
-def _longest_first(demand: Mapping[int, float], capacity: int, whole: bool) -> list[Pattern]:
-    """Fill a sequence with the longest pieces that fit, repeat it while they last, and go on.
+def _total(patterns: list[Pattern]) -> float:
+    return sum(used for _, used in patterns)
 
-    Unless the repeats must be ``whole``, each pattern uses up one length, so they form a basis.
-    """
-    remaining = {length: n for length, n in demand.items() if n}
-    lengths, patterns = sorted(remaining), []
+
+def _take(remaining: dict[int, int], pieces: dict[int, int], wanted: int) -> Iterator[Pattern]:
+    """Fill sequences by a pattern from the ``remaining`` pieces, and without those that run out."""
+    while wanted and (
+        pieces := {size: min(n, remaining[size]) for size, n in pieces.items() if remaining[size]}
+    ):
+        taken = min(wanted, *(remaining[length] // n for length, n in pieces.items()))
+        for length, n in pieces.items():
+            remaining[length] -= taken * n
+        wanted -= taken
+        yield Pattern(pieces, taken)
+
+
+def _longest_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Fill a sequence with the longest pieces that fit, repeat it while they last, and go on."""
+    remaining, patterns = dict(histogram), []
+    lengths = sorted(length for length, n in histogram.items() if n)
     while lengths:
         pieces, room, n_fitting = {}, capacity, len(lengths)
         while n_fitting := bisect_right(lengths, room, hi=n_fitting):
             n_fitting -= 1
             length = lengths[n_fitting]
-            pieces[length] = min(room // length, max(1, math.floor(remaining[length])))
+            pieces[length] = min(room // length, remaining[length])
             room -= length * pieces[length]
-        scarcest = min(pieces, key=lambda length: remaining[length] / pieces[length])
-        supply, per_sequence = remaining[scarcest], pieces[scarcest]
-        repeats = supply // per_sequence if whole else supply / per_sequence
-        for length, n in pieces.items():
-            remaining[length] -= repeats * n
-            if (remaining[length] == 0) if whole else (length == scarcest):
-                lengths.remove(length)
-        patterns.append(Pattern(pieces, repeats))
+        repeats = min(remaining[length] // n for length, n in pieces.items())
+        patterns += _take(remaining, pieces, repeats)
+        lengths = [length for length in lengths if remaining[length]]
     return patterns

@@ -75,7 +75,7 @@ def place_pieces(
     keys = stored.select("piece.length", "piece.doc_id", "piece.start", "row")
     ranked, histogram = number_rows(keys, keys.columns, "rank", start=0, kind="length")
 
-    # A few patterns per length at most, each of few lengths: the capacity bounds this table.
+    # Each pricing adds at most a pattern per length, so the capacity bounds this table.
     slots = list(_slots(plan_patterns(histogram, capacity, tolerance), histogram))
     slot_columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     slot_table = pieces.sparkSession.createDataFrame(pa.table(list(slot_columns), _SLOT_COLUMNS))

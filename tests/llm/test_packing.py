@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ledgerlake.llm import queries
 from ledgerlake.llm.cutting_stock import plan_patterns, relaxed_patterns
-from ledgerlake.llm.packing import assemble_sequences, pack_documents, place_pieces
+from ledgerlake.llm.packing import TOLERANCE, assemble_sequences, pack_documents, place_pieces
 from ledgerlake.llm.tokenizing import TOKEN_ID
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, with_clashing_columns
@@ -55,6 +55,13 @@ def test_patterns_hold_exactly_the_pieces(histogram):
     assert sum(used for _, used in patterns) <= math.ceil(optimum) + len(histogram)
 
 
+@pytest.mark.parametrize("n_documents", [3000, 30_000, 3_000_000])
+def test_a_thousand_lengths_are_packed_almost_perfectly(n_documents):
+    sizes = np.random.default_rng(0).lognormal(6.2, 0.9, n_documents).astype(int) % 1024 + 1
+    patterns = plan_patterns(Counter(sizes.tolist()), 1024, TOLERANCE)
+    assert sum(used for _, used in patterns) < 1.005 * sizes.sum() / 1024
+
+
 def test_a_piece_that_fits_no_sequence_is_refused():
     with pytest.raises(ValueError, match="1 to 8"):
         plan_patterns({9: 1}, 8, tolerance=0)
