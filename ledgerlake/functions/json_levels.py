@@ -1,9 +1,9 @@
 """Reading JSON one level at a time, so that no value can spoil another or be too large.
 
 Spark hands over a member of any type if it is asked for text, but then a string looks like the
-container or number that it spells, and numbers pass through a double. So scalars are first *tagged*:
-the string ``"a"`` becomes ``"sa"`` and the number ``1.50`` becomes ``"n1.50"``. A tagged value's
-first character then tells its type.
+container or number that it spells, and numbers pass through a double. So scalars are first
+*tagged*: the string ``"a"`` becomes ``"sa"`` and the number ``1.50`` becomes ``"n1.50"``. A tagged
+value's first character then tells its type.
 """
 
 from collections.abc import Callable

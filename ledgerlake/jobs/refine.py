@@ -69,10 +69,8 @@ def run_refinement(
     landed = {feed: lake.progress(feed).dates_in(HAS_RESPONSES, dates) for feed in ENTITY_FEEDS}
     if unknown := set(dates).difference(*landed.values()):
         raise MissingBatch(f"No feed has landed {', '.join(map(str, sorted(unknown)))}.")
-    steps = [
-        partial(refine_feed, lake, feed, days, processed_at) for feed, days in landed.items() if days
-    ]
-    in_parallel(lake.spark, steps)
+    refine = partial(refine_feed, lake, processed_at=processed_at)
+    in_parallel(lake.spark, [partial(refine, feed, days) for feed, days in landed.items() if days])
 
 
 def account_for_rows(lake: Lake, dates: Sequence[date]) -> DataFrame:

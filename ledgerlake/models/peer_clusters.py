@@ -44,7 +44,7 @@ def cluster_vectors(
 
 
 def _measured(members: DataFrame) -> DataFrame:
-    """Add the ``distance`` from the own cluster's mean, and the ``nearest`` of all the few means."""
+    """Add the ``distance`` from the own cluster's mean, and the ``nearest`` of the few means."""
     mean = Summarizer.mean(array_to_vector(F.col("vector")))
     means = {key: own.tolist() for key, own in members.groupBy("cluster_id").agg(mean).collect()}
     entries = json.dumps([{"cluster_id": key, "mean": own} for key, own in means.items()])

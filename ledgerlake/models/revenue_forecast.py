@@ -1,18 +1,19 @@
-"""Forecasts of quarterly revenue from each company's trend, seasons and recent level.
+"""Forecasts of quarterly revenue from how each company moved between the same seasons before.
 
-All three are medians of logarithms, so a value that is a thousand times off does little harm. A
-company with a short history is pulled towards the common trend and towards having no seasons.
+The step from a company's last known quarter to a later one is taken to be the median of that step
+in its earlier years, which holds both its growth and its seasons. Without any, the company grows as
+all do. Steps are logarithms, and one so large that it must be a wrong scale is not learned from.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.analytics.figures import (
     QUARTER,
     REVENUES,
-    YEAR,
     in_dollars,
     latest_values,
     reported_durations,
@@ -20,12 +21,8 @@ from ledgerlake.analytics.figures import (
 from ledgerlake.functions.numbers import clip
 from ledgerlake.runtime import as_stored_table
 
-DAYS_PER_YEAR = 365.2425
-# The common trend, and the absence of seasons, weigh as much as this many of a company's quarters.
-TREND_PRIOR, SEASON_PRIOR = 2, 0.2
-LEVEL_QUARTERS = 3
-# The trend changes no forecast by more than this, as a logarithm, however far ahead it lies.
-MAX_DRIFT = 3.0
+DAYS_PER_QUARTER = 365.2425 / 4
+MAX_STEP = math.log(100)
 
 
 def forecast_quarterly_revenue(fact_rows: DataFrame, cutoff: date) -> DataFrame:
@@ -35,55 +32,46 @@ def forecast_quarterly_revenue(fact_rows: DataFrame, cutoff: date) -> DataFrame:
     """
     reports = reported_durations(in_dollars(fact_rows, REVENUES).where(F.col("val") > 0))
     reports, quarter = reports.where(QUARTER.separates()), ["cik", "period_end"]
-    history = latest_values(reports.where(F.col("filed") < F.lit(cutoff)), quarter)
+    history = as_stored_table(
+        latest_values(reports.where(F.col("filed") < F.lit(cutoff)), quarter).withColumn(
+            "last_end", F.max("period_end").over(Window.partitionBy("cik"))
+        )
+    )
+    steps = as_stored_table(usual_steps(history))
+    yearly = steps.where(F.col("horizon") == 4).agg(F.percentile_approx("step", 0.5)).first()[0]
+    step = F.coalesce("step", clip((yearly or 0.0) * F.col("horizon") / 4, MAX_STEP))
 
-    drift = clip(F.col("trend") * (_years("period_end") - _years("last_end")), MAX_DRIFT)
-    effect = F.coalesce(F.get("season_effects", _season("period_end")), F.lit(0.0))
-    forecast = F.exp(F.col("level") + drift + effect).alias("forecast")
+    last = history.where(F.col("period_end") == F.col("last_end"))
     return (
         latest_values(reports, quarter)
-        .join(company_models(as_stored_table(history)), "cik")
+        .join(last.select("cik", "last_end", F.col("val").alias("last_known")), "cik")
         .where(F.col("period_end") > F.col("last_end"))
-        .select(*quarter, "last_known", F.col("val").alias("actual"), forecast)
+        .withColumn("horizon", _quarters_after_last())
+        .join(steps, ["cik", "horizon"], "left")
+        .withColumn("forecast", F.col("last_known").cast("double") * F.exp(step))
+        .select(*quarter, "last_known", F.col("val").alias("actual"), "forecast")
     )
 
 
-def company_models(history: DataFrame) -> DataFrame:
-    """Per company of ``(cik, period_end, val)``: its yearly trend, season effects and last level."""
-    company = Window.partitionBy("cik")
-    newest_first = company.orderBy(F.desc("period_end"))
-    year_before = F.last(F.ln("val")).over(YEAR.earlier_periods("cik"))
-    history = history.withColumn("growth", F.ln("val") - year_before)
-    common_trend = history.agg(F.percentile_approx("growth", 0.5)).first()[0] or 0.0
+def usual_steps(history: DataFrame) -> DataFrame:
+    """``(cik, horizon, step)``: the median move over so many quarters from the last one's season.
 
-    def pulled(values: Column, towards: float, weight: float, group: WindowSpec) -> Column:
-        n_values, median = F.count(values).over(group), F.median(values).over(group)
-        return (n_values * F.coalesce(median, F.lit(0.0)) + weight * towards) / (n_values + weight)
-
-    age = _years("last_end") - _years("period_end")
-    around = F.percentile("detrended", 0.5).over(newest_first.rowsBetween(-2, 2))
-    effect = pulled(F.col("excess"), 0.0, SEASON_PRIOR, Window.partitionBy("cik", "season"))
-    recent = F.when(F.col("recency") <= LEVEL_QUARTERS, F.col("detrended") - F.col("effect"))
-    effects = (F.max(F.when(F.col("season") == season, F.col("effect"))) for season in range(4))
+    A company has one row per calendar quarter by the time that its quarters are paired.
+    """
+    quarters = history.groupBy("cik", _quarters_after_last().alias("number")).agg(
+        F.ln(F.max_by("val", "period_end")).alias("size")
+    )
+    origins = quarters.where(F.col("number") % 4 == 0).toDF("cik", "origin", "origin_size")
+    moves = {"horizon": F.col("number") - F.col("origin"), "step": F.expr("size - origin_size")}
     return (
-        history.withColumn("trend", pulled(F.col("growth"), common_trend, TREND_PRIOR, company))
-        .withColumn("last_end", F.max("period_end").over(company))
-        .withColumn("detrended", F.ln("val") + clip(F.col("trend") * age, MAX_DRIFT))
-        .withColumns({"season": _season("period_end"), "excess": F.col("detrended") - around})
-        .withColumns({"effect": effect, "recency": F.row_number().over(newest_first)})
-        .groupBy("cik", "trend", "last_end")
-        .agg(
-            F.max_by("val", "period_end").alias("last_known"),
-            F.median(recent).alias("level"),
-            F.array(*effects).alias("season_effects"),
-        )
+        quarters.join(origins, "cik")
+        .withColumns(moves)
+        .where((F.col("horizon") > 0) & (F.abs("step") < MAX_STEP))
+        .groupBy("cik", "horizon")
+        .agg(F.median("step").alias("step"))
     )
 
 
-def _years(day: str) -> Column:
-    return F.unix_date(day) / DAYS_PER_YEAR
-
-
-def _season(day: str) -> Column:
-    """0 to 3, counted from the company's own last quarter, so that any fiscal calendar fits."""
-    return F.pmod(F.rint(4 * (_years(day) - _years("last_end"))).cast("int"), 4)
+def _quarters_after_last() -> Column:
+    """Counted from the company's own last quarter, so that any fiscal calendar fits."""
+    return F.rint(F.datediff("period_end", "last_end") / DAYS_PER_QUARTER).cast("int")

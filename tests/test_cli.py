@@ -162,7 +162,8 @@ def test_one_feed_is_landed_for_the_watchlist_loaded_alone_and_added_to(run, lak
         (folder / f"{cik:010}.json").write_text(fact_body("1", cik=str(cik)))
     write_rows(tmp_path, "watchlist", [("0000000007", "Typed by hand"), ("20", "Birch Co")])
     watchlist = tmp_path / "watchlist.parquet"
-    run("land", "--feed", FACTS.source, "--files", folder, "--watchlist", watchlist, *on_lake, DAY_1)
+    files = ["--feed", FACTS.source, "--files", folder]
+    run("land", *files, "--watchlist", watchlist, *on_lake, DAY_1)
     run("refine", *on_lake, DAY_1)
     run("load", "--dimension", "company", *on_lake, DAY_1)
     run("append", "--companies", watchlist, *on_lake, DAY_2)

@@ -11,7 +11,7 @@ from ledgerlake.sources.tables import read_table
 from tests.settings import like_a_cluster
 
 QUERIES = all_queries()
-# The queries that store nothing, so that one plan shows all of their work.
+# The queries that keep no table and run as joins, groupings and windows alone.
 PLAIN_QUERIES = (
     "amendment_links annual_financial_ratios approx_concept_coverage approx_value_quantiles "
     "balance_sheet_breaks bar_on_date check_date_texts column_completeness company_profile "
@@ -26,6 +26,14 @@ PLAIN_QUERIES = (
     "unanswered_requests usd_duration_concepts dimension_churn empty_documents industry_returns "
     "condense_fact_batches max_drawdowns overdue_reports retry_outcomes"
 ).split()
+# The queries that do most of their work in steps whose results they store.
+STEPPED_QUERIES = (
+    "load_company_dimension load_ticker_dimension load_filing_dimension build_price_fact_table "
+    "build_financial_fact_table joint_filer_groups ticker_lineage stream_ingest_feeds "
+    "stream_new_facts stream_latest_bars stream_filing_register stream_ticker_history "
+    "stream_pair_responses infer_missing_industries score_unusual_filings resolve_dead_letters "
+    "forecast_quarterly_revenue"
+).split()
 # These broadcast, or order in one task, a table that has one row per calendar day.
 BROADCAST_A_CALENDAR = {"filing_market_reaction", "market_beta", "missing_bars", "symbol_date_grid"}
 ORDER_A_CALENDAR = {"market_index", "trading_days"}
@@ -41,13 +49,33 @@ def explain(spark, capsys):
         yield plan_of
 
 
+@pytest.fixture
+def all_plans(spark, explain, monkeypatch):
+    """The plan of a query's result, and those of all that it writes or checkpoints."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows: plans.append(explain(rows)) or action(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recorded(frame_type.write.fget)))
+    monkeypatch.setattr(frame_type, "checkpoint", recorded(frame_type.checkpoint))
+    return lambda name, data_dir: [explain(QUERIES[name](spark, data_dir)), *plans]
+
+
+@pytest.mark.parametrize("name", STEPPED_QUERIES)
+def test_no_step_gathers_broadcasts_or_leaves_the_jvm(all_plans, odd_tables, name):
+    unwanted = "CartesianProduct|NestedLoop|EvalPython|InPandas|BroadcastExchange|SinglePartition"
+    assert not re.findall(unwanted, "".join(all_plans(name, odd_tables)))
+
+
 @pytest.mark.parametrize("name", PLAIN_QUERIES)
-def test_plans_stay_distributed_and_in_the_jvm(spark, explain, sample_tables, name):
-    plan = explain(QUERIES[name](spark, sample_tables))
+def test_plans_stay_distributed_and_in_the_jvm(all_plans, sample_tables, name):
+    result, *steps = all_plans(name, sample_tables)
+    plan = "".join([result, *steps])
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|ExistingRDD", plan)
     assert ("BroadcastExchange" in plan) == (name in BROADCAST_A_CALENDAR)
     assert ("SinglePartition" in plan) == (name in ORDER_A_CALENDAR)
-    assert plan.count("row_number(), 1, Partial") >= plan.count(" AS _rank#")
+    assert result.count("row_number(), 1, Partial") >= result.count(" AS _rank#")
 
 
 @pytest.mark.parametrize("feed", ENTITY_FEEDS, ids=lambda feed: feed.source)

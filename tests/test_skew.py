@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.analytics import warehouse
 from ledgerlake.functions.dates import OPEN_END
+from ledgerlake.models import industries
+from ledgerlake.operators import components, timelines
 from ledgerlake.operators.directory import filter_watchlist
 from ledgerlake.operators.joins import salted_join, splittable
 from ledgerlake.operators.numbering import number_within_groups
@@ -11,7 +14,7 @@ from ledgerlake.operators.scd2 import as_current_versions, scd2_merge
 from ledgerlake.operators.snapshots import ACCEPTED, COMPANY
 from ledgerlake.operators.timelines import look_up, timeline_of_versions
 from ledgerlake.plans.catalog import all_queries
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, rows_of
 from tests.rows import DAY_1, DAY_2, frame
 from tests.settings import like_a_cluster, session_settings
 
@@ -80,6 +83,63 @@ def test_a_key_that_is_barely_hot_on_the_left_is_split_on_the_right_too(rows):
     assert largest_share(salted_join(left, rows, ["cik"], rows_per_piece=20)) < 0.2
 
 
+@pytest.fixture
+def shares_of(monkeypatch):
+    """Watch a module's function, and gather the ``largest_share`` of each result that it gives."""
+    monkeypatch.setattr(salted_join, "__defaults__", (100,))
+
+    def watch(module, name):
+        shares, function = [], getattr(module, name)
+
+        def watched(*arguments):
+            result = function(*arguments)
+            shares.append(largest_share(result))
+            return result
+
+        monkeypatch.setattr(module, name, watched)
+        return shares
+
+    return watch
+
+
+def test_a_concept_that_every_company_uses_is_weighed_in_many_tasks(rows, shares_of):
+    shares = shares_of(industries, "salted_join")
+    usage = rows.selectExpr("id AS cik", "string(cik) AS fact_name")
+    labels = rows.where("id < 500").selectExpr("id AS cik", "string(id % 20) AS sic")
+    assert industries.classify_companies(usage, labels).count() == N_ROWS
+    assert max(shares) < 0.25
+
+
+def test_both_joins_of_the_ticker_timeline_split_a_hot_company(spark, rows, shares_of):
+    shares = shares_of(warehouse, "salted_join")
+    names = rows.selectExpr("id AS company_id", "cik", "'Alder Co' AS company_name")
+    tickers = spark.range(101).selectExpr(
+        "id AS ticker_id", f"{HOT} AS cik", "'AAA' AS ticker", "'North' AS exchange_name"
+    )
+    versions = (as_current_versions(values, DAY_1) for values in (names, tickers))
+    warehouse.company_ticker_timeline(*versions)
+    assert len(shares) == 2 and max(shares) < 0.25
+
+
+def test_pointers_to_one_hub_are_followed_in_many_tasks(rows, shares_of):
+    shares = shares_of(components, "_followed")
+    groups = components.linked_groups(rows.select("id", "cik"), "id", "cik")
+    assert groups.select("component").distinct().count() == 1 + N_ROWS // 10
+    assert max(shares) < 0.25
+
+
+def test_a_lookup_in_a_long_history_meets_only_the_spans_of_its_epoch(spark):
+    def days(n, step, name):
+        day = F.date_add(F.lit(DAY_1), (F.col("id") * step).cast("int")).alias(name)
+        return spark.range(n).select(F.lit(HOT).alias("cik"), day, F.col("id").alias(f"{name}_id"))
+
+    timeline = timelines.timeline_of_changes(days(200, 3, "start"), ["cik"], "start")
+    found = look_up(days(700, 1, "day"), timeline, ["cik"], "day")
+    assert rows_of(found, "day_id", "start_id") == [(n, min(n // 3, 199)) for n in range(700)]
+    epoch = timelines._epoch(F.col("span_from"), timelines._epoch_cuts(timeline, ["cik"]))
+    assert max(rows_of(timeline.groupBy(epoch).count(), "count")) == (timelines.SPANS_PER_EPOCH,)
+
+
 @pytest.mark.parametrize(
     "name", ["company_ticker_timeline", "filing_market_reaction", "stream_pair_responses"]
 )
