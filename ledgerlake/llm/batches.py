@@ -38,10 +38,17 @@ def map_batches(
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(in_task, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, batch_bytes: int
 ) -> DataFrame:

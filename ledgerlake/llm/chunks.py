@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from ledgerlake.llm.batches import as_binaries, byte_lists
 
 # Larger batches repeat more of their chunks. Cutting one takes about ten times its size.
-CHUNKED_BATCH_BYTES = 6 * 1024**2
+CHUNKED_BATCH_BYTES = 4 * 1024**2
 MEMO_BYTES = 48 * 1024**2
 
 

@@ -7,7 +7,7 @@ after a space. The probabilities are learned by expectation maximisation.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from ledgerlake.llm.batches import (
     long_column,
     map_batches,
     map_texts,
+    release_memory,
     whole_text,
 )
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES, Memo, cut_into_chunks
@@ -75,15 +76,7 @@ class LanguageModel:
     def _scores_of(self) -> Memo:
         uniform = np.full(len(self.vocabulary), 1 / len(self.vocabulary))
         probabilities = np.column_stack([self.probabilities, uniform])
-
-        def log_likelihoods(chunks: pa.Array) -> pa.Array:
-            parts, offsets = _word_parts(chunks)
-            scores = np.zeros((len(parts), probabilities.shape[1]))
-            for span, lattice in _lattices(self.vocabulary, parts, probabilities.shape[1]):
-                scores[span] = np.log(lattice.likelihoods(probabilities))
-            return as_lists(list_sums(scores, offsets))
-
-        return Memo(log_likelihoods)
+        return Memo(partial(_log_likelihoods, self.vocabulary, probabilities))
 
 
 def fit_language_model(
@@ -155,6 +148,7 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
         names, scores = np.empty(len(texts), object), np.zeros(len(texts))
         for start, end in bounded_slices(pc.binary_length(texts).to_numpy(), batch_bytes):
             names[start:end], scores[start:end] = shared.value.predict(texts[start:end])
+        release_memory()
         columns = [pa.array(names, pa.string()), scores]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -198,6 +192,14 @@ def _reestimated(model: LanguageModel, chunk_counts: DataFrame) -> np.ndarray:
     return (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(counts)
 
 
+def _log_likelihoods(vocabulary: Vocabulary, probabilities: np.ndarray, chunks: pa.Array) -> pa.Array:
+    parts, offsets = _word_parts(chunks)
+    scores = np.zeros((len(parts), probabilities.shape[1]))
+    for span, lattice in _lattices(vocabulary, parts, probabilities.shape[1]):
+        scores[span] = np.log(lattice.likelihoods(probabilities))
+    return as_lists(list_sums(scores, offsets))
+
+
 def _word_parts(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all chunks, in parts that a lattice can hold, and where each chunk's begin."""
     runs = pc.split_pattern_regex(pc.utf8_lower(chunks.cast(pa.string())), _BETWEEN_WORDS)

@@ -29,6 +29,7 @@ from ledgerlake.llm.batches import (
     map_batches,
     map_texts,
     offsets_of,
+    release_memory,
     whole_text,
 )
 from ledgerlake.llm.chaining import Match, best_chains, merge_seeds
@@ -203,7 +204,9 @@ def _aligned(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("chain"), asc=False).alias("chains"))
     )
-    return map_batches(words_of("doc_id").join(by_document, "doc_id"), align, _ALIGNED_SCHEMA)
+    # Were the chains broadcast instead, each task would hold two Python workers at once.
+    own_words = words_of("doc_id").repartition("doc_id")
+    return map_batches(own_words.join(by_document, "doc_id"), align, _ALIGNED_SCHEMA)
 
 
 def _align_document(
@@ -279,9 +282,11 @@ def _cut_passages(text: Column, spans: Column) -> Column:
             rests = [_without(string, own) if own else None for string, own in zip(strings, found)]
             columns = [pa.array(rests, pa.string()), pa.array(found, passage_lists)]
             parts.append(pa.StructArray.from_arrays(columns, ["text", "passages"]))
+        release_memory()
         return pa.concat_arrays(parts)
 
-    return cut(text, spans)
+    # Keeps Spark from running the function once more for each filter on its result.
+    return cut.asNondeterministic()(text, spans)
 
 
 def _passages(texts: list[str], span_lists: list[list[dict] | None]) -> Iterator[list[Passage]]:
