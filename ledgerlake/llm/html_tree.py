@@ -65,6 +65,7 @@ class Block(NamedTuple):
     is_all_links: bool
     article: int
     is_in_main: bool
+    is_title: bool
 
 
 class Subtree(NamedTuple):
@@ -81,7 +82,7 @@ class Subtree(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's blocks in their order, and its subtrees."""
+    """A page's blocks in their order, and its subtrees, each after those that it holds."""
 
     blocks: list[Block]
     subtrees: list[Subtree]
@@ -238,7 +239,7 @@ class _TreeBuilder:
             holder.content.append(text)
             is_all_links = self._has_link and not self._has_prose
             flags = holder.is_furniture, is_all_links, holder.article, holder.is_in_main
-            self._page.blocks.append(Block(text, *flags))
+            self._page.blocks.append(Block(text, *flags, holder.tag == "h1"))
         self._run, self._has_link, self._has_prose = [], False, False
 
     def _close_down_to(self, depth: int) -> None:

@@ -5,21 +5,24 @@ recurring subtrees are deleted. A host with few pages shows no recurrence, and r
 do, so what a page's own markup calls a menu, advert, comment and so on is deleted as well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import long_column, map_texts, whole_text
-from ledgerlake.llm.html_tree import Block, Page, read_page, signed_hash
+from ledgerlake.llm.batches import long_column, map_texts, offsets_of, whole_text
+from ledgerlake.llm.html_tree import Block, Page, Subtree, read_page, signed_hash
 from ledgerlake.llm.urls import url_host
 from ledgerlake.operators.joins import splittable
 from ledgerlake.runtime import as_stored_table
 
+# Some blocks of a page by their place in it.
+Blocks = dict[int, Block]
+
 _BATCH_BYTES = 1024**2
 _OUTLINE_SCHEMA = (
     "page long, site long, content long, "
@@ -89,30 +92,58 @@ def main_blocks(page: Page, in_template: Sequence[bool], use_markup: bool) -> li
 
     An article that mostly recurs is a copy of other articles rather than template, and stays whole.
     """
-    shown = [
-        (block, recurs)
-        for block, recurs in zip(page.blocks, in_template)
+    shown = {
+        place: block
+        for place, block in enumerate(page.blocks)
         if not (use_markup and block.is_furniture)
-    ]
-    article = [(len(block.text), recurs) for block, recurs in shown if block.article]
-    is_copy = sum(size if recurs else -size for size, recurs in article) > 0
-    kept = [block for block, recurs in shown if not recurs or (block.article and is_copy)]
-    return [block.text for block in (_declared_content(kept) if use_markup else kept)]
-
-
-def _declared_content(blocks: list[Block]) -> list[Block]:
-    """The page's articles, unless they are mere teasers; or else its main part without menus."""
-    if any(block.is_in_main for block in blocks):
-        blocks = [block for block in blocks if block.is_in_main]
-    in_articles = [block for block in blocks if block.article]
-    n_articles = len({block.article for block in in_articles})
+    }
+    article = {place: block for place, block in shown.items() if block.article}
+    recurring = {place: block for place, block in article.items() if in_template[place]}
+    is_copy = 2 * _size(recurring) > _size(article)
+    kept = {
+        place: block
+        for place, block in shown.items()
+        if not in_template[place] or (block.article and is_copy)
+    }
+    content = _declared_content(page, kept) if use_markup else kept
+    return [block.text for block in content.values()]
+
+
+def _declared_content(page: Page, blocks: Blocks) -> Blocks:
+    """The page's articles, unless they are mere teasers; or else what goes with its title."""
+    blocks = {place: block for place, block in blocks.items() if block.is_in_main} or blocks
+    in_articles = {place: block for place, block in blocks.items() if block.article}
+    n_articles = len({block.article for block in in_articles.values()})
     if n_articles == 1 or 2 * _size(in_articles) > _size(blocks):
         return in_articles
-    return [block for block in blocks if not block.article and not block.is_all_links]
+    prose = {
+        place: block
+        for place, block in blocks.items()
+        if not block.article and (block.is_title or not block.is_all_links)
+    }
+    return _around_title(page, prose)
+
 
+def _around_title(page: Page, blocks: Blocks) -> Blocks:
+    """The smallest subtree with the page's one title and most of its text, and others of its slot.
+
+    That leaves out comments and the like that neither recur nor say what they are.
+    """
+    titles = [place for place, block in blocks.items() if block.is_title]
+    if len(titles) != 1:
+        return blocks
+    sizes = np.zeros(len(page.blocks), np.int64)
+    sizes[list(blocks)] = [0 if block.is_title else len(block.text) for block in blocks.values()]
+    before = offsets_of(sizes)
+    for slot, _, _, start, end in page.subtrees:
+        if start <= titles[0] < end and 2 * (before[end] - before[start]) > before[-1]:
+            is_held = _held_by([one for one in page.subtrees if one.slot == slot], page)
+            return {place: block for place, block in blocks.items() if is_held[place]}
+    return blocks
 
-def _size(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
+
+def _size(blocks: Blocks) -> int:
+    return sum(len(block.text) for block in blocks.values())
 
 
 def _parsed(batch: pa.RecordBatch) -> list[Page]:
@@ -167,8 +198,13 @@ def _templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
 def _in_template(page: Page, sorted_templates: np.ndarray) -> list[bool]:
     digests = np.array([subtree.digest for subtree in page.subtrees], np.int64)
     first, last = (np.searchsorted(sorted_templates, digests, side) for side in ("left", "right"))
+    return _held_by(compress(page.subtrees, last > first), page)
+
+
+def _held_by(subtrees: Iterable[Subtree], page: Page) -> list[bool]:
+    """For each block of the page, whether one of the subtrees holds it."""
     depth_changes = [0] * (len(page.blocks) + 1)
-    for index in np.flatnonzero(last > first).tolist():
-        depth_changes[page.subtrees[index].start] += 1
-        depth_changes[page.subtrees[index].end] -= 1
+    for subtree in subtrees:
+        depth_changes[subtree.start] += 1
+        depth_changes[subtree.end] -= 1
     return [depth > 0 for depth in accumulate(depth_changes[:-1])]

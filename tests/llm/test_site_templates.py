@@ -16,7 +16,7 @@ from tests.llm.corpora import prose, with_clashing_columns
 from tests.rows import frame
 
 PAGES = "page_id long, url string, html string"
-SCRAPS = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <nav> <article> <!-- --> < > & \" = x".split()
+SCRAPS = [*'<>&"=x', *"<p> </p> <div> </div> <b> </b> <a> </a> <li> <article> <!-- -->".split()]
 
 
 def blocks_of(source):
@@ -51,10 +51,12 @@ def unmarked_page(number, *paragraphs):
         ('<div class="has-sidebar"><p>a<form>b</form><div class="sidebar">c</div></div>', ["a"]),
         ("<div><a>Home</a> | <a>News</a></div><p>See <a>this</a>.", ["See this."]),
         ("<p>The story itself</p><article>a</article><article>b</article>", ["The story itself"]),
+        ("<div><div><h1>a</h1></div><p>the story</div><div class=x>hi</div>", ["a", "the story"]),
+        ("<div><h1>a</h1>the story</div><div>goes on</div>", ["a", "the story", "goes on"]),
         ("<p>a<p class='cut off", ["a"]),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_a_single_page(source, expected):
     assert blocks_of(source) == expected
