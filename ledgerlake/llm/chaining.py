@@ -38,7 +38,7 @@ class PrefixMaxima:
             node += node & -node
 
     def best_before(self, position: int) -> tuple[float, int]:
-        """The greatest entry at a smaller position; its value is minus infinity if there is none."""
+        """The greatest entry at a smaller position, or minus infinity if there is none."""
         best = self._best[0]
         while position:
             best = max(best, self._best[position])

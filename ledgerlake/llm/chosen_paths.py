@@ -72,7 +72,7 @@ class ChosenPaths:
 def sample_tokens(
     tokens: np.ndarray, offsets: np.ndarray, n_roots: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Min-wise samples of non-empty sets: whole ones for the first splits, and a sketch of bytes."""
+    """Min-wise samples of non-empty sets: the draws of the first splits, and a sketch."""
     n_orders = SKETCH_BYTES + n_roots * _TOKENS_PER_SPLIT
     multipliers = mixed(np.arange(1, n_orders + 1, dtype=np.uint64)) | np.uint64(1)
 

@@ -38,9 +38,9 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float)
     fraction first. The few pieces left over are placed longest first.
     """
     relaxed, remaining = relaxed_patterns(histogram, capacity, tolerance), dict(histogram)
-    planned = [
-        pattern for pieces, used in relaxed for pattern in _take(remaining, pieces, math.floor(used))
-    ]
+    planned = []
+    for pieces, used in relaxed:
+        planned += _take(remaining, pieces, math.floor(used))
     for pieces, used in sorted(relaxed, key=lambda pattern: -(pattern.n_sequences % 1)):
         if used % 1 >= 0.5 and all(remaining[length] >= n for length, n in pieces.items()):
             planned += _take(remaining, pieces, 1)
@@ -88,7 +88,7 @@ class _MasterProgram:
         self.prices = np.linspace(0, 1, len(demand))
 
     def improve(self) -> None:
-        """Use patterns more that are worth over a sequence, and raise the price of what is short."""
+        """Use more of the patterns worth over a sequence, and make scarce lengths dearer."""
         entries = [(column, *piece) for column, own in enumerate(self._usage) for piece in own]
         columns, lengths, counts = np.array(entries).T.copy()
         counts, size = counts.astype(float), len(self._demand)

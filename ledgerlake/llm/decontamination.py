@@ -30,8 +30,8 @@ class LeakRules:
     """A document leaks an item if matching windows cover ``min_words`` of it, or all of it.
 
     Windows have ``window`` tokens, or are a whole shorter item. Items under ``min_item_words`` are
-    too generic to look for. Of the slots in one occurrence, ``min_consistency`` must fit a one-to-one
-    replacement of the item's values.
+    too generic to look for. Of the slots in one occurrence, ``min_consistency`` must fit a
+    one-to-one replacement of the item's values.
     """
 
     window: int = 8
@@ -97,7 +97,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         F.collect_set(F.struct("first_word", "last_word")).alias("spans"),
         union(F.arrays_zip("slots", "item_values", "values")).alias("fillings"),
     )
-    words = F.flatten(F.transform("spans", lambda span: F.sequence(span.first_word, span.last_word)))
+    words = F.flatten(F.transform("spans", lambda one: F.sequence(one.first_word, one.last_word)))
     is_changed = F.exists("fillings", lambda filling: filling.item_values != filling["values"])
     leaks = (
         occurrences.where(_consistency() >= rules.min_consistency)

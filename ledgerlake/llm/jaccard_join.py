@@ -152,10 +152,9 @@ def _screened(tiles: DataFrame, paths: ChosenPaths) -> DataFrame:
         is_paired = tile.partner_weights(pairs, np.ones(rows.num_rows, np.int64)) > 0
         return rows.drop_columns(["sketch"]).filter(is_paired).columns
 
-    paired = map_groups(tiles, "tile", screen, "tile long, side int, node long, earlier array<long>")
-    return paired.groupBy("node").agg(
-        F.collect_list(F.struct("tile", "side", "earlier")).alias("tiles")
-    )
+    schema = "tile long, side int, node long, earlier array<long>"
+    own_tiles = F.collect_list(F.struct("tile", "side", "earlier")).alias("tiles")
+    return map_groups(tiles, "tile", screen, schema).groupBy("node").agg(own_tiles)
 
 
 def _with_texts(hopeful: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:

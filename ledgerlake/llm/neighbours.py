@@ -20,8 +20,8 @@ class TreeSearch:
     """How to search. A task holds one shard and one block of queries.
 
     With a ``relaxation`` of 1 the result is exact. A larger one skips more of each tree, and a
-    neighbour found is then at most that many times as far as the true one of its rank. Each task tries
-    the factor on some of its queries, and lowers it if it finds under ``min_recall`` of theirs.
+    neighbour found is then at most that many times as far as the true one of its rank. Each task
+    tries the factor on some of its queries, and lowers it if their recall is under ``min_recall``.
     """
 
     relaxation: float = 1.5

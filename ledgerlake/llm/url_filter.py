@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import Columns, long_column, map_batches
 from ledgerlake.llm.urls import url_host, url_path

@@ -11,7 +11,8 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns and results.
 CLASHING_NAMES = (
     "row key node path rank start length offset ids score host range cut chains document passages "
-    "prediction row_key window first repeat is_first class_id n_tokens sequence_id shard _word _bits"
+    "prediction row_key window first repeat is_first class_id n_tokens sequence_id shard "
+    "_word _bits"
 ).split()
 ODD_TEXTS = [
     None,

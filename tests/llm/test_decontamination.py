@@ -92,6 +92,6 @@ def test_the_sample_is_flagged_just_where_it_holds_an_item(spark, sample_tables)
         return [(number, " ".join(re.findall(r"\w+", text.lower()))) for number, text in rows]
 
     items = [text for _, text in plain("benchmark", "item_id")]
-    expected = [(n, any(item in text for item in items)) for n, text in plain("documents", "doc_id")]
+    expected = [(n, any(one in text for one in items)) for n, text in plain("documents", "doc_id")]
     found = rows_of(queries.benchmark_leaks(spark, sample_tables), "doc_id", "contaminated")
     assert found == expected and any(is_leak for _, is_leak in found)

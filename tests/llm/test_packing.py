@@ -68,7 +68,8 @@ def test_a_piece_that_fits_no_sequence_is_refused():
 
 
 def test_a_length_that_most_pieces_have_is_ranked_across_tasks(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS start", "if(id % 3 = 0, 4, 3) length")
+    length = "if(id % 3 = 0, 4, 3) AS length"
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS start", length)
     with like_a_cluster(spark):
         placed = place_pieces(with_clashing_columns(pieces), capacity=10)
         assert filled_lengths(placed, 10) == [10] * 1000

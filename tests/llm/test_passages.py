@@ -45,7 +45,7 @@ def remaining_words(docs):
 def test_words_are_split_at_white_space_and_hashed_without_case(texts):
     words = split_words(texts)
     expected = [word for text in texts for word in text.lower().split()]
-    assert [end - start for start, end in pairwise(words.offsets)] == [len(t.split()) for t in texts]
+    assert [b - a for a, b in pairwise(words.offsets)] == [len(text.split()) for text in texts]
     assert words.hashes.tolist() == [split_words([word]).hashes[0] for word in expected]
     assert len(set(words.hashes.tolist())) == len(set(expected))
 

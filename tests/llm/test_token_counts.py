@@ -18,7 +18,8 @@ from ledgerlake.llm.tokenizing import Encoder, vocabulary_file
 from tests.comparing import rows_of
 from tests.llm.corpora import documents
 
-SCRAPS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,<|>aZ7é×ß語ก🙂", "  ", "'ll", "'s", "the"]
+SCRAPS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,<|>aZ7é×ß語ก🙂"]
+SCRAPS += ["  ", "'ll", "'s", "the"]
 TRICKY_TEXTS = st.lists(
     st.one_of(st.text(), st.lists(st.sampled_from([*SCRAPS, "<|endoftext|>"])).map("".join))
 )

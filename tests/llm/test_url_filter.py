@@ -20,9 +20,8 @@ RULES = RuleTrie(map(Rule.parse, queries.URL_RULES))
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.builds(Rule, st.sampled_from([ALLOW, BLOCK]), HOSTS, PATHS)), HOSTS, PATHS)
 def test_the_trie_finds_the_longest_of_all_fitting_rules(rules, host, path):
-    fitting = [
-        rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
-    ]
+    on_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     longest = max(fitting, key=lambda rule: rule.precedence, default=None)
     assert RuleTrie(rules).longest_match(host, path) == longest
 
