@@ -8,6 +8,7 @@ is stored as Parquet until the next one is, so a lost executor never repeats an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.command_line import run_command
 from ledgerlake.llm.decontamination import drop_contaminated
 from ledgerlake.llm.jaccard_join import drop_near_duplicates
 from ledgerlake.llm.language_id import fit_language_model, keep_known_languages
@@ -91,3 +92,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored_result(spark, lambda: stage(spark, result_after(n_stages - 1), sf_dir))
 
     return result_after(len(STAGES))
+
+
+if __name__ == "__main__":
+    run_command([run])
