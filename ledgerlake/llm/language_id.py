@@ -28,7 +28,7 @@ from ledgerlake.llm.batches import (
     release_memory,
     whole_text,
 )
-from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES, Memo, cut_into_chunks
+from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES, Chunks, Memo, cut_into_chunks
 from ledgerlake.llm.segmentations import Lattice, Vocabulary, in_parts
 from ledgerlake.runtime import as_stored_table, ship_package
 
@@ -40,6 +40,8 @@ _LETTER = r"\p{L}"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
+# A word is plainly in another language if that makes it this many times as likely.
+_DECISIVE_ODDS = 10_000
 # Bytes of words times languages in one lattice.
 _LATTICE_CELLS = 1_000_000
 
@@ -54,10 +56,11 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each non-null text, and its posterior probability.
+        """The likeliest language of each non-null text, and its score.
 
-        A model under which all pieces are equally likely competes for that probability, so text
-        that is like none of the languages scores near 0.
+        That is the language's posterior probability, times the share of the text that is not
+        plainly in another. A model under which all pieces are equally likely competes as well, so
+        text that is like none of the languages scores near 0.
         """
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
@@ -68,9 +71,10 @@ class LanguageModel:
         best = scores[:, :-1].argmax(axis=1)
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         posteriors = odds[np.arange(len(best)), best] / odds.sum(axis=1)
+        foreign_shares = _foreign_shares(by_chunk, chunks, best)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED], object)
-        return names[np.where(has_letter, best, -1)], np.where(has_letter, posteriors, 0.0)
+        return names[np.where(has_letter, best, -1)], has_letter * posteriors * (1 - foreign_shares)
 
     @cached_property
     def _scores_of(self) -> Memo:
@@ -192,7 +196,20 @@ def _reestimated(model: LanguageModel, chunk_counts: DataFrame) -> np.ndarray:
     return (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(counts)
 
 
-def _log_likelihoods(vocabulary: Vocabulary, probabilities: np.ndarray, chunks: pa.Array) -> pa.Array:
+def _foreign_shares(by_chunk: np.ndarray, chunks: Chunks, languages: np.ndarray) -> np.ndarray:
+    """The share of each text, by its pieces, that another language explains far better."""
+    known, sizes = by_chunk[:, :-1], -by_chunk[:, -1]
+    is_foreign = known < known.max(axis=1, keepdims=True) - np.log(_DECISIVE_ODDS)
+    own = np.repeat(languages.astype(np.uint8), np.diff(chunks.offsets))
+    sizes = sizes.take(chunks.codes)
+    totals = list_sums(sizes, chunks.offsets)
+    sizes *= is_foreign[chunks.codes, own]
+    return np.minimum(list_sums(sizes, chunks.offsets) / np.maximum(totals, 1), 1)
+
+
+def _log_likelihoods(
+    vocabulary: Vocabulary, probabilities: np.ndarray, chunks: pa.Array
+) -> pa.Array:
     parts, offsets = _word_parts(chunks)
     scores = np.zeros((len(parts), probabilities.shape[1]))
     for span, lattice in _lattices(vocabulary, parts, probabilities.shape[1]):
