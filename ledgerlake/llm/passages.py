@@ -189,8 +189,8 @@ def _aligned(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = (
-                _align_document(np.frombuffer(words.as_py(), _WORD), own.as_py(), rules)
-                for words, own in zip(batch["words"], batch["chains"])
+                _align_document(*(value.as_py() for value in row), rules)
+                for row in zip(batch["doc_id"], batch["words"], batch["chains"])
             )
             yield [batch["doc_id"], batch["text_hash"], *map(list, zip(*found))]
 
@@ -210,9 +210,10 @@ def _aligned(chains: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
 
 
 def _align_document(
-    words: np.ndarray, chains: list[dict], rules: PassageRules
+    doc_id: int, word_bytes: bytes, chains: list[dict], rules: PassageRules
 ) -> tuple[list[tuple], list[tuple]]:
     """Align the longest chains first, and keep the long alignments that cover new words."""
+    words = np.frombuffer(word_bytes, _WORD)
     text, spans = words.tolist(), []
     is_anchored, is_covered = np.zeros((2, len(text)), bool)
     aligner = Aligner(rules.max_error, rules.max_burst, reach=rules.min_words)
@@ -230,7 +231,7 @@ def _align_document(
         for start, _, length in matches:
             is_anchored[max(0, start - rules.seed_words) : start + length + rules.seed_words] = True
         in_reach = slice(max(0, matches[0].start - aligner.reach), matches[-1].end + aligner.reach)
-        if is_covered[in_reach].all():
+        if chain["source_id"] == doc_id or is_covered[in_reach].all():
             continue
         for start, end, n_edits in aligner.along(matches, text, source):
             if end - start >= rules.min_words and not is_covered[start:end].all():

@@ -51,7 +51,7 @@ def seed_columns(doc_ids: np.ndarray, windows: Windows, chosen: np.ndarray) -> l
 
 
 def anchor_seeds(seeds: DataFrame) -> DataFrame:
-    """``(doc_id, position, source_id, source_position)`` where a smaller id has the same seed.
+    """``(doc_id, position, source_id, source_position)`` where a seed has come before.
 
     Each occurrence is joined to the very first one alone, so a seed gives fewer anchors than it has
     occurrences. Only leads are shuffled by seed: one row per batch, however common the seed is.
@@ -62,7 +62,7 @@ def anchor_seeds(seeds: DataFrame) -> DataFrame:
         .orderBy("doc_id", "position")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    is_elsewhere = F.col("source_id") != F.col("doc_id")
+    is_elsewhere = F.expr("source_id != doc_id OR source_position != position")
     of_leads = as_stored_table(
         seeds.where(F.col("seed").isNotNull())
         .select(

@@ -129,6 +129,13 @@ def test_a_passage_is_found_although_all_its_parts_came_earlier_one_by_one(spark
     assert remaining_words(documents(spark, *texts)) == [*texts[:3], prose(3, 30), prose(4, 30)]
 
 
+def test_a_passage_is_found_although_its_source_has_its_parts_before_it(spark):
+    passage = prose("announced", 60)
+    source = passage[20:] + prose(0, 70) + passage[:40] + prose(1, 70) + passage
+    found = remaining_words(documents(spark, source, prose(2, 30) + passage))
+    assert found == [source, prose(2, 30)]
+
+
 def test_a_passage_in_most_documents_stays_once(spark):
     passage = prose("common", 70)
     own = [[f"{word}{number}" for word in prose(number, 40)] for number in range(300)]
