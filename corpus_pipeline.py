@@ -22,8 +22,8 @@ from ledgerlake.runtime import stored_result
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is recognisably in one of the languages that the documents are labelled with.
 
-    Texts that are null, have no letter or resemble none of the languages go. A document needs no
-    label of its own; if none has one, all with a letter stay. Ids and repeats play no part.
+    Texts go if they are null, have no letter or are not mostly in any one of them. A document needs
+    no label of its own; if none has one, all with a letter stay. Ids and repeats play no part.
     """
     return keep_known_languages(docs, fit_language_model(docs, vocabulary_file(LANGUAGE_PIECES)))
 
