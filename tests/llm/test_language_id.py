@@ -75,7 +75,8 @@ def test_the_whole_text_decides_and_foreign_scripts_are_rejected(spark, model):
     docs = documents(spark, "Die Kinder im Garten", late_turn, "Дети играют в саду", "!!!")
     found = rows_of(identify_languages(docs, model))
     assert [language for _, language, _ in found[:2]] == ["de", "en"]
-    assert [round(score, 2) for *_, score in found] == [1, pytest.approx(0.9, abs=0.07), 0, 0]
+    english_share = pytest.approx(4 * 2000 / (4 * 2000 + 3 * 500), abs=0.05)
+    assert [round(score, 2) for *_, score in found] == [1, english_share, 0, 0]
     kept = keep_known_languages(with_clashing_columns(docs), model)
     assert rows_of(kept) == rows_of(with_clashing_columns(docs.where("doc_id < 2")))
 
