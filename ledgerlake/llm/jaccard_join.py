@@ -61,7 +61,9 @@ def drop_near_duplicates(
     ids = documents.select(long_column("doc_id"), _text_key())
     is_first = (F.struct("doc_id", "key") == F.col("first")).alias("is_first")
     members = ids.join(_linked_texts(documents, paths, shingle_words), "key")
-    members = as_stored_table(members.select("doc_id", "key", is_first).distinct())
+    # Dealt anew, as reusing the join's partitions would keep all copies of a text in one task.
+    members = members.select("doc_id", "key", is_first).repartition("doc_id")
+    members = as_stored_table(members.distinct())
 
     rows = documents.select(long_column("doc_id"), F.struct("*").alias("row"))
     maybe_linked, alone = sift(rows, members, "doc_id")
