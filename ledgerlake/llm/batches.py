@@ -6,7 +6,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from ledgerlake.runtime import ship_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+BATCH_BYTES = 4 * 1024**2
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GROUPS_PER_BATCH = 256
 
 
@@ -28,11 +31,21 @@ def long_column(name: str) -> Column:
     return F.col(name).cast("long").alias(name)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have Spark send small batches unless the session says otherwise.
+
+    A batch is held several times over, outside the JVM's heap, and by default has up to 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each partition's batches. It yields columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlake.llm.batches import as_binaries, byte_lists
+from ledgerlake.llm.batches import BATCH_BYTES, as_binaries, byte_lists
 
 # Larger batches repeat more of their chunks. Cutting one takes about ten times its size.
-CHUNKED_BATCH_BYTES = 4 * 1024**2
-MEMO_BYTES = 48 * 1024**2
+CHUNKED_BATCH_BYTES = BATCH_BYTES
+MEMO_BYTES = 32 * 1024**2
 
 
 class Chunks(NamedTuple):

@@ -25,12 +25,13 @@ from ledgerlake.llm.batches import (
     long_column,
     map_batches,
     map_texts,
+    prepare_workers,
     release_memory,
     whole_text,
 )
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES, Chunks, Memo, cut_into_chunks
 from ledgerlake.llm.segmentations import Lattice, Vocabulary, in_parts
-from ledgerlake.runtime import as_stored_table, ship_package
+from ledgerlake.runtime import as_stored_table
 
 UNDETERMINED = "und"
 # With the vocabulary, this bounds the size of a model.
@@ -141,7 +142,7 @@ def keep_known_languages(
 
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     fresh = LanguageModel(model.vocabulary, model.languages, model.priors, model.probabilities)
     shared = documents.sparkSession.sparkContext.broadcast(fresh)
     # A batch's distinct chunks each have a score for every language.

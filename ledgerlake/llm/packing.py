@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.batches import as_binaries, long_column, map_texts, owners_of, whole_text
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES
 from ledgerlake.llm.cutting_stock import Pattern, plan_patterns
-from ledgerlake.llm.tokenizing import TOKEN_ID, share_tokenizer, worker_encoder
+from ledgerlake.llm.tokenizing import TOKEN_ID, shared_encoder
 from ledgerlake.operators.numbering import number_rows
 from ledgerlake.runtime import as_stored_table
 
@@ -42,10 +42,10 @@ def cut_documents(
     A document is its ids and then ``end_id``, cut after every ``capacity`` of them. A null or empty
     text is just ``end_id``. Repeated rows and rows with a null id are documents like any other.
     """
-    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(batch: pa.RecordBatch) -> list:
-        ids, offsets = worker_encoder(definition.value).encode(batch["text"], end_id)
+        ids, offsets = encoder.get().encode(batch["text"], end_id)
         n_tokens = np.diff(offsets)
         rows, numbers = owners_of(-(-n_tokens // capacity))
         starts = numbers * capacity

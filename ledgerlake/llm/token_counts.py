@@ -1,6 +1,7 @@
 """Exact token counts that skip the merges for pre-tokens which are known to be one token."""
 
-from functools import lru_cache
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from ledgerlake.llm.batches import (
     whole_text,
 )
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES, Memo
-from ledgerlake.llm.tokenizing import ChunkedTokenizer, library_batches, share_tokenizer
+from ledgerlake.llm.tokenizing import ChunkedTokenizer, Shared, library_batches
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -30,12 +31,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     A null text counts as empty. Repeated rows and rows with a null id are counted like any other,
     and an empty table gives an empty one.
     """
-    spark = documents.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
-    proven = spark.sparkContext.broadcast(prove_whole_tokens(Tokenizer.from_str(definition.value)))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    proven = prove_whole_tokens(Tokenizer.from_str(definition))
+    counter = Shared(documents.sparkSession, partial(TokenCounter, definition, proven))
 
     def count(batch: pa.RecordBatch) -> list:
-        counts = _worker_counter(definition.value, proven.value).count(batch["text"])
+        counts = counter.get().count(batch["text"])
         return [batch["doc_id"], pc.binary_length(batch["text"]), counts[:, 0], counts[:, 1]]
 
     return map_texts(
@@ -93,8 +94,3 @@ class TokenCounter:
         if self._splitter is None:
             return [chunk]
         return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(chunk)]
-
-
-@lru_cache(maxsize=1)
-def _worker_counter(definition: str, whole_tokens: frozenset[str]) -> TokenCounter:
-    return TokenCounter(definition, whole_tokens)

@@ -30,7 +30,7 @@ from ledgerlake.llm.batches import (
 )
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES
 from ledgerlake.llm.record_format import CorruptRecordError, pack_record, unpack_records
-from ledgerlake.llm.tokenizing import TOKEN_ID, Encoder, share_tokenizer, worker_encoder
+from ledgerlake.llm.tokenizing import TOKEN_ID, Encoder, shared_encoder
 from ledgerlake.sources.filesystem import Location, arrow_location
 
 FILE_BYTES = 256 * 1024**2
@@ -59,12 +59,11 @@ class TokenRecords:
         and ties by text. A null text counts as empty, repeated rows are stored each time, and an
         empty table gives an empty index. A folder that already has an index is refused.
         """
-        definition, folder = share_tokenizer(self._spark, tokenizer_path), self._records
+        encoder, folder = shared_encoder(self._spark, tokenizer_path), self._records
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if (first := next(batches, None)) is not None:
-                encoder = worker_encoder(definition.value)
-                records = _encoded(chain([first], batches), encoder, end_id)
+                records = _encoded(chain([first], batches), encoder.get(), end_id)
                 yield from _write_files(folder, first["range"][0].as_py(), records, file_bytes)
 
         ordered = (

@@ -6,13 +6,13 @@ In DataFrames, a sequence of ids is one binary value of little-endian unsigned 3
 
 import json
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,6 +23,9 @@ TOKEN_ID = np.dtype("<u4")
 
 # The library takes about a hundred times the memory of the text that it is given.
 _LIBRARY_BATCH_BYTES = 64 * 1024
+_ID_LISTS = pa.list_(pa.uint32())
+
+T = TypeVar("T")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -33,9 +36,21 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The content of a tokenizer's file for all tasks, so executors need not have the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+class Shared(Generic[T]):
+    """Something that each Python worker builds once for a job, and drops when it turns to another.
+
+    ``build`` is broadcast with its arguments, so executors need not have the files behind them.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[[], T]) -> None:
+        self._slot = spark.sparkContext.broadcast({"build": build})
+
+    def get(self) -> T:
+        """The worker's own instance."""
+        slot = self._slot.value
+        if "built" not in slot:
+            slot["built"] = slot["build"]()
+        return slot["built"]
 
 
 class ChunkedTokenizer:
@@ -72,21 +87,18 @@ class Encoder:
         return ids, offsets + np.arange(len(offsets))
 
     def _ask_library(self, chunks: pa.Array) -> pa.Array:
-        encode = self._tokenizer.library.encode_batch_fast
-        id_lists = [
-            encoding.ids
+        encode = partial(self._tokenizer.library.encode_batch_fast, add_special_tokens=False)
+        id_lists = (
+            pa.array([encoding.ids for encoding in encode(strings)], _ID_LISTS)
             for strings in library_batches(chunks)
-            for encoding in encode(strings, add_special_tokens=False)
-        ]
-        ids = pa.array(id_lists, pa.list_(pa.uint32()))
+        )
+        ids = pa.chunked_array(id_lists, _ID_LISTS).combine_chunks()
         return as_binaries(ids.values.to_numpy().astype(TOKEN_ID), ids.offsets.to_numpy())
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """The encoder that the tasks of one Python worker share. It keeps to the task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Shared[Encoder]:
+    """An encoder for the tasks of a job."""
+    return Shared(spark, partial(_task_encoder, Path(tokenizer_path).read_text(encoding="utf-8")))
 
 
 def library_batches(chunks: pa.Array) -> Iterator[list[str]]:
@@ -96,6 +108,12 @@ def library_batches(chunks: pa.Array) -> Iterator[list[str]]:
         yield chunks[start:end].to_pylist()
 
 
+def _task_encoder(definition: str) -> Encoder:
+    # A task has one core, whatever the machine has.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(definition)
+
+
 def _splits_at_words(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     context_flags = ("single_word", "lstrip", "rstrip")

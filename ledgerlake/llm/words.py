@@ -11,7 +11,7 @@ import numpy as np
 from ledgerlake.llm.batches import offsets_of, owners_of
 
 # Splitting takes about thirty times the memory of the text.
-WORDS_BATCH_BYTES = 1024**2
+WORDS_BATCH_BYTES = 768 * 1024
 
 # Odd multipliers: the golden ratio, and the two of the SplitMix64 finaliser.
 _BASE = 0x9E3779B97F4A7C15
