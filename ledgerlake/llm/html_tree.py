@@ -40,7 +40,7 @@ _FURNITURE_WORDS = _words("""
     navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor
     sponsored subscribe""")
 # A name with one of these words tells a state or a topic, like "has-sidebar" or "tag-cookies".
-_QUALIFIERS = _words("and category has no tag with without")
+_QUALIFIERS = _words("and category closed disabled enabled has no open tag with without")
 _WRAPPER_TAGS = _words("html body main")
 
 _MARKUP = re.compile(
@@ -211,12 +211,13 @@ class _TreeBuilder:
         opens_article = "article" in (tag, traits.role) and not parent.article
         self._n_articles += opens_article
         words = frozenset() if is_main or tag in _WRAPPER_TAGS else traits.words
+        in_content = parent.article or parent.is_in_main
         is_furniture = (
             (parent.is_furniture and not is_main)
             or traits.is_hidden
             or tag in _FURNITURE_TAGS
             or (not words.isdisjoint(_FURNITURE_WORDS) and not self._depths["pre"])
-            or ((tag == "header" or "header" in words) and not parent.article)
+            or ((tag == "header" or "header" in words) and not in_content)
         )
         # The classes of these tags tell of the page, not of the site's layout.
         classes = "" if tag in _WRAPPER_TAGS or tag == "article" else traits.classes

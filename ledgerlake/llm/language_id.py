@@ -6,7 +6,7 @@ after a space. The probabilities are learned by expectation maximisation.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -31,7 +31,7 @@ from ledgerlake.llm.batches import (
 )
 from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES, Chunks, Memo, cut_into_chunks
 from ledgerlake.llm.segmentations import Lattice, Vocabulary, in_parts
-from ledgerlake.runtime import as_stored_table
+from ledgerlake.runtime import as_stored_table, working_tables
 
 UNDETERMINED = "und"
 # With the vocabulary, this bounds the size of a model.
@@ -110,9 +110,10 @@ def fit_language_model(
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         draw = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language))
         sample = labelled.where(draw < texts_per_language)
-        chunks = _chunk_counts(sample.select(language.alias("language"), "text").distinct())
-        for _ in range(iterations):
-            model.probabilities = _reestimated(model, chunks)
+        with working_tables(documents.sparkSession):
+            chunks = _chunk_counts(sample.select(language.alias("language"), "text").distinct())
+            for _ in range(iterations):
+                model.probabilities = _reestimated(model, chunks)
     return model
 
 
@@ -143,8 +144,8 @@ def keep_known_languages(
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     prepare_workers(documents.sparkSession)
-    fresh = LanguageModel(model.vocabulary, model.languages, model.priors, model.probabilities)
-    shared = documents.sparkSession.sparkContext.broadcast(fresh)
+    # A copy has none of the scores that the model may have memorised here.
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model))
     # A batch's distinct chunks each have a score for every language.
     batch_bytes = CHUNKED_BATCH_BYTES // (1 + len(model.languages) // 16)
 

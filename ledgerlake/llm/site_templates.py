@@ -7,6 +7,7 @@ do, so what a page's own markup calls a menu, advert, comment and so on is delet
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, compress
 
 import numpy as np
@@ -18,7 +19,7 @@ from ledgerlake.llm.batches import long_column, map_texts, offsets_of, whole_tex
 from ledgerlake.llm.html_tree import Block, Page, Subtree, read_page, signed_hash
 from ledgerlake.llm.urls import url_host
 from ledgerlake.operators.joins import splittable
-from ledgerlake.runtime import as_stored_table
+from ledgerlake.runtime import as_stored_table, stored_result
 
 # Some blocks of a page by their place in it.
 Blocks = dict[int, Block]
@@ -62,7 +63,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         long_column("page_id"), F.col("url").cast("string"), url_host("url"), whole_text("html")
     ).withColumn("page", F.xxhash64("page_id", "url"))
     outlines = as_stored_table(_outlines(sources.where(F.col("host") != ""), rules))
-    templates = as_stored_table(_templates(outlines, rules))
+    templates = stored_result(pages.sparkSession, partial(_templates, outlines, rules))
 
     if templates.count() <= rules.max_broadcast:
         everywhere = np.sort(templates.toArrow()["digest"].to_numpy())
