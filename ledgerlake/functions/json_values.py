@@ -5,12 +5,13 @@ or has a member name of over 50,000 characters.
 """
 
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ledgerlake.functions.columns import ColumnOrName, column
+from ledgerlake.functions.columns import ColumnOrName
 from ledgerlake.functions.json_levels import STANDARD_JSON, once, read_tagged, tag_scalars
 from ledgerlake.functions.numbers import AMOUNT
 
@@ -27,8 +28,9 @@ _LONG_NUMBER = (
 )
 
 
-def parsed_json(text: ColumnOrName, schema: str) -> Column:
-    """Parse text to an array of exactly one ``struct<is_json, document>``.
+@lru_cache(maxsize=64)
+def parsed_json(text: str, schema: str) -> Column:
+    """Parse the column ``text`` to an array of exactly one ``struct<is_json, document>``.
 
     ``is_json`` says whether the text is a single well-formed JSON value. ``document`` is that
     value under ``schema``, with null wherever a part has another type than declared.
@@ -45,7 +47,7 @@ def parsed_json(text: ColumnOrName, schema: str) -> Column:
     def best_effort(streamed: Column) -> Column:
         return F.when(streamed.is_json, streamed).otherwise(once(tagged_json(text), salvaged))
 
-    return F.transform(F.array(_parsed_whole(column(text), schema)), best_effort)
+    return F.transform(F.array(_parsed_whole(F.col(text), schema)), best_effort)
 
 
 def tagged_json(text: ColumnOrName) -> Column:

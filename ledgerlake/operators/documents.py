@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import ColumnOrName, filled
+from ledgerlake.functions.columns import ColumnOrName, column, filled
 from ledgerlake.functions.identifiers import pad_cik
 from ledgerlake.functions.json_values import parsed_json
 from ledgerlake.sources.feeds import PRICES, Feed
@@ -25,7 +25,8 @@ def on_every_core(responses: DataFrame) -> DataFrame:
 
 def parse_documents(responses: DataFrame, schema: str, text: ColumnOrName = "body") -> DataFrame:
     """Add ``is_json`` and ``document``, the body under ``schema`` or null if it is no object."""
-    return responses.select("*", F.inline(parsed_json(text, schema)))
+    texts = responses.withColumn("_text", column(text))
+    return texts.select("*", F.inline(parsed_json("_text", schema))).drop("_text")
 
 
 def accepted_documents(

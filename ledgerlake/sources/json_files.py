@@ -123,9 +123,9 @@ def scan_json_typed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if Location(spark, root).any_name():
         found = spark.read.format("binaryFile").load(root)
         files = found.unionByName(files, allowMissingColumns=True).select(files.columns)
-    text = F.col("content").cast("string")
-    parsed = _with_elements(files).select("*", F.inline(parsed_json(text, schema)))
-    corrupt_text = F.when(F.isnull("document"), text).alias("corrupt_text")
+    texts = _with_elements(files).withColumn("text", F.col("content").cast("string"))
+    parsed = texts.select("*", F.inline(parsed_json("text", schema)))
+    corrupt_text = F.when(F.isnull("document"), F.col("text")).alias("corrupt_text")
     return parsed.select("processing_date", "document", corrupt_text)
 
 
@@ -214,7 +214,7 @@ def _as_documents(texts: DataFrame, schema: str) -> DataFrame:
     text = F.col("value")
     holds_array = F.ltrim(text, F.lit(string.whitespace)).startswith("[")
     as_array = F.when(holds_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.inline(parsed_json(as_array, f"array<{schema}>")).alias("is_json", "documents")
+    parsed = F.inline(parsed_json("as_array", f"array<{schema}>")).alias("is_json", "documents")
     is_sound = F.forall("documents", F.isnotnull) & (holds_array | (F.size("documents") == 1))
 
     def row(document: Column, corrupt_text: Column) -> Column:
@@ -222,7 +222,8 @@ def _as_documents(texts: DataFrame, schema: str) -> DataFrame:
 
     sound_rows = F.transform("documents", lambda document: row(document, F.lit(None)))
     rows = F.when(is_sound, sound_rows).otherwise(F.array(row(F.lit(None), text)))
-    return texts.select("*", parsed).select("processing_date", F.inline(rows))
+    arrays = texts.withColumn("as_array", as_array)
+    return arrays.select("*", parsed).select("processing_date", F.inline(rows))
 
 
 def _text_table(spark: SparkSession, root: str, **options: str) -> PartitionedTable:

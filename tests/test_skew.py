@@ -8,7 +8,7 @@ from ledgerlake.functions.dates import OPEN_END
 from ledgerlake.models import industries
 from ledgerlake.operators import components, timelines
 from ledgerlake.operators.directory import filter_watchlist
-from ledgerlake.operators.joins import salted_join, splittable
+from ledgerlake.operators.joins import SIEVE_WORDS, salted_join, sift, splittable
 from ledgerlake.operators.numbering import number_within_groups
 from ledgerlake.operators.scd2 import as_current_versions, scd2_merge
 from ledgerlake.operators.snapshots import ACCEPTED, COMPANY
@@ -53,6 +53,18 @@ def test_a_grouped_side_keeps_a_hot_key_whole_unless_it_is_made_splittable(rows)
     assert largest_share(rows.join(splittable(counts), "cik")) < 0.2
 
 
+def test_sifting_misses_no_partner_and_shuffles_no_row(spark):
+    wanted, folded = [-(2**63), -1, 63, 64], 63 + 64 * SIEVE_WORDS
+    rows, keys = (
+        frame(spark, "id bigint", [(key,) for key in [None, *wanted, *more]])
+        for more in ([0, 65, folded], [])
+    )
+    likely, others = sift(rows, keys, "id")
+    assert rows_of(likely) == [(key,) for key in [*wanted, folded]]
+    assert rows_of(others) == [(None,), (0,), (65,)]
+    assert "hashpartitioning" not in likely._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookups_split_a_hot_key(spark, rows):
     schema = "cik bigint, company_id bigint, valid_from_date date, valid_to_date date"
     versions = frame(spark, schema, [(HOT, 1, DAY_1, OPEN_END)])
