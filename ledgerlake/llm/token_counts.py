@@ -89,6 +89,8 @@ class TokenCounter:
         return n_whole + sum(len(self._model.tokenize(pre_token)) for pre_token in rest), n_whole
 
     def _pre_tokens(self, chunk: str) -> list[str]:
+        if word := self._tokenizer.plain_word(chunk):
+            return [word]
         if self._normalizer is not None:
             chunk = self._normalizer.normalize_str(chunk)
         if self._splitter is None:

@@ -4,8 +4,10 @@ In DataFrames, a sequence of ids is one binary value of little-endian unsigned 3
 ``numpy.frombuffer(ids, TOKEN_ID)``. Spark moves that far faster than an array.
 """
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -21,9 +23,15 @@ from ledgerlake.llm.chunks import Chunks, Memo, cut_into_chunks, whole_chunks
 
 TOKEN_ID = np.dtype("<u4")
 
-# The library takes about a hundred times the memory of the text that it is given.
 _LIBRARY_BATCH_BYTES = 64 * 1024
 _ID_LISTS = pa.list_(pa.uint32())
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 T = TypeVar("T")
 
@@ -70,6 +78,12 @@ class ChunkedTokenizer:
             return cut_into_chunks(texts, self.added_strings)
         return whole_chunks(texts)
 
+    def plain_word(self, chunk: str) -> str | None:
+        """The one pre-token that a chunk of Latin letters is; ``None`` for any other chunk."""
+        if self._splits_at_words and _PLAIN_WORD.fullmatch(chunk):
+            return codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SPELLINGS)[0]
+        return None
+
 
 class Encoder:
     """Gives the library's ids, without added special tokens, asking it once per distinct chunk."""
@@ -87,40 +101,42 @@ class Encoder:
         return ids, offsets + np.arange(len(offsets))
 
     def _ask_library(self, chunks: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.library.encode_batch_fast, add_special_tokens=False)
-        id_lists = (
-            pa.array([encoding.ids for encoding in encode(strings)], _ID_LISTS)
-            for strings in library_batches(chunks)
-        )
+        id_lists = (pa.array(self._id_lists(some), _ID_LISTS) for some in library_batches(chunks))
         ids = pa.chunked_array(id_lists, _ID_LISTS).combine_chunks()
         return as_binaries(ids.values.to_numpy().astype(TOKEN_ID), ids.offsets.to_numpy())
 
+    def _id_lists(self, chunks: list[str]) -> list[list[int]]:
+        """A plain word is one pre-token, and goes straight to the model in half the time."""
+        encode, tokenize = self._tokenizer.library.encode, self._tokenizer.library.model.tokenize
+        return [
+            [token.id for token in tokenize(word)]
+            if word
+            else encode(chunk, add_special_tokens=False).ids
+            for chunk, word in zip(chunks, map(self._tokenizer.plain_word, chunks))
+        ]
+
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Shared[Encoder]:
     """An encoder for the tasks of a job."""
-    return Shared(spark, partial(_task_encoder, Path(tokenizer_path).read_text(encoding="utf-8")))
+    return Shared(spark, partial(Encoder, Path(tokenizer_path).read_text(encoding="utf-8")))
 
 
 def library_batches(chunks: pa.Array) -> Iterator[list[str]]:
-    """Chunks as Python strings, as many at a time as the library should be given."""
+    """Chunks as Python strings, a bounded amount at a time."""
     _, offsets = byte_lists(chunks)
     for start, end in bounded_slices(np.diff(offsets), _LIBRARY_BATCH_BYTES):
-        yield chunks[start:end].to_pylist()
-
-
-def _task_encoder(definition: str) -> Encoder:
-    # A task has one core, whatever the machine has.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+        yield chunks[start:end].to_numpy(zero_copy_only=False).tolist()
 
 
 def _splits_at_words(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether it splits by the usual byte-level pattern alone, with no added token inside words."""
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     context_flags = ("single_word", "lstrip", "rstrip")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token[flag] for token in settings["added_tokens"] for flag in context_flags)
+        and not any(token[flag] for token in added for flag in context_flags)
+        and not any(_PLAIN_WORD.fullmatch(token["content"] + "a") for token in added)
     )

@@ -43,6 +43,13 @@ def test_cutting_into_chunks_changes_no_id_or_count(tools, texts):
     assert counter.count(pa.array(texts, pa.string()))[:, 0].tolist() == list(map(len, expected))
 
 
+def test_every_latin_letter_is_spelled_as_the_library_spells_it(tools):
+    library, encoder, _ = tools
+    text = "".join(f" a{chr(code)}b" for code in range(0x300))
+    ids, _ = encoder.encode(pa.array([text]), end_id=9)
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 9]
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_is_no_whole_token():
     vocabulary = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4, "abc": 5}
     tokenizer = Tokenizer(BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
