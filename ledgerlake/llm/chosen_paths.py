@@ -40,7 +40,7 @@ class ChosenPaths:
     """
 
     threshold: float = 0.8
-    target_recall: float = 0.9999
+    target_recall: float = 0.99999
     bucket_size: int = 512
     block_tokens: int = 500_000
 
