@@ -57,11 +57,11 @@ def test_sifting_misses_no_partner_and_shuffles_no_row(spark):
     wanted, folded = [-(2**63), -1, 63, 64], 63 + 64 * SIEVE_WORDS
     rows, keys = (
         frame(spark, "id bigint", [(key,) for key in [None, *wanted, *more]])
-        for more in ([0, 65, folded], [])
+        for more in ([1, 65, folded], [])
     )
     likely, others = sift(rows, keys, "id")
     assert rows_of(likely) == [(key,) for key in [*wanted, folded]]
-    assert rows_of(others) == [(None,), (0,), (65,)]
+    assert rows_of(others) == [(None,), (1,), (65,)]
     assert "hashpartitioning" not in likely._jdf.queryExecution().executedPlan().toString()
 
 
