@@ -13,8 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import as_binaries, long_column, map_texts, owners_of, whole_text
-from ledgerlake.llm.chunks import CHUNKED_BATCH_BYTES
+from ledgerlake.llm.batches import (
+    as_binaries,
+    long_column,
+    map_texts,
+    owners_of,
+    release_memory,
+    whole_text,
+)
 from ledgerlake.llm.cutting_stock import Pattern, plan_patterns
 from ledgerlake.llm.tokenizing import TOKEN_ID, shared_encoder
 from ledgerlake.operators.numbering import number_rows
@@ -24,6 +30,9 @@ CAPACITY = 1024
 # The share of the sequences that is not worth any more work on the linear program.
 TOLERANCE = 0.001
 
+# Ids are larger than their text and all go back to Spark, so less is taken on at a time.
+_BATCH_BYTES = 2 * 1024**2
+_MEMO_BYTES = 20 * 1024**2
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "base")
 
 
@@ -42,10 +51,11 @@ def cut_documents(
     A document is its ids and then ``end_id``, cut after every ``capacity`` of them. A null or empty
     text is just ``end_id``. Repeated rows and rows with a null id are documents like any other.
     """
-    encoder = shared_encoder(documents.sparkSession, tokenizer_path)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_path, _MEMO_BYTES)
 
     def cut(batch: pa.RecordBatch) -> list:
         ids, offsets = encoder.get().encode(batch["text"], end_id)
+        release_memory()
         n_tokens = np.diff(offsets)
         rows, numbers = owners_of(-(-n_tokens // capacity))
         starts = numbers * capacity
@@ -57,7 +67,7 @@ def cut_documents(
         documents.select(long_column("doc_id"), whole_text()),
         cut,
         "doc_id long, start long, length long, ids binary, doc_tokens long",
-        CHUNKED_BATCH_BYTES,
+        _BATCH_BYTES,
     )
 
 

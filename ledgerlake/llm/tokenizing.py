@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.batches import as_binaries, bounded_slices, byte_lists
-from ledgerlake.llm.chunks import Chunks, Memo, cut_into_chunks, whole_chunks
+from ledgerlake.llm.chunks import MEMO_BYTES, Chunks, Memo, cut_into_chunks, whole_chunks
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -88,9 +88,9 @@ class ChunkedTokenizer:
 class Encoder:
     """Gives the library's ids, without added special tokens, asking it once per distinct chunk."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES) -> None:
         self._tokenizer = ChunkedTokenizer(definition)
-        self._ids_of = Memo(self._ask_library)
+        self._ids_of = Memo(self._ask_library, memo_bytes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offset of each text."""
@@ -116,9 +116,12 @@ class Encoder:
         ]
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Shared[Encoder]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, memo_bytes: int = MEMO_BYTES
+) -> Shared[Encoder]:
     """An encoder for the tasks of a job."""
-    return Shared(spark, partial(Encoder, Path(tokenizer_path).read_text(encoding="utf-8")))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    return Shared(spark, partial(Encoder, definition, memo_bytes))
 
 
 def library_batches(chunks: pa.Array) -> Iterator[list[str]]:
