@@ -9,6 +9,7 @@ import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,11 @@ class Pattern(NamedTuple):
     pieces: dict[int, int]
     n_sequences: float
 
+    @property
+    def n_tokens(self) -> int:
+        """The tokens in each of the sequences."""
+        return sum(length * n for length, n in self.pieces.items())
+
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float) -> list[Pattern]:
     """Whole numbers of patterns that hold exactly the pieces counted in ``histogram``.
@@ -47,6 +53,22 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, tolerance: float)
     return planned + _longest_first(remaining, capacity)
 
 
+def split_off_wasteful(
+    patterns: list[Pattern], capacity: int, max_padding: float
+) -> tuple[list[Pattern], list[Pattern]]:
+    """The fullest patterns, with at most ``max_padding`` per token of all, and the others.
+
+    There are no others if their padding together is less than a sequence.
+    """
+    allowed = max_padding * sum(pattern.n_tokens * pattern.n_sequences for pattern in patterns)
+    fullest_first = sorted(patterns, key=lambda pattern: -pattern.n_tokens)
+    paddings = [(capacity - pattern.n_tokens) * pattern.n_sequences for pattern in fullest_first]
+    n_kept = bisect_right(list(accumulate(paddings)), allowed)
+    if sum(paddings[n_kept:]) < capacity:
+        return patterns, []
+    return fullest_first[:n_kept], fullest_first[n_kept:]
+
+
 def relaxed_patterns(
     histogram: Mapping[int, int], capacity: int, tolerance: float
 ) -> list[Pattern]:

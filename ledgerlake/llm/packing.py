@@ -1,16 +1,20 @@
 """Packing tokenized documents into training sequences with little padding.
 
-A document is cut only where it exceeds a sequence. Spark counts the pieces of each length, a small
+A document is cut where it exceeds a sequence. Spark counts the pieces of each length, a small
 linear program turns that histogram into patterns, and each piece's rank among those of its length
 then tells its sequence and offset.
+
+Some lengths fit together badly, as when many copies of a text each fill just over half a sequence.
+The emptiest patterns are then laid end to end without padding, and cut where a sequence ends.
 """
 
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import (
@@ -21,7 +25,7 @@ from ledgerlake.llm.batches import (
     release_memory,
     whole_text,
 )
-from ledgerlake.llm.cutting_stock import Pattern, plan_patterns
+from ledgerlake.llm.cutting_stock import Pattern, plan_patterns, split_off_wasteful
 from ledgerlake.llm.tokenizing import TOKEN_ID, shared_encoder
 from ledgerlake.operators.numbering import number_rows
 from ledgerlake.runtime import as_stored_table
@@ -29,18 +33,33 @@ from ledgerlake.runtime import as_stored_table
 CAPACITY = 1024
 # The share of the sequences that is not worth any more work on the linear program.
 TOLERANCE = 0.001
+# The padding per token that is accepted for the sake of keeping pieces whole.
+MAX_PADDING = 0.01
 
 # Ids are larger than their text and all go back to Spark, so less is taken on at a time.
 _BATCH_BYTES = 2 * 1024**2
 _MEMO_BYTES = 20 * 1024**2
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "base")
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_pattern", "first_position", "stride")
+
+
+class _Ranking(NamedTuple):
+    """Stored pieces, their ranks by length, and how many there are of each length."""
+
+    pieces: DataFrame
+    ranks: DataFrame
+    histogram: Mapping[int, int]
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
-    """The pieces of ``cut_documents``, ids included, with their ``sequence_id`` and ``offset``."""
-    return place_pieces(cut_documents(documents, tokenizer_path, end_id, capacity), capacity)
+    """The pieces of ``cut_documents``, ids included, as ``place_pieces`` places them."""
+    pieces = cut_documents(documents, tokenizer_path, end_id, capacity)
+    return place_pieces(pieces, capacity, max_padding=max_padding)
 
 
 def cut_documents(
@@ -72,33 +91,37 @@ def cut_documents(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, tolerance: float = TOLERANCE
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    tolerance: float = TOLERANCE,
+    max_padding: float = MAX_PADDING,
+    digest: Column | None = None,
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to each row of ``(doc_id, start, length, ...)``.
+    """Add ``sequence_id`` and ``offset`` to each row of ``(doc_id, start, length, ids, ...)``.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of
     equal length are placed by ``doc_id`` and ``start``; repeated rows get a place each. Other
     columns are kept, but for those named like the new ones. An empty table gives an empty one.
+
+    There is less padding than ``max_padding`` per token plus one sequence. Where whole pieces
+    cannot achieve that, some become two rows; with a ``max_padding`` of infinity, none does.
+
+    A ``digest`` of ``ids`` is returned in their place. They are then neither stored nor shuffled,
+    unless some must be cut, for which ``pieces`` is computed a second time.
     """
-    whole_row = F.struct("*").dropFields("sequence_id", "offset").alias("piece")
-    stored = as_stored_table(pieces.select(whole_row, F.monotonically_increasing_id().alias("row")))
-    keys = stored.select("piece.length", "piece.doc_id", "piece.start", "row")
-    ranked, histogram = number_rows(keys, keys.columns, "rank", start=0, kind="length")
 
-    # Each pricing adds at most a pattern per length, so the capacity bounds this table.
-    slots = list(_slots(plan_patterns(histogram, capacity, tolerance), histogram))
-    slot_columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    slot_table = pieces.sparkSession.createDataFrame(pa.table(list(slot_columns), _SLOT_COLUMNS))
-    places = (
-        ranked.join(F.broadcast(slot_table), "length")
-        .where("first_rank <= rank AND rank < end_rank")
-        .selectExpr(
-            "row",
-            "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-            "base + (rank - first_rank) % per_sequence * length AS offset",
-        )
-    )
-    return stored.join(places, "row").select("piece.*", "sequence_id", "offset")
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows if digest is None else rows.withColumn("ids", digest)
+
+    ranking = _ranked(digested(pieces))
+    patterns = plan_patterns(ranking.histogram, capacity, tolerance)
+    padded, unpadded = split_off_wasteful(patterns, capacity, max_padding)
+    slots = list(_slots(padded, unpadded, ranking.histogram, capacity))
+    columns = ("piece.*", "sequence_id", "offset")
+    if not unpadded:
+        return _placed(ranking, slots, capacity).select(*columns)
+    with_ids = ranking if digest is None else _ranked(pieces)
+    return digested(_cut_overhangs(_placed(with_ids, slots, capacity), capacity).select(*columns))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -121,16 +144,68 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     )
 
 
-def _slots(patterns: list[Pattern], histogram: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
-    """For each pattern and length in it, the range of ranks that fills it and where these go."""
+def _ranked(pieces: DataFrame) -> _Ranking:
+    whole_row = F.struct("*").dropFields("sequence_id", "offset").alias("piece")
+    stored = as_stored_table(pieces.select(whole_row, F.monotonically_increasing_id().alias("row")))
+    keys = stored.select("piece.length", "piece.doc_id", "piece.start", "row")
+    return _Ranking(stored, *number_rows(keys, keys.columns, "rank", start=0, kind="length"))
+
+
+def _slots(
+    padded: list[Pattern], unpadded: list[Pattern], histogram: Mapping[int, int], capacity: int
+) -> Iterator[tuple[int, ...]]:
+    """For each pattern and length in it, the range of ranks that fills it and where these go.
+
+    Positions count through all sequences. A pattern's repeats lie a stride apart.
+    """
     lengths = sorted(histogram)
     next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
-    first_sequence = 0
-    for pieces, n_sequences in patterns:
-        base = 0
-        for length, per_sequence in sorted(pieces.items(), reverse=True):
+    strides = [capacity] * len(padded) + [pattern.n_tokens for pattern in unpadded]
+    origin = 0
+    for (pieces, n_repeats), stride in zip(padded + unpadded, strides):
+        position = origin
+        for length, per_pattern in sorted(pieces.items(), reverse=True):
             first_rank = next_rank[length]
-            next_rank[length] += per_sequence * n_sequences
-            yield length, first_rank, next_rank[length], per_sequence, first_sequence, base
-            base += per_sequence * length
-        first_sequence += n_sequences
+            next_rank[length] += per_pattern * n_repeats
+            yield length, first_rank, next_rank[length], per_pattern, position, stride
+            position += per_pattern * length
+        origin += n_repeats * stride
+
+
+def _placed(ranking: _Ranking, slots: list[tuple[int, ...]], capacity: int) -> DataFrame:
+    """``(piece, sequence_id, offset)``, which tell where each piece begins."""
+    # Each pricing adds at most a pattern per length, so the capacity bounds this table.
+    slot_columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
+    spark = ranking.pieces.sparkSession
+    slot_table = spark.createDataFrame(pa.table(list(slot_columns), _SLOT_COLUMNS))
+    position = "first_position + turn div per_pattern * stride + turn % per_pattern * length"
+    positions = (
+        ranking.ranks.join(F.broadcast(slot_table), "length")
+        .where("first_rank <= rank AND rank < end_rank")
+        .withColumn("turn", F.col("rank") - F.col("first_rank"))
+        .select("row", F.expr(position).alias("position"))
+    )
+    return ranking.pieces.join(positions, "row").selectExpr(
+        "piece", f"position div {capacity} AS sequence_id", f"position % {capacity} AS offset"
+    )
+
+
+def _cut_overhangs(placed: DataFrame, capacity: int) -> DataFrame:
+    """Move what a piece has beyond the end of its sequence to the start of the next."""
+    fitting = F.least("piece.length", capacity - F.col("offset"))
+    parts = placed.withColumn("fitting", fitting).selectExpr(
+        "piece",
+        """stack(2,
+            0L, fitting, sequence_id, offset,
+            fitting, piece.length - fitting, sequence_id + 1, 0L
+        ) AS (skipped, length, sequence_id, offset)""",
+    )
+    skipped, length = F.col("skipped"), F.col("length")
+    ids = F.substring("piece.ids", skipped * TOKEN_ID.itemsize + 1, length * TOKEN_ID.itemsize)
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skipped)
+        .withField("length", length)
+        .withField("ids", ids)
+    )
+    return parts.where(length > 0).select(part.alias("piece"), "sequence_id", "offset")

@@ -107,8 +107,7 @@ def packed_pieces(
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_documents(documents, vocabulary_file(TOKENIZER, tokenizer_dir), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return place_pieces(pieces, digest=F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def document_languages(

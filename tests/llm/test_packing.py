@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import queries
-from ledgerlake.llm.cutting_stock import plan_patterns, relaxed_patterns
+from ledgerlake.llm.cutting_stock import plan_patterns, relaxed_patterns, split_off_wasteful
 from ledgerlake.llm.packing import TOLERANCE, assemble_sequences, pack_documents, place_pieces
 from ledgerlake.llm.tokenizing import TOKEN_ID
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.rows import frame
 from tests.settings import like_a_cluster
 
 
@@ -87,6 +89,47 @@ def test_odd_rows_are_packed_whole(odd_documents, odd_rows, tokenizer_path, libr
     )
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 32), st.integers(0, 10**6), max_size=4))
+def test_padding_is_bounded_whatever_the_lengths(histogram):
+    patterns = plan_patterns(histogram, 32, TOLERANCE)
+    padded, unpadded = split_off_wasteful(patterns, 32, max_padding=0.01)
+    assert sorted(padded + unpadded, key=str) == sorted(patterns, key=str)
+    n_unpadded = sum(pattern.n_tokens * pattern.n_sequences for pattern in unpadded)
+    n_sequences = sum(used for _, used in padded) + math.ceil(n_unpadded / 32)
+    assert 32 * n_sequences < 1.01 * sum(length * n for length, n in histogram.items()) + 32
+
+
+def test_only_the_pieces_of_wasteful_patterns_are_cut_again(spark):
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate([6, 6, 6, 6, 6, 6, 4, 10])]
+    rows = [(*row, np.arange(row[2], dtype=TOKEN_ID).tobytes()) for row in rows]
+    schema = "doc_id long, start long, length long, ids binary"
+    pieces = with_clashing_columns(frame(spark, schema, rows))
+    placed = place_pieces(pieces, capacity=10)
+    assert filled_lengths(placed, 10) == [10] * 5
+    parts = rows_of(placed.where(F.col("start") > 0), "doc_id", "start", "ids", "rank")
+    assert [(*row[:2], np.frombuffer(row[2], TOKEN_ID).tolist(), row[3]) for row in parts] == [
+        (2, 4, [4, 5], "extra"),
+        (4, 2, [2, 3, 4, 5], "extra"),
+    ]
+    assert place_pieces(pieces, capacity=10, max_padding=math.inf).count() == len(rows)
+
+
+def test_copies_of_just_over_half_a_sequence_are_packed_tightly(spark, tmp_path, library_ids):
+    texts = [" the" * 520] * 40 + [" ".join(prose(number, 50 * number)) for number in range(12)]
+    documents(spark, *texts).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.packed_pieces(spark, str(tmp_path))
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert placed.dtypes == [(name, "bigint") for name in names]
+    assert np.mean(filled_lengths(placed, 1024)[:-1]) > 0.98 * 1024
+    id_lists, ends = [np.array([*library_ids(text), 0], TOKEN_ID) for text in texts], Counter()
+    for doc_id, start, length, checksum in rows_of(placed, *names[:4]):
+        assert start == ends[doc_id]
+        ends[doc_id] += length
+        assert checksum == zlib.crc32(id_lists[doc_id][start : ends[doc_id]])
+    assert list(ends.values()) == list(map(len, id_lists))
+
+
 def test_nothing_is_packed_into_nothing(no_documents, tokenizer_path):
     assert assemble_sequences(pack_documents(no_documents, tokenizer_path, 0), 1).isEmpty()
 
