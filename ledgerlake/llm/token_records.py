@@ -56,8 +56,8 @@ class TokenRecords:
         """Store a record for each row of ``(doc_id, text)``: its ids and then ``end_id``.
 
         Files in the order of their names hold the records by ascending ``doc_id``, null ids first
-        and ties by text. A null text counts as empty, repeated rows are stored each time, and an
-        empty table gives an empty index. A folder that already has an index is refused.
+        and ties by a hash of the text. A null text counts as empty, repeated rows are stored each
+        time, and an empty table gives an empty index. A folder that has an index is refused.
         """
         encoder, folder = shared_encoder(self._spark, tokenizer_path), self._records
 
@@ -66,10 +66,12 @@ class TokenRecords:
                 records = _encoded(chain([first], batches), encoder.get(), end_id)
                 yield from _write_files(folder, first["range"][0].as_py(), records, file_bytes)
 
+        # The later keys let a range end amid the rows of one id, and amid the copies of one row.
         ordered = (
             documents.select(long_column("doc_id"), "text")
-            .repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "text")
+            .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+            .repartitionByRange("doc_id", "text_hash", "origin")
+            .sortWithinPartitions("doc_id", "text_hash")
             .select("doc_id", whole_text(), F.spark_partition_id().alias("range"))
         )
         map_batches(ordered, write_range, INDEX_SCHEMA).write.parquet(self._index)

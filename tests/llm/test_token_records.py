@@ -54,6 +54,18 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, folder, odd_rows, l
     assert [ids.tolist() for _, ids in unpack_records(joined)] == id_lists
 
 
+@pytest.mark.parametrize("text", ["concat('text ', id)", "'the same'"], ids=["id", "whole row"])
+def test_a_hot_id_or_row_is_written_by_several_tasks(spark, tmp_path, tokenizer_path, text):
+    doc_id = "if(id % 10 = 0, id, null) AS doc_id"
+    docs = spark.range(2000, numPartitions=8).selectExpr(doc_id, f"{text} AS text")
+    records = TokenRecords(spark, str(tmp_path))
+    with like_a_cluster(spark):
+        records.write(docs, tokenizer_path, 0)
+    assert max(rows_of(records.index().groupBy("file").count(), "count")) < (800,)
+    in_order = [doc_id for _, doc_id in rows_of(records.read(), "start", "doc_id")]
+    assert in_order == [None] * 1800 + list(range(0, 2000, 10))
+
+
 def test_shuffled_reads_give_every_record_in_an_order_fixed_by_the_seed(spark, folder):
     records = TokenRecords(spark, str(folder))
     first, again, other = (
