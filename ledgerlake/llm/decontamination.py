@@ -3,6 +3,10 @@
 Both sides are read verbatim and as templates, and their windows are joined by hash. Template
 windows count only where their slots are filled consistently: what the item repeats, the document
 repeats, and what differs in the item differs in the document.
+
+Many documents and many items may share a window. So each document is first reduced to its trace:
+its windows that some item has, with their slots' values numbered as they first appear. Copies of a
+passage leave the same trace, even with other values, and each trace is joined to the items once.
 """
 
 from collections.abc import Iterator
@@ -10,14 +14,23 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import concatenated, long_column, map_texts, offsets_of, whole_text
+from ledgerlake.llm.batches import (
+    concatenated,
+    long_column,
+    map_texts,
+    offsets_of,
+    run_starts,
+    whole_text,
+)
 from ledgerlake.llm.question_templates import Tokens, read_both_ways
-from ledgerlake.llm.words import WORDS_BATCH_BYTES, word_windows
-from ledgerlake.runtime import as_stored_table
+from ledgerlake.llm.words import WORDS_BATCH_BYTES, mixed, word_windows
+from ledgerlake.operators.joins import salted_join
+from ledgerlake.runtime import as_stored_table, stored_result
 
 # The Bloom filter never exceeds 32 MB. A huge benchmark only lets more windows through to the join.
 _MAX_FILTER_WORDS = 2**22
@@ -51,7 +64,7 @@ def flag_contamination(
 
     The columns are ``doc_id``, ``contaminated`` and ``n_items``, and for the item with the most
     matched words, or of these the least id: ``item_id``, ``matched_words``, their ``coverage`` of
-    the item, and whether the leak is ``reparameterised``, with other values in some slots.
+    the item, and whether the leak is ``reparameterised``: some words match only as a template.
 
     Null and empty texts leak nothing and cannot be leaked. Repeated documents and those with a null
     id are judged like any other; a repeated item counts once, and an item's id may be null. Against
@@ -73,7 +86,9 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows, unchanged, that ``flag_contamination`` finds clean."""
-    leaking = as_stored_table(_leaks(documents, benchmark, rules).select("row_key"))
+    leaking = stored_result(
+        documents.sparkSession, lambda: _leaks(documents, benchmark, rules).select("row_key")
+    )
     rows = documents.select(_row_key(), F.struct("*").alias("row"))
     return rows.join(leaking, "row_key", "left_anti").select("row.*")
 
@@ -83,36 +98,57 @@ def _row_key() -> Column:
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """``(row_key, n_items, best)``. What is gathered on the way is bounded by an item's length."""
+    """``(row_key, n_items, best)`` for each row that leaks an item."""
     items = as_stored_table(_item_windows(benchmark, rules))
-    matches = _document_windows(documents, items).join(items, "window")
+    traces = as_stored_table(_traces(documents, items))
+    windows = as_stored_table(traces.dropDuplicates(["trace"]).select("trace", F.inline("windows")))
+    verdicts = as_stored_table(_verdicts(salted_join(windows, items, ["window"]), rules))
+    return traces.join(verdicts, "trace").select("row_key", "n_items", "best")
+
+
+def _traces(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Each row's ``windows`` that an item has, bounded by its length, and their hash ``trace``."""
+    found = _document_windows(documents, items).join(items, "window", "left_semi")
+    by_row = found.groupBy("row_key").agg(
+        F.sort_array(F.collect_set(F.struct("window", "position", "values"))).alias("windows"),
+        F.min("position").alias("origin"),
+    )
+    shifted = F.transform(
+        "windows", lambda one: one.withField("position", one.position - F.col("origin"))
+    )
+    windows = by_row.select("row_key", shifted.alias("windows"))
+    return windows.withColumn("trace", F.xxhash64("windows"))
+
+
+def _verdicts(matches: DataFrame, rules: LeakRules) -> DataFrame:
+    """``(trace, n_items, best)``. What is gathered on the way is bounded by an item's length."""
 
     def union(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
 
-    leak = ("row_key", "item_key", "item_id", "item_words")
+    leak = ("trace", "item_key", "item_id", "item_words")
     # Windows with slots belong to one occurrence if they are equally far from those in the item.
-    occurrence = F.when(F.size("slots") > 0, F.col("position") - F.col("item_position"))
+    occurrence = (F.col("position") - F.col("item_position")).alias("occurrence")
     occurrences = matches.groupBy(*leak, occurrence).agg(
         F.collect_set(F.struct("first_word", "last_word")).alias("spans"),
         union(F.arrays_zip("slots", "item_values", "values")).alias("fillings"),
     )
     words = F.flatten(F.transform("spans", lambda one: F.sequence(one.first_word, one.last_word)))
-    is_changed = F.exists("fillings", lambda filling: filling.item_values != filling["values"])
+    n_verbatim = F.when(F.col("occurrence").isNull(), F.size("words")).otherwise(0)
     leaks = (
         occurrences.where(_consistency() >= rules.min_consistency)
+        .withColumn("words", F.array_distinct(words))
         .groupBy(*leak)
         .agg(
-            F.size(union(F.array_distinct(words))).cast("long").alias("matched_words"),
-            F.bool_or(is_changed).alias("reparameterised"),
+            F.size(union(F.col("words"))).cast("long").alias("matched_words"),
+            F.max(n_verbatim).alias("verbatim_words"),
         )
         .where(F.col("matched_words") >= F.least("item_words", F.lit(rules.min_words)))
     )
     coverage = (F.col("matched_words") / F.col("item_words")).alias("coverage")
-    report = F.struct(
-        -F.col("matched_words"), "item_id", "matched_words", coverage, "reparameterised"
-    )
-    return leaks.groupBy("row_key").agg(F.count("*").alias("n_items"), F.min(report).alias("best"))
+    is_changed = (F.col("matched_words") > F.col("verbatim_words")).alias("reparameterised")
+    report = F.struct(-F.col("matched_words"), "item_id", "matched_words", coverage, is_changed)
+    return leaks.groupBy("trace").agg(F.count("*").alias("n_items"), F.min(report).alias("best"))
 
 
 def _consistency() -> Column:
@@ -159,7 +195,10 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows that may be an item's. All others are dropped before they leave their task."""
+    """The windows that may be an item's. All others are dropped before they leave their task.
+
+    A verbatim window counts wherever it lies, and so has no position.
+    """
     n_windows, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     shared = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items, n_windows))
 
@@ -170,10 +209,12 @@ def _document_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
                 is_wanted = _may_contain(shared.value, windows.hashes)
                 is_wanted &= windows.remaining >= width
                 chosen, is_slot, values = _usable(tokens, is_wanted, width, is_template)
+                texts = windows.texts[chosen]
+                values[is_slot] = _numbered(values[is_slot], texts[np.nonzero(is_slot)[0]])
                 yield [
-                    batch["row_key"].take(windows.texts[chosen]),
+                    batch["row_key"].take(texts),
                     windows.hashes[chosen].view(np.int64),
-                    windows.positions[chosen],
+                    pa.array(windows.positions[chosen], mask=~is_slot.any(axis=1)),
                     _where_slots(values, is_slot),
                 ]
 
@@ -201,6 +242,12 @@ def _usable(
     return chosen, values != 0, values
 
 
+def _numbered(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Number the distinct values of each of the ascending ``texts`` from 0, as they appear."""
+    numbers, _ = pd.factorize(values + mixed(texts.astype(np.uint64)).view(np.int64))
+    return numbers - np.maximum.accumulate(numbers * run_starts(texts))
+
+
 def _where_slots(matrix: np.ndarray, is_slot: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), matrix[is_slot])
 

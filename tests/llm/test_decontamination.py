@@ -7,6 +7,7 @@ import pytest
 from ledgerlake.llm import decontamination, queries
 from ledgerlake.llm.decontamination import drop_contaminated, flag_contamination
 from ledgerlake.llm.question_templates import read_both_ways
+from ledgerlake.operators.joins import salted_join
 from tests.comparing import rows_of
 from tests.llm.corpora import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.rows import frame
@@ -70,6 +71,23 @@ def test_the_clearest_leak_is_reported_and_ties_go_to_the_least_id(spark):
     assert rows_of(flags) == [(0, True, 3, 8, 27, 1.0, False), (1, True, 1, None, 6, 1.0, False)]
 
 
+def test_a_template_of_many_documents_and_items_is_joined_once(spark, monkeypatch):
+    def race(a, b, number):
+        return RACE.format(a=a, b=b, c=a, d=b, x=number, y=number + 5000, unit="km")
+
+    def recorded_join(*arguments):
+        joins.append(salted_join(*arguments))
+        return joins[-1]
+
+    joins = []
+    monkeypatch.setattr(decontamination, "salted_join", recorded_join)
+    items = frame(spark, BENCHMARK, [(number, race("Ada", "Ben", number)) for number in range(20)])
+    texts = [[*prose(number, number), race("Jo", "Max", 1000 + number)] for number in range(200)]
+    flags = flag_contamination(documents(spark, *texts), items)
+    assert rows_of(flags) == [(doc_id, True, 20, 0, 27, 1.0, True) for doc_id in range(200)]
+    assert joins[0].count() < 200 * 20
+
+
 def test_odd_rows(spark, odd_rows, benchmark):
     leaking = [(None, ASKED), (70, ASKED), (70, ASKED), (50, f"{dict(odd_rows)[50]} {ASKED}")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*odd_rows, *leaking]))
