@@ -26,6 +26,7 @@ CASES = {
     "shouted": (ASKED.upper().replace(" ", " ,\n"), 1, False),
     "in title case": (ASKED.title(), 1, False),
     "other values": (RACE.format(c="Mary Ann", d="Omar", **RENAMED), 1, True),
+    "both ways": (f"{ASKED} {RACE.format(c='Mary Ann', d='Omar', **RENAMED)}", 1, False),
     "inconsistent names": (RACE.format(c="Lena", d="Theo", **RENAMED), None, False),
     "thirteen words": (" ".join(ASKED.split()[4:17]), 1, False),
     "twelve words": (" ".join(ASKED.split()[4:16]), None, False),
