@@ -5,7 +5,7 @@ table of its own, yet both are written in one pass, so no document is parsed twi
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -18,6 +18,7 @@ from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, Feed
 from ledgerlake.sources.filesystem import Location
 from ledgerlake.sources.partitioned import PartitionedTable, PartitionValues
 from ledgerlake.sources.progress import Progress
+from ledgerlake.sources.splits import SPLIT_BYTES, in_small_splits
 from ledgerlake.sources.versioned import VersionedTable
 
 BRONZE = "bronze"
@@ -95,7 +96,9 @@ class Lake:
         """A feed's flat rows: silver and the dead letters of validation, by date."""
         audit = "processed_at timestamp_ntz, route string, error_reason string"
         schema = f"{schemas.TABLES[feed.rows_table]}, {audit}"
-        return self.partitioned(f"refined/{feed.source}", schema, "route", "processing_date")
+        table = self.partitioned(f"refined/{feed.source}", schema, "route", "processing_date")
+        # A reader cannot split a row group.
+        return replace(table, options={"parquet.block.size": str(SPLIT_BYTES)})
 
     def dimension(self, name: str) -> VersionedTable:
         """The versions of the company, ticker or filing dimension."""
@@ -122,8 +125,12 @@ class Lake:
 
     def silver(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
         """A feed's valid rows, of some dates or of all."""
-        stored = self.refined(feed).read(route=[SILVER], processing_date=dates)
-        return stored.drop("route", "error_reason")
+
+        def scan(session: SparkSession) -> DataFrame:
+            table = replace(self.refined(feed), spark=session)
+            return table.read(route=[SILVER], processing_date=dates)
+
+        return in_small_splits(self.spark, scan).drop("route", "error_reason")
 
     def rows(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
         """A feed's usable flat rows: its silver, or for the directory the staged listings."""

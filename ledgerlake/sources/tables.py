@@ -11,11 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.frames import processing_dates
-from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.feeds import ALL_FEEDS, Feed
 from ledgerlake.sources.filesystem import Location, stored_bytes
 from ledgerlake.sources.lake import LAKE_TABLES, Lake
 from ledgerlake.sources.schemas import TABLES
+from ledgerlake.sources.splits import in_small_splits
 
+FLAT_TABLES = frozenset(feed.rows_table for feed in ALL_FEEDS)
 MICRO_BATCH_BYTES = 256 * 1024**3
 # The stored size of the responses that are worth a task of their own: some megabytes of JSON.
 PARSE_TASK_BYTES = 192 * 1024
@@ -27,10 +29,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table."""
+    """A whole table. Flat rows come in splits that a task can sort or group in memory."""
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
     if _is_in_lake(spark, data_dir, name):
         return Lake(spark, data_dir).table(name)
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return in_small_splits(spark, scan) if name in FLAT_TABLES else scan(spark)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
