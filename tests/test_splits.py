@@ -15,6 +15,7 @@ from tests.task_metrics import rows_per_scan_task, run_with_steps
 N_FILES, ROWS_PER_FILE = 64, 50
 REDUCING_QUERIES = [
     "condense_fact_batches",
+    "restated_facts",
 ]
 
 
