@@ -16,6 +16,7 @@ N_FILES, ROWS_PER_FILE = 64, 50
 REDUCING_QUERIES = [
     "condense_fact_batches",
     "restated_facts",
+    "fact_value_history",
 ]
 
 
