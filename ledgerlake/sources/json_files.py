@@ -60,7 +60,8 @@ def _with_elements(files: DataFrame) -> DataFrame:
 
     ship_package(files.sparkSession)
     schema = StructType([*files.schema, *StructType.fromDDL("place long, content binary")])
-    return files.mapInArrow(split, schema).hint("rebalance")
+    # Without a key, Spark would first sort all of a file's elements in the task that reads it.
+    return files.mapInArrow(split, schema).hint("rebalance", "path", "place")
 
 
 def _element_batches(uri: str) -> Iterator[tuple[pa.Array, pa.Array]]:

@@ -13,9 +13,11 @@ from ledgerlake.jobs.ingest import ingest_files, ingest_tickers
 from ledgerlake.jobs.refine import refine_feed
 from ledgerlake.sources.feeds import FACTS, PRICES
 from ledgerlake.sources.json_arrays import array_elements
+from ledgerlake.sources.json_files import scan_json_arrays
 from ledgerlake.sources.progress import MissingBatch
 from tests.comparing import rows_of
 from tests.rows import DAY_1, fact_body, frame, price_document, responses
+from tests.settings import like_a_cluster
 
 TEXTS = st.text('a,"\\[]{}é \n')
 VALUES = st.recursive(
@@ -109,3 +111,13 @@ def test_price_files_wait_for_the_directory_of_their_date(spark, lake, folder, w
     ingest_tickers(lake, page, watchlist, [DAY_1])
     ingest_files(lake, PRICES, str(folder), DAY_1, watchlist=watchlist)
     assert rows_of(lake.bronze(PRICES), "request_key") == [("AAA",)]
+
+
+def test_elements_are_spread_without_sorting_their_file(spark, folder):
+    (folder / "numbers.json").write_text(json.dumps([7] * 400))
+    with like_a_cluster(spark):
+        elements = scan_json_arrays(spark, str(folder), DAY_1)
+        assert "RoundRobin" not in elements._jdf.queryExecution().executedPlan().toString()
+        sizes = [size for _, size in rows_of(elements.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 400
+    assert max(sizes) < 200
