@@ -18,6 +18,7 @@ REDUCING_QUERIES = [
     "restated_facts",
     "fact_value_history",
     "latest_reported_facts",
+    "fact_batch_changes",
 ]
 
 
