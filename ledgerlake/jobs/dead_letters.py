@@ -59,15 +59,24 @@ class DeadLetterReview:
 
 
 def with_status(dead_letters: DataFrame, valid_rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``entity`` and ``status`` by the last date, if any, on which each row came valid."""
+    """Add ``entity`` and ``status`` by the last date, if any, on which each row came valid.
+
+    The valid rows are shuffled once, and only identities that a dead letter has go on to the join.
+    """
     entity = {PRICES: F.col("symbol"), FILINGS: cik_to_long("cik"), FACTS: F.col("cik")}[feed]
     parts = ("entity", *IDENTITIES[feed])
+    identity = F.struct(*parts).alias("identity")
 
-    def identified(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("entity", entity.cast("string"))
-        return named.withColumn("identity", F.struct(*parts))
-
-    last_valid = identified(valid_rows).groupBy("identity").agg(F.max("processing_date"))
+    rejected, valid = (rows.withColumn("entity", entity) for rows in (dead_letters, valid_rows))
+    deliveries = valid.select(*parts, F.col("processing_date").alias("valid_on")).unionByName(
+        rejected.select(*parts, F.lit(True).alias("was_rejected")), allowMissingColumns=True
+    )
+    last_valid = (
+        deliveries.groupBy(*parts)
+        .agg(F.max("valid_on").alias("valid_on"), F.bool_or("was_rejected").alias("was_rejected"))
+        .where(F.col("was_rejected") & filled("valid_on"))
+        .select(identity, "valid_on")
+    )
     status = (
         F.when(~filled(*(name for name in parts if name != "period_start")), UNTRACEABLE)
         .when(F.col("valid_on") >= F.col("processing_date"), REPLACED)
@@ -75,8 +84,8 @@ def with_status(dead_letters: DataFrame, valid_rows: DataFrame, feed: Feed) -> D
         .otherwise(LOST)
     )
     return (
-        identified(dead_letters)
-        .join(splittable(last_valid.toDF("identity", "valid_on")), "identity", "left")
-        .withColumn("status", status)
+        rejected.select("*", identity)
+        .join(splittable(last_valid), "identity", "left")
+        .withColumns({"entity": F.col("entity").cast("string"), "status": status})
         .drop("identity", "valid_on")
     )
