@@ -6,7 +6,7 @@ from ledgerlake.analytics import figures, periods, statements
 from ledgerlake.operators.filings import company_industries
 from ledgerlake.operators.frames import condense_batches
 from ledgerlake.sources.feeds import FILINGS
-from ledgerlake.sources.tables import read_responses, read_table
+from ledgerlake.sources.tables import read_responses, read_table, sized_for_facts
 
 
 def condense_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,7 @@ def fact_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.fact_value_history(read_table(spark, data_dir, "fact_rows"))
 
 
+@sized_for_facts
 def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures whose latest value is not the one first reported."""
     return figures.restated_facts(read_table(spark, data_dir, "fact_rows"))

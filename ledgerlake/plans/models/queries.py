@@ -15,7 +15,7 @@ from ledgerlake.models import (
 )
 from ledgerlake.operators.filings import company_industries
 from ledgerlake.sources.feeds import FILINGS
-from ledgerlake.sources.tables import read_responses, read_table
+from ledgerlake.sources.tables import read_responses, read_table, sized_for_facts
 
 
 def approx_concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,7 @@ def infer_missing_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     return industries.infer_missing_industries(read_table(spark, data_dir, "fact_rows"), known)
 
 
+@sized_for_facts
 def score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each filing's figures stray from the company's past and from its peers."""
     known = company_industries(read_responses(spark, data_dir, FILINGS))

@@ -6,15 +6,17 @@ from ledgerlake.analytics import warehouse
 from ledgerlake.operators.scd2 import validity_as_text
 from ledgerlake.runtime import new_folder
 from ledgerlake.sources.layout import write_table
-from ledgerlake.sources.tables import read_tables
+from ledgerlake.sources.tables import read_tables, session_for_facts
 
 
 def build_financial_fact_table(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
     """Write, or replace, the table of reported values with their company and filing ids."""
-    inputs = read_tables(spark, data_dir, "fact_rows", "dim_company", "dim_filing")
-    return write_table(warehouse.financial_fact_table(*inputs), path or new_folder(spark, "facts"))
+    session, path = session_for_facts(spark, data_dir), path or new_folder(spark, "facts")
+    inputs = read_tables(session, data_dir, "fact_rows", "dim_company", "dim_filing")
+    stored = write_table(warehouse.financial_fact_table(*inputs), path)
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 def build_price_fact_table(

@@ -92,7 +92,7 @@ def as_stored_table(rows: DataFrame) -> DataFrame:
     threshold and shuffles them if they are not. The table lasts until the innermost enclosing
     ``working_tables`` block ends.
     """
-    return _stored_at(rows, _new_table_path(rows.sparkSession))
+    return _stored_at(rows.sparkSession, rows, _new_table_path(rows.sparkSession))
 
 
 @contextmanager
@@ -112,7 +112,7 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     """The result of ``compute`` as a stored table, with the working tables behind it removed."""
     path = _new_table_path(spark)
     with working_tables(spark):
-        return _stored_at(compute(), path)
+        return _stored_at(spark, compute(), path)
 
 
 @contextmanager
@@ -144,6 +144,6 @@ def _new_table_path(spark: SparkSession) -> str:
     return path
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+def _stored_at(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,10 @@
-"""Scans of flat rows whose tasks stay small, however large the table is.
+"""Scans and shuffles of flat rows whose tasks stay small, however large the table is.
 
 Spark sizes a task by stored bytes, up to 128 MB by default. Flat rows take some twenty times their
 Parquet size in memory, and a task that sorts or groups them before a shuffle holds them all.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ from ledgerlake.sources.filesystem import stored_bytes
 # The stored size of about a million flat rows.
 SPLIT_BYTES = 8 * 1024**2
 MAX_FILES_PER_SPLIT = 16
+# Adaptive execution prefers the second, where it is set.
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -35,6 +41,27 @@ def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFram
     return DataFrame(datasets.ofRows(spark._jsparkSession, finer._jdf.logicalPlan()), spark)
 
 
+def session_to_shuffle(rows: DataFrame) -> SparkSession:
+    """A session whose shuffles have a partition for every split of a table that was just read.
+
+    It is the table's own if that has enough, and else a copy. Unlike ``repartition``, this sizes
+    every shuffle of a query and still lets each task reduce a hot key before its rows are sent.
+    """
+    spark, n_splits = rows.sparkSession, math.ceil(stored_bytes(rows) / SPLIT_BYTES)
+    counts = _partition_counts(spark)
+    if n_splits <= min(counts.values()):
+        return spark
+    session = _copy_of(spark)
+    for name, count in counts.items():
+        session.conf.set(name, max(count, n_splits))
+    return session
+
+
+def _partition_counts(spark: SparkSession) -> dict[str, int]:
+    counts = {name: spark.conf.get(name) for name in _PARTITION_SETTINGS}
+    return {name: int(count) for name, count in counts.items() if count}
+
+
 def _copy_of(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():

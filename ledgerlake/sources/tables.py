@@ -5,17 +5,19 @@ lake that the jobs have filled. So every query runs on plain inputs and on a lak
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.frames import processing_dates
+from ledgerlake.runtime import stored_result
 from ledgerlake.sources.feeds import ALL_FEEDS, Feed
 from ledgerlake.sources.filesystem import Location, stored_bytes
 from ledgerlake.sources.lake import LAKE_TABLES, Lake
 from ledgerlake.sources.schemas import TABLES
-from ledgerlake.sources.splits import in_small_splits
+from ledgerlake.sources.splits import in_small_splits, session_to_shuffle
 
 FLAT_TABLES = frozenset(feed.rows_table for feed in ALL_FEEDS)
 MICRO_BATCH_BYTES = 256 * 1024**3
@@ -44,6 +46,27 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def session_for_facts(spark: SparkSession, data_dir: str) -> SparkSession:
+    """``spark``, or a copy of it, with enough shuffle partitions for all of ``fact_rows``."""
+    return session_to_shuffle(read_table(spark, data_dir, "fact_rows"))
+
+
+def sized_for_facts(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a query that shuffles all of ``fact_rows`` more tasks as they grow, not larger ones.
+
+    If the caller's session has too few shuffle partitions, the query runs at once in a copy that
+    has enough, and its result is handed back as a stored table.
+    """
+
+    @wraps(query)
+    def sized(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
+        session = session_for_facts(spark, data_dir)
+        compute = partial(query, session, data_dir, *arguments, **options)
+        return compute() if session is spark else stored_result(spark, compute)
+
+    return sized
+
+
 def read_responses(
     spark: SparkSession, data_dir: str, feed: Feed, *, by_date: bool = False
 ) -> DataFrame:

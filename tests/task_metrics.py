@@ -27,6 +27,11 @@ def shuffled_rows(steps: list[JavaObject]) -> int:
     return sum(step.longMetric("shuffleRecordsWritten").value() for step in shuffles)
 
 
+def shuffle_widths(steps: list[JavaObject]) -> list[int]:
+    """The number of partitions that each shuffle wrote."""
+    return [step.numPartitions() for step in steps if step.nodeName() == "Exchange"]
+
+
 def _steps(step: JavaObject) -> Iterator[JavaObject]:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

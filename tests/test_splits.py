@@ -6,11 +6,12 @@ from ledgerlake.jobs.adoption import adopt_batches
 from ledgerlake.plans.catalog import all_queries
 from ledgerlake.sources import splits
 from ledgerlake.sources.feeds import FACTS
+from ledgerlake.sources.filesystem import stored_bytes
 from ledgerlake.sources.tables import read_table
 from tests.comparing import assert_same_table
 from tests.rows import DAY_1, DAY_2, fact, write_rows
 from tests.settings import session_settings
-from tests.task_metrics import rows_per_scan_task, run_with_steps
+from tests.task_metrics import rows_per_scan_task, run_with_steps, shuffle_widths
 
 N_FILES, ROWS_PER_FILE = 64, 50
 REDUCING_QUERIES = [
@@ -22,6 +23,11 @@ REDUCING_QUERIES = [
     "approx_value_quantiles",
     "export_filing_fact_documents",
 ]
+SIZED_QUERIES = [
+    "restated_facts",
+    "build_financial_fact_table",
+    "score_unusual_filings",
+]
 
 
 def facts_of(number):
@@ -76,3 +82,26 @@ def test_silver_comes_in_small_splits(spark, lake, many_files):
     silver, steps = run_with_steps(read_table(spark, lake.root, "fact_rows"))
     assert silver.num_rows == N_FILES * ROWS_PER_FILE
     assert rows_per_scan_task(steps) <= 4 * ROWS_PER_FILE
+
+
+@pytest.mark.parametrize("name", SIZED_QUERIES)
+def test_shuffles_have_a_partition_for_every_split(spark, odd_tables, monkeypatch, name):
+    query, settings = all_queries()[name], spark.conf.getAll
+    expected = query(spark, odd_tables).toArrow()
+    table_bytes = stored_bytes(read_table(spark, odd_tables, "fact_rows"))
+    monkeypatch.setattr(splits, "SPLIT_BYTES", table_bytes // 12)
+    written, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    recorded = property(lambda rows: written.append(run_with_steps(rows)) or write(rows))
+    monkeypatch.setattr(frame_type, "write", recorded)
+    result = query(spark, odd_tables)
+    _, steps = written[-1] if written else run_with_steps(result)
+    assert min(shuffle_widths(steps)) >= 12
+    assert_same_table(result.toArrow(), expected)
+    assert result.sparkSession is spark
+    assert spark.conf.getAll == settings
+
+
+def test_a_session_with_enough_partitions_is_kept(spark, many_files):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(N_FILES)}):
+        assert splits.session_to_shuffle(read_table(spark, many_files, "fact_rows")) is spark
