@@ -23,6 +23,7 @@ def latest_reported_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.latest_reported_facts(read_table(spark, data_dir, "fact_rows"))
 
 
+@sized_for_facts
 def fact_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which value of each figure was public on which days, for backtests without hindsight."""
     return figures.fact_value_history(read_table(spark, data_dir, "fact_rows"))
