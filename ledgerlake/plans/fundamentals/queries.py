@@ -18,6 +18,7 @@ def condense_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return condense_batches(read_table(spark, data_dir, "fact_rows"))
 
 
+@sized_for_facts
 def latest_reported_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value per company, concept, unit and period, over all filings and batches."""
     return figures.latest_reported_facts(read_table(spark, data_dir, "fact_rows"))
@@ -35,6 +36,7 @@ def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.restated_facts(read_table(spark, data_dir, "fact_rows"))
 
 
+@sized_for_facts
 def frame_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the greatest value for each concept, unit and calendar frame."""
     return figures.frame_leaders(read_table(spark, data_dir, "fact_rows"))

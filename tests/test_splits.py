@@ -28,6 +28,8 @@ SIZED_QUERIES = [
     "build_financial_fact_table",
     "score_unusual_filings",
     "fact_value_history",
+    "latest_reported_facts",
+    "frame_leaders",
 ]
 
 
