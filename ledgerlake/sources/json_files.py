@@ -18,6 +18,7 @@ from ledgerlake.runtime import ship_package
 from ledgerlake.sources.filesystem import Location, arrow_location
 from ledgerlake.sources.json_arrays import array_elements
 from ledgerlake.sources.partitioned import PartitionedTable
+from ledgerlake.sources.splits import unbuffered_partitions
 
 ARRAY_FILE_BYTES = 8 * 1024**2
 
@@ -60,8 +61,11 @@ def _with_elements(files: DataFrame) -> DataFrame:
 
     ship_package(files.sparkSession)
     schema = StructType([*files.schema, *StructType.fromDDL("place long, content binary")])
+    elements = files.mapInArrow(split, schema)
     # Without a key, Spark would first sort all of a file's elements in the task that reads it.
-    return files.mapInArrow(split, schema).hint("rebalance", "path", "place")
+    if n_tasks := unbuffered_partitions(files.sparkSession):
+        return elements.repartition(n_tasks, "path", "place")
+    return elements.hint("rebalance", "path", "place")
 
 
 def _element_batches(uri: str) -> Iterator[tuple[pa.Array, pa.Array]]:

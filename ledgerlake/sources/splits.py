@@ -57,6 +57,15 @@ def session_to_shuffle(rows: DataFrame) -> SparkSession:
     return session
 
 
+def unbuffered_partitions(spark: SparkSession) -> int | None:
+    """The most partitions to which a task can stream rows, or ``None`` if the session has no more.
+
+    For any more, a task gathers its whole output in memory to order it by partition.
+    """
+    most = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return most if 0 < most < max(_partition_counts(spark).values()) else None
+
+
 def _partition_counts(spark: SparkSession) -> dict[str, int]:
     counts = {name: spark.conf.get(name) for name in _PARTITION_SETTINGS}
     return {name: int(count) for name, count in counts.items() if count}

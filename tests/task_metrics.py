@@ -32,6 +32,12 @@ def shuffle_widths(steps: list[JavaObject]) -> list[int]:
     return [step.numPartitions() for step in steps if step.nodeName() == "Exchange"]
 
 
+def buffers_a_shuffle(steps: list[JavaObject]) -> bool:
+    """Whether the tasks of any shuffle gathered their output in memory before they wrote it."""
+    shuffles = (step.shuffleDependency() for step in steps if step.nodeName() == "Exchange")
+    return any("BypassMerge" not in shuffle.shuffleHandle().toString() for shuffle in shuffles)
+
+
 def _steps(step: JavaObject) -> Iterator[JavaObject]:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

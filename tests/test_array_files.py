@@ -13,11 +13,12 @@ from ledgerlake.jobs.ingest import ingest_files, ingest_tickers
 from ledgerlake.jobs.refine import refine_feed
 from ledgerlake.sources.feeds import FACTS, PRICES
 from ledgerlake.sources.json_arrays import array_elements
-from ledgerlake.sources.json_files import scan_json_arrays
+from ledgerlake.sources.json_files import scan_json_arrays, scan_json_typed
 from ledgerlake.sources.progress import MissingBatch
 from tests.comparing import rows_of
 from tests.rows import DAY_1, fact_body, frame, price_document, responses
-from tests.settings import like_a_cluster
+from tests.settings import like_a_cluster, session_settings
+from tests.task_metrics import buffers_a_shuffle, run_with_steps
 
 TEXTS = st.text('a,"\\[]{}é \n')
 VALUES = st.recursive(
@@ -121,3 +122,12 @@ def test_elements_are_spread_without_sorting_their_file(spark, folder):
         sizes = [size for _, size in rows_of(elements.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 400
     assert max(sizes) < 200
+
+
+def test_a_file_is_not_held_in_memory_for_many_shuffle_partitions(spark, folder):
+    (folder / "numbers.json").write_text(json.dumps([{"n": n} for n in range(400)]))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        documents = scan_json_typed(spark, str(folder), "struct<n: int>")
+        numbers, steps = run_with_steps(documents.select("document.n"))
+    assert sorted(numbers["n"].to_pylist()) == list(range(400))
+    assert not buffers_a_shuffle(steps)
