@@ -9,6 +9,7 @@ from ledgerlake.sources.feeds import FILINGS
 from ledgerlake.sources.tables import read_responses, read_table, sized_for_facts
 
 
+@sized_for_facts
 def condense_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct fact row once, with the last batch that has it.
 

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from ledgerlake.analytics import batch_quality, feed_quality, price_quality
 from ledgerlake.operators.frames import processing_dates, union_all
 from ledgerlake.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, FACTS, FILINGS
-from ledgerlake.sources.tables import read_feeds, read_table, read_tables, response_dates
+from ledgerlake.sources.tables import (
+    read_feeds,
+    read_table,
+    read_tables,
+    response_dates,
+    sized_for_facts,
+)
 
 DATES_KEPT_AS_TEXT = {
     "filing_rows": ("filing_date", "report_date"),
@@ -60,6 +66,7 @@ def check_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized_for_facts
 def fact_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that each batch of facts added, removed and kept, per company."""
     facts = read_table(spark, data_dir, "fact_rows")
