@@ -23,6 +23,7 @@ def approx_concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return concepts.approx_concept_coverage(read_table(spark, data_dir, "fact_rows"))
 
 
+@sized_for_facts
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rough distribution of values for each concept, unit and fiscal year."""
     return concepts.approx_value_quantiles(read_table(spark, data_dir, "fact_rows"))
