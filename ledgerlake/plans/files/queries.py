@@ -18,7 +18,7 @@ from ledgerlake.sources.feeds import FACTS, FILINGS
 from ledgerlake.sources.filesystem import stored_bytes
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.schemas import FILING_ROWS
-from ledgerlake.sources.tables import read_responses, read_table, response_dates
+from ledgerlake.sources.tables import read_responses, read_table, response_dates, session_for_facts
 
 SNAPSHOT_COUNTS = """
     SELECT processing_date,
@@ -108,5 +108,6 @@ def export_filing_fact_documents(
 ) -> DataFrame:
     """Export each filing's facts as a JSON document, and return it with what parsing it finds."""
     path = path or new_folder(spark, "documents")
-    exports.export_filing_documents(read_table(spark, data_dir, "fact_rows"), path)
+    facts = read_table(session_for_facts(spark, data_dir), data_dir, "fact_rows")
+    exports.export_filing_documents(facts, path)
     return exports.read_filing_documents(spark, path)
