build_financial_fact_table: shuffle the facts by filing

Symptom: Building the fact table shuffled 343 MB for 0.05 GB of input.
Evidence: The scan tasks still sent 5.9 of 6.3 million rows, scattered by their full key (245 MB), and the join to the filings shuffled the reduced rows again (93 MB).
Fix: Partition the facts by filing once, so that dropping repeats and finding the filing id share that shuffle. A count beforehand leaves oversized filings, and tables whose splits hold many repeats, to be reduced in each task first. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 681 -> 632 s, shuffle 3.22 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 478 -> 327 MB; at 6 GB of input CPU 2594 -> 2717 s, shuffle 27.07 -> 12.63 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.56 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 354 -> 185 MB; with hot keys, at 1 GB of input CPU 696 -> 653 s, shuffle 3.13 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.91 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 478 -> 327 MB.

@@ -17,7 +17,10 @@ from ledgerlake.operators.facts import DOLLARS
 from ledgerlake.operators.frames import keep_greatest, require_days
 
 FIGURE = ("cik", "fact_name", "unit_name", "period_start", "period_end")
+FILING = ("cik", "accn")
 LATEST_REPORT = ("filed", "accn", "processing_date", "val")
+# Columns that change together lie side by side, where they compress best in a shuffle.
+REPORT_COLUMNS = ("processing_date", *FIGURE, "filed", "accn", "val")
 
 # The concepts that the analyses read.
 REVENUES = "Revenues"
@@ -74,10 +77,14 @@ def latest_values(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_greatest(facts, keys, LATEST_REPORT).select(*keys, "val")
 
 
-def filing_reports(fact_rows: DataFrame) -> DataFrame:
-    """One row per figure and filing, with ``filed`` and ``val`` as the latest batch has them."""
+def filing_reports(fact_rows: DataFrame, leading_keys: Sequence[str] = FIGURE) -> DataFrame:
+    """One row per figure and filing, with ``filed`` and ``val`` as the latest batch has them.
+
+    A task's rows come sorted by ``leading_keys``, which spares a next step by those its own sort.
+    """
+    keys = [*leading_keys, *(name for name in (*FIGURE, "accn") if name not in leading_keys)]
     order = ["processing_date", "filed", "val"]
-    reports = keep_greatest(reported_facts(fact_rows), [*FIGURE, "accn"], order)
+    reports = keep_greatest(reported_facts(fact_rows), keys, order)
     return reports.drop("processing_date")
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ledgerlake.analytics.bars import BAR_KEY, daily_closes
 from ledgerlake.analytics.figures import (
     EARNINGS_PER_SHARE,
+    FILING,
     LATEST_REPORT,
+    REPORT_COLUMNS,
     SHARES_OUTSTANDING,
     YEAR,
     filing_reports,
@@ -15,6 +17,8 @@ from ledgerlake.analytics.figures import (
 from ledgerlake.functions.columns import greatest_row
 from ledgerlake.functions.numbers import ratio
 from ledgerlake.operators.directory import with_companies
+from ledgerlake.operators.frames import union_all
+from ledgerlake.operators.groups import gather_groups
 from ledgerlake.operators.joins import salted_join, splittable
 from ledgerlake.operators.timelines import look_up, timeline_of_changes, timeline_of_versions
 
@@ -29,8 +33,13 @@ def financial_fact_table(
         .groupBy("cik", F.col("accession_number").alias("accn"))
         .agg(F.max("filing_id").alias("filing_id"))
     )
-    with_company = look_up(filing_reports(fact_rows), companies, ["cik"], "filed")
-    return with_company.join(splittable(filings), ["cik", "accn"], "left")
+    keys = [*FILING, "fact_name", "unit_name", "period_start", "period_end"]
+    with_filing = union_all(
+        filing_reports(part, FILING).join(splittable(filings), list(FILING), "left")
+        for part in gather_groups(fact_rows.select(*REPORT_COLUMNS), FILING, keys)
+    )
+    with_company = look_up(with_filing, companies, ["cik"], "filed")
+    return with_company.select(*keys, "filed", "val", "company_id", "filing_id")
 
 
 def price_fact_table(
