latest_reported_facts: shuffle the facts once, by concept

Symptom: Finding the latest values shuffled 330 MB for 0.05 GB of input.
Evidence: The scan tasks still sent 5.9 of 6.3 million rows, scattered by figure and filing (244 MB), and grouping them by figure took a second shuffle (86 MB).
Fix: Partition the typed facts once by company and concept, which serves both steps and keeps similar rows together, where they compress well. A count beforehand leaves oversized concepts, and tables whose splits hold many repeats, to be reduced in each task first. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 626 -> 646 s, shuffle 4.15 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.94 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 2664 -> 2439 s, shuffle 25.68 -> 9.82 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 6.80 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 319 -> 337 MB; with hot keys, at 1 GB of input CPU 587 -> 604 s, shuffle 4.08 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -14,7 +14,8 @@ from ledgerlake.functions.columns import filled, greatest_row
 from ledgerlake.functions.dates import strict_day
 from ledgerlake.functions.numbers import difference, ratio
 from ledgerlake.operators.facts import DOLLARS
-from ledgerlake.operators.frames import keep_greatest, require_days
+from ledgerlake.operators.frames import keep_greatest, require_days, union_all
+from ledgerlake.operators.groups import gather_groups
 
 FIGURE = ("cik", "fact_name", "unit_name", "period_start", "period_end")
 FILING = ("cik", "accn")
@@ -66,6 +67,18 @@ def reported_facts(fact_rows: DataFrame) -> DataFrame:
     return dated.withColumn("period_start", strict_day("period_start"))
 
 
+def reported_by_concept(fact_rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The reported facts in parts that share no figure, to be reduced to a row per ``keys``.
+
+    A company's concept travels as a whole, which compresses far better than its single figures.
+    """
+
+    def reported(rows: DataFrame) -> DataFrame:
+        return reported_facts(rows).select(*REPORT_COLUMNS)
+
+    return gather_groups(fact_rows, ["cik", "fact_name"], keys, reported)
+
+
 def reported_durations(fact_rows: DataFrame) -> DataFrame:
     """The reported facts that cover a period of time, as opposed to balances."""
     complete = fact_rows.where(filled("cik", "accn", "val", "period_start"))
@@ -90,12 +103,14 @@ def filing_reports(fact_rows: DataFrame, leading_keys: Sequence[str] = FIGURE) -
 
 def latest_reported_facts(fact_rows: DataFrame) -> DataFrame:
     """Each figure's latest value, its filing, and the number of filings that report the figure."""
+    keys = [*FIGURE, "accn"]
     order = [name for name in LATEST_REPORT if name != "accn"]
-    return (
-        keep_greatest(reported_facts(fact_rows), [*FIGURE, "accn"], order)
+    return union_all(
+        keep_greatest(facts, keys, order)
         .groupBy(*FIGURE)
         .agg(greatest_row(LATEST_REPORT).alias("latest"), F.count("*").alias("n_filings"))
         .select(*FIGURE, "latest.val", "latest.accn", "latest.filed", "n_filings")
+        for facts in reported_by_concept(fact_rows, keys)
     )
 
 

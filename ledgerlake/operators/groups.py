@@ -1,6 +1,6 @@
 """One shuffle for several steps that all stay within a group of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +14,12 @@ MAX_REPEATS = 1 / 3
 MAX_BUCKETS = 4096
 
 
-def gather_groups(rows: DataFrame, group: Sequence[str], keys: Sequence[str]) -> list[DataFrame]:
+def gather_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    keys: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda part: part,
+) -> list[DataFrame]:
     """One or two parts of ``rows`` that share no ``group``, to be reduced to a row per ``keys``.
 
     The first is partitioned by ``group``, whose columns must be among the keys. That one shuffle
@@ -24,11 +29,12 @@ def gather_groups(rows: DataFrame, group: Sequence[str], keys: Sequence[str]) ->
     every task and spreads by the full keys. All rows are left so if their splits hold many repeats.
 
     ``rows`` are counted at once, so store them first if they are costly. The counts choose the plan
-    and never change the result.
+    and never change the result. ``prepare`` filters or converts a part's rows after the count and
+    before the shuffle; it must leave the columns of ``group`` as they are.
     """
     n_splits = rows.rdd.getNumPartitions()
     if n_splits < 2:
-        return [rows]
+        return [prepare(rows)]
     n_partitions = PARTITIONS_PER_SPLIT * n_splits
     n_buckets = min(n_partitions, MAX_BUCKETS)
     bucket = F.pmod(F.hash(*group), n_buckets)
@@ -38,11 +44,11 @@ def gather_groups(rows: DataFrame, group: Sequence[str], keys: Sequence[str]) ->
     limit = n_rows / n_buckets + MAX_EXCESS * n_rows / n_partitions
     even = [size for size in sizes if size.n_rows <= limit]
     if sum(size.n_repeats for size in even) >= MAX_REPEATS * sum(size.n_rows for size in even):
-        return [rows]
+        return [prepare(rows)]
 
     crowded = [size.bucket for size in sizes if size.n_rows > limit]
-    gathered = rows.where(~bucket.isin(crowded)).repartition(n_partitions, *group)
-    return [gathered, rows.where(bucket.isin(crowded))] if crowded else [gathered]
+    gathered = prepare(rows.where(~bucket.isin(crowded))).repartition(n_partitions, *group)
+    return [gathered, prepare(rows.where(bucket.isin(crowded)))] if crowded else [gathered]
 
 
 def _bucket_sizes(rows: DataFrame, bucket: Column, keys: Sequence[str]) -> list[Row]:

@@ -6,7 +6,7 @@ All rows, the damaged ones included, are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.analytics import warehouse
+from ledgerlake.analytics import figures, warehouse
 from ledgerlake.operators import groups
 from ledgerlake.sources.tables import read_tables
 from tests.comparing import assert_matches_statement, rows_of
@@ -17,6 +17,7 @@ from tests.task_metrics import run_with_steps, shuffled_rows
 
 ANALYSES = {
     "build_financial_fact_table": (warehouse.financial_fact_table, ["dim_company", "dim_filing"]),
+    "latest_reported_facts": (figures.latest_reported_facts, []),
 }
 N_HOT = 3000
 
@@ -60,6 +61,19 @@ def test_the_fact_table_finds_filings_without_another_shuffle(fact_shuffles):
     assert shuffled_rows([by_company]) == len(batch(BATCHES[0]))
 
 
+def test_the_latest_facts_take_one_shuffle(fact_shuffles):
+    (shuffle,) = fact_shuffles("latest_reported_facts", map(batch, BATCHES))
+    assert shuffle.numPartitions() == groups.PARTITIONS_PER_SPLIT * len(BATCHES)
+    assert "filed DATE" in shuffle.schema().toDDL()
+
+
+def test_the_filings_of_a_hot_figure_are_counted_in_many_tasks(fact_shuffles):
+    splits = [batch(day) + [fact(accn=str(n), day=day) for n in range(N_HOT)] for day in BATCHES]
+    gathered, by_figure, by_report = fact_shuffles("latest_reported_facts", splits)
+    assert "accn" in by_report.outputPartitioning().toString()
+    assert shuffled_rows([gathered, by_figure]) < N_HOT
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 @pytest.mark.parametrize("n_hot", [0, N_HOT])
 def test_nulls_repeats_and_bad_dates_are_gathered_too(fact_shuffles, name, n_hot):
