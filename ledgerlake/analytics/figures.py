fact_value_history: shuffle the facts once, by concept

Symptom: Building the value history shuffled 290 MB for 0.05 GB of input.
Evidence: The scan tasks still sent 5.5 of 6.3 million rows, scattered by figure and filing day (225 MB), and ordering each figure's days took a second shuffle (65 MB) and a third sort.
Fix: Partition the typed facts once by company and concept, so that choosing each day's value and finding the runs share one shuffle and one sort. A count beforehand leaves oversized concepts, and tables whose splits hold many repeats, to be reduced in each task first. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 542 -> 527 s, shuffle 3.66 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.94 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 2114 -> 2209 s, shuffle 22.50 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 6.37 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 319 -> 187 MB; with hot keys, at 1 GB of input CPU 560 -> 595 s, shuffle 3.35 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.00 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -116,12 +116,11 @@ def latest_reported_facts(fact_rows: DataFrame) -> DataFrame:
 
 def fact_value_history(fact_rows: DataFrame) -> DataFrame:
     """The value of each figure that was public from ``known_from`` until ``known_until``."""
-    daily = keep_greatest(
-        reported_facts(fact_rows), [*FIGURE, "filed"], ["accn", "processing_date", "val"]
-    )
+    keys = [*FIGURE, "filed"]
     by_day = Window.partitionBy(*FIGURE).orderBy("filed")
-    return (
-        daily.withColumn("is_repeat", F.equal_null("val", F.lag("val").over(by_day)))
+    return union_all(
+        keep_greatest(facts, keys, ["accn", "processing_date", "val"])
+        .withColumn("is_repeat", F.equal_null("val", F.lag("val").over(by_day)))
         .where(~F.col("is_repeat"))
         .select(
             *FIGURE,
@@ -129,6 +128,7 @@ def fact_value_history(fact_rows: DataFrame) -> DataFrame:
             F.col("filed").alias("known_from"),
             F.lead("filed").over(by_day).alias("known_until"),
         )
+        for facts in reported_by_concept(fact_rows, keys)
     )
 
 

@@ -18,6 +18,7 @@ from tests.task_metrics import run_with_steps, shuffled_rows
 ANALYSES = {
     "build_financial_fact_table": (warehouse.financial_fact_table, ["dim_company", "dim_filing"]),
     "latest_reported_facts": (figures.latest_reported_facts, []),
+    "fact_value_history": (figures.fact_value_history, []),
 }
 N_HOT = 3000
 
@@ -74,6 +75,22 @@ def test_the_filings_of_a_hot_figure_are_counted_in_many_tasks(fact_shuffles):
     assert shuffled_rows([gathered, by_figure]) < N_HOT
 
 
+def test_the_value_history_takes_one_shuffle(fact_shuffles):
+    assert gathers(fact_shuffles("fact_value_history", map(batch, BATCHES))) == [True]
+
+
+def test_the_history_of_a_hot_figure_sends_one_row_per_day_and_split(fact_shuffles):
+    def hot(day):
+        return [
+            fact(val=n % 5 // 2 % 2, accn=str(n), day=day, filed=f"2026-03-0{n % 5 + 1}")
+            for n in range(N_HOT)
+        ]
+
+    shuffles = fact_shuffles("fact_value_history", [batch(day) + hot(day) for day in BATCHES])
+    assert gathers(shuffles) == [True, False, False]
+    assert shuffled_rows(shuffles) < N_HOT
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 @pytest.mark.parametrize("n_hot", [0, N_HOT])
 def test_nulls_repeats_and_bad_dates_are_gathered_too(fact_shuffles, name, n_hot):
